@@ -1,0 +1,60 @@
+"""Logistic regression on hashed features, saved beside the tables of a store."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from remitlake.operators.stack import stack
+from remitlake.session import local_frame
+from remitlake.storage.store import Table, TableStore
+
+MODEL_LAYER = "ml"
+
+# Hashing fixes the model's size however many providers there are, needs no vocabulary, and
+# takes null and unseen values in its stride.
+HASH_BUCKETS = 1 << 16
+# Ridge penalty on the summed log loss. It pulls the weights of rare ids towards zero.
+SHRINKAGE = 8.0
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """Predicts the boolean `label` from text, boolean and numeric `predictors`."""
+
+    name: str
+    predictors: Sequence[str]
+    label: str
+
+    def train(self, examples: DataFrame, store: TableStore) -> PipelineModel:
+        """Fit a model, save it, and make it the one that `load` finds."""
+        # One blank example of each outcome keeps the fit defined for one-sided or empty history.
+        prior = local_frame(store.spark, [(False,), (True,)], f"{self.label} boolean")
+        training = stack([examples.select(*self.predictors, self.label), prior])
+        size = training.count()
+        stages = [
+            FeatureHasher(inputCols=list(self.predictors), outputCol="features", numFeatures=HASH_BUCKETS),
+            LogisticRegression(regParam=SHRINKAGE / size, standardization=False, maxIter=60, tol=1e-4),
+        ]
+        model = Pipeline(stages=stages).fit(training.withColumn("label", F.col(self.label).cast("double")))
+        folder = f"{MODEL_LAYER}/{self.name}_pipelines/{uuid4().hex[:12]}"
+        model.save(store.root.path(folder))
+        store.replace({self._registry: local_frame(store.spark, [(folder, size)], "folder string, examples bigint")})
+        return model
+
+    def load(self, store: TableStore) -> PipelineModel:
+        return PipelineModel.load(store.root.path(store.read(self._registry).first()["folder"]))
+
+    @property
+    def _registry(self) -> Table:
+        return Table(MODEL_LAYER, f"{self.name}_model")
+
+
+def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
