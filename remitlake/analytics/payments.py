@@ -5,13 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.functions.decimals import or_zero, prorate, rounded, total, total_or_zero
+from remitlake.functions.decimals import CENT, or_zero, prorate, rounded, total, total_or_zero
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.stack import stack
 from remitlake.operators.walk import walk_groups
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
 
-CENT = Decimal("0.01")
 MINIMUM_SHORTFALL = Decimal("1.00")
 
 

@@ -13,7 +13,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DOLLARS_PER_UNIT = {"dollars": Decimal("1"), "cents": Decimal("0.01")}
+CENT = Decimal("0.01")
+DOLLARS_PER_UNIT = {"dollars": Decimal("1"), "cents": CENT}
 
 
 def _column(value: Column | str) -> Column:
@@ -30,14 +31,17 @@ def or_zero(value: Column | str, places: int = 2) -> Column:
     return rounded(F.coalesce(value, F.lit(0)), places)
 
 
-def total(value: Column | str) -> Column:
-    """Aggregate: the sum of an amount, null if no row has one."""
-    return rounded(F.sum(value))
+def total(amount: Column | str) -> Column:
+    """Aggregate: the sum of an amount with at most two places, null if no row has one.
+
+    Whole cents are added as longs, which is exact and far cheaper than Spark's 28-digit decimal sum.
+    """
+    return rounded(F.sum((_column(amount) * 100).cast("long")) * CENT)
 
 
-def total_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum of an amount, 0 if no row has one."""
-    return or_zero(F.sum(value))
+def total_or_zero(amount: Column | str) -> Column:
+    """Aggregate: like `total`, but 0 if no row has an amount."""
+    return or_zero(total(amount))
 
 
 def fraction(part: Column | str, whole: Column | str) -> Column:

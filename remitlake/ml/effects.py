@@ -6,6 +6,7 @@ eliminated and never leave the cluster. What remains is a system with one unknow
 solved by conjugate gradients, at one Spark pass over the payer-provider cells per step.
 """
 
+import json
 from collections.abc import Callable
 
 import numpy as np
@@ -31,39 +32,28 @@ def adjusted_denial_rates(claims: DataFrame) -> DataFrame:
     payers = _totals(cells, "payer_key").take(MAX_PAYERS + 1)
     if len(payers) > MAX_PAYERS:
         raise ValueError(f"more than {MAX_PAYERS} payers; the payer master is probably wrong")
-    keys = [payer.payer_key for payer in payers]
     lines = np.array([payer.lines for payer in payers], dtype=float)
-    overall = sum(payer.denied for payer in payers) / max(lines.sum(), 1)
+    overall = sum(payer.denied for payer in payers) / max(sum(payer.lines for payer in payers), 1)
+    numbers = enumerate(payer.payer_key for payer in payers)
+    cells = cells.join(local_frame(claims.sparkSession, numbers, "payer_no int, payer_key string"), "payer_key")
+    excess = F.col("denied") - F.col("lines") * overall
 
-    def with_payer_effects(rows: DataFrame, effects: np.ndarray) -> DataFrame:
-        table = local_frame(claims.sparkSession, zip(keys, effects, strict=True), "payer_key string, effect double")
-        return rows.join(F.broadcast(table), "payer_key")
-
-    # A provider has one cell per payer at most, so these groups are small.
+    # A provider has one cell per payer at most, so no step needs more than a small shuffle of sums.
     by_provider = cells.repartition("provider_key").sortWithinPartitions("provider_key").persist()
-
-    def beyond_providers(rows: DataFrame, amount: Column) -> np.ndarray:
-        """Per payer, the part of an amount per cell that fitted provider effects leave unexplained."""
-        provider = Window.partitionBy("provider_key")
-        explained = F.col("lines") * F.sum(amount).over(provider) / (F.sum("lines").over(provider) + PENALTY)
-        rest = dict(rows.withColumn("rest", amount - explained).groupBy("payer_key").sum("rest").collect())
-        return np.array([rest[key] for key in keys])
-
-    excess = F.col("denied") - F.col("lines") * float(overall)
-    payer_share = F.col("lines") * F.col("effect")
     try:
         payer_effects = _conjugate_gradients(
-            lambda trial: beyond_providers(with_payer_effects(by_provider, trial), payer_share) + PENALTY * trial,
-            target=beyond_providers(by_provider, excess),
+            lambda trial: _beyond_providers(by_provider, F.col("lines") * _of_payer(trial)) + PENALTY * trial,
+            target=_beyond_providers(by_provider, excess),
             scale=lines + PENALTY,
         )
     finally:
         by_provider.unpersist()
 
-    fitted = with_payer_effects(cells, payer_effects)
-    effects = {"payer": F.max("effect"), "provider": F.sum(excess - payer_share) / (F.sum("lines") + PENALTY)}
+    fitted = cells.withColumn("effect", _of_payer(payer_effects))
+    unexplained = F.sum(excess - F.col("lines") * F.col("effect"))
+    effects = {"payer": F.max("effect"), "provider": unexplained / (F.sum("lines") + PENALTY)}
     return stack(
-        _totals(fitted, f"{entity}_key", (effect + float(overall)).alias("adjusted_rate")).selectExpr(
+        _totals(fitted, f"{entity}_key", (effect + overall).alias("adjusted_rate")).selectExpr(
             f"'{entity}' AS entity_type",
             f"{entity}_key AS entity_key",
             "lines AS line_count",
@@ -78,6 +68,19 @@ def _totals(cells: DataFrame, key: str, *more: Column) -> DataFrame:
     return cells.groupBy(key).agg(F.sum("lines").alias("lines"), F.sum("denied").alias("denied"), *more)
 
 
+def _of_payer(values: np.ndarray) -> Column:
+    """Each cell's payer's value. As JSON the vector reaches Spark in one piece and folds to a constant."""
+    return F.get(F.from_json(F.lit(json.dumps(values.tolist())), "array<double>"), "payer_no")
+
+
+def _beyond_providers(cells: DataFrame, amount: Column) -> np.ndarray:
+    """Per payer, the part of an amount per cell that fitted provider effects leave unexplained."""
+    provider = Window.partitionBy("provider_key")
+    explained = F.col("lines") * F.sum(amount).over(provider) / (F.sum("lines").over(provider) + PENALTY)
+    rests = cells.withColumn("rest", amount - explained).groupBy("payer_no").sum("rest").collect()
+    return np.array([rest for _, rest in sorted(rests)])
+
+
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:

@@ -6,26 +6,24 @@ from pyspark.sql import functions as F
 from remitlake.analytics.denials import with_claim_payer
 from remitlake.functions.dates import days_between
 from remitlake.functions.labels import flag
+from remitlake.ml.scorecard import Scorecard
 from remitlake.models.facts import denials_per_claim, payments_per_claim, with_denial_reason
 from remitlake.models.star import MASTERS, StarSchema
 from remitlake.operators.joins import keyed_join
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY
 
-LINE_PREDICTORS = (
-    "payer_id",
-    "plan_type",
-    "provider_id",
-    "specialty",
-    "procedure_code",
-    "procedure_category",
-    "place_of_service_code",
-    "log_billed",
-    "filing_delay_band",
-    "outside_coverage",
-    "foreign_payer",
-    "lacks_diagnosis",
+DENIAL_RISK = Scorecard(
+    categories=("provider_id", "payer_id", "specialty", "procedure_code", "procedure_category", "filing_delay_band"),
+    numbers=("log_billed", "outside_coverage", "outside_contract", "foreign_payer", "lacks_diagnosis"),
+    label="was_denied",
+    unit="claim_id",
+)
+APPEAL_OVERTURN = Scorecard(
+    categories=("denial_category", "denial_reason_code", "payer_id"),
+    numbers=("log_denied",),
+    label="was_overturned",
+    unit="denial_id",
 )
-DENIAL_PREDICTORS = ("denial_category", "denial_reason_code", "payer_id", "log_denied")
 
 
 def denial_risk_examples(star: StarSchema) -> DataFrame:
@@ -36,12 +34,13 @@ def denial_risk_examples(star: StarSchema) -> DataFrame:
         "log_billed": _log_size(F.col("billed_amount")),
         "filing_delay_band": F.floor(_log_size(days_between(served, "submission_date")) * 2).cast("string"),
         "outside_coverage": flag((served < F.col("coverage_start_date")) | (served > F.col("coverage_end_date"))),
+        "outside_contract": flag(served > F.col("contract_end_date")),
         "foreign_payer": flag(F.col("payer_id") != F.col("primary_payer_id")),
         "lacks_diagnosis": F.isnull("diagnosis_code_primary"),
         "was_denied": F.isnotnull("denial_count"),
     }
     described = _with_dimensions(lines, star, *MASTERS).withColumns(derived)
-    return described.select(*LINE_KEY, "submission_date", *LINE_PREDICTORS, "was_denied")
+    return described.select(*LINE_KEY, "submission_date", *DENIAL_RISK.columns)
 
 
 def payment_delay_examples(star: StarSchema) -> DataFrame:
@@ -66,7 +65,7 @@ def appeal_examples(star: StarSchema) -> DataFrame:
         "was_overturned": F.when(status.isin("overturned", "upheld"), F.col("is_appeal_overturned")),
     }
     described = with_denial_reason(denials, star.denial_codes).withColumns(derived)
-    return described.select(*DENIAL_KEY, "denial_date", status, "denied_amount", *DENIAL_PREDICTORS, "was_overturned")
+    return described.select(*DENIAL_KEY, "denial_date", status, "denied_amount", *APPEAL_OVERTURN.columns)
 
 
 def _with_dimensions(lines: DataFrame, star: StarSchema, *natural_ids: str) -> DataFrame:

@@ -2,43 +2,63 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions.dates import days_between
 from remitlake.functions.decimals import or_zero, total_or_zero
 
-HALF_LIFE_WEEKS = 8
+HISTORY_WEEKS = 52
+WARM_UP_WEEKS = 13
+SMOOTHING_FACTORS = (0.04, 0.08, 0.15, 0.3, 0.6)
 
 
 def weekly_forecast(payments: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """For each payer that paid before `first_week`: the forecast, the naive forecast and the actual cash.
 
-    The forecast is a mean of the payer's earlier weeks whose weights halve every eight weeks; weeks
-    without cash count as zero from the payer's first payment on. The naive one repeats the last
-    week. A payer's state is one amount per calendar week.
+    Each payer gets the smoothing factor that would have predicted its past year best, so a small,
+    erratic payer is averaged over months while a large, steady one is followed closely. The naive
+    forecast repeats the last week. A payer's state is one amount per week of history and horizon.
     """
-    week, paid = F.col("week"), F.col("paid")
+    week = F.col("week")
     weekly = (
         payments.dropna(subset=["payer_id", "payment_date"])
         .groupBy("payer_id", F.floor(days_between(F.lit(first_week), "payment_date") / 7).cast("int").alias("week"))
         .agg(total_or_zero("paid_amount").alias("paid"))
     )
-    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
-    weighted_cash = F.sum(F.when(week < 0, paid * F.pow(F.lit(decay), -week - 1)))
-    total_weight = (1 - F.pow(F.lit(decay), -F.min(week))) / (1 - decay)
+    in_view = F.when(week.between(-HISTORY_WEEKS, weeks - 1), F.struct(week, "paid"))
     payers = weekly.groupBy("payer_id").agg(
-        F.try_divide(weighted_cash, total_weight).alias("forecast_paid"),
-        F.map_from_entries(F.collect_list(F.when(week.between(-1, weeks - 1), F.struct(week, paid)))).alias("cash"),
+        F.greatest(F.min(week), F.lit(-HISTORY_WEEKS)).alias("oldest_week"),
+        F.map_from_entries(F.collect_list(in_view)).alias("cash"),
     )
+    history = F.transform(F.sequence("oldest_week", F.lit(-1)), lambda past: _cash_in(past).cast("double"))
+    fits = F.transform(F.lit(list(SMOOTHING_FACTORS)), lambda factor: _smooth(F.col("history"), factor))
     return (
-        payers.where(F.isnotnull("forecast_paid"))
+        payers.where("oldest_week < 0")
+        .withColumn("history", history)
+        .withColumn("forecast_paid", F.array_min(fits)["level"])
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
         .select(
             "payer_id",
             F.date_add(F.lit(first_week), week * 7).alias("week_start"),
             "forecast_paid",
-            or_zero(F.try_element_at("cash", week)).alias("actual_paid"),
-            or_zero(F.try_element_at("cash", F.lit(-1))).alias("naive_paid"),
+            _cash_in(week).alias("actual_paid"),
+            _cash_in(F.lit(-1)).alias("naive_paid"),
         )
     )
+
+
+def _cash_in(week: Column) -> Column:
+    return or_zero(F.try_element_at("cash", week))
+
+
+def _smooth(history: Column, factor: Column) -> Column:
+    """The squared one-week-ahead `error` of smoothing a series with the factor, and its final `level`."""
+
+    def advance(state: Column, cash: Column) -> Column:
+        miss = cash - state["level"]
+        return F.struct((state["error"] + miss * miss).alias("error"), (state["level"] + factor * miss).alias("level"))
+
+    warm_up = F.slice(history, 1, WARM_UP_WEEKS)
+    start = F.aggregate(warm_up, F.lit(0.0), lambda cash, more: cash + more) / F.size(warm_up)
+    return F.aggregate(history, F.struct(F.lit(0.0).alias("error"), start.alias("level")), advance)

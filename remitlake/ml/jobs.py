@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.ml import delay, effects, evaluation, features, forecast, segments
-from remitlake.ml.classifier import MODEL_LAYER, Classifier, with_probability
+from remitlake.ml.features import APPEAL_OVERTURN, DENIAL_RISK
 from remitlake.models.star import StarSchema
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.schemas import DENIAL_KEY, LINE_KEY
@@ -26,14 +26,9 @@ DEFAULT_FIRST_WEEK = date(2025, 4, 7)
 # Lines younger than this are left out of quality reports, as their outcome may be still to come.
 SETTLING_TIME = timedelta(weeks=13)
 
-DENIAL_RISK = Classifier("denial_risk", features.LINE_PREDICTORS, "was_denied")
-APPEAL_OVERTURN = Classifier("appeal_overturn", features.DENIAL_PREDICTORS, "was_overturned")
-DELAY_MODEL = Table(MODEL_LAYER, "payment_delay_model")
-SEGMENT_MEANS = Table(MODEL_LAYER, "provider_segment_means")
 
-
-def quality_table(model_name: str) -> Table:
-    return Table(MODEL_LAYER, f"{model_name}_quality")
+def ml_table(name: str) -> Table:
+    return Table("ml", name)
 
 
 def denial_driver_effects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,11 +49,13 @@ def denial_risk_model(
     store = TableStore(spark, output_dir)
     lines = materialize(features.denial_risk_examples(StarSchema.over(spark, source_dir, settings)))
     submitted = F.col("submission_date")
-    model = DENIAL_RISK.train(lines.where(submitted < split), store) if retrain else DENIAL_RISK.load(store)
-    scored = with_probability(model, lines.where(submitted >= split), "denial_probability")
+    if retrain:
+        _publish(store, "denial_risk_model", DENIAL_RISK.train(lines.where(submitted < split)))
+    model = store.read(ml_table("denial_risk_model"))
+    scored = DENIAL_RISK.score(model, lines.where(submitted >= split), "denial_probability")
     scores = _publish(store, "denial_risk_scores", scored.select(*LINE_KEY, submitted, "denial_probability", "was_denied"))
     settled = scores.where(submitted < settings.as_of - SETTLING_TIME)
-    _report(store, DENIAL_RISK.name, evaluation.ranking_quality(settled, "denial_probability", F.col("was_denied")))
+    _report(store, "denial_risk", evaluation.ranking_quality(settled, "denial_probability", F.col("was_denied")))
     return scores
 
 
@@ -73,9 +70,11 @@ def appeal_overturn_model(
     """Estimate for each recent denial the chance of winning an appeal, and what that is worth."""
     store = TableStore(spark, output_dir)
     denials = materialize(features.appeal_examples(StarSchema.over(spark, source_dir)))
-    decided = denials.where((F.col("denial_date") < split) & F.isnotnull("was_overturned"))
-    model = APPEAL_OVERTURN.train(decided, store) if retrain else APPEAL_OVERTURN.load(store)
-    scored = with_probability(model, denials.where(F.col("denial_date") >= split), "overturn_probability").select(
+    if retrain:
+        decided = denials.where((F.col("denial_date") < split) & F.isnotnull("was_overturned"))
+        _publish(store, "appeal_overturn_model", APPEAL_OVERTURN.train(decided))
+    model = store.read(ml_table("appeal_overturn_model"))
+    scored = APPEAL_OVERTURN.score(model, denials.where(F.col("denial_date") >= split), "overturn_probability").select(
         *DENIAL_KEY,
         "appeal_status",
         "denied_amount",
@@ -86,7 +85,7 @@ def appeal_overturn_model(
     scores = _publish(store, "appeal_overturn_scores", scored)
     outcome = F.col("was_overturned")
     quality = evaluation.ranking_quality(scores.where(outcome.isNotNull()), "overturn_probability", outcome)
-    _report(store, APPEAL_OVERTURN.name, quality)
+    _report(store, "appeal_overturn", quality)
     return scores.drop("was_overturned")
 
 
@@ -104,8 +103,9 @@ def payment_delay_model(
     lines = materialize(features.payment_delay_examples(StarSchema.over(spark, source_dir, settings)))
     submitted = F.col("submission_date")
     if retrain:
-        store.replace({DELAY_MODEL: delay.train(lines.where((submitted < split) & F.isnotnull("actual_days")))})
-    model = store.read(DELAY_MODEL)
+        paid_lines = lines.where((submitted < split) & F.isnotnull("actual_days"))
+        _publish(store, "payment_delay_model", delay.train(paid_lines))
+    model = store.read(ml_table("payment_delay_model"))
     scored = delay.predict(model, lines.where(submitted >= split))
     scores = _publish(store, "payment_delay_scores", scored.select(*LINE_KEY, submitted, "predicted_days", "actual_days"))
     settled = scores.where(submitted < settings.as_of - SETTLING_TIME)
@@ -120,8 +120,8 @@ def provider_segments(
     """Cluster providers into five segments by denials, speed, collections and size of charge."""
     store = TableStore(spark, output_dir)
     profiles = segments.provider_profiles(StarSchema.over(spark, source_dir, settings).fct_claims)
-    segmented, table = segments.with_segments(profiles), Table(MODEL_LAYER, "provider_segments")
-    store.replace({table: segmented, SEGMENT_MEANS: segments.segment_means(segmented)})
+    segmented, table = segments.with_segments(profiles), ml_table("provider_segments")
+    store.replace({table: segmented, ml_table("provider_segment_means"): segments.segment_means(segmented)})
     return store.read(table)
 
 
@@ -142,12 +142,12 @@ def cash_forecast(
 
 
 def _publish(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
-    table = Table(MODEL_LAYER, name)
+    table = ml_table(name)
     store.replace({table: rows})
     return store.read(table)
 
 
 def _report(store: TableStore, model_name: str, quality: DataFrame) -> None:
-    published = _publish(store, quality_table(model_name).name, quality)
+    published = _publish(store, f"{model_name}_quality", quality)
     if log.isEnabledFor(logging.INFO):
         log.info("%s on held-out rows: %s", model_name, published.first().asDict())

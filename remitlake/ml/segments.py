@@ -57,9 +57,11 @@ def segment_means(segmented: DataFrame) -> DataFrame:
 
 
 def _best_clustering(scaled: DataFrame, good_cost: float) -> KMeansModel:
+    # The block solver fails on fewer distinct providers than segments.
+    kmeans = KMeans(k=SEGMENTS, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
     models = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(scaled))
+        models.append(kmeans.setSeed(seed).fit(scaled))
         if models[-1].summary.trainingCost <= good_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

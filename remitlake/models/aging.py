@@ -15,26 +15,29 @@ from remitlake.sources.schemas import LINE_KEY
 AR_BUCKET_COLUMNS = ("ar_0_30", "ar_31_60", "ar_61_90", "ar_91_120", "ar_120_plus")
 
 
-def aging_fact(claims: DataFrame, policy: AgingPolicy, as_of: date) -> DataFrame:
-    """The lines of the claim fact that are neither paid nor denied and still have a balance."""
+def open_lines(claims: DataFrame, policy: AgingPolicy, as_of: date) -> DataFrame:
+    """The lines of the claim fact that are neither paid nor denied and have a balance, with age and risk."""
     balance = F.col("outstanding_balance")
     days = days_between("submission_date", F.lit(as_of))
-    return claims.where(is_open_status(F.col("claim_status")) & (balance > 0)).select(
-        F.col("claim_key").alias("aging_key"),
-        *LINE_KEY,
-        *DIMENSION_KEYS,
-        *LINE_DATES,
-        "billed_amount",
-        "paid_amount",
-        balance,
-        days.alias("days_outstanding"),
-        policy.bucket(days).alias("aging_bucket"),
-        policy.bucket_number(days).alias("aging_bucket_sort"),
-        policy.is_at_risk(days).alias("is_at_risk"),
-        policy.risk_level(days, balance).alias("collection_risk_level"),
+    return claims.where(is_open_status(F.col("claim_status")) & (balance > 0)).withColumns(
+        {
+            "days_outstanding": days,
+            "aging_bucket": policy.bucket(days),
+            "aging_bucket_sort": policy.bucket_number(days),
+            "is_at_risk": policy.is_at_risk(days),
+            "collection_risk_level": policy.risk_level(days, balance),
+        }
     )
 
 
+def aging_fact(claims: DataFrame, policy: AgingPolicy, as_of: date) -> DataFrame:
+    """The snapshot of open receivables."""
+    amounts = ("billed_amount", "paid_amount", "outstanding_balance")
+    key = F.col("claim_key").alias("aging_key")
+    lines = claims.select(key, *LINE_KEY, *DIMENSION_KEYS, *LINE_DATES, *amounts, "claim_status")
+    return open_lines(lines, policy, as_of).drop("claim_status")
+
+
 def receivables_by_payer(aging: DataFrame) -> DataFrame:
     """Lines and balance per payer, bucket and risk level."""
     return aging.groupBy("payer_key", "aging_bucket", "aging_bucket_sort", "collection_risk_level").agg(

@@ -10,6 +10,7 @@ from remitlake.models import aging, facts, marts, staging, tables
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Build, Warehouse
 from remitlake.settings import DEFAULT_SETTINGS, Settings
+from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table
 
 # The site configurations that the two configurable jobs apply unless given another.
@@ -108,7 +109,12 @@ def mart_revenue_kpis(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Give each provider's monthly revenue indicators, receivables and health score."""
-    return _table(StarSchema.over(spark, source_dir, settings), output_dir, tables.MART_REVENUE_KPIS)
+    star = StarSchema.over(spark, source_dir, settings)
+    # The indicators and the receivables both come from the claim fact, so it is computed once.
+    lines = materialize(star.fct_claims.select(*marts.REVENUE_KPI_INPUTS))
+    receivables = aging.open_lines(lines, settings.aging, settings.as_of)
+    star.use(tables.MART_REVENUE_KPIS.name, marts.revenue_kpis(lines, receivables, star.dim_providers))
+    return _table(star, output_dir, tables.MART_REVENUE_KPIS)
 
 
 def provider_ar_summary(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -12,7 +12,9 @@ from remitlake.functions.decimals import mean, percent, ratio, rounded, total, w
 from remitlake.functions.keys import surrogate_key
 from remitlake.functions.labels import Ceilings
 from remitlake.models.aging import receivables_by_provider
+from remitlake.models.facts import LINE_DATES
 from remitlake.operators.joins import keyed_join
+from remitlake.sources.schemas import LINE_KEY
 
 CLEAN_CLAIM_DAYS = 30
 
@@ -53,6 +55,20 @@ _PROVIDER_TOTALS = {
     "patient_revenue": "patient_responsibility",
 }
 
+# What `revenue_kpis` reads of the claim fact, directly and through the aging snapshot.
+REVENUE_KPI_INPUTS = (
+    *LINE_KEY,
+    *LINE_DATES,
+    *_PROVIDER_TOTALS.values(),
+    "provider_key",
+    "claim_status",
+    "is_paid",
+    "is_denied",
+    "denial_count",
+    "days_to_first_payment",
+    "outstanding_balance",
+)
+
 
 def denial_summary(denials: DataFrame) -> DataFrame:
     """Denials and appeals per payer, denial category and month."""

@@ -114,24 +114,26 @@ class StarSchema:
     def dim_procedures(self) -> DataFrame:
         return dimensions.procedure_dimension(self.stg_procedures)
 
-    @cached_property
-    def members(self) -> dict[str, DataFrame]:
-        """Ids and keys of each dimension. Until it is stored, its staged rows give them more cheaply."""
-        return {
-            natural_id: dimensions.member_keys(self.model(built if built in self._stored else staged), natural_id)
-            for natural_id, (staged, built) in MASTERS.items()
-        }
-
-    def with_keys(self, lines: DataFrame) -> DataFrame:
-        return facts.with_dimension_keys(lines, self.members)
+    def members(self, *natural_ids: str) -> dict[str, DataFrame]:
+        """Ids and keys of some dimensions. Until one is stored, its staged rows give them more cheaply."""
+        found = {}
+        for natural_id in natural_ids:
+            staged, built = MASTERS[natural_id]
+            if built in self._stored:
+                found[natural_id] = self.model(built).select(natural_id, dimensions.KEY_OF[natural_id])
+            else:
+                found[natural_id] = dimensions.member_keys(self.model(staged), natural_id)
+        return found
 
     def claim_rows(self, lines: DataFrame, payments: DataFrame, denials: DataFrame) -> DataFrame:
-        return facts.claim_fact(lines, payments, denials, self.members, self.settings.as_of)
+        return facts.claim_fact(lines, payments, denials, self.members(*MASTERS), self.settings.as_of)
 
-    def denial_rows(self, denials: DataFrame, keyed_lines: DataFrame) -> DataFrame:
+    def denial_rows(self, denials: DataFrame, lines: DataFrame) -> DataFrame:
+        keyed_lines = facts.with_dimension_keys(lines, self.members(*MASTERS))
         return facts.denial_fact(denials, keyed_lines, self.denial_codes, hot_claim=self.has_hot_claim)
 
-    def payment_rows(self, payments: DataFrame, keyed_lines: DataFrame) -> DataFrame:
+    def payment_rows(self, payments: DataFrame, lines: DataFrame) -> DataFrame:
+        keyed_lines = facts.with_dimension_keys(lines, self.members("provider_id"))
         return facts.payment_fact(payments, keyed_lines, self.dim_payers, hot_claim=self.has_hot_claim)
 
     @cached_property
@@ -140,15 +142,15 @@ class StarSchema:
 
     @cached_property
     def fct_denials(self) -> DataFrame:
-        if "fct_claims" in self._stored:
-            return self.denial_rows(self.current_denials, self.fct_claims)
-        return self.denial_rows(self.current_denials, self.with_keys(self.lines_named_by(self.stg_denials)))
+        if "fct_claims" not in self._stored:
+            return self.denial_rows(self.current_denials, self.lines_named_by(self.stg_denials))
+        return facts.denial_fact(self.current_denials, self.fct_claims, self.denial_codes, hot_claim=self.has_hot_claim)
 
     @cached_property
     def fct_payments(self) -> DataFrame:
-        if "fct_claims" in self._stored:
-            return self.payment_rows(self.current_payments, self.fct_claims)
-        return self.payment_rows(self.current_payments, self.with_keys(self.current_lines))
+        if "fct_claims" not in self._stored:
+            return self.payment_rows(self.current_payments, self.current_lines)
+        return facts.payment_fact(self.current_payments, self.fct_claims, self.dim_payers, hot_claim=self.has_hot_claim)
 
     @cached_property
     def fct_aging(self) -> DataFrame:

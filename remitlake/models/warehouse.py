@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import partial
+from typing import Self
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from remitlake.models.star import StarSchema
 from remitlake.models.tables import MODEL_TABLES
 from remitlake.operators.stack import stack
 from remitlake.session import run_together, tune
+from remitlake.settings import DEFAULT_SETTINGS, Settings
+from remitlake.sources.reader import Sources
 from remitlake.storage.catalog import Catalog
 from remitlake.storage.store import Table, TableStore, TableVersion
 
@@ -54,7 +57,7 @@ class Warehouse:
         self.catalog = Catalog(store, database or f"remitlake_{uuid5(NAMESPACE_URL, store.root.location).hex[:12]}")
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None, database: str | None = None) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str | None = None, database: str | None = None) -> Self:
         return cls(TableStore(spark, root), database)
 
     def model(self, name: str) -> DataFrame:
@@ -64,9 +67,15 @@ class Warehouse:
             return self.spark.table(self.catalog.name_of(layer, name))
         return self.store.read(Table(layer, name)).drop(RUN_NO, BUILT_AT)
 
+    def star(self, sources: Sources, settings: Settings = DEFAULT_SETTINGS) -> StarSchema:
+        """The star schema over the published tables of one moment, so that nothing is computed again."""
+        star = StarSchema(sources, settings)
+        for table, rows in zip(MODEL_TABLES, self.store.read_together(*MODEL_TABLES), strict=True):
+            star.use(table.name, rows.drop(RUN_NO, BUILT_AT))
+        return star
+
     def publish_views(self, star: StarSchema, models: Iterable[StagingModel] = STAGING_MODELS) -> None:
-        for model in models:
-            model.publish(star.sources, self.catalog, star.settings.as_of)
+        run_together(self.spark, (partial(m.publish, star.sources, self.catalog, star.settings.as_of) for m in models))
 
     def expose_tables(self) -> None:
         """Let SQL users query the current version of each built table by name."""
@@ -103,9 +112,9 @@ class Build:
     def stamp(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.withColumns({RUN_NO: F.lit(self.run_no(table)), BUILT_AT: moment(self._started)})
 
-    def write(self, table: Table) -> TableVersion:
+    def write(self, table: Table, *, for_merges: bool = False) -> TableVersion:
         """Compute a model in full and write it, unpublished. Later models of this run read the files."""
-        version = self.store.write(table, self.stamp(table, self.star.model(table.name)))
+        version = self.store.write(table, self.stamp(table, self.star.model(table.name)), partitioned=for_merges)
         self.star.use(table.name, self.store.scan(version).drop(RUN_NO, BUILT_AT))
         return version.with_progress(run_no=self.run_no(table))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from remitlake.operators.joins import matching, not_matching
 from remitlake.operators.stack import stack
 from remitlake.session import run_together
-from remitlake.storage.store import Table, TableStore, TableVersion
+from remitlake.storage.store import UNPARTITIONED, Table, TableStore, TableVersion
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,9 @@ def fold_by_key(
 
 
 def _partitions_holding(store: TableStore, table: Table, stored: TableVersion, keys: DataFrame) -> set[str]:
-    """Names of the partitions that hold any of the keys; reads the key and partition columns only."""
+    """Names of the partitions that may hold any of the keys; reads the key and partition columns only."""
+    if UNPARTITIONED in stored.partitions:
+        return stored.partitions
     hits = matching(store.scan(stored), keys, table.key, nulls_match=True)
     return {name for (name,) in hits.select(table.partition).distinct().collect()}
 

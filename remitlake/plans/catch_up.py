@@ -34,13 +34,13 @@ def caught_up_claims(build: Build) -> TableVersion:
     star, stored = build.star, build.store.current(FCT_CLAIMS)
     marks = _source_marks(star)
     if stored is None or not marks.keys() <= stored.progress.keys():
-        return build.write(FCT_CLAIMS).with_progress(**marks)
+        return build.write(FCT_CLAIMS, for_merges=True).with_progress(**marks)
 
     claims = materialize(_affected_claims(star, stored.progress, marks))
     recomputed = claim_rows_for(star, matching(star.stg_claims, claims, CLAIM_KEY), claims)
     lines = build.store.scan(stored).drop(RUN_NO, BUILT_AT)
     if lines.dtypes != recomputed.dtypes:
-        return build.write(FCT_CLAIMS).with_progress(**marks)
+        return build.write(FCT_CLAIMS, for_merges=True).with_progress(**marks)
 
     days = days_until_paid(star.settings.as_of)
     aged = lines.where(F.isnull("first_payment_date") & (F.col("days_to_first_payment") != days))

@@ -39,12 +39,16 @@ def merge_new_loads(store: TableStore, table: Table, staged: DataFrame) -> None:
     store.publish(replace_by_key(store, table, batch))
 
 
-def next_fact_version(build: Build, fact: Table, *, full_refresh: bool = False) -> TableVersion:
+def merged_fact(build: Build, fact: Table) -> TableVersion:
     """Write the claim, denial or payment fact's next version, unpublished."""
-    mark = None if full_refresh else high_water_mark(build.store, fact)
+    mark = high_water_mark(build.store, fact)
     if mark is None:
-        return build.write(fact)
-    return merge_batch(build, fact, _NEW_ROWS[fact](build.star, mark))
+        return build.write(fact, for_merges=True)
+    staging_model, fact_rows = _FACT_INPUTS[fact]
+    loads = loaded_after(build.star.model(staging_model), mark)
+    if loads.isEmpty():
+        return build.store.current(fact).with_progress(run_no=build.run_no(fact))
+    return merge_batch(build, fact, fact_rows(build.star, loads))
 
 
 def merge_batch(build: Build, fact: Table, batch: DataFrame) -> TableVersion:
@@ -87,19 +91,21 @@ def _current_events(staged: DataFrame, key: Sequence[str], claims: DataFrame) ->
     return latest_loads(matching(staged, matching(staged, claims, CLAIM_KEY), key), key)
 
 
-def _new_claim_rows(star: StarSchema, mark: datetime) -> DataFrame:
-    loads = loaded_after(star.stg_claims, mark)
+def _new_claim_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
     return claim_rows_for(star, loads, loads)
 
 
-def _new_denial_rows(star: StarSchema, mark: datetime) -> DataFrame:
-    loads = loaded_after(star.stg_denials, mark)
-    return star.denial_rows(latest_loads(loads, DENIAL_KEY), star.with_keys(star.lines_named_by(loads)))
+def _new_denial_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
+    return star.denial_rows(latest_loads(loads, DENIAL_KEY), star.lines_named_by(loads))
 
 
-def _new_payment_rows(star: StarSchema, mark: datetime) -> DataFrame:
-    loads = loaded_after(star.stg_payments, mark)
-    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), star.with_keys(star.lines_named_by(loads)))
+def _new_payment_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
+    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), star.lines_named_by(loads))
 
 
-_NEW_ROWS = {FCT_CLAIMS: _new_claim_rows, FCT_DENIALS: _new_denial_rows, FCT_PAYMENTS: _new_payment_rows}
+# The staging model whose new loads each fact follows, and how they become fact rows.
+_FACT_INPUTS = {
+    FCT_CLAIMS: ("stg_claims", _new_claim_rows),
+    FCT_DENIALS: ("stg_denials", _new_denial_rows),
+    FCT_PAYMENTS: ("stg_payments", _new_payment_rows),
+}

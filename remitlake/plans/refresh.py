@@ -10,7 +10,7 @@ from remitlake.models import tables
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Build, Warehouse
 from remitlake.plans.catch_up import caught_up_claims
-from remitlake.plans.incremental import next_fact_version
+from remitlake.plans.incremental import merged_fact
 from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
@@ -55,9 +55,11 @@ def refresh(
 
 def next_version(build: Build, fact: Table, mode: Mode) -> TableVersion:
     """Write a merged fact's next version in the given mode, unpublished."""
+    if mode is Mode.FULL:
+        return build.write(fact)
     if mode is Mode.CATCH_UP and fact == tables.FCT_CLAIMS:
         return caught_up_claims(build)
-    return next_fact_version(build, fact, full_refresh=mode is Mode.FULL)
+    return merged_fact(build, fact)
 
 
 def past_runs(sources: Sources, settings: Settings, cutoffs: Sequence[date]) -> Iterator[tuple[Sources, Settings]]:

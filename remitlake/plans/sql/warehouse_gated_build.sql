@@ -12,7 +12,7 @@ lineage (model_name, upstream) AS (
 ),
 held_back AS (
     SELECT DISTINCT lineage.model_name, true AS skipped
-    FROM lineage JOIN failures ON failures.model_name ~ upstream AND failed > 0
+    FROM lineage JOIN failures ON failures.model_name SIMILAR TO upstream AND failed > 0
 )
 SELECT
     model_name,

@@ -1,6 +1,8 @@
 """Business rules that span columns or facts. Each returns the offending rows; none means it holds."""
 
+from collections.abc import Callable
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +36,19 @@ def denied_lines_without_denial(claims: DataFrame, denials: DataFrame) -> DataFr
 
 def aging_rows_of_closed_claims(aging: DataFrame, claims: DataFrame) -> DataFrame:
     """Each aging row once for every paid or denied line of the same claim."""
-    closed = claims.where("is_paid OR is_denied").select(
+    return keyed_join(aging.select("aging_key", *LINE_KEY), _closed_lines(claims), CLAIM_KEY, "inner")
+
+
+def closed_lines_per_aging_row(aging: DataFrame, claims: DataFrame) -> DataFrame:
+    """The same rule with each aging row's closed lines counted rather than listed."""
+    per_claim = _closed_lines(claims).groupBy(*CLAIM_KEY).agg(F.count("*").alias("closed_lines"))
+    return keyed_join(aging.select("aging_key", *LINE_KEY), per_claim, CLAIM_KEY, "inner")
+
+
+def _closed_lines(claims: DataFrame) -> DataFrame:
+    return claims.where("is_paid OR is_denied").select(
         *CLAIM_KEY, F.col("claim_line_id").alias("closed_line_id"), "claim_status", "is_paid", "is_denied"
     )
-    return keyed_join(aging.select("aging_key", *LINE_KEY), closed, CLAIM_KEY, "inner")
 
 
 def _out_of_order(rows: DataFrame, shown: list[str], earlier: str, later: str) -> DataFrame:
@@ -45,11 +56,20 @@ def _out_of_order(rows: DataFrame, shown: list[str], earlier: str, later: str) -
     return reversed_dates.select(*shown, earlier, later, days_between(earlier, later).alias("days_diff"))
 
 
-# Each check by its reported name, with the models it reads; it is reported under the first.
+class CrossCheck(NamedTuple):
+    """A rule as the test suite runs it: reported under the first of the `models` that it reads."""
+
+    offenders: Callable[..., DataFrame]
+    models: tuple[str, ...]
+    failures: str = "count(*)"
+
+
 CROSS_CHECKS = {
-    "overpaid_claims": (overpaid_lines, ("fct_claims",)),
-    "service_after_submission": (lines_submitted_before_service, ("fct_claims",)),
-    "denial_before_submission": (denials_before_submission, ("fct_denials",)),
-    "denied_without_denial": (denied_lines_without_denial, ("fct_claims", "fct_denials")),
-    "closed_claims_in_aging": (aging_rows_of_closed_claims, ("fct_aging", "fct_claims")),
+    "overpaid_claims": CrossCheck(overpaid_lines, ("fct_claims",)),
+    "service_after_submission": CrossCheck(lines_submitted_before_service, ("fct_claims",)),
+    "denial_before_submission": CrossCheck(denials_before_submission, ("fct_denials",)),
+    "denied_without_denial": CrossCheck(denied_lines_without_denial, ("fct_claims", "fct_denials")),
+    "closed_claims_in_aging": CrossCheck(
+        closed_lines_per_aging_row, ("fct_aging", "fct_claims"), "ifnull(sum(closed_lines), 0)"
+    ),
 }

@@ -1,11 +1,8 @@
 """The whole data test suite, run against a built warehouse."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Warehouse
 from remitlake.operators.stack import stack
 from remitlake.outcome import Outcome
@@ -20,22 +17,19 @@ def check_warehouse(warehouse: Warehouse, sources: Sources) -> Outcome:
 
     Nothing is built or changed, and a failing test never stops another.
     """
-    staged = StarSchema(sources)
+    star = warehouse.star(sources)
 
-    @cache
     def read(name: str) -> DataFrame:
-        if name in SOURCE_TESTS:
-            return sources.read(name)
-        return staged.model(name) if name in STAGING_TESTS else warehouse.model(name)
+        return sources.read(name) if name in SOURCE_TESTS else star.model(name)
 
     cross_checks = stack(
-        check(*map(read, models)).agg(
-            F.lit(models[0]).alias("model_name"),
+        check.offenders(*map(read, check.models)).agg(
+            F.lit(check.models[0]).alias("model_name"),
             F.lit(name).alias("test_name"),
             F.lit("*").alias("column_name"),
-            F.count("*").alias("failures"),
+            F.expr(check.failures).alias("failures"),
         )
-        for name, (check, models) in CROSS_CHECKS.items()
+        for name, check in CROSS_CHECKS.items()
     )
     report = run_tests(SOURCE_TESTS | STAGING_TESTS | MODEL_TESTS, read).unionByName(with_verdict(cross_checks))
     return Outcome.of("data tests", report, lambda row: row["passed"])

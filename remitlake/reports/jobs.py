@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Warehouse
-from remitlake.plans.refresh import refresh
+from remitlake.plans.refresh import Mode, refresh
 from remitlake.reports import datasets
 from remitlake.reports.dashboard import deliver_dashboard
 from remitlake.settings import DEFAULT_SETTINGS, Settings
@@ -16,9 +16,9 @@ from remitlake.sources.reader import Sources
 def dashboard_refresh(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Bring the warehouse up to date, deliver the dashboard's data sets and return its headline figures."""
+    """Build the warehouse, deliver the dashboard's data sets and return its headline figures."""
     warehouse = Warehouse.at(spark, output_dir)
-    refresh(warehouse, Sources.from_folder(spark, source_dir), settings)
+    refresh(warehouse, Sources.from_folder(spark, source_dir), settings, Mode.FULL)
     return deliver_dashboard(warehouse.store)
 
 

@@ -1,7 +1,8 @@
 """Spark session set-up, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,11 +13,13 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-ADAPTIVE_DEFAULTS = {
+JOIN_DEFAULTS = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort once every build partition has been measured below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Judge whether a table is small enough to broadcast by its size in memory, not as Parquet.
+    "spark.sql.sources.fileCompressionFactor": "4",
 }
 
 
@@ -26,19 +29,35 @@ def build_session(app_name: str = "remitlake", conf: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A refresh has several hundred stages, and most of their code recurs.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(conf or {}),
     }
     return tune(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the adaptive settings that the joins count on, where the session has no opinion."""
-    for name, value in ADAPTIVE_DEFAULTS.items():
+    """Apply the settings that the joins count on, where the session has no opinion."""
+    for name, value in JOIN_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions concurrently, so that one's idle executors serve the others.
 

@@ -1,5 +1,7 @@
 """Names in the Spark catalog, one database per layer, for SQL users and BI tools."""
 
+import threading
+
 from pyspark.sql.types import StructType
 
 from remitlake.storage.store import Table, TableStore
@@ -21,6 +23,7 @@ class Catalog:
         self._spark = store.spark
         self.prefix = prefix
         self._created: set[str] = set()
+        self._lock = threading.Lock()
 
     def name_of(self, layer: str, name: str) -> str:
         return f"{self._database(layer)}.{quote_name(name)}"
@@ -57,8 +60,9 @@ class Catalog:
         return quote_name(f"{self.prefix}_{layer}")
 
     def _create_database(self, layer: str) -> None:
-        if layer not in self._created:
-            # A folder of its own, so that dropping the database cannot take table data with it.
-            location = _quote_text(self._store.root.path(f"_databases/{layer}"))
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION {location}")
-            self._created.add(layer)
+        with self._lock:
+            if layer not in self._created:
+                # A folder of its own, so that dropping the database cannot take table data with it.
+                location = _quote_text(self._store.root.path(f"_databases/{layer}"))
+                self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(layer)} LOCATION {location}")
+                self._created.add(layer)

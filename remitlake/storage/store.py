@@ -25,7 +25,7 @@ from remitlake.storage.scratch import scratch_dir
 
 _MANIFEST = "_published/{:012d}.json"
 _PARTITION = "part"
-_WHOLE = "all"
+UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Table:
 
     @property
     def partition(self) -> Column:
-        return F.expr(self.partition_by) if self.partition_by else F.lit(_WHOLE)
+        return F.expr(self.partition_by) if self.partition_by else F.lit(UNPARTITIONED)
 
 
 @dataclass(frozen=True)
@@ -93,13 +93,17 @@ class TableStore:
         manifests = self.root.find("_published/*.json")
         self._next_manifest = int(manifests[-1].removesuffix(".json").rpartition("/")[2]) if manifests else 1
 
-    def write(self, table: Table, rows: DataFrame) -> TableVersion:
-        """Write rows to a new folder, which no reader sees until it is published."""
+    def write(self, table: Table, rows: DataFrame, *, partitioned: bool = True) -> TableVersion:
+        """Write rows to a new folder, which no reader sees until it is published.
+
+        Partitioning costs a shuffle that only merges profit from. A writer that expects none can
+        leave it out; should one come after all, it partitions the rows that it keeps.
+        """
         folder = f"{table.path}/{uuid4().hex[:12]}"
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        if not table.partition_by:
+        if not (partitioned and table.partition_by):
             rows.write.parquet(self.root.path(folder))
-            return TableVersion(table.path, schema, {folder: _WHOLE})
+            return TableVersion(table.path, schema, {folder: UNPARTITIONED})
         # Rebalancing gives well-sized files: large partitions are split and small ones merged.
         balanced = rows.withColumn(_PARTITION, table.partition).hint("rebalance", _PARTITION)
         balanced.write.partitionBy(_PARTITION).parquet(self.root.path(folder))

@@ -1,14 +1,19 @@
 """Watching the transaction feeds as they load."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.functions.dates import days_between
 from remitlake.operators.stack import stack
+from remitlake.session import overridden
 from remitlake.sources.schemas import LOADED_AT, id_column
 from remitlake.storage.store import Table
 from remitlake.streaming.base import StreamJob
 
+STATE_PARTITIONS = 2
 LATE_AFTER_DAYS = 7
 EVENT_DATES = {"claims": "submission_date", "payments": "payment_date", "denials": "denial_date"}
 
@@ -42,5 +47,10 @@ class LoadMonitor(StreamJob):
             F.max(LOADED_AT).alias("last_loaded_at"),
         )
 
+    def start(self, folders: Mapping[str, str], **options) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition for life; a cluster's thousands would be idle.
+        with overridden(self.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+            return super().start(folders, **options)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.store.publish(self.store.write(self.table, batch))
