@@ -72,7 +72,7 @@ def provider_billing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def denial_reason_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank each payer's denial reasons by dollars and mark the vital few."""
     star = StarSchema.over(spark, source_dir)
-    return denials.reason_pareto(star.current_denials, star.lines_named_by(star.stg_denials), star.denial_codes)
+    return denials.reason_pareto(star.current_denials, star.lines_with_denials, star.denial_codes)
 
 
 def denial_spike_weeks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def payment_delay_examples(star: StarSchema) -> DataFrame:
 
 def appeal_examples(star: StarSchema) -> DataFrame:
     """Each current denial with its reason, payer and size, and `was_overturned` if an appeal is decided."""
-    denials = with_claim_payer(star.current_denials, star.lines_named_by(star.stg_denials))
+    denials = with_claim_payer(star.current_denials, star.lines_with_denials)
     status = F.col("appeal_status")
     derived = {
         "log_denied": _log_size(F.col("denied_amount")),

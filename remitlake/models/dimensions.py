@@ -83,9 +83,9 @@ def procedure_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
-def member_keys(staged: DataFrame, natural_id: str) -> DataFrame:
-    """Just the ids and keys of a dimension, which need no choice among an id's loads."""
-    return staged.select(natural_id).distinct().withColumn(KEY_OF[natural_id], surrogate_key(natural_id))
+def member_keys(members: DataFrame, natural_id: str) -> DataFrame:
+    """Each id of a dimension, or of its staged rows, once with its key. Only the ids are read."""
+    return members.select(natural_id).distinct().withColumn(KEY_OF[natural_id], surrogate_key(natural_id))
 
 
 def _keyed(current: DataFrame, natural_id: str) -> DataFrame:

@@ -94,9 +94,10 @@ class StarSchema:
     def has_hot_claim(self) -> bool:
         return has_hot_group(self.stg_claims, CLAIM_KEY)
 
-    def lines_named_by(self, events: DataFrame) -> DataFrame:
-        """Current lines of the claims that `events` name. Other claims are dropped before any sort."""
-        return latest_loads(matching(self.stg_claims, events, CLAIM_KEY), LINE_KEY)
+    @cached_property
+    def lines_with_denials(self) -> DataFrame:
+        """Current lines of the claims that a denial has named. The many others are dropped before any sort."""
+        return latest_loads(matching(self.stg_claims, self.stg_denials, CLAIM_KEY), LINE_KEY)
 
     @cached_property
     def dim_providers(self) -> DataFrame:
@@ -119,10 +120,8 @@ class StarSchema:
         found = {}
         for natural_id in natural_ids:
             staged, built = MASTERS[natural_id]
-            if built in self._stored:
-                found[natural_id] = self.model(built).select(natural_id, dimensions.KEY_OF[natural_id])
-            else:
-                found[natural_id] = dimensions.member_keys(self.model(staged), natural_id)
+            rows = self.model(built if built in self._stored else staged)
+            found[natural_id] = dimensions.member_keys(rows, natural_id)
         return found
 
     def claim_rows(self, lines: DataFrame, payments: DataFrame, denials: DataFrame) -> DataFrame:
@@ -143,8 +142,9 @@ class StarSchema:
     @cached_property
     def fct_denials(self) -> DataFrame:
         if "fct_claims" not in self._stored:
-            return self.denial_rows(self.current_denials, self.lines_named_by(self.stg_denials))
-        return facts.denial_fact(self.current_denials, self.fct_claims, self.denial_codes, hot_claim=self.has_hot_claim)
+            return self.denial_rows(self.current_denials, self.lines_with_denials)
+        keyed_lines = matching(self.fct_claims, self.stg_denials, CLAIM_KEY)
+        return facts.denial_fact(self.current_denials, keyed_lines, self.denial_codes, hot_claim=self.has_hot_claim)
 
     @cached_property
     def fct_payments(self) -> DataFrame:

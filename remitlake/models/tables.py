@@ -1,28 +1,16 @@
-"""Where and how the dimensions, facts and marts are stored."""
+"""Where the dimensions, facts and marts are stored."""
 
-from remitlake.sources.schemas import DENIAL_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
+from remitlake.sources.schemas import DENIAL_KEY, LINE_KEY, PAYMENT_KEY
 from remitlake.storage.store import Table
 
-
-def quarter_of(moment: str) -> str:
-    """SQL for a partition name such as 2025q1."""
-    return f"concat(year({moment}), 'q', quarter({moment}))"
-
-
-# Records are corrected within months of being loaded, so merges leave older quarters alone.
-BY_LOAD_QUARTER = quarter_of(LOADED_AT)
-
-# Unpaid lines age every day, paid ones do not, so they are kept apart.
-_BY_LOAD_QUARTER_AND_PAYMENT = f"concat({BY_LOAD_QUARTER}, if(first_payment_date IS NULL, '-unpaid', ''))"
-
 DIM_PROVIDERS = Table("dimensions", "dim_providers")
 DIM_PAYERS = Table("dimensions", "dim_payers")
 DIM_PATIENTS = Table("dimensions", "dim_patients")
 DIM_PROCEDURES = Table("dimensions", "dim_procedures")
 
-FCT_CLAIMS = Table("facts", "fct_claims", LINE_KEY, _BY_LOAD_QUARTER_AND_PAYMENT)
-FCT_DENIALS = Table("facts", "fct_denials", DENIAL_KEY, BY_LOAD_QUARTER)
-FCT_PAYMENTS = Table("facts", "fct_payments", PAYMENT_KEY, BY_LOAD_QUARTER)
+FCT_CLAIMS = Table("facts", "fct_claims", LINE_KEY)
+FCT_DENIALS = Table("facts", "fct_denials", DENIAL_KEY)
+FCT_PAYMENTS = Table("facts", "fct_payments", PAYMENT_KEY)
 FCT_AGING = Table("facts", "fct_aging")
 
 MART_DENIAL_SUMMARY = Table("marts", "mart_denial_summary")

@@ -15,7 +15,7 @@ from remitlake.models.staging import STAGING_LAYER, STAGING_MODELS, StagingModel
 from remitlake.models.star import StarSchema
 from remitlake.models.tables import MODEL_TABLES
 from remitlake.operators.stack import stack
-from remitlake.session import run_together, tune
+from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.storage.catalog import Catalog
@@ -52,7 +52,7 @@ class Warehouse:
     """
 
     def __init__(self, store: TableStore, database: str | None = None):
-        self.spark = tune(store.spark)
+        self.spark = store.spark
         self.store = store
         self.catalog = Catalog(store, database or f"remitlake_{uuid5(NAMESPACE_URL, store.root.location).hex[:12]}")
 
@@ -112,9 +112,9 @@ class Build:
     def stamp(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.withColumns({RUN_NO: F.lit(self.run_no(table)), BUILT_AT: moment(self._started)})
 
-    def write(self, table: Table, *, for_merges: bool = False) -> TableVersion:
+    def write(self, table: Table) -> TableVersion:
         """Compute a model in full and write it, unpublished. Later models of this run read the files."""
-        version = self.store.write(table, self.stamp(table, self.star.model(table.name)), partitioned=for_merges)
+        version = self.store.write(table, self.stamp(table, self.star.model(table.name)))
         self.star.use(table.name, self.store.scan(version).drop(RUN_NO, BUILT_AT))
         return version.with_progress(run_no=self.run_no(table))
 

@@ -1,82 +1,53 @@
-"""Keyed merges into a stored table that rewrite only the partitions holding a changed key.
+"""Merging a batch into a stored table at the cost of writing the batch.
 
-Both merges write their files and return the next version unpublished, so that the caller can
-publish it together with whatever was derived from it.
+Corrections reach back over many months, so nearly every file of a large table holds some row that
+a batch replaces, and rewriting those files would mean rewriting the table. Instead the batch becomes
+one more folder, whose keys hide their older rows from readers, and folders are compacted now and then.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitlake.operators.joins import matching, not_matching
-from remitlake.operators.stack import stack
-from remitlake.session import run_together
-from remitlake.storage.store import UNPARTITIONED, Table, TableStore, TableVersion
-
-
-@dataclass(frozen=True)
-class Fold:
-    """A table's next version, with the rows of the batch's keys as they were and as they are."""
+from remitlake.operators.joins import not_matching
+from remitlake.storage.store import Table, TableStore, TableVersion
 
-    version: TableVersion
-    before: DataFrame
-    after: DataFrame
+MAX_FOLDERS = 8
 
 
-def replace_by_key(store: TableStore, table: Table, batch: DataFrame) -> TableVersion:
-    """Let the batch's rows replace every stored row with the same key, and insert the rest.
+def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
+    """The table's next version, unpublished, given a batch that has been written with `store.write`.
 
-    The table takes on the batch's columns: stored rows lose the removed ones and get null in
-    the added ones. That rewrites every partition once, so no dropped value lingers in a file.
+    The batch's rows replace every stored row with the same key, and the others are added; a table
+    without a key is appended to. The table takes on the batch's columns: stored rows lose the removed
+    ones and get null in the added ones. They are rewritten then, so no dropped value lingers.
     """
     stored = store.current(table)
-    added = store.write(table, batch)
     if stored is None:
-        return added
-    keys = store.scan(added)
-    touched = _partitions_holding(store, table, stored, keys) if stored.schema == added.schema else stored.partitions
-    if not touched:
-        return added.plus(stored)
-    affected = _conform(store.scan(stored.only(touched)), batch.schema)
-    survivors = store.write(table, not_matching(affected, keys, table.key, nulls_match=True))
-    return added.plus(survivors).plus(stored.without(touched))
+        return batch
+    if stored.schema == batch.schema:
+        return _compacted(store, table, batch.with_folders(stored.folders + batch.folders))
+    new_rows = store.scan(batch)
+    old_rows = _conform(store.scan(stored), new_rows.schema)
+    if table.key:
+        old_rows = not_matching(old_rows, new_rows, table.key, nulls_match=True)
+    return store.write(table, old_rows.unionByName(new_rows))
 
 
-def fold_by_key(
-    store: TableStore, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> Fold:
-    """Merge a batch by letting `combine` reduce each key's stored and new rows to one.
+def _compacted(store: TableStore, table: Table, version: TableVersion) -> TableVersion:
+    """If there are too many folders, rewrite the newest as one.
 
-    The batch may lack the columns that `combine` derives. It is read more than once, so it should
-    be a plain scan.
+    An older folder joins in only once the newer ones together are as large, so the bulk of a table
+    is rewritten when as much again has been merged into it, not every few batches.
     """
-    stored = store.current(table)
-    touched = _partitions_holding(store, table, stored, batch) if stored else set()
-    if not touched:
-        added = store.write(table, combine(batch))
-        after = store.scan(added)
-        return Fold(added.plus(stored), after.where(F.lit(False)), after)
-    affected = store.scan(stored.only(touched))
-    before = matching(affected, batch, table.key, nulls_match=True)
-    parts = combine(stack([before, batch])), not_matching(affected, batch, table.key, nulls_match=True)
-    changed, survivors = run_together(store.spark, (partial(store.write, table, rows) for rows in parts))
-    return Fold(changed.plus(survivors).plus(stored.without(touched)), before, store.scan(changed))
-
-
-def _partitions_holding(store: TableStore, table: Table, stored: TableVersion, keys: DataFrame) -> set[str]:
-    """Names of the partitions that may hold any of the keys; reads the key and partition columns only."""
-    if UNPARTITIONED in stored.partitions:
-        return stored.partitions
-    hits = matching(store.scan(stored), keys, table.key, nulls_match=True)
-    return {name for (name,) in hits.select(table.partition).distinct().collect()}
+    if len(version.folders) <= MAX_FOLDERS:
+        return version
+    sizes = [store.root.size(folder) for folder in version.folders]
+    first = next((no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
+    rewritten = store.write(table, store.scan(version.with_folders(version.folders[first:])))
+    return version.with_folders(version.folders[:first] + rewritten.folders)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(
-        *((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
-    )
+    added = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+    return rows.withColumns(added).select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -5,7 +5,8 @@ records that became known, and the ageing of unpaid lines. How far each source h
 is published together with the table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from remitlake.models.staging import STAGING_MODELS
 from remitlake.models.star import MASTERS, StarSchema
 from remitlake.models.tables import FCT_CLAIMS
 from remitlake.models.warehouse import BUILT_AT, RUN_NO, Build
-from remitlake.operators.joins import matching, not_matching
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.stack import stack
 from remitlake.plans.incremental import claim_rows_for, loaded_after, merge_batch
+from remitlake.session import run_together
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LOADED_AT, PAYMENT_KEY
-from remitlake.storage.scratch import materialize
 from remitlake.storage.store import TableVersion
 
 Marks = Mapping[str, str]
@@ -34,17 +35,17 @@ def caught_up_claims(build: Build) -> TableVersion:
     star, stored = build.star, build.store.current(FCT_CLAIMS)
     marks = _source_marks(star)
     if stored is None or not marks.keys() <= stored.progress.keys():
-        return build.write(FCT_CLAIMS, for_merges=True).with_progress(**marks)
+        return build.write(FCT_CLAIMS).with_progress(**marks)
 
-    claims = materialize(_affected_claims(star, stored.progress, marks))
-    recomputed = claim_rows_for(star, matching(star.stg_claims, claims, CLAIM_KEY), claims)
+    claims = _affected_claims(star, stored.progress, marks)
+    recomputed = claim_rows_for(star, claims.keep(star.stg_claims), claims)
     lines = build.store.scan(stored).drop(RUN_NO, BUILT_AT)
     if lines.dtypes != recomputed.dtypes:
-        return build.write(FCT_CLAIMS, for_merges=True).with_progress(**marks)
+        return build.write(FCT_CLAIMS).with_progress(**marks)
 
     days = days_until_paid(star.settings.as_of)
     aged = lines.where(F.isnull("first_payment_date") & (F.col("days_to_first_payment") != days))
-    only_aged = not_matching(aged, claims, CLAIM_KEY).withColumn("days_to_first_payment", days)
+    only_aged = claims.drop(aged).withColumn("days_to_first_payment", days)
     return merge_batch(build, FCT_CLAIMS, recomputed.unionByName(only_aged)).with_progress(**marks)
 
 
@@ -55,18 +56,22 @@ def _source_marks(star: StarSchema) -> Marks:
     return dict(marks.collect())
 
 
-def _affected_claims(star: StarSchema, processed: Marks, marks: Marks) -> DataFrame:
-    def new_loads(model: str) -> DataFrame:
-        return loaded_after(star.model(model), processed[model])
-
-    causes = [new_loads("stg_claims")]
-    # Every load of a changed event counts, so that the claim it moved away from is refreshed too.
-    for model, key in (("stg_payments", PAYMENT_KEY), ("stg_denials", DENIAL_KEY)):
-        if marks[model] != processed[model]:
-            causes.append(matching(star.model(model), new_loads(model), key))
-    # The fact holds only a master record's key, so only its first load matters.
-    for natural_id, (model, _) in MASTERS.items():
-        if marks[model] != processed[model]:
-            first_loads = star.model(model).groupBy(natural_id).agg(F.min(LOADED_AT).alias(LOADED_AT))
-            causes.append(matching(star.stg_claims, loaded_after(first_loads, processed[model]), [natural_id]))
-    return stack(cause.select(*CLAIM_KEY) for cause in causes).distinct()
+def _affected_claims(star: StarSchema, processed: Marks, marks: Marks) -> KeySet:
+    def changed_events(model: str, key: Sequence[str]) -> DataFrame:
+        """Every load of a changed event counts, so that a claim it moved away from is refreshed too."""
+        staged = star.model(model)
+        return KeySet(loaded_after(staged, processed[model]), key).keep(staged)
+
+    def lines_of_new_members(model: str, natural_id: str) -> DataFrame:
+        """The fact holds only a master record's key, so only its first load matters."""
+        first_loads = star.model(model).groupBy(natural_id).agg(F.min(LOADED_AT).alias(LOADED_AT))
+        return KeySet(loaded_after(first_loads, processed[model]), [natural_id]).keep(star.stg_claims)
+
+    searches = {
+        "stg_payments": partial(changed_events, key=PAYMENT_KEY),
+        "stg_denials": partial(changed_events, key=DENIAL_KEY),
+        **{model: partial(lines_of_new_members, natural_id=natural_id) for natural_id, (model, _) in MASTERS.items()},
+    }
+    needed = (partial(search, model) for model, search in searches.items() if marks[model] != processed[model])
+    causes = [loaded_after(star.stg_claims, processed["stg_claims"]), *run_together(star.sources.spark, needed)]
+    return KeySet(stack(cause.select(*CLAIM_KEY) for cause in causes), CLAIM_KEY)

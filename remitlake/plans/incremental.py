@@ -7,6 +7,7 @@ related records arrived since; `remitlake.plans.catch_up` is the refresh that fo
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,19 @@ from remitlake.functions.decimals import rounded
 from remitlake.models.star import StarSchema
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import RUN_NO, Build
-from remitlake.operators.joins import keyed_join, matching
+from remitlake.operators.joins import keyed_join
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.merge import replace_by_key
+from remitlake.operators.merge import merge
+from remitlake.session import run_together
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
 from remitlake.storage.store import Table, TableStore, TableVersion
 
 
 def high_water_mark(store: TableStore, table: Table) -> datetime | None:
     """The greatest stored load time, or None if the table is missing or empty."""
-    return store.read(table).agg(F.max(LOADED_AT)).first()[0] if store.current(table) else None
+    stored = store.current(table)
+    return stored and store.all_written(stored).agg(F.max(LOADED_AT)).first()[0]
 
 
 def loaded_after(rows: DataFrame, mark: datetime | str | None) -> DataFrame:
@@ -36,14 +40,14 @@ def loaded_after(rows: DataFrame, mark: datetime | str | None) -> DataFrame:
 def merge_new_loads(store: TableStore, table: Table, staged: DataFrame) -> None:
     """Bring a table of current rows up to date, and to the columns that `staged` now has."""
     batch = latest_loads(loaded_after(staged, high_water_mark(store, table)), table.key)
-    store.publish(replace_by_key(store, table, batch))
+    store.publish(merge(store, table, store.write(table, batch)))
 
 
 def merged_fact(build: Build, fact: Table) -> TableVersion:
     """Write the claim, denial or payment fact's next version, unpublished."""
     mark = high_water_mark(build.store, fact)
     if mark is None:
-        return build.write(fact, for_merges=True)
+        return build.write(fact)
     staging_model, fact_rows = _FACT_INPUTS[fact]
     loads = loaded_after(build.star.model(staging_model), mark)
     if loads.isEmpty():
@@ -52,14 +56,14 @@ def merged_fact(build: Build, fact: Table) -> TableVersion:
 
 
 def merge_batch(build: Build, fact: Table, batch: DataFrame) -> TableVersion:
-    merged = replace_by_key(build.store, fact, build.stamp(fact, batch))
+    merged = merge(build.store, fact, build.store.write(fact, build.stamp(fact, batch)))
     return merged.with_progress(run_no=build.run_no(fact))
 
 
-def claim_rows_for(star: StarSchema, loads: DataFrame, claims: DataFrame) -> DataFrame:
+def claim_rows_for(star: StarSchema, loads: DataFrame, claims: KeySet) -> DataFrame:
     """Claim fact rows for some staged `loads`, touching only the payments and denials of `claims`."""
-    payments = _current_events(star.stg_payments, PAYMENT_KEY, claims)
-    denials = _current_events(star.stg_denials, DENIAL_KEY, claims)
+    events = ((star.stg_payments, PAYMENT_KEY), (star.stg_denials, DENIAL_KEY))
+    payments, denials = run_together(star.sources.spark, (partial(_current_events, *kind, claims) for kind in events))
     return star.claim_rows(latest_loads(loads, LINE_KEY), payments, denials)
 
 
@@ -83,24 +87,28 @@ def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     ).where(F.col("changed_columns") != "")
 
 
-def _current_events(staged: DataFrame, key: Sequence[str], claims: DataFrame) -> DataFrame:
+def _current_events(staged: DataFrame, key: Sequence[str], claims: KeySet) -> DataFrame:
     """Current rows of the ids that ever named one of the claims.
 
     All loads of such an id take part, because its latest may have moved it to another claim.
     """
-    return latest_loads(matching(staged, matching(staged, claims, CLAIM_KEY), key), key)
+    return latest_loads(KeySet(claims.keep(staged), key).keep(staged), key)
+
+
+def _lines_named_by(star: StarSchema, loads: DataFrame) -> DataFrame:
+    return latest_loads(KeySet(loads, CLAIM_KEY).keep(star.stg_claims), LINE_KEY)
 
 
 def _new_claim_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return claim_rows_for(star, loads, loads)
+    return claim_rows_for(star, loads, KeySet(loads, CLAIM_KEY))
 
 
 def _new_denial_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return star.denial_rows(latest_loads(loads, DENIAL_KEY), star.lines_named_by(loads))
+    return star.denial_rows(latest_loads(loads, DENIAL_KEY), _lines_named_by(star, loads))
 
 
 def _new_payment_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), star.lines_named_by(loads))
+    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), _lines_named_by(star, loads))
 
 
 # The staging model whose new loads each fact follows, and how they become fact rows.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.models.star import StarSchema
-from remitlake.models.tables import BY_LOAD_QUARTER, FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
+from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import BUILT_AT, RUN_NO, Build, Warehouse
 from remitlake.operators.stack import stack
 from remitlake.plans import history
@@ -25,7 +25,7 @@ from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import LOADED_AT, PAYMENT_KEY
 from remitlake.storage.store import Table, TableStore
 
-PAYMENT_EXTRACT = Table("facts", "payment_extract", PAYMENT_KEY, BY_LOAD_QUARTER)
+PAYMENT_EXTRACT = Table("facts", "payment_extract", PAYMENT_KEY)
 
 
 def warehouse_full_build(

@@ -16,12 +16,20 @@ Result = TypeVar("Result")
 JOIN_DEFAULTS = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so its partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash instead of sort once every build partition has been measured below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Judge whether a table is small enough to broadcast by its size in memory, not as Parquet.
     "spark.sql.sources.fileCompressionFactor": "4",
 }
 
+# Spark's sizes suit a cluster. On one machine, a far smaller partition already keeps the other cores waiting.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def build_session(app_name: str = "remitlake", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and checkpoint folder come from the cluster."""
@@ -36,9 +44,14 @@ def build_session(app_name: str = "remitlake", conf: Mapping[str, str] | None =
     return tune(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the joins count on, where the session has no opinion."""
-    for name, value in JOIN_DEFAULTS.items():
+    for name, value in (JOIN_DEFAULTS | SINGLE_MACHINE_DEFAULTS if is_local(spark) else JOIN_DEFAULTS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -2,8 +2,6 @@
 
 import threading
 
-from pyspark.sql.types import StructType
-
 from remitlake.storage.store import Table, TableStore
 
 
@@ -45,16 +43,16 @@ class Catalog:
         return table
 
     def expose(self, table: Table) -> str:
-        """Point the table's name at its current version."""
-        version = self._store.published()[table.path]
-        if version.folders:
-            folders = self._store.root.path("{" + ",".join(version.folders) + "}")
-            return self.define_view(table.layer, table.name, f"SELECT * FROM parquet.{quote_name(folders)}")
-        nulls = (
-            f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote_name(column.name)}"
-            for column in StructType.fromDDL(version.schema)
-        )
-        return self.define_view(table.layer, table.name, f"SELECT {', '.join(nulls)} WHERE false")
+        """Point the table's name at its current version, with the same rows as `TableStore.read`."""
+        folders = self._store.published()[table.path].folders
+        files = [f"parquet.{quote_name(self._store.root.path(folder))}" for folder in folders]
+        same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in table.key)
+        parts = []
+        for no, file in enumerate(files, 1):
+            newer_keys = " UNION ".join(f"SELECT {', '.join(table.key)} FROM {newer}" for newer in files[no:])
+            unless_replaced = f"ANTI JOIN ({newer_keys}) newer ON {same_key}" if table.key and newer_keys else ""
+            parts.append(f"SELECT * FROM {file} older {unless_replaced}")
+        return self.define_view(table.layer, table.name, " UNION ALL ".join(parts))
 
     def _database(self, layer: str) -> str:
         return quote_name(f"{self.prefix}_{layer}")

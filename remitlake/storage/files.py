@@ -26,6 +26,10 @@ class Folder:
         found = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(self.path("")) for status in found)
 
+    def size(self, name: str) -> int:
+        """Bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

@@ -10,73 +10,54 @@ superseded version; `unused_folders` tells a retention job what it may remove.
 
 import json
 import threading
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.session import run_together
+from remitlake.operators.joins import keyed_join, matching
+from remitlake.operators.stack import stack
+from remitlake.session import run_together, tune
 from remitlake.storage.files import Folder
 from remitlake.storage.scratch import scratch_dir
 
 _MANIFEST = "_published/{:012d}.json"
-_PARTITION = "part"
-UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place and layout.
-
-    Attributes:
-        key: the columns that merges match rows on; null is a value.
-        partition_by: SQL that gives each row one of a few short, non-null, folder-safe names.
-    """
+    """A table's place, and the `key` columns that merges match its rows on; null is a key value."""
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
-    partition_by: str | None = None
 
     @property
     def path(self) -> str:
         return f"{self.layer}/{self.name}"
 
-    @property
-    def partition(self) -> Column:
-        return F.expr(self.partition_by) if self.partition_by else F.lit(UNPARTITIONED)
-
 
 @dataclass(frozen=True)
 class TableVersion:
     """One immutable state of a table.
 
     Attributes:
-        folders: each data folder, with the partition that its rows belong to.
+        folders: oldest first. The rows of a key are those in the newest folder that has it.
         progress: how far the writing job has come, published together with the rows.
     """
 
     table: str
     schema: str
-    folders: Mapping[str, str]
+    key: list[str]
+    folders: list[str]
     progress: Mapping[str, str | int] = field(default_factory=dict)
 
-    @property
-    def partitions(self) -> set[str]:
-        return set(self.folders.values())
-
-    def only(self, partitions: Collection[str]) -> Self:
-        return replace(self, folders={name: part for name, part in self.folders.items() if part in partitions})
-
-    def without(self, partitions: Collection[str]) -> Self:
-        return self.only(self.partitions.difference(partitions))
-
-    def plus(self, other: Self | None) -> Self:
-        return replace(self, folders={**self.folders, **other.folders}) if other else self
+    def with_folders(self, folders: Sequence[str]) -> Self:
+        return replace(self, folders=list(folders))
 
     def with_progress(self, **progress: str | int) -> Self:
         return replace(self, progress={**self.progress, **progress})
@@ -86,29 +67,19 @@ class TableStore:
     """The tables under one root folder, which is a new scratch folder if none is given."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = Folder(spark, root or scratch_dir(spark, "tables"))
         self._lock = threading.RLock()
         self._versions: dict[str, TableVersion] = {}
         manifests = self.root.find("_published/*.json")
         self._next_manifest = int(manifests[-1].removesuffix(".json").rpartition("/")[2]) if manifests else 1
 
-    def write(self, table: Table, rows: DataFrame, *, partitioned: bool = True) -> TableVersion:
-        """Write rows to a new folder, which no reader sees until it is published.
-
-        Partitioning costs a shuffle that only merges profit from. A writer that expects none can
-        leave it out; should one come after all, it partitions the rows that it keeps.
-        """
+    def write(self, table: Table, rows: DataFrame) -> TableVersion:
+        """Write rows to a new folder, which no reader sees until it is published."""
         folder = f"{table.path}/{uuid4().hex[:12]}"
+        rows.write.parquet(self.root.path(folder))
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        if not (partitioned and table.partition_by):
-            rows.write.parquet(self.root.path(folder))
-            return TableVersion(table.path, schema, {folder: UNPARTITIONED})
-        # Rebalancing gives well-sized files: large partitions are split and small ones merged.
-        balanced = rows.withColumn(_PARTITION, table.partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(self.root.path(folder))
-        written = self.root.find(f"{folder}/{_PARTITION}=*")
-        return TableVersion(table.path, schema, {name: name.rpartition("=")[2] for name in written})
+        return TableVersion(table.path, schema, list(table.key), [folder])
 
     def publish(self, *versions: TableVersion) -> None:
         """Make all of the versions current in one step."""
@@ -148,14 +119,33 @@ class TableStore:
 
     def scan(self, version: TableVersion) -> DataFrame:
         """The rows of a version, published or not."""
-        return self.spark.read.schema(version.schema).parquet(*map(self.root.path, version.folders))
+        return self._without_replaced(self.all_written(version), version)
+
+    def look_up(self, table: Table, wanted: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+        """The rows that agree with some `wanted` row in the columns; None before the table exists."""
+        if not (version := self.current(table)):
+            return None
+        return self._without_replaced(matching(self.all_written(version), wanted, columns, nulls_match=True), version)
+
+    def all_written(self, version: TableVersion) -> DataFrame:
+        """A plain scan of a version's folders, replaced rows included, with each row's `_folder_no`."""
+        return stack(
+            self.spark.read.schema(version.schema).parquet(self.root.path(folder)).withColumn("_folder_no", F.lit(no))
+            for no, folder in enumerate(version.folders)
+        )
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current version needs. Ask while no job is writing."""
-        unused = []
-        for table, version in self.published().items():
-            for folder in self.root.find(f"{table}/*"):
-                parts = self.root.find(f"{folder}/{_PARTITION}=*") or [folder]
-                idle = [part for part in parts if part not in version.folders]
-                unused += [folder] if idle == parts else idle
-        return [self.root.path(folder) for folder in sorted(unused)]
+        return [
+            self.root.path(folder)
+            for table, version in self.published().items()
+            for folder in self.root.find(f"{table}/*")
+            if folder not in version.folders
+        ]
+
+    def _without_replaced(self, rows: DataFrame, version: TableVersion) -> DataFrame:
+        if version.key and len(version.folders) > 1:
+            merged_in = self.all_written(version).where("_folder_no > 0")
+            newest = merged_in.groupBy(*version.key).agg(F.max("_folder_no").alias("_newest"))
+            rows = keyed_join(rows, newest, version.key, nulls_match=True).where("_folder_no = ifnull(_newest, 0)")
+        return rows.drop("_folder_no", "_newest")

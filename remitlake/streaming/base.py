@@ -1,8 +1,8 @@
 """What the streaming jobs share: reading their feeds, checkpoints and triggers.
 
 Loads can arrive months late and in any order, so no job uses a watermark. State per claim or
-payment is kept in stored tables, where it can be queried and where old partitions cost nothing
-but a scan, rather than in executor memory.
+payment is therefore never dropped, and is kept in stored tables rather than on the executors: a
+batch scans them for its own keys, and writes those keys' rows only.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from remitlake.session import tune
 from remitlake.sources.schemas import schema_of
 from remitlake.storage.store import Table, TableStore
 
@@ -28,7 +27,7 @@ class StreamJob(ABC):
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.spark = tune(store.spark)
+        self.spark = store.spark
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.operators.merge import merge
 from remitlake.session import run_together
 from remitlake.sources.csv_records import parse_records
 from remitlake.sources.loads import accepted, rejected
@@ -38,4 +39,4 @@ class RemittanceIngest(StreamJob):
         self.store.publish(*(version.with_progress(batch_id=batch_id) for version in versions))
 
     def _append(self, table: Table, rows: DataFrame) -> TableVersion:
-        return self.store.write(table, rows).plus(self.store.current(table))
+        return merge(self.store, table, self.store.write(table, rows))

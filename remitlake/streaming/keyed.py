@@ -14,9 +14,8 @@ from remitlake.functions.denials import IMPACT_TIERS
 from remitlake.functions.labels import first_match
 from remitlake.models.facts import with_denial_reason
 from remitlake.models.staging import STG_CLAIMS, STG_DENIALS, STG_PAYMENTS
-from remitlake.models.tables import BY_LOAD_QUARTER, quarter_of
 from remitlake.operators.latest import first_per_key, latest_loads
-from remitlake.operators.merge import fold_by_key
+from remitlake.operators.merge import merge
 from remitlake.operators.stack import stack
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, LOADED_AT
 from remitlake.storage.store import Table, TableStore
@@ -29,14 +28,16 @@ class _KeyedJob(StreamJob):
         """One row per key of the table."""
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.publish(fold_by_key(self.store, self.table, batch, self.combine).version)
+        stored = self.store.look_up(self.table, batch, self.table.key)
+        combined = self.combine(batch if stored is None else stack([stored, batch]))
+        self.store.publish(merge(self.store, self.table, self.store.write(self.table, combined)))
 
 
 class CurrentClaimLines(_KeyedJob):
     """The cleaned, latest load of every claim line."""
 
     feeds = ("claims",)
-    table = Table("live", "claim_lines", LINE_KEY, BY_LOAD_QUARTER)
+    table = Table("live", "claim_lines", LINE_KEY)
 
     def transform(self, claims: DataFrame) -> DataFrame:
         return STG_CLAIMS.clean(claims)
@@ -49,7 +50,7 @@ class DenialAlerts(_KeyedJob):
     """One alert per denial, from its first load that was of high or critical impact."""
 
     feeds = ("denials",)
-    table = Table("live", "denial_alerts", DENIAL_KEY, quarter_of("alerted_at"))
+    table = Table("live", "denial_alerts", DENIAL_KEY)
 
     def __init__(self, store: TableStore, denial_codes: DataFrame):
         super().__init__(store)
@@ -80,7 +81,7 @@ class ClaimPaymentMatch(_KeyedJob):
     """
 
     feeds = ("claims", "payments")
-    table = Table("live", "claim_payment_match", CLAIM_KEY, quarter_of("least(claim_seen_at, payment_seen_at)"))
+    table = Table("live", "claim_payment_match", CLAIM_KEY)
 
     def transform(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
         sightings = [

@@ -6,7 +6,9 @@ the touched rows before and after a batch. Ledger and totals are published toget
 that comes again makes no difference.
 """
 
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,14 @@ from remitlake.functions.aging import is_open_status
 from remitlake.functions.dates import days_between
 from remitlake.functions.decimals import or_zero, total, total_or_zero
 from remitlake.models.staging import STG_CLAIMS, STG_PAYMENTS
-from remitlake.models.tables import BY_LOAD_QUARTER
-from remitlake.operators.joins import keyed_join, matching
+from remitlake.operators.joins import keyed_join
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.merge import Fold, fold_by_key
+from remitlake.operators.merge import merge
 from remitlake.operators.stack import stack
 from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
+from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table, TableStore, TableVersion
 from remitlake.streaming.base import StreamJob
 
@@ -32,14 +34,14 @@ class DailyCash(StreamJob):
 
     feeds = ("payments",)
     table = Table("live", "daily_cash", ("payer_id", "payment_date"))
-    _ledger = Table("live_state", "cash_payments", PAYMENT_KEY, BY_LOAD_QUARTER)
+    _ledger = Table("live_state", "cash_payments", PAYMENT_KEY)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         cleaned = STG_PAYMENTS.clean(payments)
         return cleaned.select(*PAYMENT_KEY, *self.table.key, "paid_amount", "allowed_amount", LOADED_AT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = _post(self.store, self._ledger, batch)
+        ledger = _post(self.store, self._ledger, batch, batch, PAYMENT_KEY)
         totals = _move_totals(self.store, self.table, self._cash(ledger.after), self._cash(ledger.before))
         self.store.publish(ledger.version, totals)
 
@@ -60,8 +62,8 @@ class OpenReceivables(StreamJob):
 
     feeds = ("claims", "payments")
     table = Table("live", "open_receivables")
-    _lines = Table("live_state", "receivable_lines", LINE_KEY, BY_LOAD_QUARTER)
-    _payments = Table("live_state", "receivable_payments", PAYMENT_KEY, BY_LOAD_QUARTER)
+    _lines = Table("live_state", "receivable_lines", LINE_KEY)
+    _payments = Table("live_state", "receivable_payments", PAYMENT_KEY)
     _by_day = Table("live_state", "receivables_by_day", ("payer_id", "submission_date"))
     _line_columns = (*LINE_KEY, "payer_id", "submission_date", "billed_amount", "claim_status", LOADED_AT)
     _payment_columns = (*PAYMENT_KEY, *CLAIM_KEY, "paid_amount", LOADED_AT)
@@ -75,22 +77,18 @@ class OpenReceivables(StreamJob):
         return stack([lines, STG_PAYMENTS.clean(payments).select(*self._payment_columns)])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        is_payment = F.isnotnull("payment_id")
-        postings = {
-            self._lines: batch.where(~is_payment).select(*self._line_columns),
-            self._payments: batch.where(is_payment).select(*self._payment_columns),
-        }
-        lines, payments = run_together(self.spark, (partial(_post, self.store, *entry) for entry in postings.items()))
-        ledgers = self.store.scan(lines.version), self.store.scan(payments.version)
-        if self.store.current(self.table):
-            touched = stack(rows.select(*CLAIM_KEY) for rows in (lines.after, payments.after, payments.before))
-            now, then = (
-                self._open_by_day(*(matching(ledger, touched, CLAIM_KEY) for ledger in state))
-                for state in (ledgers, self.store.read_together(self._lines, self._payments))
-            )
-            by_day = _move_totals(self.store, self._by_day, now, then)
-        else:
-            by_day = self.store.write(self._by_day, self._open_by_day(*ledgers))
+        new_lines = batch.where(F.isnull("payment_id")).select(*self._line_columns)
+        new_payments = batch.where(F.isnotnull("payment_id")).select(*self._payment_columns)
+        # A corrected payment also changes the balance of the claim that it named until now.
+        if (corrected := self.store.look_up(self._payments, new_payments, PAYMENT_KEY)) is not None:
+            new_payments = materialize(corrected).unionByName(new_payments)
+        claims = stack([new_lines, new_payments]).where(F.isnotnull("claim_id"))
+        postings = {self._lines: new_lines, self._payments: new_payments}
+        lines, payments = run_together(
+            self.spark, (partial(_post, self.store, *posting, claims, CLAIM_KEY) for posting in postings.items())
+        )
+        now, then = self._open_by_day(lines.after, payments.after), self._open_by_day(lines.before, payments.before)
+        by_day = _move_totals(self.store, self._by_day, now, then)
         bucketed = self.store.write(self.table, self._by_bucket(self.store.scan(by_day)))
         self.store.publish(lines.version, payments.version, by_day, bucketed)
 
@@ -111,8 +109,18 @@ class OpenReceivables(StreamJob):
         )
 
 
-def _post(store: TableStore, ledger: Table, loads: DataFrame) -> Fold:
-    return fold_by_key(store, ledger, loads, partial(latest_loads, key=ledger.key))
+class _Posting(NamedTuple):
+    version: TableVersion
+    before: DataFrame
+    after: DataFrame
+
+
+def _post(store: TableStore, ledger: Table, loads: DataFrame, scope: DataFrame, columns: Sequence[str]) -> _Posting:
+    """Merge loads into a ledger; `before` and `after` cover its rows that agree with `scope` in the columns."""
+    stored = store.look_up(ledger, scope, columns)
+    before = loads.where(F.lit(False)) if stored is None else materialize(stored)
+    written = store.write(ledger, latest_loads(before.unionByName(loads), ledger.key))
+    return _Posting(merge(store, ledger, written), before, store.scan(written))
 
 
 def _move_totals(store: TableStore, table: Table, added: DataFrame, withdrawn: DataFrame) -> TableVersion:

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from remitlake.operators.merge import fold_by_key, replace_by_key
+from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.session import local_frame
 from remitlake.storage.catalog import Catalog
 from remitlake.storage.scratch import CHECKPOINT_SETTING, scratch_dir
@@ -13,7 +13,7 @@ from tests.support import tuples
 
 PLAIN = Table("layer", "plain")
 OTHER = Table("layer", "other")
-YEARLY = Table("layer", "yearly", key=("id",), partition_by="year")
+KEYED = Table("layer", "keyed", key=("id",))
 
 
 @pytest.fixture
@@ -25,6 +25,10 @@ def reopened(store):
     return TableStore(store.spark, store.root.location)
 
 
+def merge_in(store, table, batch):
+    store.publish(merge(store, table, store.write(table, batch)))
+
+
 def test_written_rows_stay_invisible_until_published(store, rows):
     store.replace({PLAIN: rows(("a", "y1", 1))})
     before = store.read(PLAIN)
@@ -50,47 +54,52 @@ def test_a_manifest_is_never_overwritten(store):
     assert store.root.read_text("note") == "first"
 
 
-def test_a_merge_replaces_all_rows_of_a_key_and_rewrites_only_their_partitions(store, rows):
-    store.replace({YEARLY: rows(("a", "y1", 1), ("b", "y2", 2), ("b", "y2", 3), (None, "y2", 4), ("c", "y2", 5))})
-    before = store.current(YEARLY)
-    store.publish(replace_by_key(store, YEARLY, rows(("b", "y3", 6), (None, "y3", 7), ("d", "y3", 8))))
-    assert sorted(row.n for row in store.read(YEARLY).collect()) == [1, 5, 6, 7, 8]
-    assert store.current(YEARLY).only(["y1"]).folders == before.only(["y1"]).folders
-    assert store.unused_folders() == [store.root.path(folder) for folder in before.only(["y2"]).folders]
+def test_a_merge_replaces_all_rows_of_a_key_without_rewriting_the_others(store, rows):
+    store.replace({KEYED: rows(("a", "y1", 1), ("b", "y2", 2), ("b", "y2", 3), (None, "y2", 4), ("c", "y2", 5))})
+    (first_folder,) = store.current(KEYED).folders
+    merge_in(store, KEYED, rows(("b", "y3", 6), (None, "y3", 7), ("d", "y3", 8), ("d", "y3", 9)))
+    assert sorted(row.n for row in reopened(store).read(KEYED).collect()) == [1, 5, 6, 7, 8, 9]
+    assert first_folder in store.current(KEYED).folders
 
 
-def test_the_first_merge_into_a_rebuilt_table_partitions_it(store, rows):
-    store.publish(store.write(YEARLY, rows(("a", "y1", 1), ("b", "y2", 2)), partitioned=False))
-    store.publish(replace_by_key(store, YEARLY, rows(("b", "y3", 3))))
-    assert tuples(store.read(YEARLY)) == [("a", "y1", 1), ("b", "y3", 3)]
-    assert store.current(YEARLY).partitions == {"y1", "y3"}
+def test_a_look_up_by_another_column_never_finds_a_replaced_row(store, rows):
+    wanted = rows((None, "y1", None))
+    assert store.look_up(KEYED, wanted, ["year"]) is None
+    merge_in(store, KEYED, rows(("a", "y1", 1), ("b", "y1", 2), ("c", "y2", 3)))
+    merge_in(store, KEYED, rows(("b", "y2", 4), ("c", "y1", 5)))
+    assert tuples(store.look_up(KEYED, wanted, ["year"])) == [("a", "y1", 1), ("c", "y1", 5)]
 
 
-def test_a_column_that_was_dropped_and_added_again_starts_empty(store, rows):
-    for batch in (rows(("a", "y1", 1)), rows().drop("n"), rows(("b", "y2", 2))):
-        store.publish(replace_by_key(store, YEARLY, batch))
-        assert store.read(YEARLY).columns == batch.columns
-    assert tuples(store.read(YEARLY)) == [("a", "y1", None), ("b", "y2", 2)]
+@pytest.mark.parametrize("table", [KEYED, PLAIN], ids=lambda table: table.name)
+def test_small_batches_are_compacted_while_the_bulk_of_the_table_stays(store, rows, table):
+    batches = [[(str(n), f"first load {n}", n) for n in range(30_000)]]
+    batches += [[(str(n % 3), "correction", n)] for n in range(MAX_FOLDERS + 2)]
+    merge_in(store, table, rows(*batches[0]))
+    (bulk,) = store.current(table).folders
+    for batch in batches[1:]:
+        merge_in(store, table, rows(*batch))
+        assert len(store.current(table).folders) <= MAX_FOLDERS
+    assert store.current(table).folders[0] == bulk
+    everything = [row for batch in batches for row in batch]
+    expected = {row[0]: row for row in everything}.values() if table.key else everything
+    assert tuples(store.read(table)) == sorted(expected, key=repr)
 
 
-def test_a_fold_reports_the_touched_rows_before_and_after(store, rows):
-    def add_up(both):
-        return both.groupBy("id").agg(F.max("year").alias("year"), F.sum("n").alias("n"))
-
-    store.replace({YEARLY: rows(("a", "y1", 1), ("b", "y1", 2))})
-    fold = fold_by_key(store, YEARLY, rows(("b", "y2", 10), ("c", "y2", 20)), add_up)
-    assert tuples(fold.before) == [("b", "y1", 2)]
-    assert tuples(fold.after) == [("b", "y2", 12), ("c", "y2", 20)]
-    assert tuples(store.scan(fold.version)) == [("a", "y1", 1), *tuples(fold.after)]
+def test_a_column_that_was_dropped_and_added_again_starts_empty(store, rows):
+    for batch in (rows(("a", "y1", 1)), rows().drop("n"), rows(("b", "y2", 2))):
+        merge_in(store, KEYED, batch)
+        assert store.read(KEYED).columns == batch.columns
+    assert tuples(store.read(KEYED)) == [("a", "y1", None), ("b", "y2", 2)]
 
 
-def test_the_catalog_follows_a_table_from_empty_to_merged(store, rows):
+@pytest.mark.parametrize("table", [KEYED, PLAIN], ids=lambda table: table.name)
+def test_the_catalog_follows_a_table_from_empty_to_merged(store, rows, table):
     catalog = Catalog(store, "storage_test")
-    for batch in (rows(), rows(("a", "y1", 1), ("b", "y2", 2)), rows(("b", "y3", 3))):
-        store.publish(replace_by_key(store, YEARLY, batch))
-        view = store.spark.table(catalog.expose(YEARLY))
+    for batch in (rows(), rows(("a", "y1", 1), (None, "y2", 2)), rows((None, "y3", 3))):
+        merge_in(store, table, batch)
+        view = store.spark.table(catalog.expose(table))
         assert view.dtypes == batch.dtypes
-        assert tuples(view) == tuples(store.read(YEARLY))
+        assert tuples(view) == tuples(store.read(table))
 
 
 def test_superseded_files_are_left_for_their_readers(store, rows, tmp_path):
