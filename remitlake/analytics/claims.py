@@ -8,7 +8,8 @@ from remitlake.functions.decimals import rounded, total, total_or_zero
 from remitlake.functions.labels import flag
 from remitlake.models.facts import denials_per_claim
 from remitlake.operators.joins import keyed_join
-from remitlake.operators.skew import has_hot_group
+from remitlake.operators.key_set import KeySet
+from remitlake.operators.skew import hot_groups
 from remitlake.operators.walk import walk_groups
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
 from remitlake.storage.scratch import materialize
@@ -20,7 +21,7 @@ OUTLIER_SPREADS = 3
 EPISODE_GAP_DAYS = 30
 
 
-def repeated_billing(lines: DataFrame, denials: DataFrame, *, hot_service: bool) -> DataFrame:
+def repeated_billing(lines: DataFrame, denials: DataFrame, *, hot_services: KeySet | None) -> DataFrame:
     """Every claim after the first that bills the same service, as a resubmission or a duplicate.
 
     It is a resubmission if the claim before it had been denied by then. Each attempt is compared
@@ -33,7 +34,7 @@ def repeated_billing(lines: DataFrame, denials: DataFrame, *, hot_service: bool)
         .withColumn("undated", F.isnull("submission_date"))
     )
     repeats = (
-        walk_groups(attempts, SERVICE, ["undated", "submission_date", *CLAIM_KEY], hot=hot_service)
+        walk_groups(attempts, SERVICE, ["undated", "submission_date", *CLAIM_KEY], hot=hot_services)
         .where("position > 1")
         .select(
             *SERVICE,
@@ -76,7 +77,7 @@ def outlying_charges(lines: DataFrame) -> DataFrame:
     priced = lines.where(F.isnotnull("procedure_code") & (amount > 0))
     charges = materialize(priced.select(*LINE_KEY, "provider_id", "procedure_code", amount))
     prices = materialize(charges.groupBy("procedure_code", amount).agg(F.count("*").alias("lines")))
-    hot = has_hot_group(prices, ["procedure_code"])
+    hot = hot_groups(prices, ["procedure_code"])
 
     def quartile(quarters: int) -> Column:
         return F.min(F.when(F.col("lines_so_far") * 4 >= F.col("lines_total") * quarters, amount))

@@ -59,17 +59,13 @@ def spike_weeks(claims: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.count_if("has_denial_history").alias("denied_lines"))
     )
     before = Window.partitionBy("payer_key").orderBy(F.unix_date("week_start")).rangeBetween(-7 * BASELINE_WEEKS, -7)
+    baseline = {"baseline_lines": "line_count", "baseline_denied": "denied_lines"}
+    compared = weekly.withColumns({name: F.zeroifnull(F.sum(count).over(before)) for name, count in baseline.items()})
     # Decimals, because the cross-multiplied counts outgrow a long.
-    lines, denied, baseline_lines, baseline_denied = (
-        F.col(name).cast("decimal(16,0)") for name in ("line_count", "denied_lines", "baseline_lines", "baseline_denied")
-    )
+    lines, denied = (F.col(name).cast("decimal(16,0)") for name in baseline.values())
+    baseline_lines, baseline_denied = (F.col(name).cast("decimal(16,0)") for name in baseline)
     enough_data = (denied >= SPIKE_MIN_DENIED_LINES) & (baseline_lines >= SPIKE_MIN_BASELINE_LINES)
-    return weekly.withColumns(
-        {
-            "baseline_lines": F.zeroifnull(F.sum("line_count").over(before)),
-            "baseline_denied": F.zeroifnull(F.sum("denied_lines").over(before)),
-        }
-    ).withColumns(
+    return compared.withColumns(
         {
             "denial_pct": percent(denied, lines),
             "baseline_pct": F.when(baseline_lines > 0, percent(baseline_denied, baseline_lines)),

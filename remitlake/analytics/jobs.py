@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remitlake.analytics import claims, denials, estimates, mix, payments, providers, receivables
 from remitlake.models.star import StarSchema
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.skew import has_hot_group
+from remitlake.operators.skew import hot_groups
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -37,7 +37,7 @@ def contract_underpayments(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_payment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share each claim's payments among its lines, so that line amounts can be summed."""
     star = StarSchema.over(spark, source_dir)
-    return payments.allocate_to_lines(star.fct_claims, hot_claim=star.has_hot_claim)
+    return payments.allocate_to_lines(star.fct_claims, hot_claims=star.hot_claims)
 
 
 def remittance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def appeal_cash_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find services billed again under a new claim id."""
     star = StarSchema.over(spark, source_dir)
-    hot = has_hot_group(star.stg_claims.dropna(subset=claims.SERVICE), claims.SERVICE)
-    return claims.repeated_billing(star.current_lines, star.current_denials, hot_service=hot)
+    hot = hot_groups(star.stg_claims.dropna(subset=claims.SERVICE), claims.SERVICE)
+    return claims.repeated_billing(star.current_lines, star.current_denials, hot_services=hot)
 
 
 def coverage_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.decimals import CENT, or_zero, prorate, rounded, total, total_or_zero
 from remitlake.operators.joins import keyed_join
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.stack import stack
 from remitlake.operators.walk import walk_groups
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
@@ -31,14 +32,16 @@ def underpayments(lines: DataFrame, payments: DataFrame, contracts: DataFrame) -
         )
         .dropna()
     )
-    term = F.struct("effective_date", "contract_rate_pct", "termination_date")
+    by_precedence = F.struct("effective_date", "contract_rate_pct", "termination_date")
     terms = (
         contracts.dropna(subset=["effective_date", "contract_rate_pct"])
         .groupBy("payer_id")
-        .agg(F.sort_array(F.collect_set(term), asc=False).alias("terms"))
+        .agg(F.sort_array(F.collect_set(by_precedence), asc=False).alias("terms"))
     )
     served = F.col("service_date")
-    in_force = F.filter("terms", lambda t: served.between(t["effective_date"], F.coalesce(t["termination_date"], served)))
+    in_force = F.filter(
+        "terms", lambda term: served.between(term["effective_date"], F.coalesce(term["termination_date"], served))
+    )
     expected = rounded(F.col("billed_amount") * F.col("contract_rate_pct") * CENT)
     return (
         keyed_join(claims, terms, ["payer_id"], "inner")
@@ -56,7 +59,7 @@ def underpayments(lines: DataFrame, payments: DataFrame, contracts: DataFrame) -
     )
 
 
-def allocate_to_lines(claims: DataFrame, *, hot_claim: bool) -> DataFrame:
+def allocate_to_lines(claims: DataFrame, *, hot_claims: KeySet | None) -> DataFrame:
     """Share each claim's paid total among its lines by their positive charges, or evenly without any.
 
     A line gets the difference of two rounded running shares, so the parts add up to the cent.
@@ -76,7 +79,7 @@ def allocate_to_lines(claims: DataFrame, *, hot_claim: bool) -> DataFrame:
     paid = F.col("claim_paid")
     allocated = rounded(prorate(paid, so_far, whole) - prorate(paid, so_far - own, whole))
     return (
-        walk_groups(lines, CLAIM_KEY, ["claim_line_id"], hot=hot_claim, sums=["charge", "line"])
+        walk_groups(lines, CLAIM_KEY, ["claim_line_id"], hot=hot_claims, sums=["charge", "line"])
         .select(*LINE_KEY, billed, paid, allocated.alias("allocated_paid"))
         .withColumn("line_balance", rounded(billed - F.col("allocated_paid")))
     )

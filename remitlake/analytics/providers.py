@@ -49,7 +49,8 @@ def billing_groups(providers: DataFrame, lines: DataFrame) -> DataFrame:
     edges = keyed_join(numbered, hubs, ["npi"]).selectExpr("practice AS source", "target")
 
     charges = lines.groupBy("provider_id").agg(total("billed_amount").alias("billed_amount"))
-    members = materialize(keyed_join(label_components(enrolled.drop("npi"), "practice", edges), charges, ["provider_id"]))
+    grouped = label_components(enrolled.drop("npi"), "practice", edges)
+    members = materialize(keyed_join(grouped, charges, ["provider_id"]))
     groups = members.groupBy("practice").agg(
         F.min("provider_id").alias("group_id"),
         F.count("*").alias("group_size"),

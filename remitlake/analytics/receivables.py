@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.aging import RISK_LEVELS
 from remitlake.functions.dates import calendar_months_between, month_from_number, month_number, month_start
-from remitlake.functions.decimals import or_zero, percent, rounded, total, total_or_zero
+from remitlake.functions.decimals import or_zero, percent, rounded, total
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.stack import stack
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
@@ -54,7 +54,8 @@ def lag_triangle(lines: DataFrame, payments: DataFrame) -> DataFrame:
     )
     dated_payments = payments.where(F.isnotnull("payment_date")).select(*CLAIM_KEY, "payment_date", "paid_amount")
     lag = F.greatest(calendar_months_between("cohort_month", "payment_date"), F.lit(0))
-    receipts = keyed_join(dated_payments, claims.drop("billed_amount"), CLAIM_KEY, "inner").withColumn("lag_months", lag)
+    cohorts = claims.drop("billed_amount")
+    receipts = keyed_join(dated_payments, cohorts, CLAIM_KEY, "inner").withColumn("lag_months", lag)
     amounts = ("billed_amount", "paid_amount")
     cells = (
         stack([receipts, claims.withColumn("lag_months", F.lit(0))])

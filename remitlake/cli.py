@@ -134,7 +134,8 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
 
 def _settings(args: Namespace, defaults: Settings = DEFAULT_SETTINGS) -> Settings:
     overrides = dict(pair.split("=", 1) for pair in args.denial_category)
-    return Settings(args.as_of, args.aging or defaults.aging_thresholds, overrides or defaults.denial_category_overrides)
+    thresholds = args.aging or defaults.aging_thresholds
+    return Settings(args.as_of, thresholds, overrides or defaults.denial_category_overrides)
 
 
 def _hours(text: str) -> timedelta:

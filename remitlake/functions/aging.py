@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from remitlake.functions.labels import Ceilings, first_match, flag
 

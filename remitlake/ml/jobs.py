@@ -5,7 +5,6 @@ quality report are published in the `ml` layer under `output_dir`, or in scratch
 With `retrain=False` a job scores with the model that an earlier run saved there.
 """
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 
 from remitlake.ml import delay, effects, evaluation, features, forecast, segments
 from remitlake.ml.features import APPEAL_OVERTURN, DENIAL_RISK
+from remitlake.ml.outputs import ModelOutputs
 from remitlake.models.star import StarSchema
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.schemas import DENIAL_KEY, LINE_KEY
 from remitlake.storage.scratch import materialize
-from remitlake.storage.store import Table, TableStore
-
-log = logging.getLogger(__name__)
+from remitlake.storage.store import TableStore
 
 DEFAULT_SPLIT = date(2025, 1, 1)
 DEFAULT_FIRST_WEEK = date(2025, 4, 7)
@@ -27,10 +25,6 @@ DEFAULT_FIRST_WEEK = date(2025, 4, 7)
 SETTLING_TIME = timedelta(weeks=13)
 
 
-def ml_table(name: str) -> Table:
-    return Table("ml", name)
-
-
 def denial_driver_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each payer and provider a denial rate that is adjusted for whom it deals with."""
     return effects.adjusted_denial_rates(StarSchema.over(spark, source_dir).fct_claims)
@@ -46,16 +40,16 @@ def denial_risk_model(
     retrain: bool = True,
 ) -> DataFrame:
     """Estimate for each recently submitted line how likely it is to be denied."""
-    store = TableStore(spark, output_dir)
+    outputs = ModelOutputs(TableStore(spark, output_dir), "denial_risk")
     lines = materialize(features.denial_risk_examples(StarSchema.over(spark, source_dir, settings)))
-    submitted = F.col("submission_date")
+    submitted, outcome = F.col("submission_date"), F.col(DENIAL_RISK.label)
     if retrain:
-        _publish(store, "denial_risk_model", DENIAL_RISK.train(lines.where(submitted < split)))
-    model = store.read(ml_table("denial_risk_model"))
-    scored = DENIAL_RISK.score(model, lines.where(submitted >= split), "denial_probability")
-    scores = _publish(store, "denial_risk_scores", scored.select(*LINE_KEY, submitted, "denial_probability", "was_denied"))
+        outputs.save("model", DENIAL_RISK.train(lines.where(submitted < split)))
+
+    scored = DENIAL_RISK.score(outputs.load("model"), lines.where(submitted >= split), "denial_probability")
+    scores = outputs.save("scores", scored.select(*LINE_KEY, submitted, "denial_probability", outcome))
     settled = scores.where(submitted < settings.as_of - SETTLING_TIME)
-    _report(store, "denial_risk", evaluation.ranking_quality(settled, "denial_probability", F.col("was_denied")))
+    outputs.report(evaluation.ranking_quality(settled, "denial_probability", outcome))
     return scores
 
 
@@ -68,25 +62,19 @@ def appeal_overturn_model(
     retrain: bool = True,
 ) -> DataFrame:
     """Estimate for each recent denial the chance of winning an appeal, and what that is worth."""
-    store = TableStore(spark, output_dir)
+    outputs = ModelOutputs(TableStore(spark, output_dir), "appeal_overturn")
     denials = materialize(features.appeal_examples(StarSchema.over(spark, source_dir)))
+    denied_on, outcome = F.col("denial_date"), F.col(APPEAL_OVERTURN.label)
     if retrain:
-        decided = denials.where((F.col("denial_date") < split) & F.isnotnull("was_overturned"))
-        _publish(store, "appeal_overturn_model", APPEAL_OVERTURN.train(decided))
-    model = store.read(ml_table("appeal_overturn_model"))
-    scored = APPEAL_OVERTURN.score(model, denials.where(F.col("denial_date") >= split), "overturn_probability").select(
-        *DENIAL_KEY,
-        "appeal_status",
-        "denied_amount",
-        "overturn_probability",
-        (F.col("overturn_probability") * F.greatest("denied_amount", F.lit(0))).alias("expected_recovery"),
-        "was_overturned",
-    )
-    scores = _publish(store, "appeal_overturn_scores", scored)
-    outcome = F.col("was_overturned")
-    quality = evaluation.ranking_quality(scores.where(outcome.isNotNull()), "overturn_probability", outcome)
-    _report(store, "appeal_overturn", quality)
-    return scores.drop("was_overturned")
+        outputs.save("model", APPEAL_OVERTURN.train(denials.where((denied_on < split) & outcome.isNotNull())))
+
+    scored = APPEAL_OVERTURN.score(outputs.load("model"), denials.where(denied_on >= split), "overturn_probability")
+    chance = F.col("overturn_probability")
+    worth = (chance * F.greatest("denied_amount", F.lit(0))).alias("expected_recovery")
+    valued = scored.select(*DENIAL_KEY, "appeal_status", "denied_amount", chance, worth, outcome)
+    scores = outputs.save("scores", valued)
+    outputs.report(evaluation.ranking_quality(scores.where(outcome.isNotNull()), "overturn_probability", outcome))
+    return scores.drop(APPEAL_OVERTURN.label)
 
 
 def payment_delay_model(
@@ -99,18 +87,17 @@ def payment_delay_model(
     retrain: bool = True,
 ) -> DataFrame:
     """Predict for each recently submitted line how many days it takes to be paid."""
-    store = TableStore(spark, output_dir)
+    outputs = ModelOutputs(TableStore(spark, output_dir), "payment_delay")
     lines = materialize(features.payment_delay_examples(StarSchema.over(spark, source_dir, settings)))
     submitted = F.col("submission_date")
     if retrain:
-        paid_lines = lines.where((submitted < split) & F.isnotnull("actual_days"))
-        _publish(store, "payment_delay_model", delay.train(paid_lines))
-    model = store.read(ml_table("payment_delay_model"))
+        outputs.save("model", delay.train(lines.where((submitted < split) & F.isnotnull("actual_days"))))
+
+    model = outputs.load("model")
     scored = delay.predict(model, lines.where(submitted >= split))
-    scores = _publish(store, "payment_delay_scores", scored.select(*LINE_KEY, submitted, "predicted_days", "actual_days"))
+    scores = outputs.save("scores", scored.select(*LINE_KEY, submitted, "predicted_days", "actual_days"))
     settled = scores.where(submitted < settings.as_of - SETTLING_TIME)
-    quality = evaluation.absolute_error(settled, "predicted_days", "actual_days", delay.overall_median(model))
-    _report(store, "payment_delay", quality)
+    outputs.report(evaluation.absolute_error(settled, "predicted_days", "actual_days", delay.overall_median(model)))
     return scores
 
 
@@ -118,11 +105,11 @@ def provider_segments(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Cluster providers into five segments by denials, speed, collections and size of charge."""
-    store = TableStore(spark, output_dir)
+    outputs = ModelOutputs(TableStore(spark, output_dir), "provider_segment")
     profiles = segments.provider_profiles(StarSchema.over(spark, source_dir, settings).fct_claims)
-    segmented, table = segments.with_segments(profiles), ml_table("provider_segments")
-    store.replace({table: segmented, ml_table("provider_segment_means"): segments.segment_means(segmented)})
-    return store.read(table)
+    members = outputs.save("members", segments.with_segments(profiles))
+    outputs.save("means", segments.segment_means(members))
+    return members
 
 
 def cash_forecast(
@@ -134,20 +121,8 @@ def cash_forecast(
     weeks: int = 8,
 ) -> DataFrame:
     """Forecast each payer's weekly cash from `first_week` on, beside what really came."""
-    store = TableStore(spark, output_dir)
+    outputs = ModelOutputs(TableStore(spark, output_dir), "cash")
     payments = StarSchema.over(spark, source_dir).current_payments
-    published = _publish(store, "cash_forecast", forecast.weekly_forecast(payments, first_week, weeks))
-    _report(store, "cash_forecast", evaluation.forecast_error(published))
-    return published.drop("naive_paid")
-
-
-def _publish(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
-    table = ml_table(name)
-    store.replace({table: rows})
-    return store.read(table)
-
-
-def _report(store: TableStore, model_name: str, quality: DataFrame) -> None:
-    published = _publish(store, f"{model_name}_quality", quality)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s on held-out rows: %s", model_name, published.first().asDict())
+    weekly = outputs.save("forecast", forecast.weekly_forecast(payments, first_week, weeks))
+    outputs.report(evaluation.forecast_error(weekly))
+    return weekly.drop("naive_paid")

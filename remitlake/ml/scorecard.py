@@ -72,7 +72,8 @@ class Scorecard:
             *(F.col(name).cast("double") * weights[name] for name in self.numbers),
         ]
         log_odds = sum(terms, F.lit(weights[_INTERCEPT]))
-        return self._look_up(rows, model, "points").select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(probability))
+        chance = 1 / (1 + F.exp(-log_odds))
+        return self._look_up(rows, model, "points").select(*rows.columns, chance.alias(probability))
 
     def _evidence(self, examples: DataFrame, rate: float) -> DataFrame:
         """Per predictor, value and fold: the evidence from all examples, and from the other folds alone."""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models import aging, dimensions, facts, marts, staging
 from remitlake.operators.joins import matching
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.skew import has_hot_group
+from remitlake.operators.skew import hot_groups
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, PAYMENT_KEY
@@ -91,8 +92,12 @@ class StarSchema:
         return latest_loads(self.stg_denials, DENIAL_KEY)
 
     @cached_property
+    def hot_claims(self) -> KeySet | None:
+        return hot_groups(self.stg_claims, CLAIM_KEY)
+
+    @property
     def has_hot_claim(self) -> bool:
-        return has_hot_group(self.stg_claims, CLAIM_KEY)
+        return self.hot_claims is not None
 
     @cached_property
     def lines_with_denials(self) -> DataFrame:

@@ -115,12 +115,12 @@ class Build:
     def write(self, table: Table) -> TableVersion:
         """Compute a model in full and write it, unpublished. Later models of this run read the files."""
         version = self.store.write(table, self.stamp(table, self.star.model(table.name)))
-        self.star.use(table.name, self.store.scan(version).drop(RUN_NO, BUILT_AT))
+        self.use(table, version)
         return version.with_progress(run_no=self.run_no(table))
 
-    def write_all(self, tables: Iterable[Table]) -> list[TableVersion]:
-        """Write models that do not depend on each other, side by side."""
-        return run_together(self.store.spark, (partial(self.write, table) for table in tables))
+    def use(self, table: Table, version: TableVersion) -> None:
+        self.star.use(table.name, self.store.scan(version).drop(RUN_NO, BUILT_AT))
 
     def replace(self, *tables: Table) -> None:
-        self.store.publish(*self.write_all(tables))
+        """Write models that do not depend on each other side by side, and publish them together."""
+        self.store.publish(*run_together(self.store.spark, (partial(self.write, table) for table in tables)))

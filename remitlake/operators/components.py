@@ -7,11 +7,13 @@ just at its neighbours, but at everything it reaches within a task's share of th
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from remitlake.storage.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
 
+# The only Python that runs on executors travels with its tasks, so they need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def label_components(
     rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK

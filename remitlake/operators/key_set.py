@@ -1,6 +1,7 @@
-"""Narrowing large tables down to the keys that a batch concerns."""
+"""Narrowing large tables down to a set of keys."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,18 +10,20 @@ from remitlake.storage.scratch import materialize
 
 
 class KeySet:
-    """The distinct non-null keys of some rows, computed once.
+    """The distinct keys of some rows, computed once.
 
     Spark takes a filtered table to be as large as the whole, and would shuffle whatever is joined
     to it. Stored, the keys have a measured size: a small set is broadcast, a large one shuffled.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self._key = key
-        self._keys = materialize(rows.select(*key).distinct())
+    def __init__(self, rows: DataFrame, key: Sequence[str], *, nulls_match: bool = False):
+        keys = materialize(rows.select(*key).distinct())
+        self._join = partial(keyed_join, right=keys, key=key, nulls_match=nulls_match)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return keyed_join(rows, self._keys, self._key, "left_semi")
+        """The rows whose key is in the set."""
+        return self._join(rows, how="left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
-        return keyed_join(rows, self._keys, self._key, "left_anti")
+        """The rows whose key is not in the set."""
+        return self._join(rows, how="left_anti")

@@ -1,10 +1,12 @@
-"""Finding out whether some group is too large for a single task."""
+"""Finding out which groups are too large for a single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.operators.key_set import KeySet
+
 HOT_GROUP_ROWS_SETTING = "spark.remitlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 200_000
 
@@ -12,8 +14,8 @@ DEFAULT_HOT_GROUP_ROWS = 200_000
 _PROBE_ROWS = 100
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether a group exceeds the hot size, judged from a thin sample of the group columns.
+def hot_groups(rows: DataFrame, group: Sequence[str]) -> KeySet | None:
+    """The groups that exceed the hot size, or None if there are none, judged from a thin sample.
 
     The answer only chooses between two plans with the same result, so it need not be exact.
     Ask it of a plain scan rather than of something that has to be shuffled first.
@@ -21,4 +23,5 @@ def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     share = min(1.0, _PROBE_ROWS / hot_rows)
     sizes = rows.select(*group).sample(share, seed=0).groupBy(*group).count()
-    return not sizes.where(F.col("count") > hot_rows * share).isEmpty()
+    hot = sizes.where(F.col("count") > hot_rows * share)
+    return None if hot.isEmpty() else KeySet(hot, group, nulls_match=True)

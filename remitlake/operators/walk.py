@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlake.operators.joins import keyed_join
+from remitlake.operators.key_set import KeySet
 from remitlake.storage.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def walk_groups(
     group: Sequence[str],
     order: Sequence[str],
     *,
-    hot: bool,
+    hot: KeySet | None,
     show: Sequence[str] = (),
     sums: Sequence[str] = (),
 ) -> DataFrame:
@@ -28,19 +29,22 @@ def walk_groups(
       null where there is no such row;
     * `<name>_so_far`, `<name>_total`: running and whole sum of each non-null column in `sums`.
 
-    Without `hot` this is one window. With it, groups are cut into ranges that are walked
-    separately and stitched together, so that no task holds a whole group.
+    For most groups this is one window. The `hot` ones are cut into ranges that are walked
+    separately and stitched together, so that no task holds a whole one.
     """
     shown = F.struct(*order, *show)
-    if not hot:
-        return rows.withColumns(_steps(Window.partitionBy(*group).orderBy(*order), shown, sums))
 
+    def walk(part: DataFrame, within: Sequence[str]) -> DataFrame:
+        return part.withColumns(_steps(Window.partitionBy(*within).orderBy(*order), shown, sums))
+
+    if hot is None:
+        return walk(rows, group)
+    rows = materialize(rows)
     # Stored, because both readers below must see the same range boundaries.
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(hot.keep(rows).repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
-    walked = ranged.withColumns(_steps(Window.partitionBy(*piece).orderBy(*order), shown, sums))
-    stitched = keyed_join(walked, _seams(ranged, group, shown, sums), piece, nulls_match=True)
-    return stitched.withColumns(_across_seams(sums)).drop("_range", "_seam")
+    stitched = keyed_join(walk(ranged, piece), materialize(_seams(ranged, group, shown, sums)), piece, nulls_match=True)
+    return walk(hot.drop(rows), group).unionByName(stitched.withColumns(_across_seams(sums)).drop("_range", "_seam"))
 
 
 def _steps(ordered: WindowSpec, shown: Column, sums: Sequence[str]) -> dict[str, Column]:

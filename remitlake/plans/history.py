@@ -12,7 +12,7 @@ from remitlake.functions.dates import calendar_months_between, days_between, mom
 from remitlake.functions.decimals import rounded, total
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.skew import has_hot_group
+from remitlake.operators.skew import hot_groups
 from remitlake.operators.walk import walk_groups
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
 from remitlake.storage.store import Table, TableStore
@@ -22,9 +22,9 @@ AGING_HISTORY = Table("facts", "aging_history")
 
 def status_periods(staged_claims: DataFrame) -> DataFrame:
     """One row per unbroken run of a status in a claim line's loads; null is a status too."""
-    hot = has_hot_group(staged_claims, LINE_KEY)
+    hot = hot_groups(staged_claims, LINE_KEY)
     loads = staged_claims.select(*LINE_KEY, LOADED_AT, "claim_status", "billed_amount")
-    if not hot:
+    if hot is None:
         # One shuffle then serves the removal of copies and both walks.
         loads = loads.repartition(*LINE_KEY)
     walked = walk_groups(loads.distinct(), LINE_KEY, [LOADED_AT], hot=hot, show=["claim_status"])

@@ -33,7 +33,7 @@ def high_water_mark(store: TableStore, table: Table) -> datetime | None:
 
 
 def loaded_after(rows: DataFrame, mark: datetime | str | None) -> DataFrame:
-    """Rows past the mark. It is a literal, so the scan skips older files and row groups."""
+    """Rows past the mark, or all without one. It is a literal, so it is pushed to the source."""
     return rows.where(F.col(LOADED_AT) > moment(mark)) if mark else rows
 
 

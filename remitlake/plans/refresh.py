@@ -16,6 +16,13 @@ from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.storage.store import Table, TableVersion
 
+# What every run rebuilds from the facts. A model reads the one before it in its chain.
+_REBUILT_CHAINS = (
+    (tables.FCT_AGING, tables.MART_REVENUE_KPIS),
+    (tables.MART_PAYER_PERFORMANCE,),
+    (tables.MART_DENIAL_SUMMARY,),
+)
+
 
 class Mode(StrEnum):
     """How the claim, denial and payment facts are brought up to date."""
@@ -34,22 +41,11 @@ def refresh(
     high-water mark, so calling this again finishes the work. Aging and the marts are published
     together, so reports never mix two runs.
     """
-    star = StarSchema(sources, settings)
-    build = Build(warehouse, star)
-    warehouse.publish_views(star)
-    build.replace(*tables.DIMENSIONS)
-
-    # A rebuilt claim fact goes first, because the other two can then take their lines from it.
-    claims, *events = tables.MERGED_FACTS
-    rebuilds_claims = mode is Mode.FULL or warehouse.store.current(claims) is None
-    for facts in ([claims], events) if rebuilds_claims else (tables.MERGED_FACTS,):
-        for version in run_together(warehouse.spark, (partial(next_version, build, fact, mode) for fact in facts)):
-            warehouse.store.publish(version)
-    for fact in tables.MERGED_FACTS:
-        star.use(fact.name, warehouse.model(fact.name))
-
-    chains = ([tables.FCT_AGING, tables.MART_REVENUE_KPIS], [tables.MART_PAYER_PERFORMANCE], [tables.MART_DENIAL_SUMMARY])
-    written = run_together(warehouse.spark, (partial(_write_in_order, build, chain) for chain in chains))
+    build = Build(warehouse, StarSchema(sources, settings))
+    first_steps = partial(warehouse.publish_views, build.star), partial(build.replace, *tables.DIMENSIONS)
+    run_together(warehouse.spark, first_steps)
+    _refresh_facts(build, mode)
+    written = run_together(warehouse.spark, (partial(_write_in_order, build, chain) for chain in _REBUILT_CHAINS))
     warehouse.store.publish(*(version for chain in written for version in chain))
 
 
@@ -69,5 +65,17 @@ def past_runs(sources: Sources, settings: Settings, cutoffs: Sequence[date]) ->
     yield sources, settings
 
 
+def _refresh_facts(build: Build, mode: Mode) -> None:
+    claims, *events = tables.MERGED_FACTS
+    # A rebuilt claim fact goes first, because the other two can then take their lines from it.
+    # A merged one may have stale keys, so they must not.
+    rebuilds_claims = mode is Mode.FULL or build.store.current(claims) is None
+    for facts in ([claims], events) if rebuilds_claims else (tables.MERGED_FACTS,):
+        for version in run_together(build.store.spark, (partial(next_version, build, fact, mode) for fact in facts)):
+            build.store.publish(version)
+    for fact in tables.MERGED_FACTS:
+        build.use(fact, build.store.current(fact))
+
+
 def _write_in_order(build: Build, chain: Sequence[Table]) -> list[TableVersion]:
     return [build.write(table) for table in chain]

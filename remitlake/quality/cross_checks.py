@@ -18,7 +18,8 @@ OVERPAYMENT_FACTOR = Decimal("1.05")
 def overpaid_lines(claims: DataFrame) -> DataFrame:
     billed, paid = F.col("billed_amount"), F.col("paid_amount")
     overpaid = claims.where((billed > 0) & (paid > billed * OVERPAYMENT_FACTOR))
-    return overpaid.select("claim_key", *LINE_KEY, billed, paid, percent(paid - billed, billed).alias("overpayment_pct"))
+    excess = percent(paid - billed, billed)
+    return overpaid.select("claim_key", *LINE_KEY, billed, paid, excess.alias("overpayment_pct"))
 
 
 def lines_submitted_before_service(claims: DataFrame) -> DataFrame:

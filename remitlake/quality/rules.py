@@ -71,7 +71,8 @@ def run_tests(declared: Mapping[str, Sequence[ColumnTest]], read: Callable[[str]
 
     counts = stack(violations).groupBy("test_no").agg(F.count("*").alias("failures"))
     names = ((number, model, test.name, test.column) for number, (model, test) in numbered)
-    tests = local_frame(counts.sparkSession, names, "test_no int, model_name string, test_name string, column_name string")
+    schema = "test_no int, model_name string, test_name string, column_name string"
+    tests = local_frame(counts.sparkSession, names, schema)
     return with_verdict(tests.join(counts, "test_no", "left").drop("test_no").fillna({"failures": 0}))
 
 

@@ -42,7 +42,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Resume from the saved progress, and poll at the interval `every` or stop once caught up."""
         streams = (
-            self.spark.readStream.schema(schema_of(feed)).option("maxFilesPerTrigger", files_per_batch).parquet(folders[feed])
+            self.spark.readStream.load(folders[feed], "parquet", schema_of(feed), maxFilesPerTrigger=files_per_batch)
             for feed in self.feeds
         )
         writer = (

@@ -77,12 +77,21 @@ BY_TYPE = {
     "decimal(12,4)": list(map(Decimal, AMOUNTS)),
     "timestamp_ntz": LOAD_TIMES,
 }
-SIZES = {"claims": 700, "payments": 420, "denials": 330, "providers": 70, "payers": 16, "patients": 28, "procedure_codes": 18}
+SIZES = {
+    "claims": 700,
+    "payments": 420,
+    "denials": 330,
+    "providers": 70,
+    "payers": 16,
+    "patients": 28,
+    "procedure_codes": 18,
+}
 
 # Deliberately corrupted CSV fields.
 BAD_FIELDS = [
     *('"open', 'in"side', '"closed"late', "x,y", "N/A", "$1.00", "1.", ".5", "+1", "1e3", "123456789", "1.23456", " 1"),
-    *("2025-02-30", "2025-1-5", "0000-01-01", "01/02/2025", "2025-01-01 24:00:00", "2025-01-01T00:00:00", "yes", "x" * 256),
+    *("2025-02-30", "2025-1-5", "0000-01-01", "01/02/2025", "2025-01-01 24:00:00", "2025-01-01T00:00:00"),
+    *("yes", "x" * 256),
 ]
 
 
@@ -90,7 +99,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     tables = {name: _loads(chance, name) for name in SOURCES}
     tables["claims"].append({"claim_id": "C1", "claim_line_id": "late", LOADED_AT: datetime(2025, 7, 1, 0, 0, 0, 1)})
-    tables["denial_codes"] = [{**_row(chance, LOOKUPS["denial_codes"]), "denial_code": code} for code in ("1", "16", "45", "Q2", "2", "")]
+    listed = ("1", "16", "45", "Q2", "2", "")
+    tables["denial_codes"] = [{**_row(chance, LOOKUPS["denial_codes"]), "denial_code": code} for code in listed]
     tables["payer_contracts"] = [_row(chance, LOOKUPS["payer_contracts"]) for _ in range(40)] * 2
     return {**tables, "extract_lines": _lines(chance, tables, SOURCES), "lookup_lines": _lines(chance, tables, LOOKUPS)}
 

@@ -17,7 +17,7 @@ DELIVERY = {
     ],
     "denials": ["D1,C2,2025-05-20,16,,300,submitted,2025-05-25,,2025-06-30 08:00:00"],
     "payments": ["P1,C1,Y1,2025-05-22,120,140,60,20,eft,T1,2025-06-30 08:00:00"],
-    "providers": ['V1,0000000001,"Example, Ann",individual,Pediatrics,000000001,Example Clinic,CA,true,2025-06-30 08:00:00'],
+    "providers": ['V1,0000000001,"Example, Ann",individual,Pediatrics,000000001,Clinic,CA,true,2025-06-30 08:00:00'],
     "payers": ["Y1,Example Mutual,ppo,commercial,2020-01-01,,70,2025-06-30 08:00:00"],
     "patients": ["M1,2015-01-01,female,00000,Y1,,2020-01-01,,2025-06-30 08:00:00"],
     "procedure_codes": ["A0001,Check-up,preventive,hcpcs,200,1,1,0.1,2025-06-30 08:00:00"],
@@ -39,12 +39,14 @@ def test_a_delivery_becomes_a_tested_warehouse_and_a_dashboard(spark, store, tmp
     assert run("refresh", "--as-of", "2025-07-01", "--aging", "10", "20", "--database", "cli") == 0
     assert run("test") == run("dashboard") == run("unused") == 0
     assert tuples(store.read(AGING_DISTRIBUTION)) == [("21+ days", 3, 1, 300)]
-    assert tuples(spark.sql("SELECT payer_name, collection_rate_pct FROM cli_marts.mart_payer_performance")) == [("Example Mutual", 24)]
+    payers = spark.sql("SELECT payer_name, collection_rate_pct FROM cli_marts.mart_payer_performance")
+    assert tuples(payers) == [("Example Mutual", 24)]
 
 
 def test_a_single_job_takes_settings_and_saves_its_result(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "result")
-    main(["run", "denial_category_rules", "--source-dir", awkward_dir, "--denial-category", "22=Ours", "--save", saved], spark)
+    options = ["--source-dir", awkward_dir, "--denial-category", "22=Ours", "--save", saved]
+    assert main(["run", "denial_category_rules", *options], spark) == 0
     overridden = spark.read.parquet(saved).where("is_override").select("denial_reason_code", "denial_category")
     assert tuples(overridden.distinct()) == [("22", "Ours")]
 

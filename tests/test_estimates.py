@@ -1,7 +1,7 @@
 """Estimates against brute-force counts."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import numpy as np
@@ -18,13 +18,13 @@ TABLES = ["crowded_dir", "sample_dir", "awkward_dir", "empty_dir"]
 def crowded_dir(tmp_path_factory):
     """One payer and month with more rows than the sketches can hold exactly."""
     days = np.random.default_rng(0).lognormal(5, 1, 60_000).astype(int).tolist()
-    common = {"payer_id": "Y", LOADED_AT: datetime(2025, 1, 1)}
-    paid_on = date(2025, 1, 1)
+    day = date(2025, 1, 1)
+    common = {"payer_id": "Y", "service_date": day, "payment_date": day, LOADED_AT: datetime(2025, 1, 1)}
     claims = [
-        {"claim_id": str(n), "patient_id": str(n // 2), "service_date": paid_on, "submission_date": date.fromordinal(paid_on.toordinal() - wait), **common}
+        {"claim_id": str(n), "patient_id": str(n // 2), "submission_date": day - timedelta(wait), **common}
         for n, wait in enumerate(days)
     ]
-    payments = [{"payment_id": str(n), "claim_id": str(n), "payment_date": paid_on, **common} for n in range(len(days))]
+    payments = [{"payment_id": str(n), "claim_id": str(n), **common} for n in range(len(days))]
     return write_tables(tmp_path_factory.mktemp("crowded"), claims=claims, payments=payments)
 
 

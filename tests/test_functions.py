@@ -3,6 +3,7 @@ import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def test_percent_rounds_the_exact_quotient_even_of_wide_sums(spark, places):
     chance = random.Random(0)
     pairs = [(chance.randint(-(10**9), 10**9), chance.randint(1, 10**9)) for _ in range(200)]
     # On a tie, and a cent to either side of it, at growing magnitudes.
-    pairs += [(sign * 12345 * 10**size + nudge, 10 ** (size + 5)) for size in range(11) for nudge in (-1, 0, 1) for sign in (1, -1)]
+    near_ties = product(range(11), (-1, 0, 1), (1, -1))
+    pairs += [(sign * 12345 * 10**size + nudge, 10 ** (size + 5)) for size, nudge, sign in near_ties]
     rows = [(dollars(part), dollars(whole)) for part, whole in pairs]
     found = evaluate(spark, "part decimal(38,2), whole decimal(38,2)", rows, percent("part", "whole", places))
     assert found == [half_away_from_zero(Fraction(100 * part, whole), places) for part, whole in pairs]
@@ -46,9 +48,11 @@ def test_percent_is_zero_without_a_positive_whole_and_null_without_a_part(spark)
 
 
 def test_prorate_does_not_round_twice(spark):
-    cases = [(1, 4_999_999_999, 10**10), (1, 5 * 10**9, 10**10), (-1, 5 * 10**9, 10**10), (10**12, 1, 3), (7, 0, 3), (7, 3, 3)]
+    cases = [(1, 4_999_999_999, 10**10), (1, 5 * 10**9, 10**10), (-1, 5 * 10**9, 10**10)]
+    cases += [(10**12, 1, 3), (7, 0, 3), (7, 3, 3)]
     schema = "amount decimal(18,2), part decimal(28,2), whole decimal(28,2)"
-    found = evaluate(spark, schema, (map(dollars, case) for case in cases), prorate(*map(F.col, ("amount", "part", "whole"))))
+    share = prorate(F.col("amount"), F.col("part"), F.col("whole"))
+    found = evaluate(spark, schema, (map(dollars, case) for case in cases), share)
     assert found == [half_away_from_zero(Fraction(amount * part, 100 * whole), 2) for amount, part, whole in cases]
 
 
@@ -79,14 +83,20 @@ def test_surrogate_key_hashes_text_with_a_token_for_null(spark):
 
 
 def test_month_arithmetic_counts_calendar_boundaries(spark):
-    rows = [(date(2024, 12, 31), date(2025, 1, 1)), (date(2025, 1, 1), date(2025, 1, 31)), (date(1999, 3, 5), date(1998, 12, 9))]
+    rows = [
+        (date(2024, 12, 31), date(2025, 1, 1)),
+        (date(2025, 1, 1), date(2025, 1, 31)),
+        (date(1999, 3, 5), date(1998, 12, 9)),
+    ]
     assert evaluate(spark, "a date, b date", rows, calendar_months_between("a", "b")) == [1, 0, -3]
-    assert evaluate(spark, "a date, b date", rows, month_from_number(month_number("a"))) == [a.replace(day=1) for a, _ in rows]
+    month_starts = [start.replace(day=1) for start, _ in rows]
+    assert evaluate(spark, "a date, b date", rows, month_from_number(month_number("a"))) == month_starts
 
 
 def test_aging_with_the_fewest_thresholds(spark):
     policy, days = AgingPolicy([10, 20]), F.col("days")
-    verdict = F.struct(policy.bucket(days), policy.bucket_number(days), policy.is_at_risk(days), policy.risk_level(days, F.col("owed")))
+    risk = policy.risk_level(days, F.col("owed"))
+    verdict = F.struct(policy.bucket(days), policy.bucket_number(days), policy.is_at_risk(days), risk)
     expected = {
         (-1, 9000): ("0-10 days", 1, False, "low"),
         (10, 9000): ("0-10 days", 1, False, "low"),
@@ -106,10 +116,12 @@ def test_settings_refuse_thresholds_that_do_not_ascend(thresholds):
 
 def test_impact_tiers_include_their_floor(spark):
     rows = [(10000,), (9999,), (5000,), (1000,), (999,), (None,)]
-    assert evaluate(spark, "a int", rows, IMPACT_TIERS.of(F.col("a"))) == ["critical", "high", "high", "medium", "low", "low"]
+    tiers = evaluate(spark, "amount int", rows, IMPACT_TIERS.of(F.col("amount")))
+    assert tiers == ["critical", "high", "high", "medium", "low", "low"]
 
 
 def test_reason_overrides_come_before_the_rules(spark):
     rows, code = [("16",), ("016",), (None,)], F.col("code")
-    assert evaluate(spark, "code string", rows, reason_category(code, {})) == ["Missing Information", "Uncategorized", "Uncategorized"]
+    by_rule = evaluate(spark, "code string", rows, reason_category(code, {}))
+    assert by_rule == ["Missing Information", "Uncategorized", "Uncategorized"]
     assert evaluate(spark, "code string", rows, reason_category(code, {"16": "Ours"}))[0] == "Ours"

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from remitlake.ml import jobs
+from remitlake.ml.outputs import ModelOutputs
 from remitlake.ml.segments import FEATURES
 from remitlake.sources.schemas import LOADED_AT
 from tests.awkward import awkward_tables
@@ -22,7 +23,7 @@ def area_under_curve(scores, outcomes):
 
 
 def reported(store, name):
-    return store.read(jobs.ml_table(f"{name}_quality")).first()
+    return ModelOutputs(store, name).load("quality").first()
 
 
 def test_denial_risk_ranks_and_calibrates_on_held_out_lines(spark, store, sample_dir):
@@ -61,7 +62,7 @@ SCORERS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "definition", "dated_by", "in_range"), SCORERS)
+@pytest.mark.parametrize(("job", "definition", "dated_by", "in_range"), SCORERS, ids=["denials", "appeals", "delays"])
 @pytest.mark.parametrize("history", ["awkward_dir", "empty_dir"])
 def test_a_saved_model_scores_every_recent_row_whatever_it_has_seen(
     request, spark, store, awkward_dir, history, job, definition, dated_by, in_range
@@ -77,7 +78,7 @@ def test_a_saved_model_scores_every_recent_row_whatever_it_has_seen(
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_adjusted_denial_rates_solve_the_ridge_regression(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    lines = defined("fct_claims", folder).select(["payer_key", "provider_key", "has_denial_history"]).drop_null().to_pandas()
+    lines = defined("fct_claims", folder).to_pandas().dropna(subset=["payer_key", "provider_key"])
     design = pd.get_dummies(lines[["payer_key", "provider_key"]], prefix=["payer", "provider"], dtype=float)
     denied = lines.has_denial_history.astype(float)
     effects = np.linalg.solve(design.T @ design + 20 * np.eye(design.shape[1]), design.T @ (denied - denied.mean()))
@@ -92,11 +93,17 @@ def test_adjusted_denial_rates_solve_the_ridge_regression(request, spark, tables
 
 
 def test_segments_are_compact_and_their_means_are_published(spark, store, sample_dir):
-    providers = jobs.provider_segments(spark, sample_dir, output_dir=store.root.location).toPandas().set_index("provider_key")
+    segmented = jobs.provider_segments(spark, sample_dir, output_dir=store.root.location)
+    providers = segmented.toPandas().set_index("provider_key")
     lines = defined("fct_claims", sample_dir).to_pandas().astype({"billed_amount": float, "paid_amount": float})
     groups = lines.groupby("provider_key")
     billed, size = groups.billed_amount.sum(), groups.size()
-    expected = [100 * groups.has_denial_history.mean(), groups.days_to_first_payment.mean(), 100 * groups.paid_amount.sum() / billed, billed / size]
+    expected = [
+        100 * groups.has_denial_history.mean(),
+        groups.days_to_first_payment.mean(),
+        100 * groups.paid_amount.sum() / billed,
+        billed / size,
+    ]
     expected = pd.concat(expected, axis=1, keys=FEATURES)[(size >= 10) & (billed > 0)]
     features = providers[list(FEATURES)]
     assert np.allclose(features.sort_index(), expected.assign(log_charge=np.log(expected.log_charge)))
@@ -107,14 +114,14 @@ def test_segments_are_compact_and_their_means_are_published(spark, store, sample
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == providers.segment).mean() >= 0.97
     assert np.choose(providers.segment, distances.T).sum() <= 0.6 * scaled.size
-    means = store.read(jobs.ml_table("provider_segment_means")).toPandas().sort_values("segment")
+    means = ModelOutputs(store, "provider_segment").load("means").toPandas().sort_values("segment")
     assert np.allclose(means[list(FEATURES)], features.groupby(providers.segment).mean())
 
 
 @pytest.mark.parametrize("providers", [1, 3])
 def test_identical_providers_share_one_segment(spark, tmp_path, providers):
     masters = [{"provider_id": str(n), LOADED_AT: datetime(2025, 1, 1)} for n in range(providers)]
-    claims = [{**master, "claim_id": f"{master['provider_id']}-{n}", "billed_amount": Decimal(5)} for master in masters for n in range(10)]
+    claims = [{**master, "claim_id": str(n), "billed_amount": Decimal(5)} for n, master in enumerate(masters * 10)]
     found = jobs.provider_segments(spark, write_tables(tmp_path, providers=masters, claims=claims))
     assert tuples(found.select("avg_days", "segment")) == [(0, 0)] * providers
 
@@ -138,7 +145,7 @@ def test_cash_forecast_is_close_in_total_and_beats_repeating_last_week(spark, st
     assert np.allclose(forecast.actual_paid.astype(float), actual)
     assert misses.groupby(forecast.week_start).sum().abs().sum() <= 0.25 * actual.sum()
     assert misses.abs().sum() <= np.abs(last_week - actual).sum()
-    assert reported(store, "cash_forecast").payer_week_error == pytest.approx(misses.abs().sum() / actual.sum())
+    assert reported(store, "cash").payer_week_error == pytest.approx(misses.abs().sum() / actual.sum())
 
 
 def test_later_payments_never_affect_the_forecast(spark, awkward_dir, tmp_path):
@@ -146,6 +153,7 @@ def test_later_payments_never_affect_the_forecast(spark, awkward_dir, tmp_path):
         {**row, "paid_amount": Decimal(7)} if (row["payment_date"] or date.min) >= FIRST_WEEK else row
         for row in awkward_tables(seed=1)["payments"]
     ]
-    original, altered = (jobs.cash_forecast(spark, folder) for folder in (awkward_dir, write_tables(tmp_path, payments=payments)))
+    altered_dir = write_tables(tmp_path, payments=payments)
+    original, altered = (jobs.cash_forecast(spark, folder) for folder in (awkward_dir, altered_dir))
     assert tuples(original.drop("actual_paid")) == tuples(altered.drop("actual_paid").dropna())
     assert tuples(original) != tuples(altered)

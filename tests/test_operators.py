@@ -6,8 +6,9 @@ import pytest
 
 from remitlake.operators.components import label_components
 from remitlake.operators.joins import fan_out, keyed_join, matching, not_matching
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.skew import has_hot_group
+from remitlake.operators.skew import hot_groups
 from remitlake.operators.standings import with_standings
 from remitlake.operators.walk import walk_groups
 from remitlake.session import local_frame, tune
@@ -29,7 +30,8 @@ def tight(spark):
 
 
 def one_third_hot(spark, rows):
-    return spark.range(0, rows, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id)) AS payload")
+    key = "if(id % 3 = 0, 'hot', string(id)) AS key"
+    return spark.range(rows, numPartitions=8).selectExpr(key, "md5(string(id)) AS payload")
 
 
 def final_plan(frame, capsys):
@@ -65,21 +67,25 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_the_probe_notices_only_a_large_group(spark):
-    assert has_hot_group(one_third_hot(spark, 1_500_000), ["key"])
-    assert not has_hot_group(one_third_hot(spark, 150_000), ["key"])
-    assert not has_hot_group(spark.range(1_500_000), ["id"])
+    hot = hot_groups(one_third_hot(spark, 1_500_000), ["key"])
+    assert tuples(hot.keep(one_third_hot(spark, 30).select("key").distinct())) == [("hot",)]
+    assert hot_groups(one_third_hot(spark, 150_000), ["key"]) is None
+    assert hot_groups(spark.range(1_500_000), ["id"]) is None
 
 
-@pytest.mark.parametrize("hot", [False, True])
-def test_walking_groups_equals_a_loop(tight, hot):
+@pytest.mark.parametrize("hot_names", [(), ("big", None, "small 3")])
+def test_walking_groups_equals_a_loop(tight, hot_names):
     chance = random.Random(0)
     sizes = {"big": 300, None: 80, **{f"small {n}": chance.randint(1, 4) for n in range(40)}}
     groups = {name: [(step or None, chance.randint(-5, 5)) for step in range(size)] for name, size in sizes.items()}
-    rows = local_frame(tight, ((name, *row) for name, group in groups.items() for row in group), "name string, step int, n int")
+    flat = [(name, *row) for name, group in groups.items() for row in group]
+    rows = local_frame(tight, flat, "name string, step int, n int")
     expected = []
     for name, group in groups.items():
         sums, padded = list(accumulate(n for _, n in group)), [None, *group, None]
-        expected += [(name, *row, i + 1, group[0], padded[i], padded[i + 2], sums[i], sums[-1]) for i, row in enumerate(group)]
+        for i, row in enumerate(group):
+            expected.append((name, *row, i + 1, group[0], padded[i], padded[i + 2], sums[i], sums[-1]))
+    hot = KeySet(local_frame(tight, zip(hot_names), "name string"), ["name"], nulls_match=True) if hot_names else None
     walked = walk_groups(rows, ["name"], ["step"], hot=hot, show=["n"], sums=["n"]).collect()
     assert len(walked) == len(expected)
     assert set(map(tuple, walked)) == set(expected)
@@ -99,10 +105,13 @@ def test_standings_share_ranks_and_average_the_middle_pair(spark):
 
 @pytest.mark.parametrize("edges_per_task", [60, 1_000_000])
 def test_components_follow_long_chains_stars_and_cycles(spark, edges_per_task):
-    chain, star, ring = ([f"{kind}{n}" for n in range(size)] for kind, size in (("chain", 600), ("star", 300), ("ring", 7)))
+    sizes = {"chain": 600, "star": 300, "ring": 7}
+    chain, star, ring = ([f"{kind}{n}" for n in range(size)] for kind, size in sizes.items())
     edges = [*pairwise(chain), *((star[-1], leaf) for leaf in star), *pairwise(ring + ring), ("loop", "loop")]
-    nodes = local_frame(spark, ((name, name) for name in [*chain, *star, *ring, "loop", "alone"]), "id string, node string")
-    labelled = label_components(nodes, "node", local_frame(spark, edges, "source string, target string"), edges_per_task)
+    names = [*chain, *star, *ring, "loop", "alone"]
+    nodes = local_frame(spark, zip(names, names, strict=True), "id string, node string")
+    links = local_frame(spark, edges, "source string, target string")
+    labelled = label_components(nodes, "node", links, edges_per_task)
     components = defaultdict(list)
     for name, label in labelled.collect():
         components[label].append(name)

@@ -58,7 +58,8 @@ def test_each_fault_is_named_and_leaves_no_values(spark):
 
 def test_any_text_survives_being_written_as_csv_and_parsed(spark):
     chance = random.Random(0)
-    records = [["".join(chance.choices('a", \\$\U0001f600', k=chance.randint(0, 6))) for _ in "abc"] for _ in range(500)]
+    alphabet = 'a", \\$\U0001f600'
+    records = [["".join(chance.choices(alphabet, k=chance.randint(0, 6))) for _ in "abc"] for _ in range(500)]
     records.append(['"quoted", ' * 50_000, "x" * 500_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows(records)

@@ -115,6 +115,7 @@ def cluster_session(settings):
 
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
-    assert scratch_dir(cluster_session({CHECKPOINT_SETTING: "hdfs:/shared/"}), "rows").startswith("hdfs:/shared/remitlake/")
+    configured = cluster_session({CHECKPOINT_SETTING: "hdfs:/shared/"})
+    assert scratch_dir(configured, "rows").startswith("hdfs:/shared/remitlake/")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_dir(cluster_session({}), "rows")

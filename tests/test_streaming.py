@@ -64,7 +64,7 @@ def test_shuffled_arrivals_and_a_repeated_batch_give_the_batch_result(spark, tmp
 def test_ingesting_again_adds_neither_loaded_nor_rejected_lines(spark, store, awkward_dir):
     for _ in range(2):
         loaded = jobs.stream_remittance_ingest(spark, awkward_dir, output_dir=store.root.location)
-    (expected,) = (row for row in defined("source_extract_load", awkward_dir).to_pylist() if row["source_name"] == "payments")
+    expected = defined("source_extract_load", awkward_dir).to_pandas().set_index("source_name").loc["payments"]
     assert loaded.count() == expected["loaded_rows"]
     assert store.read(RemittanceIngest.rejects).dropna().count() == expected["rejected_rows"]
 

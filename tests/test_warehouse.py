@@ -73,10 +73,11 @@ def test_catching_up_equals_a_rebuild_after_every_run_wherever_the_cutoffs_lie(s
 
 
 def test_catching_up_rewrites_just_the_lines_that_something_happened_to(spark, store, tmp_path):
+    moved = [payment("3", "loses"), payment("3", "gains", LATE)]
     folder = write_tables(
         tmp_path,
         claims=[line("settled"), line("unpaid"), line("loses"), line("gains"), line("enrolled", provider_id="V")],
-        payments=[payment("1", "settled"), payment("2", "enrolled"), payment("3", "loses"), payment("3", "gains", LATE)],
+        payments=[payment("1", "settled"), payment("2", "enrolled"), *moved],
         providers=[{"provider_id": "V", LOADED_AT: LATE}],
     )
     for run in past_runs(Sources.from_folder(spark, folder), DEFAULT_SETTINGS, [date(2025, 1, 1)]):
