@@ -96,9 +96,9 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the data folders that no current table needs, for a retention job."""
-    for folder in TableStore(spark, args.warehouse).unused_folders():
-        print(folder)
+    """List the folders and manifests that no current table needs, for a retention job."""
+    for path in TableStore(spark, args.warehouse).unused_paths():
+        print(path)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

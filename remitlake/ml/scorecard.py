@@ -99,7 +99,9 @@ class Scorecard:
     def _fit(self, examples: DataFrame, evidence: DataFrame) -> dict[str, float]:
         """Weigh the predictors on evidence that excludes each example's own outcome."""
         features = [*(f"{name}_held_out" for name in self.categories), *self.numbers]
-        training = self._look_up(examples, evidence, "held_out", "fold").select(
+        # Stored, because fitting reads its input more than once before it caches it.
+        matrix = materialize(self._look_up(examples, evidence, "held_out", "fold").select(*features, self.label))
+        training = matrix.select(
             array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
             F.col(self.label).cast("double").alias("label"),
         )

@@ -16,6 +16,7 @@ from remitlake.functions.denials import IMPACT_TIERS, UNCATEGORIZED, reason_cate
 from remitlake.functions.keys import surrogate_key
 from remitlake.functions.labels import first_match, flag
 from remitlake.operators.joins import fan_out, keyed_join
+from remitlake.session import local_frame
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT
 
 DIMENSION_KEYS = ("provider_key", "payer_key", "patient_key", "procedure_key")
@@ -98,6 +99,15 @@ def claim_fact(
     )
 
 
+def with_local_categories(denial_codes: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
+    """The code lookup with a site's own categories, also for codes that it does not list."""
+    if not overrides:
+        return denial_codes
+    local = local_frame(denial_codes.sparkSession, overrides.items(), "denial_code string, local_category string")
+    both = denial_codes.join(local, "denial_code", "full")
+    return both.withColumn("denial_category", F.coalesce("local_category", "denial_category")).drop("local_category")
+
+
 def with_denial_reason(denials: DataFrame, denial_codes: DataFrame) -> DataFrame:
     """Add the lookup's description and category of each `denial_reason_code`, with fallbacks."""
     reasons = denial_codes.withColumnRenamed("denial_code", "denial_reason_code")

@@ -19,13 +19,14 @@ STAGING_LAYER = "staging"
 
 AS_IS = "{column}"
 TEXT = "trim({column})"
-CODE = "upper(trim({column}))"
+# Under the default collation, case changes would follow the JVM's locale.
+CODE = "upper(trim({column}) COLLATE UNICODE) COLLATE UTF8_BINARY"
+LABEL = "lower(trim({column}) COLLATE UNICODE) COLLATE UTF8_BINARY"
 CODE_OR_EMPTY = f"ifnull({CODE}, '')"
-LABEL = "lower(trim({column}))"
 NUMBER = "CAST({column} AS DECIMAL(18,2))"
 NUMBER_OR_ZERO = NUMBER.format(column="ifnull({column}, 0)")
 
-_APPEAL_STATUS = "ifnull(lower(trim(appeal_status)), 'none')"
+_APPEAL_STATUS = LABEL.format(column="ifnull(appeal_status, 'none')")
 _AGE = "year({as_of}) - year(date_of_birth)"
 
 

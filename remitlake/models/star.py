@@ -1,5 +1,6 @@
 """All models wired together, lazily, over one set of sources."""
 
+import threading
 from functools import cached_property
 from typing import Self
 
@@ -35,6 +36,7 @@ class StarSchema:
         self.sources = sources
         self.settings = settings
         self._stored: set[str] = set()
+        self._probing = threading.Lock()
 
     @classmethod
     def over(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Self:
@@ -77,7 +79,7 @@ class StarSchema:
 
     @cached_property
     def denial_codes(self) -> DataFrame:
-        return self.sources.read("denial_codes")
+        return facts.with_local_categories(self.sources.read("denial_codes"), self.settings.denial_category_overrides)
 
     @cached_property
     def current_lines(self) -> DataFrame:
@@ -97,7 +99,9 @@ class StarSchema:
 
     @property
     def has_hot_claim(self) -> bool:
-        return self.hot_claims is not None
+        # Facts that are built side by side share one probe.
+        with self._probing:
+            return self.hot_claims is not None
 
     @cached_property
     def lines_with_denials(self) -> DataFrame:

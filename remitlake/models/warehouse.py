@@ -84,13 +84,13 @@ class Warehouse:
 
     def control_totals(self) -> DataFrame:
         """Row count and control total of each of the 18 models as published now."""
-        return stack(self._control_total(name, layer) for name, layer in LAYER_OF.items())
+        return stack(run_together(self.spark, (partial(self._control_total, name) for name in LAYER_OF)))
 
-    def _control_total(self, name: str, layer: str) -> DataFrame:
+    def _control_total(self, name: str) -> DataFrame:
         amount = total_or_zero(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else rounded(F.lit(None))
-        return self.model(name).agg(
+        return self.model(name).select(
             F.lit(name).alias("model_name"),
-            F.lit(layer).alias("layer"),
+            F.lit(LAYER_OF[name]).alias("layer"),
             F.count("*").alias("row_count"),
             amount.alias("control_total"),
         )

@@ -1,11 +1,15 @@
 """Putting tables on top of each other."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null for the columns a frame lacks."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses every union anew, so halving is much cheaper than adding one frame at a time.
+    middle = len(frames) // 2
+    return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)

@@ -50,9 +50,12 @@ def merged_fact(build: Build, fact: Table) -> TableVersion:
         return build.write(fact)
     staging_model, fact_rows = _FACT_INPUTS[fact]
     loads = loaded_after(build.star.model(staging_model), mark)
-    if loads.isEmpty():
-        return build.store.current(fact).with_progress(run_no=build.run_no(fact))
-    return merge_batch(build, fact, fact_rows(build.star, loads))
+    if not loads.isEmpty():
+        return merge_batch(build, fact, fact_rows(build.star, loads))
+    no_rows = build.star.model(fact.name).limit(0)
+    if build.stamp(fact, no_rows).dtypes != build.store.read(fact).dtypes:
+        return merge_batch(build, fact, no_rows)
+    return build.store.current(fact).with_progress(run_no=build.run_no(fact))
 
 
 def merge_batch(build: Build, fact: Table, batch: DataFrame) -> TableVersion:

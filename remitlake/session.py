@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-JOIN_DEFAULTS = {
+DEFAULTS = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress well, so its partition looks smaller than it is.
@@ -22,12 +22,15 @@ JOIN_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Judge whether a table is small enough to broadcast by its size in memory, not as Parquet.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # The JVM never compiles a longer method, and the widest marts would otherwise generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Spark's sizes suit a cluster. On one machine, a far smaller partition already keeps the other cores waiting.
 SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -50,8 +53,8 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the joins count on, where the session has no opinion."""
-    for name, value in (JOIN_DEFAULTS | SINGLE_MACHINE_DEFAULTS if is_local(spark) else JOIN_DEFAULTS).items():
+    """Apply the settings that the jobs count on, where the session has no opinion."""
+    for name, value in (DEFAULTS | SINGLE_MACHINE_DEFAULTS if is_local(spark) else DEFAULTS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

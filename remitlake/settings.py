@@ -21,7 +21,7 @@ class Settings:
     Attributes:
         as_of: the day that ages, open coverage and unpaid days are measured against.
         aging_thresholds: upper ends of the aging buckets in days, ascending.
-        denial_category_overrides: reason code to category, ahead of the built-in rules.
+        denial_category_overrides: reason code to category, ahead of the lookup and the built-in rules.
     """
 
     as_of: date = DEFAULT_AS_OF

@@ -1,8 +1,9 @@
 """Strict typing of CSV lines.
 
 Spark's CSV reader repairs what it can: it accepts unclosed quotes, `1,200.5` and `2024-1-5`.
-Billing data must not be guessed at, so each line is checked against RFC 4180 and each field
-against the one spelling of its type, with regular expressions that run in generated code.
+Billing data must not be guessed at, so a line has to match one pattern that stands for RFC 4180
+quoting and the one spelling of each column's type. Only lines that match are split and cast, and
+only those that do not are searched for their fault.
 """
 
 from collections.abc import Mapping
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.labels import first_match
 
-REJECT_REASON = "reject_reason"
-
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
+_DAY_OF_EVERY_YEAR = "|".join(
+    (r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])", "(?:0[13-9]|1[0-2])-(?:29|30)", "(?:0[13578]|1[02])-31")
+)
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = rf"(?:\d\d(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_DATE = rf"(?!0000)(?:\d\d\d\d-(?:{_DAY_OF_EVERY_YEAR})|{_LEAP_YEAR}-02-29)"
 _SPELLINGS = {
     "date": _DATE,
     "timestamp_ntz": _DATE + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
@@ -26,43 +31,53 @@ _SPELLINGS = {
 }
 
 
-def parse_records(
-    lines: DataFrame, columns: Mapping[str, str], text_limits: Mapping[str, int] | None = None
-) -> DataFrame:
-    """Add the typed `columns` and `reject_reason` to each `line`, dropping headers and empty lines.
+class CsvLayout:
+    """The typed columns of a file's records, and the most code points that some text columns may have.
 
-    Empty fields, quoted or not, are null, and nothing is trimmed. The reason is null for a
-    well-formed record; otherwise it names the first fault, and every typed column is null.
-    Works on batches and streams alike.
+    Both methods take a batch or stream with a `line` column, and skip headers and empty lines.
     """
-    line = F.col("line")
-    records = lines.where((line != "") & (line != ",".join(columns)))
-    # Exploding a one-element array evaluates it once. A projection would be inlined into every
-    # check as soon as a caller filters on the verdict.
-    split = records.withColumn("_fields", F.explode(F.array(_fields(line))))
-    texts = {name: F.expr(f"nullif(get(_fields, {index}), '')") for index, name in enumerate(columns)}
 
-    faults = [(F.isnull("_fields"), "broken quoting"), (F.size("_fields") != len(columns), "wrong field count")]
-    for name, data_type in columns.items():
-        if data_type != "string":
-            faults.append((_is_malformed(texts[name], data_type), f"malformed {name}"))
-        elif text_limits and name in text_limits:
-            faults.append((F.length(texts[name]) > text_limits[name], f"overlong {name}"))
+    def __init__(self, columns: Mapping[str, str], text_limits: Mapping[str, int] | None = None):
+        self.columns = columns
+        self._patterns = [_pattern(data_type, (text_limits or {}).get(name)) for name, data_type in columns.items()]
 
-    accepted = F.isnull(REJECT_REASON)
-    typed = {name: F.when(accepted, texts[name].try_cast(data_type)) for name, data_type in columns.items()}
-    return split.withColumn(REJECT_REASON, first_match(faults, F.lit(None))).withColumns(typed).drop("_fields")
+    def accepted(self, lines: DataFrame) -> DataFrame:
+        """The well-formed lines with their typed fields. Empty ones, quoted or not, are null; none is trimmed."""
+        typed = (
+            f"CAST(nullif(get(_fields, {index}), '') AS {data_type}) AS {name}"
+            for index, (name, data_type) in enumerate(self.columns.items())
+        )
+        well_formed = self._records(lines).where(_matches(",".join(self._patterns)))
+        return well_formed.withColumn("_fields", _fields(F.col("line"))).selectExpr(*lines.columns, *typed)
 
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """The other lines, with their first fault as `reject_reason`."""
+        loose = [_ANY_FIELD] * len(self.columns)
+        checks = {"broken quoting": f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+", "wrong field count": ",".join(loose)}
+        for index, (name, pattern) in enumerate(zip(self.columns, self._patterns, strict=True)):
+            if pattern != _ANY_FIELD:
+                fault = "overlong" if self.columns[name] == "string" else "malformed"
+                checks[f"{fault} {name}"] = ",".join([*loose[:index], pattern, *loose[index + 1 :]])
+        reason = first_match(((~_matches(pattern), fault) for fault, pattern in checks.items()), F.lit(None))
+        return self._records(lines).where(~_matches(",".join(self._patterns))).withColumn("reject_reason", reason)
+
+    def _records(self, lines: DataFrame) -> DataFrame:
+        return lines.where(~F.col("line").isin("", ",".join(self.columns)))
 
-def _fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken."""
-    terminated = F.concat(line, F.lit(","))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"))
-    # Drops the outer quotes and the second of each doubled one.
-    fields = F.transform(quoted_fields, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(rf"\A(?:{_FIELD},)++\z"), fields)
 
+def _pattern(data_type: str, limit: int | None) -> str:
+    if data_type != "string":
+        return f'(?:{_SPELLINGS[data_type]}|"(?:{_SPELLINGS[data_type]})?")?'
+    return _ANY_FIELD if limit is None else f'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
 
-def _is_malformed(text: Column, data_type: str) -> Column:
-    well_formed = text.rlike(rf"\A{_SPELLINGS[data_type]}\z") & text.try_cast(data_type).isNotNull()
-    return text.isNotNull() & ~well_formed
+
+def _matches(pattern: str) -> Column:
+    return F.col("line").rlike(rf"\A{pattern}\z")
+
+
+def _fields(line: Column) -> Column:
+    """The unquoted fields of a well-formed line."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    # Drops the outer quotes and one of each doubled pair.
+    unquoted = F.transform(as_written, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators.stack import stack
-from remitlake.sources.csv_records import REJECT_REASON, parse_records
+from remitlake.sources.csv_records import CsvLayout
 from remitlake.sources.reader import LOOKUP_LAYER, RAW_LAYER
-from remitlake.sources.schemas import LINES, LOADED_AT, LOOKUP_TEXT_LIMITS, LOOKUPS, SOURCES
-from remitlake.storage.scratch import materialize
+from remitlake.sources.schemas import LOADED_AT, LOOKUP_TEXT_LIMITS, LOOKUPS, SOURCES
 from remitlake.storage.store import Table, TableStore
 
 REJECTED_LINES = "rejected_lines"
 
+SOURCE_LAYOUTS = {name: CsvLayout(columns) for name, columns in SOURCES.items()}
+LOOKUP_LAYOUTS = {name: CsvLayout(columns, LOOKUP_TEXT_LIMITS) for name, columns in LOOKUPS.items()}
+
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files in a folder, each of which is named `<table>.csv` or `<table>_<any>.csv`."""
@@ -31,18 +33,16 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_sources(lines: DataFrame, store: TableStore, layer: str = RAW_LAYER) -> None:
     """Replace the seven sources, and the table of rejected lines beside them, in one step."""
-    records = {name: parse_records(_lines_of(lines, name), columns) for name, columns in SOURCES.items()}
-    _publish(store, layer, SOURCES, records)
+    _load(lines, SOURCE_LAYOUTS, store, layer)
 
 
 def load_lookups(lines: DataFrame, store: TableStore) -> DataFrame:
     """Replace the two lookups and their rejected lines in one step; returns the verdict on each line."""
-    verdicts = materialize(
-        stack(parse_records(_lines_of(lines, name), columns, LOOKUP_TEXT_LIMITS) for name, columns in LOOKUPS.items())
-    )
-    _publish(store, LOOKUP_LAYER, LOOKUPS, {name: _lines_of(verdicts, name) for name in LOOKUPS})
+    _load(lines, LOOKUP_LAYOUTS, store, LOOKUP_LAYER)
+    loaded = [layout.accepted(_lines_of(lines, name)) for name, layout in LOOKUP_LAYOUTS.items()]
     fields = [name for columns in LOOKUPS.values() for name in columns]
-    return verdicts.select("line_id", "source_name", F.isnull(REJECT_REASON).alias("accepted"), *fields)
+    verdicts = stack([*loaded, store.read(Table(LOOKUP_LAYER, REJECTED_LINES))])
+    return verdicts.select("line_id", "source_name", F.isnull("reject_reason").alias("accepted"), *fields)
 
 
 def load_report(store: TableStore, layer: str = RAW_LAYER) -> DataFrame:
@@ -62,23 +62,17 @@ def load_report(store: TableStore, layer: str = RAW_LAYER) -> DataFrame:
     )
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    return records.where(F.isnull(REJECT_REASON))
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    return records.where(F.isnotnull(REJECT_REASON)).select(*LINES, REJECT_REASON)
-
-
 def _lines_of(lines: DataFrame, table: str) -> DataFrame:
     return lines.where(F.col("source_name") == table)
 
 
-def _publish(
-    store: TableStore, layer: str, columns: Mapping[str, Mapping[str, str]], records: Mapping[str, DataFrame]
-) -> None:
-    tables = {Table(layer, name): accepted(rows).select(*columns[name]) for name, rows in records.items()}
-    store.replace({**tables, Table(layer, REJECTED_LINES): stack(map(rejected, records.values()))})
+def _load(lines: DataFrame, layouts: Mapping[str, CsvLayout], store: TableStore, layer: str) -> None:
+    tables = {
+        Table(layer, name): layout.accepted(_lines_of(lines, name)).select(*layout.columns)
+        for name, layout in layouts.items()
+    }
+    rejected = stack(layout.rejected(_lines_of(lines, name)) for name, layout in layouts.items())
+    store.replace({**tables, Table(layer, REJECTED_LINES): rejected})
 
 
 def _control_figures(rows: DataFrame, source: str) -> DataFrame:

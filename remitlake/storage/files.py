@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +23,13 @@ class Folder:
         return self._fs.exists(self._resolve(name))
 
     def find(self, pattern: str) -> list[str]:
-        """Sorted names that match a glob pattern."""
-        found = self._fs.globStatus(self._resolve(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(self.path("")) for status in found)
+        """The names that match a glob pattern, in order."""
+        return [self._name(status) for status in self._fs.globStatus(self._resolve(pattern))]
+
+    def last(self, pattern: str) -> str | None:
+        """The last of those names, without fetching the others."""
+        found = self._fs.globStatus(self._resolve(pattern))
+        return self._name(found[-1]) if found else None
 
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files of a folder."""
@@ -48,5 +53,8 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path(name)} was written by someone else")
 
-    def _resolve(self, name: str):
+    def _name(self, status: JavaObject) -> str:
+        return status.getPath().toString().removeprefix(self.path(""))
+
+    def _resolve(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))

@@ -5,7 +5,7 @@ fails. So Spark always writes to a new folder, and a small numbered manifest say
 make up each table. Creating the next manifest is the only step that readers can observe.
 
 One job at a time may write to a store. Nothing is deleted, as a reader may still be using a
-superseded version; `unused_folders` tells a retention job what it may remove.
+superseded version; `unused_paths` tells a retention job what it may remove.
 """
 
 import json
@@ -13,6 +13,7 @@ import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Self
 from uuid import uuid4
 
@@ -25,7 +26,7 @@ from remitlake.session import run_together, tune
 from remitlake.storage.files import Folder
 from remitlake.storage.scratch import scratch_dir
 
-_MANIFEST = "_published/{:012d}.json"
+_MANIFESTS = "_published/*.json"
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = tune(spark)
         self.root = Folder(spark, root or scratch_dir(spark, "tables"))
-        self._lock = threading.RLock()
-        self._versions: dict[str, TableVersion] = {}
-        manifests = self.root.find("_published/*.json")
-        self._next_manifest = int(manifests[-1].removesuffix(".json").rpartition("/")[2]) if manifests else 1
+        self._publishing = threading.Lock()
 
     def write(self, table: Table, rows: DataFrame) -> TableVersion:
         """Write rows to a new folder, which no reader sees until it is published."""
@@ -83,12 +81,12 @@ class TableStore:
 
     def publish(self, *versions: TableVersion) -> None:
         """Make all of the versions current in one step."""
-        with self._lock:
-            state = {**self.published(), **{version.table: version for version in versions}}
+        with self._publishing:
+            latest = self.root.last(_MANIFESTS)
+            state = {**self._listed_in(latest), **{version.table: version for version in versions}}
+            number = int(PurePosixPath(latest).stem) + 1 if latest else 1
             manifest = json.dumps([asdict(version) for version in state.values()], indent=1)
-            self.root.create_text(_MANIFEST.format(self._next_manifest), manifest)
-            self._versions = state
-            self._next_manifest += 1
+            self.root.create_text(_MANIFESTS.replace("*", f"{number:012d}"), manifest)
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write the tables side by side, then publish them together."""
@@ -96,12 +94,7 @@ class TableStore:
 
     def published(self) -> Mapping[str, TableVersion]:
         """The current version of every table, by path."""
-        with self._lock:
-            while self.root.exists(manifest := _MANIFEST.format(self._next_manifest)):
-                entries = json.loads(self.root.read_text(manifest))
-                self._versions = {entry["table"]: TableVersion(**entry) for entry in entries}
-                self._next_manifest += 1
-            return self._versions
+        return self._listed_in(self.root.last(_MANIFESTS))
 
     def current(self, table: Table) -> TableVersion | None:
         return self.published().get(table.path)
@@ -134,14 +127,19 @@ class TableStore:
             for no, folder in enumerate(version.folders)
         )
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that no current version needs. Ask while no job is writing."""
-        return [
-            self.root.path(folder)
+    def unused_paths(self) -> list[str]:
+        """The data folders and manifests that no current version needs. Ask while no job is writing."""
+        folders = [
+            folder
             for table, version in self.published().items()
             for folder in self.root.find(f"{table}/*")
             if folder not in version.folders
         ]
+        return [self.root.path(name) for name in folders + self.root.find(_MANIFESTS)[:-1]]
+
+    def _listed_in(self, manifest: str | None) -> dict[str, TableVersion]:
+        entries = json.loads(self.root.read_text(manifest)) if manifest else []
+        return {entry["table"]: TableVersion(**entry) for entry in entries}
 
     def _without_replaced(self, rows: DataFrame, version: TableVersion) -> DataFrame:
         if version.key and len(version.folders) > 1:

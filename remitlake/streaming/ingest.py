@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.operators.merge import merge
 from remitlake.session import run_together
-from remitlake.sources.csv_records import parse_records
-from remitlake.sources.loads import accepted, rejected
-from remitlake.sources.schemas import SOURCES
+from remitlake.sources.loads import SOURCE_LAYOUTS
 from remitlake.storage.store import Table, TableVersion
 from remitlake.streaming.base import StreamJob
 
@@ -25,15 +23,16 @@ class RemittanceIngest(StreamJob):
     rejects = Table("live", "rejected_remittance_lines")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return parse_records(lines.where(F.col("source_name") == "payments"), SOURCES["payments"])
+        return lines.where(F.col("source_name") == "payments")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.store.current(self.table)
         if stored and stored.progress["batch_id"] >= batch_id:
             return
+        layout = SOURCE_LAYOUTS["payments"]
         additions = {
-            self.table: accepted(batch).select("line_id", "file_name", *SOURCES["payments"]),
-            self.rejects: rejected(batch),
+            self.table: layout.accepted(batch).select("line_id", "file_name", *layout.columns),
+            self.rejects: layout.rejected(batch),
         }
         versions = run_together(self.spark, (partial(self._append, *addition) for addition in additions.items()))
         self.store.publish(*(version.with_progress(batch_id=batch_id) for version in versions))

@@ -41,7 +41,7 @@ LOAD_TIMES = [
     datetime(2025, 6, 8),
     datetime(2025, 6, 29, 23, 59, 59, 500000),
 ]
-NAMES = ["Ada", " Ada", "Ada ", 'Bo "B", Ltd.', "Ζωή", ""]
+NAMES = ["Ada", " Ada", "Ada\u00a0", 'Bo "B", Ltd.', "Ζωή", ""]
 RATES = ["0", "39.995", "40", "59.9949", "60", "79.995", "50.5", "-3"]
 VALUE_UNITS = ["0", "0.334", "0.3349", "1", "4.995", "5", "-1"]
 

@@ -1,36 +1,54 @@
 import csv
 import io
 import random
+from calendar import monthrange
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from remitlake.session import local_frame
 from remitlake.sources import loads
-from remitlake.sources.csv_records import parse_records
+from remitlake.sources.csv_records import CsvLayout
 from remitlake.sources.freshness import check_freshness
 from remitlake.sources.reader import LOOKUP_LAYER, Sources
 from remitlake.sources.schemas import LOADED_AT, SOURCES
 from remitlake.storage.store import Table
-from tests.support import assert_same_rows, defined, write_tables
+from tests.support import assert_same_rows, defined, tuples, write_tables
 
 LAYOUT = {"code": "string", "day": "date", "amount": "decimal(12,4)", "active": "boolean", "at": "timestamp_ntz"}
 
 
-def parse(spark, lines, layout=LAYOUT, limits=None):
-    return parse_records(local_frame(spark, ((line,) for line in lines), "line string"), layout, limits).collect()
+def as_lines(spark, lines):
+    return local_frame(spark, zip(lines), "line string")
 
 
 def test_well_formed_fields_are_typed_and_never_trimmed(spark):
-    lines = [' 007 ,2024-02-29,"-12345678.1234",TRUE,2024-03-10 02:30:00', '"",,,,', "", ",".join(LAYOUT)]
-    assert [tuple(row[name] for name in [*LAYOUT, "reject_reason"]) for row in parse(spark, lines)] == [
-        (" 007 ", date(2024, 2, 29), Decimal("-12345678.1234"), True, datetime(2024, 3, 10, 2, 30), None),
-        (None,) * 6,
+    record = ' 007 ,2024-02-29,"-12345678.1234",TRUE,2024-03-10 02:30:00'
+    lines = as_lines(spark, [record, '"",,"",,', "", ",".join(LAYOUT)])
+    assert tuples(CsvLayout(LAYOUT).accepted(lines).drop("line")) == [
+        (" 007 ", date(2024, 2, 29), Decimal("-12345678.1234"), True, datetime(2024, 3, 10, 2, 30)),
+        (None,) * 5,
     ]
+    assert CsvLayout(LAYOUT).rejected(lines).isEmpty()
 
 
-def test_each_fault_is_named_and_leaves_no_values(spark):
+def test_exactly_the_days_of_the_calendar_are_dates(spark):
+    days = [(year, 2, 29) for year in range(10_000)] + list(product((0, 1, 1582, 2023, 9999), range(14), range(33)))
+    real = {date(y, m, d) for y, m, d in days if y > 0 and 1 <= m <= 12 and 1 <= d <= monthrange(y, m)[1]}
+    found = CsvLayout({"day": "date"}).accepted(as_lines(spark, (f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in days)))
+    assert set(found.toArrow()["day"].to_pylist()) == real
+
+
+def test_text_limits_count_code_points_after_unquoting(spark):
+    fitting, overlong = ["\U0001f600" * 3, '"a"","'], ["\U0001f600" * 4, '"a"",b"']
+    layout, lines = CsvLayout({"code": "string"}, {"code": 3}), as_lines(spark, fitting + overlong)
+    assert [row.line for row in layout.accepted(lines).collect()] == fitting
+    assert [row.line for row in layout.rejected(lines).collect()] == overlong
+
+
+def test_each_fault_is_named(spark):
     # Deliberately corrupted lines, made up for the test.
     faults = {
         '"a,,,,': "broken quoting",
@@ -51,9 +69,9 @@ def test_each_fault_is_named_and_leaves_no_values(spark):
         "a,,,,2024-01-05 23:59:60": "malformed at",
         "a,,,,2024-01-05 10:00:00\r": "malformed at",
     }
-    rows = parse(spark, faults, limits={"code": 3})
-    assert {row.line: row.reject_reason for row in rows} == faults
-    assert {row.code for row in rows} == {None}
+    layout, lines = CsvLayout(LAYOUT, {"code": 3}), as_lines(spark, faults)
+    assert dict(layout.rejected(lines).collect()) == faults
+    assert layout.accepted(lines).isEmpty()
 
 
 def test_any_text_survives_being_written_as_csv_and_parsed(spark):
@@ -63,7 +81,7 @@ def test_any_text_survives_being_written_as_csv_and_parsed(spark):
     records.append(['"quoted", ' * 50_000, "x" * 500_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    rows = parse(spark, text.getvalue().splitlines(), dict.fromkeys("abc", "string"))
+    rows = CsvLayout(dict.fromkeys("abc", "string")).accepted(as_lines(spark, text.getvalue().splitlines())).collect()
     assert [[row.a, row.b, row.c] for row in rows] == [[field or None for field in record] for record in records]
 
 

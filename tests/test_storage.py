@@ -1,4 +1,5 @@
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
 import pytest
@@ -102,11 +103,15 @@ def test_the_catalog_follows_a_table_from_empty_to_merged(store, rows, table):
         assert tuples(view) == tuples(store.read(table))
 
 
-def test_superseded_files_are_left_for_their_readers(store, rows, tmp_path):
+def test_a_store_is_complete_without_its_unused_paths(store, rows, tmp_path):
     for n in range(3):
         store.replace({PLAIN: rows(("a", "y1", n))})
-    assert len(store.unused_folders()) == 2
-    assert len(list(Path(tmp_path, "store", PLAIN.path).iterdir())) == 3
+    unused = [Path(path).name for path in store.unused_paths()]
+    assert len(unused) == 4
+    copytree(tmp_path / "store", tmp_path / "pruned", ignore=ignore_patterns(*unused))
+    pruned = TableStore(store.spark, str(tmp_path / "pruned"))
+    merge_in(pruned, PLAIN, rows(("b", "y1", 3)))
+    assert tuples(pruned.read(PLAIN)) == [("a", "y1", 2), ("b", "y1", 3)]
 
 
 def cluster_session(settings):

@@ -37,13 +37,13 @@ def test_a_failed_run_exposes_nothing_and_a_restart_or_full_refresh_completes_it
     *earlier, last = past_runs(Sources.from_folder(spark, awkward_dir), DEFAULT_SETTINGS, DEFAULT_CUTOFFS)
     for run in earlier:
         refresh(warehouse, *run)
-    before, unused_before = dict(store.published()), set(store.unused_folders())
+    before, unused_before = dict(store.published()), set(store.unused_paths())
 
     interrupted_refresh(warehouse, *last, stop_at=tables.FCT_PAYMENTS)
     assert store.current(tables.FCT_CLAIMS) != before[tables.FCT_CLAIMS.path]
     for table in (tables.FCT_PAYMENTS, tables.FCT_AGING, *tables.MARTS):
         assert store.current(table) == before[table.path]
-    assert any(tables.FCT_PAYMENTS.path in folder for folder in set(store.unused_folders()) - unused_before)
+    assert any(tables.FCT_PAYMENTS.path in folder for folder in set(store.unused_paths()) - unused_before)
 
     restarted = Warehouse.at(spark, store.root.location, "recovery")
     refresh(restarted, *last)
@@ -94,6 +94,17 @@ def test_catching_up_after_an_ordinary_merge_repairs_its_stale_lines(spark, stor
     assert_same_rows(Warehouse(store).model("fct_claims").toArrow(), defined("fct_claims", awkward_dir))
 
 
+def test_a_fact_takes_on_changed_columns_even_in_a_run_without_new_rows(spark, store, tmp_path):
+    run = Sources.from_folder(spark, write_tables(tmp_path, claims=[line("A")])), DEFAULT_SETTINGS
+    older_model = StarSchema(*run)
+    older_model.use("fct_claims", older_model.fct_claims.withColumnRenamed("is_pending", "is_waiting"))
+    Build(Warehouse(store), older_model).replace(tables.FCT_CLAIMS)
+    update_claims(Warehouse(store), run, Mode.INCREMENTAL)
+    fact = store.read(tables.FCT_CLAIMS)
+    assert "is_waiting" not in fact.columns
+    assert tuples(fact.select("claim_id", "is_pending", RUN_NO)) == [("A", None, 1)]
+
+
 def test_a_failed_model_holds_back_only_what_needs_it(spark, store, tmp_path):
     # One payment on two lines repeats its key in the payment fact.
     folder = write_tables(tmp_path, claims=[line("A"), line("A", claim_line_id="2")], payments=[payment("1", "A")])
