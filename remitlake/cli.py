@@ -1,13 +1,14 @@
 """The command line. A command that checks something exits with 1 if any check fails."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.functions.aging import AgingPolicy
 from remitlake.jobs import JOBS
 from remitlake.models.warehouse import Warehouse
 from remitlake.outcome import Outcome
@@ -39,7 +40,13 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "aging", None):
+        try:
+            AgingPolicy.validate(args.aging)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("remitlake").setLevel(logging.INFO)
     result = args.command(spark or build_session(), args)
@@ -133,9 +140,16 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
 
 
 def _settings(args: Namespace, defaults: Settings = DEFAULT_SETTINGS) -> Settings:
-    overrides = dict(pair.split("=", 1) for pair in args.denial_category)
+    overrides = dict(args.denial_category) or defaults.denial_category_overrides
     thresholds = args.aging or defaults.aging_thresholds
-    return Settings(args.as_of, thresholds, overrides or defaults.denial_category_overrides)
+    return Settings(args.as_of, thresholds, overrides)
+
+
+def _override(text: str) -> tuple[str, str]:
+    code, equals, category = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected CODE=CATEGORY, not {text!r}")
+    return code, category
 
 
 def _hours(text: str) -> timedelta:
@@ -152,7 +166,7 @@ def _parser() -> ArgumentParser:
     sources.add_argument("--source-prefix", default="", help="text before each raw table's name")
     settings.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="reporting day; default: today")
     settings.add_argument("--aging", type=int, nargs="+", metavar="DAYS", help="upper ends of the aging buckets")
-    settings.add_argument("--denial-category", action="append", default=[], metavar="CODE=CATEGORY")
+    settings.add_argument("--denial-category", type=_override, action="append", default=[], metavar="CODE=CATEGORY")
     catalog.add_argument("--database", default="remitlake", help="models get names in the databases <this>_<layer>")
 
     parser = ArgumentParser(prog="remitlake", description="Revenue-cycle analytics on Spark.")

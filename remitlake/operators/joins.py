@@ -19,8 +19,10 @@ def keyed_join(
     """
     twins = {name: f"_right_{name}" for name in key}
     equals = "<=>" if nulls_match else "="
+    # For the same reason, a table that was narrowed by a key must not pass for one joined by it.
+    seed = ", 'narrowed'" if how in ("left_semi", "left_anti") else ""
     conditions = [
-        f"xxhash64({', '.join(twins)}) = xxhash64({', '.join(twins.values())})",
+        f"xxhash64({', '.join(twins)}{seed}) = xxhash64({', '.join(twins.values())}{seed})",
         *(f"{name} {equals} {twin}" for name, twin in twins.items()),
     ]
     joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how)

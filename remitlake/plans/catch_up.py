@@ -1,8 +1,9 @@
-"""An incremental refresh of the claim fact that always ends equal to a full rebuild.
+"""An incremental refresh of the facts that always ends equal to a full rebuild.
 
-Besides reloaded lines it follows payments and denials that arrived, changed or moved, master
-records that became known, and the ageing of unpaid lines. How far each source has been processed
-is published together with the table.
+Besides a fact's own new loads it follows everything else that its rows are made from: related
+records that arrived, changed or moved, master records that became known, changed rates and reason
+categories, and the ageing of unpaid lines. How far each source has been processed is published
+together with the fact.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,67 +12,103 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.models.facts import days_until_paid
-from remitlake.models.staging import STAGING_MODELS
+from remitlake.models.facts import days_until_paid, with_denial_reason
 from remitlake.models.star import MASTERS, StarSchema
-from remitlake.models.tables import FCT_CLAIMS
+from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import BUILT_AT, RUN_NO, Build
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.stack import stack
-from remitlake.plans.incremental import claim_rows_for, loaded_after, merge_batch
+from remitlake.plans import incremental
 from remitlake.session import run_together
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LOADED_AT, PAYMENT_KEY
-from remitlake.storage.store import TableVersion
+from remitlake.storage.store import Table, TableVersion
 
-Marks = Mapping[str, str]
+_EVENT_KEYS = {"stg_payments": PAYMENT_KEY, "stg_denials": DENIAL_KEY}
+_MASTER_IDS = {staged: natural_id for natural_id, (staged, _) in MASTERS.items()}
 
 
-def caught_up_claims(build: Build) -> TableVersion:
-    """Write the claim fact's next version, unpublished.
+def caught_up_fact(build: Build, fact: Table) -> TableVersion:
+    """Write the claim, denial or payment fact's next version, unpublished.
 
     A table that another kind of refresh wrote last has no marks and may be stale anywhere, so it
     is rebuilt once. So is one whose columns no longer match the model's.
     """
-    star, stored = build.star, build.store.current(FCT_CLAIMS)
-    marks = _source_marks(star)
-    if stored is None or not marks.keys() <= stored.progress.keys():
-        return build.write(FCT_CLAIMS).with_progress(**marks)
+    inputs, outdated_rows = _FACTS[fact]
+    stored, marks = build.store.current(fact), _source_marks(build.star, inputs)
+    if stored and marks.keys() <= stored.progress.keys():
+        rows = build.store.scan(stored).drop(RUN_NO, BUILT_AT)
+        if rows.dtypes == build.star.model(fact.name).dtypes:
+            batch = outdated_rows(build.star, _News(build.star, stored.progress, marks), rows)
+            return incremental.merge_batch(build, fact, batch).with_progress(**marks)
+    return build.write(fact).with_progress(**marks)
 
-    claims = _affected_claims(star, stored.progress, marks)
-    recomputed = claim_rows_for(star, claims.keep(star.stg_claims), claims)
-    lines = build.store.scan(stored).drop(RUN_NO, BUILT_AT)
-    if lines.dtypes != recomputed.dtypes:
-        return build.write(FCT_CLAIMS).with_progress(**marks)
 
+def _source_marks(star: StarSchema, models: Sequence[str]) -> dict[str, str]:
+    """The latest load time of each staging model as text, empty if it has no rows."""
+    latest = F.coalesce(F.max(LOADED_AT).cast("string"), F.lit("")).alias("mark")
+    return dict(stack(star.model(name).select(F.lit(name).alias("model"), latest) for name in models).collect())
+
+
+class _News:
+    """What the staging models have gained between the `processed` marks and the `latest` ones."""
+
+    def __init__(self, star: StarSchema, processed: Mapping[str, str], latest: Mapping[str, str]):
+        self._star = star
+        self._processed = processed
+        self._grown = {model for model, mark in latest.items() if mark != processed[model]}
+
+    def loads(self, model: str) -> DataFrame:
+        return incremental.loaded_after(self._star.model(model), self._processed[model])
+
+    def claims(self, *through: str) -> KeySet:
+        """The claims that have new lines, or that the news of the given event and master models bears on."""
+        searches = (partial(self._rows_naming_claims, model) for model in through if model in self._grown)
+        causes = [self.loads("stg_claims"), *run_together(self._star.sources.spark, searches)]
+        return _keys_of(causes, CLAIM_KEY)
+
+    def _rows_naming_claims(self, model: str) -> DataFrame:
+        staged = self._star.model(model)
+        if model in _EVENT_KEYS:
+            # Every load of a changed event counts, so that a claim it moved away from is refreshed too.
+            return KeySet(self.loads(model), _EVENT_KEYS[model]).keep(staged)
+        # A line takes only a key from a master record, so only its first load matters.
+        natural_id = _MASTER_IDS[model]
+        first_loads = staged.groupBy(natural_id).agg(F.min(LOADED_AT).alias(LOADED_AT))
+        newcomers = incremental.loaded_after(first_loads, self._processed[model])
+        return KeySet(newcomers, [natural_id]).keep(self._star.stg_claims)
+
+
+def _claim_updates(star: StarSchema, news: _News, stored: DataFrame) -> DataFrame:
+    claims = news.claims(*_EVENT_KEYS, *_MASTER_IDS)
     days = days_until_paid(star.settings.as_of)
-    aged = lines.where(F.isnull("first_payment_date") & (F.col("days_to_first_payment") != days))
+    aged = stored.where(F.isnull("first_payment_date") & (F.col("days_to_first_payment") != days))
     only_aged = claims.drop(aged).withColumn("days_to_first_payment", days)
-    return merge_batch(build, FCT_CLAIMS, recomputed.unionByName(only_aged)).with_progress(**marks)
+    return incremental.claim_rows_for(star, claims.keep(star.stg_claims), claims).unionByName(only_aged)
 
 
-def _source_marks(star: StarSchema) -> Marks:
-    """The latest load time of each staging model as text, empty if it has no rows."""
-    latest = F.coalesce(F.max(LOADED_AT).cast("string"), F.lit("")).alias("mark")
-    marks = stack(star.model(model.name).agg(F.lit(model.name).alias("model"), latest) for model in STAGING_MODELS)
-    return dict(marks.collect())
-
-
-def _affected_claims(star: StarSchema, processed: Marks, marks: Marks) -> KeySet:
-    def changed_events(model: str, key: Sequence[str]) -> DataFrame:
-        """Every load of a changed event counts, so that a claim it moved away from is refreshed too."""
-        staged = star.model(model)
-        return KeySet(loaded_after(staged, processed[model]), key).keep(staged)
-
-    def lines_of_new_members(model: str, natural_id: str) -> DataFrame:
-        """The fact holds only a master record's key, so only its first load matters."""
-        first_loads = star.model(model).groupBy(natural_id).agg(F.min(LOADED_AT).alias(LOADED_AT))
-        return KeySet(loaded_after(first_loads, processed[model]), [natural_id]).keep(star.stg_claims)
-
-    searches = {
-        "stg_payments": partial(changed_events, key=PAYMENT_KEY),
-        "stg_denials": partial(changed_events, key=DENIAL_KEY),
-        **{model: partial(lines_of_new_members, natural_id=natural_id) for natural_id, (model, _) in MASTERS.items()},
-    }
-    needed = (partial(search, model) for model, search in searches.items() if marks[model] != processed[model])
-    causes = [loaded_after(star.stg_claims, processed["stg_claims"]), *run_together(star.sources.spark, needed)]
-    return KeySet(stack(cause.select(*CLAIM_KEY) for cause in causes), CLAIM_KEY)
+def _denial_updates(star: StarSchema, news: _News, stored: DataFrame) -> DataFrame:
+    # The code lookup has no load times, so its changes are found by comparing.
+    reason = F.struct("denial_description", "denial_category")
+    as_stored = stored.select(*DENIAL_KEY, "denial_reason_code", reason.alias("stored_reason"))
+    recoded = with_denial_reason(as_stored, star.denial_codes).where(F.col("stored_reason") != reason)
+    causes = [news.loads("stg_denials"), news.claims(*_MASTER_IDS).keep(star.stg_denials), recoded]
+    return incremental.denial_rows_for(star, _keys_of(causes, DENIAL_KEY).keep(star.stg_denials))
+
+
+def _payment_updates(star: StarSchema, news: _News, stored: DataFrame) -> DataFrame:
+    # Any new load of a payer may have changed its contracted rate.
+    related = news.claims("stg_providers"), KeySet(news.loads("stg_payers"), ["payer_id"])
+    causes = [news.loads("stg_payments"), *(keys.keep(star.stg_payments) for keys in related)]
+    return incremental.payment_rows_for(star, _keys_of(causes, PAYMENT_KEY).keep(star.stg_payments))
+
+
+def _keys_of(causes: Sequence[DataFrame], key: Sequence[str]) -> KeySet:
+    return KeySet(stack(cause.select(*key) for cause in causes), key)
+
+
+# The staging models that each fact is made from, and how to find and recompute its outdated rows.
+_FACTS = {
+    FCT_CLAIMS: (("stg_claims", *_EVENT_KEYS, *_MASTER_IDS), _claim_updates),
+    FCT_DENIALS: (("stg_claims", "stg_denials", *_MASTER_IDS), _denial_updates),
+    FCT_PAYMENTS: (("stg_claims", "stg_payments", "stg_providers", "stg_payers"), _payment_updates),
+}

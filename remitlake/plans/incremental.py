@@ -63,13 +63,22 @@ def merge_batch(build: Build, fact: Table, batch: DataFrame) -> TableVersion:
     return merged.with_progress(run_no=build.run_no(fact))
 
 
-def claim_rows_for(star: StarSchema, loads: DataFrame, claims: KeySet) -> DataFrame:
-    """Claim fact rows for some staged `loads`, touching only the payments and denials of `claims`."""
+def claim_rows_for(star: StarSchema, loads: DataFrame, claims: KeySet | None = None) -> DataFrame:
+    """Claim fact rows for some staged `loads`, reading only the payments and denials of their `claims`."""
+    claims = claims or KeySet(loads, CLAIM_KEY)
     events = ((star.stg_payments, PAYMENT_KEY), (star.stg_denials, DENIAL_KEY))
     payments, denials = run_together(star.sources.spark, (partial(_current_events, *kind, claims) for kind in events))
     return star.claim_rows(latest_loads(loads, LINE_KEY), payments, denials)
 
 
+def denial_rows_for(star: StarSchema, loads: DataFrame) -> DataFrame:
+    return star.denial_rows(latest_loads(loads, DENIAL_KEY), _lines_named_by(star, loads))
+
+
+def payment_rows_for(star: StarSchema, loads: DataFrame) -> DataFrame:
+    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), _lines_named_by(star, loads))
+
+
 def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Lines whose stored claim fact row differs from a rebuilt one, and in which columns."""
     compared = sorted(set(rebuilt.columns).difference(LINE_KEY))
@@ -102,21 +111,9 @@ def _lines_named_by(star: StarSchema, loads: DataFrame) -> DataFrame:
     return latest_loads(KeySet(loads, CLAIM_KEY).keep(star.stg_claims), LINE_KEY)
 
 
-def _new_claim_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return claim_rows_for(star, loads, KeySet(loads, CLAIM_KEY))
-
-
-def _new_denial_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return star.denial_rows(latest_loads(loads, DENIAL_KEY), _lines_named_by(star, loads))
-
-
-def _new_payment_rows(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), _lines_named_by(star, loads))
-
-
 # The staging model whose new loads each fact follows, and how they become fact rows.
 _FACT_INPUTS = {
-    FCT_CLAIMS: ("stg_claims", _new_claim_rows),
-    FCT_DENIALS: ("stg_denials", _new_denial_rows),
-    FCT_PAYMENTS: ("stg_payments", _new_payment_rows),
+    FCT_CLAIMS: ("stg_claims", claim_rows_for),
+    FCT_DENIALS: ("stg_denials", denial_rows_for),
+    FCT_PAYMENTS: ("stg_payments", payment_rows_for),
 }

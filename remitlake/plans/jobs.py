@@ -140,6 +140,27 @@ def fct_claims_catch_up(
     return _replay_fact(star, output_dir, FCT_CLAIMS, cutoffs, Mode.CATCH_UP).drop(RUN_NO)
 
 
+def fct_denials_catch_up(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+) -> DataFrame:
+    """Update the denial fact so that late claim lines, master records and new categories reach stored rows too."""
+    star = StarSchema.over(spark, source_dir, settings)
+    return _replay_fact(star, output_dir, FCT_DENIALS, cutoffs, Mode.CATCH_UP).drop(RUN_NO)
+
+
+def fct_payments_catch_up(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Update the payment fact so that late claim lines and changed contracted rates reach stored rows too."""
+    star = StarSchema.over(spark, source_dir)
+    return _replay_fact(star, output_dir, FCT_PAYMENTS, cutoffs, Mode.CATCH_UP).drop(RUN_NO)
+
+
 def stale_claim_audit(
     spark: SparkSession,
     source_dir: str,

@@ -9,7 +9,7 @@ from functools import partial
 from remitlake.models import tables
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Build, Warehouse
-from remitlake.plans.catch_up import caught_up_claims
+from remitlake.plans.catch_up import caught_up_fact
 from remitlake.plans.incremental import merged_fact
 from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
@@ -53,8 +53,8 @@ def next_version(build: Build, fact: Table, mode: Mode) -> TableVersion:
     """Write a merged fact's next version in the given mode, unpublished."""
     if mode is Mode.FULL:
         return build.write(fact)
-    if mode is Mode.CATCH_UP and fact == tables.FCT_CLAIMS:
-        return caught_up_claims(build)
+    if mode is Mode.CATCH_UP:
+        return caught_up_fact(build, fact)
     return merged_fact(build, fact)
 
 

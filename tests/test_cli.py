@@ -3,6 +3,8 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from remitlake.cli import main
 from remitlake.reports.dashboard import AGING_DISTRIBUTION
 from remitlake.sources.schemas import COLUMNS, LOADED_AT
@@ -51,6 +53,12 @@ def test_a_single_job_takes_settings_and_saves_its_result(spark, awkward_dir, tm
     assert tuples(overridden.distinct()) == [("22", "Ours")]
 
 
+@pytest.mark.parametrize("option", [["--aging", "60", "30"], ["--denial-category", "45"], ["--as-of", "July"]])
+def test_bad_settings_are_a_usage_error(option):
+    with pytest.raises(SystemExit, match="2"):
+        main(["refresh", "--warehouse", "unused", *option])
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, store, tmp_path):
     entry = {"payment_id": "P1", "paid_amount": Decimal(-5), LOADED_AT: datetime(2025, 1, 1)}
     write_rows(tmp_path / "payments" / "first.parquet", "payments", [entry])

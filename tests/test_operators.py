@@ -47,6 +47,12 @@ def test_a_join_to_an_aggregate_is_split_at_a_hot_key_where_a_plain_join_is_not(
     assert "skew=true" not in final_plan(rows.join(totals, "key", "left"), capsys)
 
 
+def test_a_join_to_a_narrowed_table_is_split_at_a_hot_key(tight, capsys):
+    rows = one_third_hot(tight, 30_000)
+    narrowed = matching(tight.range(30_000).selectExpr("string(id) AS key", "id"), rows, ["key"])
+    assert "skew=true" in final_plan(keyed_join(rows, narrowed, ["key"]), capsys)
+
+
 def test_fan_out_splits_a_hot_right_side_and_keeps_unmatched_rows(tight, capsys):
     left = local_frame(tight, [("hot",), ("1",), ("absent",), (None,)], "key string")
     split, plain = (fan_out(left, one_third_hot(tight, 30_000), ["key"], hot_right=hot) for hot in (True, False))

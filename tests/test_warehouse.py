@@ -28,8 +28,8 @@ def payment(payment_id, claim_id, loaded_at=EARLY):
     return {"payment_id": payment_id, "claim_id": claim_id, LOADED_AT: loaded_at, **paid}
 
 
-def update_claims(warehouse, run, mode):
-    warehouse.store.publish(next_version(Build(warehouse, StarSchema(*run)), tables.FCT_CLAIMS, mode))
+def update(warehouse, run, mode, fact=tables.FCT_CLAIMS):
+    warehouse.store.publish(next_version(Build(warehouse, StarSchema(*run)), fact, mode))
 
 
 def test_a_failed_run_exposes_nothing_and_a_restart_or_full_refresh_completes_it(spark, store, awkward_dir):
@@ -67,7 +67,7 @@ def test_catching_up_equals_a_rebuild_after_every_run_wherever_the_cutoffs_lie(s
     warehouse = Warehouse(store)
     cutoffs = [date(2020, 1, 1), date(2024, 3, 11), date(2025, 2, 15), date(2025, 2, 15)]
     for sources, settings in past_runs(Sources.from_folder(spark, awkward_dir), DEFAULT_SETTINGS, cutoffs):
-        update_claims(warehouse, (sources, settings), Mode.CATCH_UP)
+        update(warehouse, (sources, settings), Mode.CATCH_UP)
         definition = f"fct_claims_on_{sources.cutoff:%Y_%m_%d}" if sources.cutoff else "fct_claims"
         assert_same_rows(warehouse.model("fct_claims").toArrow(), defined(definition, awkward_dir))
 
@@ -81,16 +81,40 @@ def test_catching_up_rewrites_just_the_lines_that_something_happened_to(spark, s
         providers=[{"provider_id": "V", LOADED_AT: LATE}],
     )
     for run in past_runs(Sources.from_folder(spark, folder), DEFAULT_SETTINGS, [date(2025, 1, 1)]):
-        update_claims(Warehouse(store), run, Mode.CATCH_UP)
+        update(Warehouse(store), run, Mode.CATCH_UP)
     fact = store.read(tables.FCT_CLAIMS)
     assert_same_rows(fact.drop(RUN_NO, BUILT_AT).toArrow(), defined("fct_claims", folder))
     assert tuples(fact.where("run_no = 1").select("claim_id")) == [("settled",)]
 
 
+@pytest.mark.parametrize("fact", [tables.FCT_DENIALS, tables.FCT_PAYMENTS], ids=lambda fact: fact.name)
+def test_catching_up_rewrites_just_the_events_that_something_happened_to(spark, store, tmp_path, fact):
+    claims = [line("quiet"), line("late", LATE), line("enrolled", provider_id="V"), line("retermed")]
+    # Each claim has a payment and a denial, whose payer and reason code are named after it.
+    events = [
+        {**payment(name, name), "denial_id": name, "payer_id": name, "denial_reason_code": name}
+        for name in ("quiet", "late", "enrolled", "retermed")
+    ]
+    rates = [(EARLY, Decimal(50)), (LATE, Decimal(60))]
+    loads = {
+        "claims": claims,
+        "payments": events,
+        "denials": events,
+        "providers": [{"provider_id": "V", LOADED_AT: LATE}],
+        "payers": [{"payer_id": "retermed", LOADED_AT: time, "contracted_rate_pct": rate} for time, rate in rates],
+    }
+    earlier = Sources.from_folder(spark, write_tables(tmp_path / "then", **loads)).loaded_before(date(2025, 1, 1))
+    now = write_tables(tmp_path / "now", **loads, denial_codes=[{"denial_code": "RETERMED", "denial_category": "New"}])
+    for sources in (earlier, Sources.from_folder(spark, now)):
+        update(Warehouse(store), (sources, DEFAULT_SETTINGS), Mode.CATCH_UP, fact)
+    assert_same_rows(Warehouse(store).model(fact.name).toArrow(), defined(fact.name, now))
+    assert tuples(store.read(fact).where("run_no = 1").select("claim_id")) == [("quiet",)]
+
+
 def test_catching_up_after_an_ordinary_merge_repairs_its_stale_lines(spark, store, awkward_dir):
     runs = past_runs(Sources.from_folder(spark, awkward_dir), DEFAULT_SETTINGS, DEFAULT_CUTOFFS)
     for run, mode in zip(runs, (Mode.CATCH_UP, Mode.INCREMENTAL, Mode.CATCH_UP), strict=True):
-        update_claims(Warehouse(store), run, mode)
+        update(Warehouse(store), run, mode)
     assert_same_rows(Warehouse(store).model("fct_claims").toArrow(), defined("fct_claims", awkward_dir))
 
 
@@ -99,7 +123,7 @@ def test_a_fact_takes_on_changed_columns_even_in_a_run_without_new_rows(spark, s
     older_model = StarSchema(*run)
     older_model.use("fct_claims", older_model.fct_claims.withColumnRenamed("is_pending", "is_waiting"))
     Build(Warehouse(store), older_model).replace(tables.FCT_CLAIMS)
-    update_claims(Warehouse(store), run, Mode.INCREMENTAL)
+    update(Warehouse(store), run, Mode.INCREMENTAL)
     fact = store.read(tables.FCT_CLAIMS)
     assert "is_waiting" not in fact.columns
     assert tuples(fact.select("claim_id", "is_pending", RUN_NO)) == [("A", None, 1)]
