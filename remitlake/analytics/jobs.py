@@ -15,6 +15,17 @@ def ar_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.rollforward(star.current_lines, star.current_payments)
 
 
+def days_in_ar_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show for each payer and month how many days' worth of charges were still unpaid."""
+    return receivables.days_of_charges_outstanding(ar_rollforward(spark, source_dir))
+
+
+def credit_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List claims on which more was paid and written off than billed, which may call for a refund."""
+    star = StarSchema.over(spark, source_dir)
+    return payments.claims_in_credit(star.current_lines, star.current_payments)
+
+
 def collection_lag_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how each service month's charges turn into cash over the following months."""
     star = StarSchema.over(spark, source_dir)
@@ -55,7 +66,8 @@ def procedure_yield(spark: SparkSession, source_dir: str, *, rate_places: int =
 def revenue_mix_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Break revenue down by age group, payer category and specialty category, with all subtotals."""
     star = StarSchema.over(spark, source_dir)
-    return mix.mix_cube(star.fct_claims, star.dim_patients, star.dim_payers, star.dim_providers)
+    lines = star.with_dimensions(star.current_lines, "patient_id", "provider_id", "payer_id")
+    return mix.mix_cube(lines, star.current_payments)
 
 
 def provider_peer_ranking(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

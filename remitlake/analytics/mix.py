@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions.decimals import percent, ratio, rounded, total_or_zero
+from remitlake.models.facts import payments_per_claim
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.stack import stack
+from remitlake.sources.schemas import CLAIM_KEY
 from remitlake.storage.scratch import materialize
 
 MIX = ("age_group", "payer_category", "specialty_category")
@@ -38,23 +40,28 @@ def yield_by_procedure(claims: DataFrame, procedures: DataFrame, rate_places: in
     )
 
 
-def mix_cube(claims: DataFrame, patients: DataFrame, payers: DataFrame, providers: DataFrame) -> DataFrame:
-    """Volumes and weighted rates for each mix of age group, payer and specialty category, with all subtotals."""
-    for dimension, key, attribute in (
-        (patients, "patient_key", "age_group"),
-        (providers, "provider_key", "specialty_category"),
-        (payers, "payer_key", "payer_category"),
-    ):
-        claims = keyed_join(claims, dimension.select(key, attribute), [key])
-    measured = ("claim_id", "patient_key", "billed_amount", "paid_amount", "is_denied")
-    lines = materialize(claims.select(*MIX, *measured).fillna(UNKNOWN, MIX))
+def mix_cube(described_lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Volumes and weighted rates for each mix of age group, payer and specialty category, with all subtotals.
+
+    The lines carry their dimensions' columns. As in the claim fact, each has its whole claim's payments.
+    """
+    paid_lines = keyed_join(described_lines, payments_per_claim(payments), CLAIM_KEY).select(
+        *(F.coalesce(name, F.lit(UNKNOWN)).alias(name) for name in MIX),
+        *CLAIM_KEY,
+        # Every known patient has an age group.
+        F.when(F.isnotnull("age_group"), F.col("patient_id")).alias("patient_id"),
+        "billed_amount",
+        "paid_amount",
+        (F.col("claim_status") == "denied").alias("is_denied"),
+    )
+    lines = materialize(paid_lines)
     cells = lines.groupBy(*MIX).agg(
         F.count("*").alias("lines"),
         F.count_if("is_denied").alias("denied"),
         total_or_zero("billed_amount").alias("billed"),
         total_or_zero("paid_amount").alias("paid"),
     )
-    parts = [_in_every_subtotal(cells), _reach(lines, "claim_id", "claims"), _reach(lines, "patient_key", "patients")]
+    parts = [_in_every_subtotal(cells), _reach(lines, "claim_id", "claims"), _reach(lines, "patient_id", "patients")]
     billed, paid = total_or_zero("billed"), total_or_zero("paid")
     return (
         stack(parts)

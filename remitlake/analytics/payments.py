@@ -59,6 +59,30 @@ def underpayments(lines: DataFrame, payments: DataFrame, contracts: DataFrame) -
     )
 
 
+def claims_in_credit(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Claims whose payments and adjustments together exceed the charges of all their lines.
+
+    `refund_due` is the part by which cash alone exceeds them; the rest points to a wrong adjustment.
+    """
+    billed, paid = total("billed_amount"), total_or_zero("paid_amount")
+    adjusted = total_or_zero("adjustment_amount")
+    entries = payments.select(*CLAIM_KEY, "payment_date", "paid_amount", "adjustment_amount", F.lit(1).alias("entry"))
+    return (
+        stack([lines.select(*CLAIM_KEY, "billed_amount"), entries])
+        .groupBy(*CLAIM_KEY)
+        .agg(
+            billed.alias("billed_amount"),
+            paid.alias("paid_amount"),
+            adjusted.alias("adjustment_amount"),
+            rounded(paid + adjusted - billed).alias("credit_amount"),
+            rounded(F.greatest(paid - billed, F.lit(0))).alias("refund_due"),
+            F.count("entry").alias("payment_count"),
+            F.max("payment_date").alias("last_payment_date"),
+        )
+        .where("credit_amount > 0 AND payment_count > 0")
+    )
+
+
 def allocate_to_lines(claims: DataFrame, *, hot_claims: KeySet | None) -> DataFrame:
     """Share each claim's paid total among its lines by their positive charges, or evenly without any.
 

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.functions.aging import RISK_LEVELS
-from remitlake.functions.dates import calendar_months_between, month_from_number, month_number, month_start
-from remitlake.functions.decimals import or_zero, percent, rounded, total
+from remitlake.functions.dates import (
+    calendar_months_between,
+    days_between,
+    month_from_number,
+    month_number,
+    month_start,
+)
+from remitlake.functions.decimals import or_zero, percent, ratio, rounded, total
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.stack import stack
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
 from remitlake.storage.scratch import materialize
 
+CHARGE_MONTHS = 3
+
 
 def rollforward(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Each payer's monthly ledger: opening balance, charges, payments, adjustments, closing balance.
@@ -45,6 +53,19 @@ def rollforward(lines: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def days_of_charges_outstanding(ledger: DataFrame) -> DataFrame:
+    """Each month's closing balance over the mean daily charges of that and the two months before it.
+
+    Unlike a mean of claim ages this weighs by dollars. It is null without positive charges.
+    """
+    recent = Window.partitionBy("payer_id").orderBy("ledger_month").rowsBetween(1 - CHARGE_MONTHS, 0)
+    days = days_between(F.add_months("ledger_month", 1 - CHARGE_MONTHS), F.add_months("ledger_month", 1))
+    charges = F.col("trailing_charges")
+    return ledger.select(
+        "payer_id", "ledger_month", "closing_balance", rounded(F.sum("charges").over(recent)).alias("trailing_charges")
+    ).withColumn("days_in_ar", ratio(F.col("closing_balance") * days, charges, 1))
+
+
 def lag_triangle(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """For the claims first served in each month, the cash collected after each further month."""
     claims = materialize(

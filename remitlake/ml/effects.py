@@ -20,26 +20,29 @@ from remitlake.storage.scratch import materialize
 PENALTY = 20.0
 TOLERANCE = 1e-6
 MAX_PAYERS = 1_000_000
+CELLS_PER_TASK = 2_000_000
 
 
 def adjusted_denial_rates(claims: DataFrame) -> DataFrame:
     """Line count, raw denial rate and adjusted rate of every payer and provider."""
+    spark = claims.sparkSession
     cells = materialize(
         claims.dropna(subset=["payer_key", "provider_key"])
         .groupBy("payer_key", "provider_key")
         .agg(F.count("*").alias("lines"), F.count_if("has_denial_history").alias("denied"))
     )
-    payers = _totals(cells, "payer_key").take(MAX_PAYERS + 1)
+    payers = _totals(cells, "payer_key", F.count("*").alias("cells")).take(MAX_PAYERS + 1)
     if len(payers) > MAX_PAYERS:
         raise ValueError(f"more than {MAX_PAYERS} payers; the payer master is probably wrong")
     lines = np.array([payer.lines for payer in payers], dtype=float)
     overall = sum(payer.denied for payer in payers) / max(sum(payer.lines for payer in payers), 1)
     numbers = enumerate(payer.payer_key for payer in payers)
-    cells = cells.join(local_frame(claims.sparkSession, numbers, "payer_no int, payer_key string"), "payer_key")
+    cells = cells.join(local_frame(spark, numbers, "payer_no int, payer_key string"), "payer_key")
     excess = F.col("denied") - F.col("lines") * overall
 
     # A provider has one cell per payer at most, so no step needs more than a small shuffle of sums.
-    by_provider = cells.repartition("provider_key").sortWithinPartitions("provider_key").persist()
+    tasks = sum(payer.cells for payer in payers) // CELLS_PER_TASK + spark.sparkContext.defaultParallelism
+    by_provider = cells.repartition(tasks, "provider_key").sortWithinPartitions("provider_key").persist()
     try:
         payer_effects = _conjugate_gradients(
             lambda trial: _beyond_providers(by_provider, F.col("lines") * _of_payer(trial)) + PENALTY * trial,

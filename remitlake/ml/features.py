@@ -39,14 +39,14 @@ def denial_risk_examples(star: StarSchema) -> DataFrame:
         "lacks_diagnosis": F.isnull("diagnosis_code_primary"),
         "was_denied": F.isnotnull("denial_count"),
     }
-    described = _with_dimensions(lines, star, *MASTERS).withColumns(derived)
+    described = star.with_dimensions(lines, *MASTERS).withColumns(derived)
     return described.select(*LINE_KEY, "submission_date", *DENIAL_RISK.columns)
 
 
 def payment_delay_examples(star: StarSchema) -> DataFrame:
     """Each current line with its payer and kind of procedure, and its `actual_days` to payment if paid."""
     lines = keyed_join(star.current_lines, payments_per_claim(star.current_payments), CLAIM_KEY)
-    return _with_dimensions(lines, star, "procedure_code", "payer_id").select(
+    return star.with_dimensions(lines, "procedure_code", "payer_id").select(
         *LINE_KEY,
         "submission_date",
         "plan_type",
@@ -68,13 +68,6 @@ def appeal_examples(star: StarSchema) -> DataFrame:
     return described.select(*DENIAL_KEY, "denial_date", status, "denied_amount", *APPEAL_OVERTURN.columns)
 
 
-def _with_dimensions(lines: DataFrame, star: StarSchema, *natural_ids: str) -> DataFrame:
-    for natural_id in natural_ids:
-        _, dimension = MASTERS[natural_id]
-        lines = keyed_join(lines, star.model(dimension), [natural_id])
-    return lines
-
-
 def _log_size(value: Column) -> Column:
     """log(1 + value), with null and negative values counted as 0."""
     return F.log1p(F.greatest(value, F.lit(0)))

@@ -11,7 +11,7 @@ from remitlake.functions.labels import Categories, Floors, flag
 from remitlake.operators.latest import first_per_key, latest_loads
 from remitlake.sources.schemas import LOADED_AT
 
-# The surrogate key that stands for each natural id, the largest dimension first.
+# The surrogate key that stands for each natural id.
 KEY_OF = {
     "patient_id": "patient_key",
     "provider_id": "provider_key",

@@ -2,12 +2,12 @@
 
 import threading
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models import aging, dimensions, facts, marts, staging
-from remitlake.operators.joins import matching
+from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
 from remitlake.operators.skew import hot_groups
@@ -15,12 +15,18 @@ from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, PAYMENT_KEY
 
-# The staging model and the dimension behind each natural id on a claim line.
+
+class Master(NamedTuple):
+    staged: str
+    dimension: str
+
+
+# The models behind each natural id on a claim line.
 MASTERS = {
-    "patient_id": ("stg_patients", "dim_patients"),
-    "provider_id": ("stg_providers", "dim_providers"),
-    "procedure_code": ("stg_procedures", "dim_procedures"),
-    "payer_id": ("stg_payers", "dim_payers"),
+    "patient_id": Master("stg_patients", "dim_patients"),
+    "provider_id": Master("stg_providers", "dim_providers"),
+    "procedure_code": Master("stg_procedures", "dim_procedures"),
+    "payer_id": Master("stg_payers", "dim_payers"),
 }
 
 
@@ -124,6 +130,12 @@ class StarSchema:
     def dim_procedures(self) -> DataFrame:
         return dimensions.procedure_dimension(self.stg_procedures)
 
+    def with_dimensions(self, lines: DataFrame, *natural_ids: str) -> DataFrame:
+        """Add the columns of the dimensions behind the given ids; they are null for an unknown id."""
+        for natural_id in natural_ids:
+            lines = keyed_join(lines, self.model(MASTERS[natural_id].dimension), [natural_id])
+        return lines
+
     def members(self, *natural_ids: str) -> dict[str, DataFrame]:
         """Ids and keys of some dimensions. Until one is stored, its staged rows give them more cheaply."""
         found = {}

@@ -24,7 +24,7 @@ from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LOADED_AT, PAYMENT_
 from remitlake.storage.store import Table, TableVersion
 
 _EVENT_KEYS = {"stg_payments": PAYMENT_KEY, "stg_denials": DENIAL_KEY}
-_MASTER_IDS = {staged: natural_id for natural_id, (staged, _) in MASTERS.items()}
+_MASTER_IDS = {master.staged: natural_id for natural_id, master in MASTERS.items()}
 
 
 def caught_up_fact(build: Build, fact: Table) -> TableVersion:

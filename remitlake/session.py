@@ -18,21 +18,12 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress well, so its partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # Hash instead of sort once every build partition has been measured below this size.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Judge whether a table is small enough to broadcast by its size in memory, not as Parquet.
     "spark.sql.sources.fileCompressionFactor": "4",
     # The JVM never compiles a longer method, and the widest marts would otherwise generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Spark's sizes suit a cluster. On one machine, a far smaller partition already keeps the other cores waiting.
-SINGLE_MACHINE_DEFAULTS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.files.openCostInBytes": "1m",
-}
-
 
 def build_session(app_name: str = "remitlake", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and checkpoint folder come from the cluster."""
@@ -42,6 +33,7 @@ def build_session(app_name: str = "remitlake", conf: Mapping[str, str] | None =
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A refresh has several hundred stages, and most of their code recurs.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
         **(conf or {}),
     }
     return tune(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
@@ -54,12 +46,24 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs count on, where the session has no opinion."""
-    for name, value in (DEFAULTS | SINGLE_MACHINE_DEFAULTS if is_local(spark) else DEFAULTS).items():
+    for name, value in (DEFAULTS | _single_machine_sizes(spark) if is_local(spark) else DEFAULTS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _single_machine_sizes(spark: SparkSession) -> dict[str, str]:
+    """Spark's sizes suit a cluster. On one machine, a far smaller partition already keeps the other cores waiting."""
+    heap_per_task = spark._jvm.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.openCostInBytes": "1m",
+        # A hash join saves two sorts but cannot spill, so every partition must be measured to fit easily.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(heap_per_task // 64),
+    }
+
+
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""

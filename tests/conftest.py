@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,21 @@ from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for background results come late, and those that disturb the JVM after them."""
+    items.sort(key=lambda item: ("turkish_jvm" in item.fixturenames, "background_case" in item.fixturenames))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_results(request):
+    """Computes the selected tests' `background_case` parameters on the cores that small jobs leave idle."""
+    waiting = (item for item in request.session.items if "background_case" in item.fixturenames)
+    cases = [item.callspec.params["background_case"] for item in waiting]
+    fixture, pool = request.getfixturevalue, ThreadPoolExecutor(3)
+    yield {case: pool.submit(case.compute, fixture("spark"), fixture(f"{case.tables}_dir")) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return build_session(
@@ -23,6 +39,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

@@ -1,6 +1,6 @@
 """Every job that has a SQL definition returns exactly its rows: on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
@@ -23,33 +23,32 @@ SKEW_AWARE_JOBS = [
 
 SESSIONS = {
     "default": {},
-    "cluster_sized": {HOT_GROUP_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    | {"spark.sql.adaptive.coalescePartitions.enabled": "false"},
+    "cluster_sized": {
+        HOT_GROUP_ROWS_SETTING: "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    },
 }
 
-CASES = [
-    *((job, tables, "default") for job in DEFINED_JOBS for tables in ("sample", "awkward", "empty")),
-    *((job, "awkward", "cluster_sized") for job in SKEW_AWARE_JOBS),
-]
-
 
-@pytest.fixture(scope="module")
-def results(request, spark, sample_dir, awkward_dir, empty_dir):
-    """The selected cases' results, computed a few at a time because one small job leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+class Case(NamedTuple):
+    job: str
+    tables: str
+    session: str = "default"
 
-    def compute(job, tables, session_kind):
+    def compute(self, spark, source_dir):
         session = spark.newSession()
-        for name, value in SESSIONS[session_kind].items():
+        for name, value in SESSIONS[self.session].items():
             session.conf.set(name, value)
-        return JOBS[job](session, folders[tables]).toArrow(), defined(job, folders[tables])
+        return JOBS[self.job](session, source_dir).toArrow(), defined(self.job, source_dir)
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compute, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+
+CASES = [
+    *(Case(job, tables) for job in DEFINED_JOBS for tables in ("sample", "awkward", "empty")),
+    *(Case(job, "awkward", "cluster_sized") for job in SKEW_AWARE_JOBS),
+]
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_job_matches_its_sql(results, case):
-    assert_same_rows(*results[case].result())
+@pytest.mark.parametrize("background_case", CASES, ids="-".join)
+def test_job_matches_its_sql(background_results, background_case):
+    assert_same_rows(*background_results[background_case].result())
