@@ -1,6 +1,7 @@
 """All models wired together, lazily, over one set of sources."""
 
 import threading
+from collections import defaultdict
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -30,6 +31,16 @@ MASTERS = {
 }
 
 
+class _once(cached_property):
+    """Computed once even if threads ask together, so that models built side by side see the same files."""
+
+    def __get__(self, star, owner=None):
+        if star is None:
+            return self
+        with star._locks[self.attrname]:
+            return super().__get__(star, owner)
+
+
 class StarSchema:
     """Each model as an attribute holding its DataFrame.
 
@@ -42,7 +53,7 @@ class StarSchema:
         self.sources = sources
         self.settings = settings
         self._stored: set[str] = set()
-        self._probing = threading.Lock()
+        self._locks = defaultdict(threading.Lock)
 
     @classmethod
     def over(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Self:
@@ -55,78 +66,76 @@ class StarSchema:
         setattr(self, name, stored_rows)
         self._stored.add(name)
 
-    @cached_property
+    @_once
     def stg_claims(self) -> DataFrame:
         return self._stage(staging.STG_CLAIMS)
 
-    @cached_property
+    @_once
     def stg_denials(self) -> DataFrame:
         return self._stage(staging.STG_DENIALS)
 
-    @cached_property
+    @_once
     def stg_payments(self) -> DataFrame:
         return self._stage(staging.STG_PAYMENTS)
 
-    @cached_property
+    @_once
     def stg_providers(self) -> DataFrame:
         return self._stage(staging.STG_PROVIDERS)
 
-    @cached_property
+    @_once
     def stg_payers(self) -> DataFrame:
         return self._stage(staging.STG_PAYERS)
 
-    @cached_property
+    @_once
     def stg_patients(self) -> DataFrame:
         return self._stage(staging.STG_PATIENTS)
 
-    @cached_property
+    @_once
     def stg_procedures(self) -> DataFrame:
         return self._stage(staging.STG_PROCEDURES)
 
-    @cached_property
+    @_once
     def denial_codes(self) -> DataFrame:
         return facts.with_local_categories(self.sources.read("denial_codes"), self.settings.denial_category_overrides)
 
-    @cached_property
+    @_once
     def current_lines(self) -> DataFrame:
         return latest_loads(self.stg_claims, LINE_KEY)
 
-    @cached_property
+    @_once
     def current_payments(self) -> DataFrame:
         return latest_loads(self.stg_payments, PAYMENT_KEY)
 
-    @cached_property
+    @_once
     def current_denials(self) -> DataFrame:
         return latest_loads(self.stg_denials, DENIAL_KEY)
 
-    @cached_property
+    @_once
     def hot_claims(self) -> KeySet | None:
         return hot_groups(self.stg_claims, CLAIM_KEY)
 
     @property
     def has_hot_claim(self) -> bool:
-        # Facts that are built side by side share one probe.
-        with self._probing:
-            return self.hot_claims is not None
+        return self.hot_claims is not None
 
-    @cached_property
+    @_once
     def lines_with_denials(self) -> DataFrame:
         """Current lines of the claims that a denial has named. The many others are dropped before any sort."""
         return latest_loads(matching(self.stg_claims, self.stg_denials, CLAIM_KEY), LINE_KEY)
 
-    @cached_property
+    @_once
     def dim_providers(self) -> DataFrame:
         return dimensions.provider_dimension(self.stg_providers)
 
-    @cached_property
+    @_once
     def dim_payers(self) -> DataFrame:
         return dimensions.payer_dimension(self.stg_payers)
 
-    @cached_property
+    @_once
     def dim_patients(self) -> DataFrame:
         return dimensions.patient_dimension(self.stg_patients, self.settings.as_of)
 
-    @cached_property
+    @_once
     def dim_procedures(self) -> DataFrame:
         return dimensions.procedure_dimension(self.stg_procedures)
 
@@ -156,36 +165,36 @@ class StarSchema:
         keyed_lines = facts.with_dimension_keys(lines, self.members("provider_id"))
         return facts.payment_fact(payments, keyed_lines, self.dim_payers, hot_claim=self.has_hot_claim)
 
-    @cached_property
+    @_once
     def fct_claims(self) -> DataFrame:
         return self.claim_rows(self.current_lines, self.current_payments, self.current_denials)
 
-    @cached_property
+    @_once
     def fct_denials(self) -> DataFrame:
         if "fct_claims" not in self._stored:
             return self.denial_rows(self.current_denials, self.lines_with_denials)
         keyed_lines = matching(self.fct_claims, self.stg_denials, CLAIM_KEY)
         return facts.denial_fact(self.current_denials, keyed_lines, self.denial_codes, hot_claim=self.has_hot_claim)
 
-    @cached_property
+    @_once
     def fct_payments(self) -> DataFrame:
         if "fct_claims" not in self._stored:
             return self.payment_rows(self.current_payments, self.current_lines)
         return facts.payment_fact(self.current_payments, self.fct_claims, self.dim_payers, hot_claim=self.has_hot_claim)
 
-    @cached_property
+    @_once
     def fct_aging(self) -> DataFrame:
         return aging.aging_fact(self.fct_claims, self.settings.aging, self.settings.as_of)
 
-    @cached_property
+    @_once
     def mart_denial_summary(self) -> DataFrame:
         return marts.denial_summary(self.fct_denials)
 
-    @cached_property
+    @_once
     def mart_payer_performance(self) -> DataFrame:
         return marts.payer_performance(self.fct_claims, self.dim_payers)
 
-    @cached_property
+    @_once
     def mart_revenue_kpis(self) -> DataFrame:
         return marts.revenue_kpis(self.fct_claims, self.fct_aging, self.dim_providers)
 

@@ -1,8 +1,9 @@
 """Merging newly loaded rows into a stored fact.
 
 A fact's high-water mark is the greatest load time among its own stored rows, so the table is the
-only state there is. Rows without a new load of their own are left as they were written, even if
-related records arrived since; `remitlake.plans.catch_up` is the refresh that follows those too.
+only state there is. That takes a load to be complete before a run sees it, and later loads to have
+later times. Rows without a new load of their own are left as they were written, even if related
+records arrived since; `remitlake.plans.catch_up` is the refresh that follows those too.
 """
 
 from collections.abc import Sequence

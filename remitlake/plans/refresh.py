@@ -51,11 +51,13 @@ def refresh(
 
 def next_version(build: Build, fact: Table, mode: Mode) -> TableVersion:
     """Write a merged fact's next version in the given mode, unpublished."""
-    if mode is Mode.FULL:
-        return build.write(fact)
-    if mode is Mode.CATCH_UP:
-        return caught_up_fact(build, fact)
-    return merged_fact(build, fact)
+    match Mode(mode):
+        case Mode.FULL:
+            return build.write(fact)
+        case Mode.CATCH_UP:
+            return caught_up_fact(build, fact)
+        case Mode.INCREMENTAL:
+            return merged_fact(build, fact)
 
 
 def past_runs(sources: Sources, settings: Settings, cutoffs: Sequence[date]) -> Iterator[tuple[Sources, Settings]]:
@@ -69,7 +71,7 @@ def _refresh_facts(build: Build, mode: Mode) -> None:
     claims, *events = tables.MERGED_FACTS
     # A rebuilt claim fact goes first, because the other two can then take their lines from it.
     # A merged one may have stale keys, so they must not.
-    rebuilds_claims = mode is Mode.FULL or build.store.current(claims) is None
+    rebuilds_claims = mode == Mode.FULL or build.store.current(claims) is None
     for facts in ([claims], events) if rebuilds_claims else (tables.MERGED_FACTS,):
         for version in run_together(build.store.spark, (partial(next_version, build, fact, mode) for fact in facts)):
             build.store.publish(version)

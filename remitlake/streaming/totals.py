@@ -24,7 +24,6 @@ from remitlake.operators.stack import stack
 from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
-from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table, TableStore, TableVersion
 from remitlake.streaming.base import StreamJob
 
@@ -81,7 +80,7 @@ class OpenReceivables(StreamJob):
         new_payments = batch.where(F.isnotnull("payment_id")).select(*self._payment_columns)
         # A corrected payment also changes the balance of the claim that it named until now.
         if (corrected := self.store.look_up(self._payments, new_payments, PAYMENT_KEY)) is not None:
-            new_payments = materialize(corrected).unionByName(new_payments)
+            new_payments = _set_aside(self.store, self._payments, corrected).unionByName(new_payments)
         claims = stack([new_lines, new_payments]).where(F.isnotnull("claim_id"))
         postings = {self._lines: new_lines, self._payments: new_payments}
         lines, payments = run_together(
@@ -118,11 +117,16 @@ class _Posting(NamedTuple):
 def _post(store: TableStore, ledger: Table, loads: DataFrame, scope: DataFrame, columns: Sequence[str]) -> _Posting:
     """Merge loads into a ledger; `before` and `after` cover its rows that agree with `scope` in the columns."""
     stored = store.look_up(ledger, scope, columns)
-    before = loads.where(F.lit(False)) if stored is None else materialize(stored)
+    before = loads.where(F.lit(False)) if stored is None else _set_aside(store, ledger, stored)
     written = store.write(ledger, latest_loads(before.unionByName(loads), ledger.key))
     return _Posting(merge(store, ledger, written), before, store.scan(written))
 
 
+def _set_aside(store: TableStore, ledger: Table, rows: DataFrame) -> DataFrame:
+    """Keep looked-up rows for several readers. A stream may run for months, so they go where retention finds them."""
+    return store.scan(store.write(ledger, rows))
+
+
 def _move_totals(store: TableStore, table: Table, added: DataFrame, withdrawn: DataFrame) -> TableVersion:
     """Write the stored totals plus `added` minus `withdrawn`. The first measure counts a group's rows."""
     measures = {name: data_type for name, data_type in added.dtypes if name not in table.key}

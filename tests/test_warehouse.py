@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from remitlake.models import tables
+from remitlake.models.staging import STG_CLAIMS
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import BUILT_AT, LAYER_OF, RUN_NO, Build, Warehouse
 from remitlake.plans import jobs
@@ -13,7 +14,7 @@ from remitlake.plans.refresh import Mode, next_version, past_runs, refresh
 from remitlake.settings import DEFAULT_CUTOFFS, DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import LOADED_AT
-from tests.support import assert_same_rows, defined, tuples, write_tables
+from tests.support import assert_same_rows, defined, tuples, write_rows, write_tables
 
 EARLY, LATE = datetime(2024, 2, 1), datetime(2025, 5, 1)
 
@@ -55,7 +56,7 @@ def test_a_failed_run_exposes_nothing_and_a_restart_or_full_refresh_completes_it
     refresh(restarted, *last)
     assert [store.current(fact).folders for fact in tables.MERGED_FACTS] == files
 
-    refresh(restarted, *last, Mode.FULL)
+    refresh(restarted, *last, "full")
     restarted.expose_tables()
     for name, layer in LAYER_OF.items():
         published = spark.table(f"recovery_{layer}.{name}")
@@ -129,6 +130,14 @@ def test_a_fact_takes_on_changed_columns_even_in_a_run_without_new_rows(spark, s
     assert tuples(fact.select("claim_id", "is_pending", RUN_NO)) == [("A", None, 1)]
 
 
+def test_republished_views_see_files_that_landed_since(spark, store, tmp_path):
+    warehouse, sources = Warehouse(store), Sources.from_folder(spark, str(tmp_path), prefix="site_")
+    for count, claim_id in enumerate("AB", 1):
+        write_rows(tmp_path / "site_claims.parquet" / f"{claim_id}.parquet", "claims", [line(claim_id)])
+        warehouse.publish_views(StarSchema(sources), [STG_CLAIMS])
+        assert warehouse.model("stg_claims").count() == count
+
+
 def test_a_failed_model_holds_back_only_what_needs_it(spark, store, tmp_path):
     # One payment on two lines repeats its key in the payment fact.
     folder = write_tables(tmp_path, claims=[line("A"), line("A", claim_line_id="2")], payments=[payment("1", "A")])
