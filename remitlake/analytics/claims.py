@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitlake.functions.coverage import coverage_flags
 from remitlake.functions.dates import days_between
 from remitlake.functions.decimals import rounded, total, total_or_zero
 from remitlake.functions.labels import flag
@@ -53,17 +54,12 @@ def repeated_billing(lines: DataFrame, denials: DataFrame, *, hot_services: KeyS
 
 def uncovered_lines(lines: DataFrame, patients: DataFrame) -> DataFrame:
     """Lines of known patients that lie outside their coverage or went to neither of their payers."""
-    payer = F.col("payer_id")
-    flags = {
-        "before_coverage": flag(F.col("service_date") < F.col("coverage_start_date")),
-        "after_coverage": flag(F.col("service_date") > F.col("coverage_end_date")),
-        "other_payer": flag(payer != F.col("primary_payer_id")) & ~payer.eqNullSafe(F.col("secondary_payer_id")),
-    }
+    flags = coverage_flags()
     return (
         keyed_join(lines, patients, ["patient_id"], "inner")
         .withColumns(flags)
         .where(F.greatest(*flags))
-        .select(*LINE_KEY, "patient_id", payer, "service_date", "billed_amount", *flags)
+        .select(*LINE_KEY, "patient_id", "payer_id", "service_date", "billed_amount", *flags)
     )
 
 

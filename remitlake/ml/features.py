@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.analytics.denials import with_claim_payer
+from remitlake.functions.coverage import coverage_flags
 from remitlake.functions.dates import days_between
 from remitlake.functions.labels import flag
 from remitlake.ml.scorecard import Scorecard
@@ -14,7 +15,7 @@ from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY
 
 DENIAL_RISK = Scorecard(
     categories=("provider_id", "payer_id", "specialty", "procedure_code", "procedure_category", "filing_delay_band"),
-    numbers=("log_billed", "outside_coverage", "outside_contract", "foreign_payer", "lacks_diagnosis"),
+    numbers=("log_billed", "outside_coverage", "outside_contract", "other_payer", "lacks_diagnosis"),
     label="was_denied",
     unit="claim_id",
 )
@@ -29,13 +30,13 @@ APPEAL_OVERTURN = Scorecard(
 def denial_risk_examples(star: StarSchema) -> DataFrame:
     """Each current line with what is known of it at submission, and whether it `was_denied`."""
     lines = keyed_join(star.current_lines, denials_per_claim(star.current_denials), CLAIM_KEY)
-    served = F.col("service_date")
+    served, coverage = F.col("service_date"), coverage_flags()
     derived = {
         "log_billed": _log_size(F.col("billed_amount")),
         "filing_delay_band": F.floor(_log_size(days_between(served, "submission_date")) * 2).cast("string"),
-        "outside_coverage": flag((served < F.col("coverage_start_date")) | (served > F.col("coverage_end_date"))),
+        "outside_coverage": coverage["before_coverage"] | coverage["after_coverage"],
         "outside_contract": flag(served > F.col("contract_end_date")),
-        "foreign_payer": flag(F.col("payer_id") != F.col("primary_payer_id")),
+        "other_payer": coverage["other_payer"],
         "lacks_diagnosis": F.isnull("diagnosis_code_primary"),
         "was_denied": F.isnotnull("denial_count"),
     }

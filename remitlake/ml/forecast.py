@@ -10,7 +10,7 @@ from remitlake.functions.decimals import or_zero, total_or_zero
 
 HISTORY_WEEKS = 52
 WARM_UP_WEEKS = 13
-SMOOTHING_FACTORS = (0.04, 0.08, 0.15, 0.3, 0.6)
+SMOOTHING_FACTORS = (0.04, 0.08, 0.15, 0.3, 0.6, 1.0)
 
 
 def weekly_forecast(payments: DataFrame, first_week: date, weeks: int) -> DataFrame:
