@@ -21,7 +21,7 @@ from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources import freshness, loads
 from remitlake.sources.reader import Sources
 from remitlake.storage.store import TableStore
-from remitlake.streaming.ingest import RemittanceIngest
+from remitlake.streaming.ingest import RemittanceFileIngest, RemittanceIngest
 from remitlake.streaming.keyed import ClaimPaymentMatch, CurrentClaimLines, DenialAlerts
 from remitlake.streaming.monitor import LoadMonitor
 from remitlake.streaming.totals import DailyCash, OpenReceivables
@@ -30,6 +30,7 @@ SHOWN_ROWS = 100
 
 _STREAMS = {
     "remittances": lambda store, args: RemittanceIngest(store),
+    "remittance-files": lambda store, args: RemittanceFileIngest(store),
     "claim-lines": lambda store, args: CurrentClaimLines(store),
     "daily-cash": lambda store, args: DailyCash(store),
     "denial-alerts": lambda store, args: DenialAlerts(store, _sources(store.spark, args).read("denial_codes")),

@@ -13,6 +13,8 @@ from remitlake.operators.joins import not_matching
 from remitlake.storage.store import Table, TableStore, TableVersion
 
 MAX_FOLDERS = 8
+# Below this many bytes of merged batches, skipping replaced rows costs readers next to nothing.
+NEGLIGIBLE_BYTES = 256 << 20
 
 
 def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
@@ -35,14 +37,15 @@ def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
 
 
 def _compacted(store: TableStore, table: Table, version: TableVersion) -> TableVersion:
-    """If there are too many folders, rewrite the newest as one.
+    """Rewrite the newest folders as one if there are too many, or if half the rows may be replaced ones.
 
     An older folder joins in only once the newer ones together are as large, so the bulk of a table
     is rewritten when as much again has been merged into it, not every few batches.
     """
-    if len(version.folders) <= MAX_FOLDERS:
-        return version
     sizes = [store.root.size(folder) for folder in version.folders]
+    outgrown = version.key and sum(sizes[1:]) >= max(sizes[0], NEGLIGIBLE_BYTES)
+    if len(sizes) <= MAX_FOLDERS and not outgrown:
+        return version
     first = next((no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
     rewritten = store.write(table, store.scan(version.with_folders(version.folders[first:])))
     return version.with_folders(version.folders[:first] + rewritten.folders)

@@ -7,7 +7,10 @@ periods AS (
     SELECT
         claim_id, claim_line_id, period_no, claim_status,
         min(_loaded_at) AS valid_from, count(*) AS load_count, last(billed_amount ORDER BY _loaded_at) AS billed_amount
-    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY claim_id, claim_line_id ORDER BY _loaded_at)::INT AS period_no FROM changes)
+    FROM (
+        SELECT *, sum(starts::INT) OVER (PARTITION BY claim_id, claim_line_id ORDER BY _loaded_at)::INT AS period_no
+        FROM changes
+    )
     GROUP BY ALL
 )
 SELECT

@@ -35,7 +35,8 @@ SELECT
         fields,
         lambda field, i: field IS NULL OR CASE layout[i]
             WHEN 'd' THEN field SIMILAR TO '\d{4}-\d\d-\d\d' AND field >= '0001' AND try_cast(field AS DATE) IS NOT NULL
-            WHEN 't' THEN field SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND (try_cast(field AS TIMESTAMP)::TEXT = field) IS TRUE
+            WHEN 't' THEN field SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
+                AND (try_cast(field AS TIMESTAMP)::TEXT = field) IS TRUE
             WHEN 'b' THEN lower(field) IN ('true', 'false')
             WHEN 'n' THEN field SIMILAR TO '-?\d{1,8}(\.\d{1,4})?'
             WHEN 'r' THEN field SIMILAR TO '-?\d{1,3}(\.\d{1,2})?'

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from remitlake.sources.schemas import schema_of
 from remitlake.storage.store import Table, TableStore
@@ -29,6 +29,9 @@ class StreamJob(ABC):
         self.store = store
         self.spark = store.spark
 
+    def open_feed(self, reader: DataStreamReader, feed: str, folder: str) -> DataFrame:
+        return reader.schema(schema_of(feed)).parquet(folder)
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """Turn the feeds into the stream whose batches `absorb` receives."""
@@ -42,7 +45,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Resume from the saved progress, and poll at the interval `every` or stop once caught up."""
         streams = (
-            self.spark.readStream.load(folders[feed], "parquet", schema_of(feed), maxFilesPerTrigger=files_per_batch)
+            self.open_feed(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), feed, folders[feed])
             for feed in self.feeds
         )
         writer = (

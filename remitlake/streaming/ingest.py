@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from remitlake.operators.merge import merge
 from remitlake.session import run_together
@@ -39,3 +40,14 @@ class RemittanceIngest(StreamJob):
 
     def _append(self, table: Table, rows: DataFrame) -> TableVersion:
         return merge(self.store, table, self.store.write(table, rows))
+
+
+class RemittanceFileIngest(RemittanceIngest):
+    """The same for the CSV files themselves rather than a table of their lines. `line_id` is null then."""
+
+    feeds = ("payments_csv",)
+
+    def open_feed(self, reader: DataStreamReader, feed: str, folder: str) -> DataFrame:
+        return reader.text(folder).selectExpr(
+            "CAST(NULL AS BIGINT) AS line_id", "'payments' AS source_name", "_metadata.file_name", "value AS line"
+        )

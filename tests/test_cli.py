@@ -8,6 +8,7 @@ import pytest
 from remitlake.cli import main
 from remitlake.reports.dashboard import AGING_DISTRIBUTION
 from remitlake.sources.schemas import COLUMNS, LOADED_AT
+from remitlake.streaming.ingest import RemittanceIngest
 from remitlake.streaming.totals import DailyCash
 from tests.support import tuples, write_rows
 
@@ -64,3 +65,15 @@ def test_a_stream_stops_once_it_has_caught_up(spark, store, tmp_path):
     write_rows(tmp_path / "payments" / "first.parquet", "payments", [entry])
     assert main(["stream", "daily-cash", "--landing", str(tmp_path), "--store", store.root.location], spark) == 0
     assert tuples(store.read(DailyCash.table)) == [(None, None, 1, 1, -5, 0)]
+
+
+def test_csv_files_are_ingested_once_as_they_land(spark, store, tmp_path):
+    inbox = tmp_path / "payments_csv"
+    inbox.mkdir()
+    command = ["stream", "remittance-files", "--landing", str(tmp_path), "--store", store.root.location]
+    for name in ("first.csv", "second.csv"):
+        (inbox / name).write_text("\n".join([",".join(COLUMNS["payments"]), *DELIVERY["payments"], "too,short"]))
+        assert main(command, spark) == 0
+    loaded, rejected = store.read_together(RemittanceIngest.table, RemittanceIngest.rejects)
+    assert tuples(loaded.select("file_name", "paid_amount")) == [("first.csv", 120), ("second.csv", 120)]
+    assert tuples(rejected.select("file_name", "line")) == [("first.csv", "too,short"), ("second.csv", "too,short")]

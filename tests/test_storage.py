@@ -19,7 +19,7 @@ KEYED = Table("layer", "keyed", key=("id",))
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: local_frame(spark, values, "id string, year string, n bigint")
+    return lambda *values: local_frame(spark, values, "id string, tag string, n bigint")
 
 
 def reopened(store):
@@ -65,10 +65,10 @@ def test_a_merge_replaces_all_rows_of_a_key_without_rewriting_the_others(store,
 
 def test_a_look_up_by_another_column_never_finds_a_replaced_row(store, rows):
     wanted = rows((None, "y1", None))
-    assert store.look_up(KEYED, wanted, ["year"]) is None
+    assert store.look_up(KEYED, wanted, ["tag"]) is None
     merge_in(store, KEYED, rows(("a", "y1", 1), ("b", "y1", 2), ("c", "y2", 3)))
     merge_in(store, KEYED, rows(("b", "y2", 4), ("c", "y1", 5)))
-    assert tuples(store.look_up(KEYED, wanted, ["year"])) == [("a", "y1", 1), ("c", "y1", 5)]
+    assert tuples(store.look_up(KEYED, wanted, ["tag"])) == [("a", "y1", 1), ("c", "y1", 5)]
 
 
 @pytest.mark.parametrize("table", [KEYED, PLAIN], ids=lambda table: table.name)
@@ -86,6 +86,14 @@ def test_small_batches_are_compacted_while_the_bulk_of_the_table_stays(store, ro
     assert tuples(store.read(table)) == sorted(expected, key=repr)
 
 
+def test_a_table_is_rewritten_once_its_batches_outgrow_it(store, rows, monkeypatch):
+    monkeypatch.setattr("remitlake.operators.merge.NEGLIGIBLE_BYTES", 0)
+    merge_in(store, KEYED, rows(("0", "old", 0), ("kept", "old", 0)))
+    merge_in(store, KEYED, rows(*((str(n), "new", n) for n in range(1000))))
+    assert len(store.current(KEYED).folders) == 1
+    assert tuples(store.read(KEYED).groupBy("tag").count()) == [("new", 1000), ("old", 1)]
+
+
 def test_a_column_that_was_dropped_and_added_again_starts_empty(store, rows):
     for batch in (rows(("a", "y1", 1)), rows().drop("n"), rows(("b", "y2", 2))):
         merge_in(store, KEYED, batch)
