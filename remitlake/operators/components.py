@@ -31,8 +31,8 @@ def label_components(
 ) -> DataFrame:
     """Replace the `node` column of `rows` by a name shared by exactly the nodes of its component.
 
-    `edges` has two non-null string columns, `source` and `target`. They are spread by a hash of
-    both ends, so a node with very many links overloads no task.
+    `edges` has two non-null columns of the nodes' type, `source` and `target`. They are dealt to the
+    tasks in turn, so a node with very many links overloads none.
     """
     renamings = []
     for attempt in count():
@@ -40,9 +40,11 @@ def label_components(
         tasks = math.ceil(edges.count() / edges_per_task)
         if tasks == 0:
             break
-        renaming = materialize(_choose_names(edges.repartition(tasks, "source", "target"), attempt))
-        edges = _rename(_rename(edges, "source", renaming), "target", renaming)
+        renaming = materialize(_choose_names(edges.repartition(tasks), attempt))
         renamings.append(renaming)
+        if tasks == 1:
+            break
+        edges = _rename(_rename(edges, "source", renaming), "target", renaming)
     if not renamings:
         return rows
 
@@ -53,9 +55,20 @@ def label_components(
     return _rename(rows, node, final)
 
 
+def lowest_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to below `nodes`, the lowest node that some edges in memory connect it to."""
+    root = np.arange(nodes)
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
-    offers = edges.withColumns(priorities).mapInArrow(_local_components, "node string, name string, priority long")
+    kind = edges.schema["source"].dataType.simpleString()
+    offers = edges.withColumns(priorities).mapInArrow(_local_components, f"node {kind}, name {kind}, priority long")
     return offers.groupBy("node").agg(F.min(F.struct("priority", "name"))["name"].alias("name"))
 
 
@@ -75,12 +88,6 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     priority[ends.indices] = np.concatenate([edges["source_priority"], edges["target_priority"]])
     by_priority = np.argsort(priority)
     source, target = np.argsort(by_priority)[ends.indices].reshape(2, -1)
-
-    root = np.arange(len(priority))
-    while (root[source] != root[target]).any():
-        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-        while (root != root[root]).any():
-            root = root[root]
-
+    root = lowest_connected(source, target, len(priority))
     nodes = ends.dictionary.take(by_priority)
     yield pa.record_batch({"node": nodes, "name": nodes.take(root), "priority": priority[by_priority][root]})

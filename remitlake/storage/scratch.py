@@ -33,5 +33,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size.
     """
     path = scratch_dir(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
