@@ -20,7 +20,8 @@ import pandas as pd
 from remitlake.llm.words import word_hashes
 
 _BATCH_TEXTS = 32
-_FEWEST_STEPS = 400
+# A small sample gets more epochs, until they make this many steps or this many words.
+_ENOUGH_STEPS, _ENOUGH_WORDS = 400, 10_000_000
 _FILTER_RATE = 0.02
 _EMBEDDING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
@@ -107,14 +108,13 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture =
     share = (counts[1].sum() + 1) / (counts.sum() + 2)
     left_out = np.stack([_log_odds(np.maximum(counts - own[:, None], 0), share) for own in np.eye(2)])
     optimiser = _Adam([*model.filters, model.filter_bias, model.output, model.output_bias])
-    steps = max(_FEWEST_STEPS, shape.epochs * len(texts) // _BATCH_TEXTS)
-    for step in range(steps):
-        batch = random.integers(len(texts), size=_BATCH_TEXTS)
+    batches = _batches(texts, shape.epochs, random)
+    for step, batch in enumerate(batches):
         rows, starts = model.lay_out([texts[at] for at in batch])
         vectors = model.embeddings[rows]
         vectors[: starts[-1], 0] = left_out[np.repeat(labels[batch], np.diff(starts)), rows[: starts[-1]]]
         dense, by_place = gradients(model, vectors, starts, labels[batch])
-        cooling = 1 - step / steps
+        cooling = 1 - step / len(batches)
         optimiser.step(dense, _FILTER_RATE * cooling)
         touched = np.flatnonzero(by_place[:, 0].astype(bool) & (rows > 0))
         np.subtract.at(model.embeddings, rows[touched], _EMBEDDING_RATE * cooling * by_place[touched])
@@ -140,6 +140,12 @@ def gradients(
     return [*by_filters, by_pooled.sum(axis=0), by_logit @ hidden, by_logit.sum(keepdims=True)], by_place
 
 
+def _batches(texts: Sequence[np.ndarray], epochs: int, random: np.random.Generator) -> list[np.ndarray]:
+    per_epoch = -(-len(texts) // _BATCH_TEXTS)
+    epochs = max(epochs, min(_ENOUGH_STEPS // per_epoch, _ENOUGH_WORDS // (1 + sum(map(len, texts)))))
+    return [batch for _ in range(epochs) for batch in np.array_split(random.permutation(len(texts)), per_epoch)]
+
+
 def _document_counts(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets in use, and for each label how many texts hold each embedding row."""
     distinct = [np.unique(text) for text in texts]
