@@ -24,6 +24,8 @@ _STATE_STORE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition's store reserves several megabytes of disk, however little it holds.
+    "rocksdb.allowFAllocate": "false",
 }
 
 
