@@ -3,6 +3,8 @@
 One zstandard dictionary is built from good text and one from bad text. A document's margin is what
 the good dictionary saves over the bad one, as a share of the document's size. A logistic curve,
 fitted on labelled documents that neither dictionary has seen, turns the margin into a probability.
+The curve also sees how far the text compresses at all: a margin near zero is normal for a few words
+of prose, but also for a text that only repeats itself and needs no dictionary.
 """
 
 from dataclasses import dataclass
@@ -23,14 +25,16 @@ DICTIONARY_BYTES = 112_640
 _LEVEL = 3
 # A few bytes saved on a very short text are chance, so every text counts as this much longer.
 _DAMPING_BYTES = 64
-_MARGIN_DIGITS = 4
+# Calibration works on a histogram with this many decimal places.
+_PLACES = {"margin": 3, "density": 2}
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
     bad_dictionary: bytes
     good_dictionary: bytes
-    slope: float = 0.0
+    margin_weight: float = 0.0
+    density_weight: float = 0.0
     intercept: float = 0.0
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -39,19 +43,25 @@ class CompressionClassifier:
         A null or empty text has margin 0, and equal texts tie. Null ids and repeated rows pass through,
         other columns are ignored, and an empty table gives no rows.
         """
-        logit = F.col("margin") * self.slope + self.intercept
-        return documents.select("doc_id", self.margin().alias("margin")).withColumn("score", 1 / (1 + F.exp(-logit)))
+        logit = F.col("margin") * self.margin_weight + F.col("density") * self.density_weight + self.intercept
+        return self.measure(documents, "doc_id").select("doc_id", "margin", (1 / (1 + F.exp(-logit))).alias("score"))
 
-    def margin(self) -> Column:
+    def measure(self, rows: DataFrame, carried: str) -> DataFrame:
+        """The `margin` of each text, and its `density`: the share of its bytes that the good dictionary leaves."""
         dictionaries = (self.bad_dictionary, self.good_dictionary)
 
-        @F.arrow_udf("double")
-        def compression_margin(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf("array<long>")
+        def compressed_sizes(texts: pa.Array) -> pa.Array:
             bad, good = (_compressor(dictionary).compress for dictionary in dictionaries)
             encoded = (text.encode() for text in strings(texts))
-            return pa.array([(len(bad(raw)) - len(good(raw))) / (len(raw) + _DAMPING_BYTES) for raw in encoded], "f8")
+            return pa.array([(len(raw), len(bad(raw)), len(good(raw))) for raw in encoded], pa.list_(pa.int64()))
 
-        return compression_margin("text")
+        raw, bad, good = (F.col("sizes")[at] for at in range(3))
+        return rows.select(carried, compressed_sizes("text").alias("sizes")).select(
+            carried,
+            ((bad - good) / (raw + _DAMPING_BYTES)).alias("margin"),
+            ((good + _DAMPING_BYTES / 2) / (raw + _DAMPING_BYTES)).alias("density"),
+        )
 
 
 def fit_quality_classifier(
@@ -69,27 +79,28 @@ def fit_quality_classifier(
     examples = sorted(drawn.select("draw", "label", F.col("text").cast("binary")).collect())
     bad, good = (_dictionary([bytes(row.text) for row in examples if row.label == label], size) for label in (0, 1))
 
-    margin = F.round(CompressionClassifier(bad, good).margin(), _MARGIN_DIGITS).alias("margin")
-    histogram = labelled.where(~for_dictionaries).select(margin, "label").groupBy("margin", "label").count()
-    return CompressionClassifier(bad, good, *platt_scaling(*np.array(sorted(histogram.collect())).reshape(-1, 3).T))
+    measured = CompressionClassifier(bad, good).measure(labelled.where(~for_dictionaries), "label")
+    histogram = measured.groupBy(*(F.round(*rounding) for rounding in _PLACES.items()), "label").count()
+    cells = np.array(sorted(histogram.collect())).reshape(-1, 4)
+    return CompressionClassifier(bad, good, *platt_scaling(cells[:, :2], cells[:, 2], cells[:, 3]))
 
 
-def platt_scaling(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the likeliest logistic curve through a histogram, by damped Newton steps.
+def platt_scaling(measures: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
+    """The weights and then the intercept of the likeliest logistic curve through a histogram, by damped Newton steps.
 
     As in Platt (1999), the labels are drawn slightly together, so that a clean split has a finite slope.
     """
     good, bad = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.column_stack([margins, np.ones_like(margins)])
+    inputs = np.column_stack([measures, np.ones_like(counts)])
 
     def loss(curve: np.ndarray) -> float:
         return counts @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
 
-    curve, step = np.zeros(2), np.ones(2)
+    curve, step = np.zeros(inputs.shape[1]), np.ones(inputs.shape[1])
     while np.abs(step).max() > 1e-6:
         predicted = sigmoid(inputs @ curve)
-        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(2)
+        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(len(curve))
         step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - predicted)))
         while loss(curve + step) >= loss(curve) and np.abs(step).max() > 1e-6:
             step /= 2
