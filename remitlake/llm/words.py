@@ -11,7 +11,7 @@ import xxhash
 # Lower-cases A-Z and turns all other ASCII characters but letters and digits into spaces.
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 # The punctuation and spaces of the Latin-1, General Punctuation and CJK Symbols blocks.
-_WIDE_PUNCTUATION = re.compile("[\x80-\xbf -⁯　-〃]")
+_WIDE_PUNCTUATION = re.compile("[\x80-\xbf\u2000-\u206f\u3000-\u3003]")
 _SLICE_BYTES = 1 << 20
 
 
