@@ -19,7 +19,6 @@ from remitlake.storage.scratch import materialize
 
 PENALTY = 20.0
 TOLERANCE = 1e-6
-MAX_PAYERS = 1_000_000
 CELLS_PER_TASK = 2_000_000
 
 
@@ -31,9 +30,7 @@ def adjusted_denial_rates(claims: DataFrame) -> DataFrame:
         .groupBy("payer_key", "provider_key")
         .agg(F.count("*").alias("lines"), F.count_if("has_denial_history").alias("denied"))
     )
-    payers = _totals(cells, "payer_key", F.count("*").alias("cells")).take(MAX_PAYERS + 1)
-    if len(payers) > MAX_PAYERS:
-        raise ValueError(f"more than {MAX_PAYERS} payers; the payer master is probably wrong")
+    payers = _totals(cells, "payer_key", F.count("*").alias("cells")).collect()
     lines = np.array([payer.lines for payer in payers], dtype=float)
     overall = sum(payer.denied for payer in payers) / max(sum(payer.lines for payer in payers), 1)
     numbers = enumerate(payer.payer_key for payer in payers)

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from remitlake.functions.dates import days_between
 from remitlake.functions.decimals import or_zero, total_or_zero
 
-HISTORY_WEEKS = 52
 WARM_UP_WEEKS = 13
 SMOOTHING_FACTORS = (0.04, 0.08, 0.15, 0.3, 0.6, 1.0)
+# In choosing a factor, an error counts half as much as one this many weeks later.
+ERROR_HALF_LIFE_WEEKS = 26
 
 
 def weekly_forecast(payments: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """For each payer that paid before `first_week`: the forecast, the naive forecast and the actual cash.
 
-    Each payer gets the smoothing factor that would have predicted its past year best, so a small,
+    Each payer gets the smoothing factor that would have predicted its whole past best, so a small,
     erratic payer is averaged over months while a large, steady one is followed closely. The naive
     forecast repeats the last week. A payer's state is one amount per week of history and horizon.
     """
@@ -26,10 +27,9 @@ def weekly_forecast(payments: DataFrame, first_week: date, weeks: int) -> DataFr
         .groupBy("payer_id", F.floor(days_between(F.lit(first_week), "payment_date") / 7).cast("int").alias("week"))
         .agg(total_or_zero("paid_amount").alias("paid"))
     )
-    in_view = F.when(week.between(-HISTORY_WEEKS, weeks - 1), F.struct(week, "paid"))
+    in_view = F.when(week < weeks, F.struct(week, "paid"))
     payers = weekly.groupBy("payer_id").agg(
-        F.greatest(F.min(week), F.lit(-HISTORY_WEEKS)).alias("oldest_week"),
-        F.map_from_entries(F.collect_list(in_view)).alias("cash"),
+        F.min(week).alias("oldest_week"), F.map_from_entries(F.collect_list(in_view)).alias("cash")
     )
     history = F.transform(F.sequence("oldest_week", F.lit(-1)), lambda past: _cash_in(past).cast("double"))
     fits = F.transform(F.lit(list(SMOOTHING_FACTORS)), lambda factor: _smooth(F.col("history"), factor))
@@ -53,11 +53,12 @@ def _cash_in(week: Column) -> Column:
 
 
 def _smooth(history: Column, factor: Column) -> Column:
-    """The squared one-week-ahead `error` of smoothing a series with the factor, and its final `level`."""
+    """The faded, squared one-week-ahead `error` of smoothing a series with the factor, and its final `level`."""
 
     def advance(state: Column, cash: Column) -> Column:
         miss = cash - state["level"]
-        return F.struct((state["error"] + miss * miss).alias("error"), (state["level"] + factor * miss).alias("level"))
+        error = state["error"] * 0.5 ** (1 / ERROR_HALF_LIFE_WEEKS) + miss * miss
+        return F.struct(error.alias("error"), (state["level"] + factor * miss).alias("level"))
 
     warm_up = F.slice(history, 1, WARM_UP_WEEKS)
     start = F.aggregate(warm_up, F.lit(0.0), lambda cash, more: cash + more) / F.size(warm_up)

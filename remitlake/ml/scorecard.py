@@ -24,6 +24,7 @@ from remitlake.storage.scratch import materialize
 PRIOR_EXAMPLES = 25
 FOLDS = 5
 RIDGE = 0.005
+TOLERANCE = 1e-4
 
 _INTERCEPT = "intercept"
 
@@ -32,13 +33,15 @@ _INTERCEPT = "intercept"
 class Scorecard:
     """Predicts the boolean `label` from text `categories` and non-null `numbers`.
 
-    Examples that agree in `unit` share their outcome, so they are kept in the same fold.
+    Examples that agree in `unit` share their outcome, so they are kept in the same fold. The
+    tolerance ends a fit after about ten passes; one that takes `diverged_after` raises an error.
     """
 
     categories: Sequence[str]
     numbers: Sequence[str]
     label: str
     unit: str
+    diverged_after: int = 1_000
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -105,7 +108,9 @@ class Scorecard:
             array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
             F.col(self.label).cast("double").alias("label"),
         )
-        fitted = LogisticRegression(regParam=RIDGE, tol=1e-4, maxIter=12).fit(training)
+        fitted = LogisticRegression(regParam=RIDGE, tol=TOLERANCE, maxIter=self.diverged_after).fit(training)
+        if fitted.summary.totalIterations >= self.diverged_after:
+            raise ArithmeticError(f"the fit of {self.label} has not converged in {self.diverged_after} passes")
         names = (_INTERCEPT, *self.categories, *self.numbers)
         return dict(zip(names, [fitted.intercept, *fitted.coefficients.toArray().tolist()], strict=True))
 

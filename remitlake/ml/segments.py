@@ -1,19 +1,21 @@
 """Segments of providers with similar billing performance, by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.session import run_together
 from remitlake.storage.scratch import materialize
 
 SEGMENTS = 5
 MIN_LINES = 10
 FEATURES = ("denial_pct", "avg_days", "collection_pct", "log_charge")
 
-# K-means can settle badly. It is started anew while it leaves more than this share of the variance.
-GOOD_UNEXPLAINED_SHARE = 0.55
-MAX_STARTS = 5
+# K-means can settle badly. The tightest result of this many starts is kept.
+STARTS = 3
 
 
 def provider_profiles(claims: DataFrame) -> DataFrame:
@@ -41,13 +43,11 @@ def provider_profiles(claims: DataFrame) -> DataFrame:
 def with_segments(profiles: DataFrame) -> DataFrame:
     """Add each provider's `segment`, found on the standardised features."""
     profiles = materialize(profiles)
-    providers = profiles.count()
-    if providers < 2:
+    if profiles.count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    model = _best_clustering(scaled, GOOD_UNEXPLAINED_SHARE * len(FEATURES) * (providers - 1))
-    return model.transform(scaled).select(*profiles.columns, "segment")
+    return _best_clustering(scaled).transform(scaled).select(*profiles.columns, "segment")
 
 
 def segment_means(segmented: DataFrame) -> DataFrame:
@@ -56,12 +56,8 @@ def segment_means(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("providers"), *means)
 
 
-def _best_clustering(scaled: DataFrame, good_cost: float) -> KMeansModel:
+def _best_clustering(scaled: DataFrame) -> KMeansModel:
     # The block solver fails on fewer distinct providers than segments.
-    kmeans = KMeans(k=SEGMENTS, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
-    models = []
-    for seed in range(MAX_STARTS):
-        models.append(kmeans.setSeed(seed).fit(scaled))
-        if models[-1].summary.trainingCost <= good_cost:
-            break
+    kmeans = partial(KMeans, k=SEGMENTS, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
+    models = run_together(scaled.sparkSession, [partial(kmeans(seed=seed).fit, scaled) for seed in range(STARTS)])
     return min(models, key=lambda model: model.summary.trainingCost)
