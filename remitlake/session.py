@@ -46,24 +46,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs count on, where the session has no opinion."""
-    for name, value in (DEFAULTS | _single_machine_sizes(spark) if is_local(spark) else DEFAULTS).items():
+    for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def _single_machine_sizes(spark: SparkSession) -> dict[str, str]:
-    """Spark's sizes suit a cluster. On one machine, a far smaller partition already keeps the other cores waiting."""
-    heap_per_task = spark._jvm.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-        "spark.sql.files.openCostInBytes": "1m",
-        # A hash join saves two sorts but cannot spill, so every partition must be measured to fit easily.
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(heap_per_task // 64),
-    }
-
-
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""

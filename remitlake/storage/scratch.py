@@ -1,6 +1,7 @@
 """Shared scratch space for intermediate results that must outlive any executor."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="remitlake-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_this_process()
     return f"{shared.rstrip('/')}/remitlake/{context.applicationId}/{label}_{uuid4().hex[:12]}"
 
 
@@ -35,3 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_dir(rows.sparkSession, "rows")
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='remitlake-')}"

@@ -37,6 +37,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, because no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.ui.explainMode": "simple",
