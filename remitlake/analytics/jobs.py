@@ -1,12 +1,23 @@
 """Analyses computed straight from a folder of Parquet sources."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlake.analytics import claims, denials, estimates, mix, payments, providers, receivables
+from remitlake.analytics import accounting, claims, denials, estimates, mix, payments, providers, receivables
 from remitlake.models.star import StarSchema
 from remitlake.operators.latest import latest_loads
 from remitlake.operators.skew import hot_groups
+from remitlake.operators.stack import stack
 from remitlake.settings import DEFAULT_SETTINGS, Settings
+from remitlake.sources.schemas import DENIAL_KEY, LINE_KEY, PAYMENT_KEY
+
+# How each source is booked: a record's key, the date that decides its month, and its amount.
+_LEDGERS = {
+    "claims": (LINE_KEY, "service_date", "billed_amount"),
+    "payments": (PAYMENT_KEY, "payment_date", "paid_amount"),
+    "denials": (DENIAL_KEY, "denial_date", "denied_amount"),
+}
 
 
 def ar_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,9 +26,41 @@ def ar_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.rollforward(star.current_lines, star.current_payments)
 
 
-def days_in_ar_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def days_in_ar_trend(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Show for each payer and month how many days' worth of charges were still unpaid."""
-    return receivables.days_of_charges_outstanding(ar_rollforward(spark, source_dir))
+    return receivables.days_of_charges_outstanding(ar_rollforward(spark, source_dir), settings.as_of)
+
+
+def ar_reserve_estimate(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    past_day: date = date(2024, 6, 30),
+    present_day: date = date(2025, 6, 30),
+    min_lines: int = 30,
+) -> DataFrame:
+    """Value open receivables by how much of those open on an earlier day was collected; the rest is the reserve."""
+    star = StarSchema.over(spark, source_dir)
+    staged = star.stg_claims, star.stg_payments
+    return accounting.reserve_estimate(*staged, star.settings.aging, past_day, present_day, min_lines)
+
+
+def closed_month_restatement(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS, closing_day: int = 10
+) -> DataFrame:
+    """Explain how each closed month's charges, payments and denials have changed since its close."""
+    star = StarSchema.over(spark, source_dir, settings)
+
+    def restated(source: str) -> DataFrame:
+        months = accounting.restated_months(star.model(f"stg_{source}"), *_LEDGERS[source], closing_day, settings.as_of)
+        return months.selectExpr(f"'{source}' AS source_name", "*")
+
+    return stack(map(restated, _LEDGERS))
+
+
+def payment_survival_curve(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Give each payer's chance that a line is still unpaid after so many days."""
+    return receivables.unpaid_curve(StarSchema.over(spark, source_dir, settings).fct_claims)
 
 
 def credit_balances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,9 +124,9 @@ def provider_billing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return providers.billing_groups(latest_loads(star.stg_providers, ["provider_id"]), star.current_lines)
 
 
-def denial_reason_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+def denial_reason_pareto(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rank each payer's denial reasons by dollars and mark the vital few."""
-    star = StarSchema.over(spark, source_dir)
+    star = StarSchema.over(spark, source_dir, settings)
     return denials.reason_pareto(star.current_denials, star.lines_with_denials, star.denial_codes)
 
 
@@ -92,9 +135,9 @@ def denial_spike_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     return denials.spike_weeks(StarSchema.over(spark, source_dir).fct_claims)
 
 
-def appeal_cash_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+def appeal_cash_recovery(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Compare the dollars of won appeals with the cash that followed them."""
-    star = StarSchema.over(spark, source_dir)
+    star = StarSchema.over(spark, source_dir, settings)
     return denials.appeal_recovery(star.current_denials, star.current_payments, star.denial_codes)
 
 

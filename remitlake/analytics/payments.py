@@ -12,6 +12,7 @@ from remitlake.operators.stack import stack
 from remitlake.operators.walk import walk_groups
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
 
+ROUNDING_CREDIT = Decimal("0.02")
 MINIMUM_SHORTFALL = Decimal("1.00")
 
 
@@ -63,6 +64,7 @@ def claims_in_credit(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Claims whose payments and adjustments together exceed the charges of all their lines.
 
     `refund_due` is the part by which cash alone exceeds them; the rest points to a wrong adjustment.
+    Two flags mark doubtful credits: those of a few cents, and those on a claim with a line of unknown charge.
     """
     billed, paid = total("billed_amount"), total_or_zero("paid_amount")
     adjusted = total_or_zero("adjustment_amount")
@@ -78,6 +80,8 @@ def claims_in_credit(lines: DataFrame, payments: DataFrame) -> DataFrame:
             rounded(F.greatest(paid - billed, F.lit(0))).alias("refund_due"),
             F.count("entry").alias("payment_count"),
             F.max("payment_date").alias("last_payment_date"),
+            (paid + adjusted - billed <= ROUNDING_CREDIT).alias("is_rounding"),
+            F.bool_or(F.isnull("entry") & F.isnull("billed_amount")).alias("has_unknown_charge"),
         )
         .where("credit_amount > 0 AND payment_count > 0")
     )

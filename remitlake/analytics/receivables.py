@@ -1,6 +1,7 @@
 """How receivables move over time, and which to work first."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,17 +54,44 @@ def rollforward(lines: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def days_of_charges_outstanding(ledger: DataFrame) -> DataFrame:
-    """Each month's closing balance over the mean daily charges of that and the two months before it.
+def days_of_charges_outstanding(ledger: DataFrame, as_of: date) -> DataFrame:
+    """Each ended month's closing balance over the mean daily charges of that and the two months before it.
 
-    Unlike a mean of claim ages this weighs by dollars. It is null without positive charges.
+    A payer's first two months are averaged over their own days only. Unlike a mean of claim ages this
+    weighs by dollars. It is null without positive charges.
     """
     recent = Window.partitionBy("payer_id").orderBy("ledger_month").rowsBetween(1 - CHARGE_MONTHS, 0)
-    days = days_between(F.add_months("ledger_month", 1 - CHARGE_MONTHS), F.add_months("ledger_month", 1))
-    charges = F.col("trailing_charges")
-    return ledger.select(
-        "payer_id", "ledger_month", "closing_balance", rounded(F.sum("charges").over(recent)).alias("trailing_charges")
-    ).withColumn("days_in_ar", ratio(F.col("closing_balance") * days, charges, 1))
+    days = days_between(F.min("ledger_month").over(recent), F.add_months("ledger_month", 1))
+    charges = rounded(F.sum("charges").over(recent))
+    return ledger.where(F.last_day("ledger_month") <= as_of).select(
+        "payer_id",
+        "ledger_month",
+        "closing_balance",
+        charges.alias("trailing_charges"),
+        ratio(F.col("closing_balance") * days, charges, 1).alias("days_in_ar"),
+    )
+
+
+def unpaid_curve(claims: DataFrame) -> DataFrame:
+    """Each payer's chance that a line is still unpaid after so many days, by the Kaplan-Meier estimate.
+
+    An open line counts for as long as it has waited. The windows see one row per payer and number of days.
+    """
+    days = (
+        claims.where("days_to_first_payment >= 0")
+        .groupBy("payer_key", F.col("days_to_first_payment").alias("day_no"))
+        .agg(F.count("*").alias("lines"), F.count("first_payment_date").alias("paid_lines"))
+    )
+    payer = Window.partitionBy("payer_key")
+    still_unpaid = F.product(1 - F.col("paid_lines") / F.col("waiting_lines")).over(payer.orderBy("day_no"))
+    return days.withColumn("waiting_lines", F.sum("lines").over(payer.orderBy(F.desc("day_no")))).select(
+        "payer_key",
+        "day_no",
+        "waiting_lines",
+        "paid_lines",
+        (F.col("lines") - F.col("paid_lines")).alias("unpaid_lines"),
+        still_unpaid.alias("unpaid_probability"),
+    )
 
 
 def lag_triangle(lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -98,18 +126,23 @@ def lag_triangle(lines: DataFrame, payments: DataFrame) -> DataFrame:
 def worklist(aging: DataFrame, lines_per_payer: int) -> DataFrame:
     """Each payer's most urgent open lines: by risk, then balance, then age.
 
-    Spark applies the limit in every map task before the shuffle, so a dominant payer's lines never
-    meet in one task.
+    Spark applies a small limit in every map task before the shuffle. A larger one is first applied to
+    hashed parts of each payer. Either way a dominant payer's lines never meet in one task.
     """
     shown = (*LINE_KEY, "collection_risk_level", "outstanding_balance", "days_outstanding")
     open_lines = materialize(aging.select("payer_key", *shown))
-    urgency = Window.partitionBy("payer_key").orderBy(
+    urgency = Window.orderBy(
         F.array_position(F.lit(list(RISK_LEVELS)), F.col("collection_risk_level")),
         F.desc("outstanding_balance"),
         F.desc_nulls_last("days_outstanding"),
         *LINE_KEY,
     )
-    urgent = open_lines.withColumn("priority", F.row_number().over(urgency)).where(F.col("priority") <= lines_per_payer)
+    urgent, scopes, setting = open_lines, [["payer_key"]], aging.sparkSession.conf.get
+    if lines_per_payer > int(setting("spark.sql.optimizer.windowGroupLimitThreshold")):
+        scopes.insert(0, ["payer_key", F.pmod(F.xxhash64(*LINE_KEY), int(setting("spark.sql.shuffle.partitions")))])
+    for scope in scopes:
+        ranked = urgent.withColumn("priority", F.row_number().over(urgency.partitionBy(*scope)))
+        urgent = ranked.where(F.col("priority") <= lines_per_payer)
     payers = open_lines.groupBy("payer_key").agg(total("outstanding_balance").alias("payer_balance"))
     return keyed_join(urgent, payers, ["payer_key"], nulls_match=True).select(
         "payer_key", "priority", *shown, percent("outstanding_balance", "payer_balance").alias("balance_share_pct")

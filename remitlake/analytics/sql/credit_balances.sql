@@ -13,7 +13,9 @@ SELECT
     (paid + adjusted - billed)::DECIMAL(18,2) AS credit_amount,
     if(paid > billed, paid - billed, 0)::DECIMAL(18,2) AS refund_due,
     payment_count,
-    last_payment_date
-FROM (SELECT claim_id, sum(billed_amount) AS billed FROM current_lines GROUP BY claim_id)
+    last_payment_date,
+    credit_amount <= 0.02 AS is_rounding,
+    has_unknown_charge
+FROM (SELECT claim_id, sum(billed_amount) AS billed, bool_or(billed_amount IS NULL) AS has_unknown_charge FROM current_lines GROUP BY claim_id)
 JOIN settled USING (claim_id)
 WHERE credit_amount > 0

@@ -1,25 +1,31 @@
 """The command line. A command that checks something exits with 1 if any check fails."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentError, ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from inspect import signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.functions.aging import AgingPolicy
 from remitlake.jobs import JOBS
+from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Warehouse
 from remitlake.outcome import Outcome
+from remitlake.plans.deliveries import backfill_delivery, restate_denial_codes
 from remitlake.plans.gated import gated_build
 from remitlake.plans.refresh import Mode, refresh
 from remitlake.quality.suite import check_warehouse
-from remitlake.reports.dashboard import deliver_dashboard
+from remitlake.reports.dashboard import Request, answer_request, deliver_dashboard, digest
 from remitlake.session import build_session
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources import freshness, loads
+from remitlake.sources.onboarding import onboard
 from remitlake.sources.reader import Sources
+from remitlake.sources.schemas import LOOKUPS, SOURCES
 from remitlake.storage.store import TableStore
 from remitlake.streaming.ingest import RemittanceFileIngest, RemittanceIngest
 from remitlake.streaming.keyed import ClaimPaymentMatch, CurrentClaimLines, DenialAlerts
@@ -33,12 +39,24 @@ _STREAMS = {
     "remittance-files": lambda store, args: RemittanceFileIngest(store),
     "claim-lines": lambda store, args: CurrentClaimLines(store),
     "daily-cash": lambda store, args: DailyCash(store),
-    "denial-alerts": lambda store, args: DenialAlerts(store, _sources(store.spark, args).read("denial_codes")),
+    "denial-alerts": lambda store, args: DenialAlerts(store, _denial_codes(store.spark, args)),
     "claim-payment-match": lambda store, args: ClaimPaymentMatch(store),
     "open-receivables": lambda store, args: OpenReceivables(store, _settings(args)),
     "load-monitor": lambda store, args: LoadMonitor(store),
 }
 
+# The options of `run` that go to the job's parameter of the same name.
+_JOB_OPTIONS = {
+    **dict.fromkeys(("payer_categories", "specialty_categories"), {"nargs": "*", "metavar": "NAME"}),
+    **dict.fromkeys(("split", "first_week", "past_day", "present_day"), {"type": date.fromisoformat, "metavar": "DAY"}),
+    **dict.fromkeys(("weeks", "months", "closing_day", "rate_places"), {"type": int, "metavar": "N"}),
+    **dict.fromkeys(("lines_per_payer", "min_lines", "min_patients"), {"type": int, "metavar": "N"}),
+    "cutoffs": {"type": date.fromisoformat, "nargs": "*", "metavar": "DAY"},
+    "allowances_pct": {"type": Decimal, "nargs": "+", "metavar": "PERCENT"},
+    "retrain": {"action": BooleanOptionalAction},
+    "secret": {"type": lambda file: Path(file).read_text().strip(), "metavar": "FILE"},
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
@@ -50,7 +68,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("remitlake").setLevel(logging.INFO)
-    result = args.command(spark or build_session(), args)
+    try:
+        result = args.command(spark or build_session(), args)
+    except ArgumentError as error:
+        parser.error(str(error))
     if isinstance(result, Outcome):
         result.report.show(SHOWN_ROWS, truncate=False)
         return 0 if result.ok else 1
@@ -60,18 +81,39 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load_sources(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the warehouse's raw tables by the CSV files of a delivery."""
-    store = TableStore(spark, args.warehouse)
-    loads.load_sources(loads.read_delivery(spark, args.delivery), store)
+    """Replace the warehouse's raw tables by the CSV files of a delivery, or append its new records."""
+    store, lines = TableStore(spark, args.warehouse), loads.read_delivery(spark, args.delivery, SOURCES)
+    if args.append:
+        return loads.append_sources(loads.SortedLines(lines, loads.APPEND_LAYOUTS), store)
+    loads.load_sources(lines, store)
     return loads.load_report(store)
 
 
 def _load_lookups(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the warehouse's denial codes and payer contracts by the CSV files of a delivery."""
-    verdicts = loads.load_lookups(loads.read_delivery(spark, args.delivery), TableStore(spark, args.warehouse))
+    verdicts = loads.load_lookups(loads.read_delivery(spark, args.delivery, LOOKUPS), TableStore(spark, args.warehouse))
     return verdicts.groupBy("source_name", "accepted").count()
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append a delivery whose load times may lie in the past, and carry it through to the marts."""
+    lines = loads.read_delivery(spark, args.delivery, SOURCES)
+    return backfill_delivery(Warehouse.at(spark, args.warehouse, args.database), lines, _settings(args))
+
+
+def _restate_codes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Roll a delivered edition of the denial codes through the denial fact and mart."""
+    lines = loads.read_delivery(spark, args.delivery, ["denial_codes"])
+    return restate_denial_codes(Warehouse.at(spark, args.warehouse, args.database), lines, _settings(args))
+
+
+def _onboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Map a site's own tables onto the warehouse's raw tables, and profile their columns."""
+    if not (args.source_dir or args.source_database):
+        raise ArgumentError(None, "give the site's tables with --source-dir or --source-database")
+    return onboard(_sources(spark, args), dict(args.source_column), TableStore(spark, args.warehouse))
+
+
 def _freshness(spark: SparkSession, args: Namespace) -> Outcome:
     """Check how long ago each source was loaded."""
     return freshness.check_freshness(_sources(spark, args), args.now, args.warn_hours, args.error_hours)
@@ -81,16 +123,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring all models up to date; also the way to restart a run that stopped."""
     warehouse = Warehouse.at(spark, args.warehouse, args.database)
     refresh(warehouse, _sources(spark, args), _settings(args), args.mode)
-    warehouse.expose_tables()
     return warehouse.control_totals()
 
 
 def _build(spark: SparkSession, args: Namespace) -> Outcome:
-    """Rebuild and test model by model, skipping what depends on a failed one."""
+    """Update and test model by model, skipping what depends on a failed one."""
     warehouse = Warehouse.at(spark, args.warehouse, args.database)
-    outcome = gated_build(warehouse, _sources(spark, args), _settings(args))
-    warehouse.expose_tables()
-    return outcome
+    return gated_build(warehouse, _sources(spark, args), _settings(args), args.mode, args.allowance_pct)
 
 
 def _test(spark: SparkSession, args: Namespace) -> Outcome:
@@ -103,9 +142,15 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return deliver_dashboard(TableStore(spark, args.warehouse))
 
 
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the reports for a choice of payer and specialty categories, from the marts alone."""
+    request = Request(args.payer_categories, args.specialty_categories)
+    return digest(answer_request(TableStore(spark, args.warehouse), request))
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders and manifests that no current table needs, for a retention job."""
-    for path in TableStore(spark, args.warehouse).unused_paths():
+    for path in Warehouse.at(spark, args.warehouse, args.database).unused_paths():
         print(path)
 
 
@@ -116,14 +161,25 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run one job on a folder of Parquet sources, and show or save its result."""
-    job, options = JOBS[args.job], {}
+    """Run one job on raw tables or on a built warehouse, and show or save its result."""
+    job = JOBS[args.job]
     parameters = signature(job).parameters
+    options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
+    business = [name for name in ("as_of", "aging", "denial_category") if getattr(args, name)]
+    unused = [name for name in options if name not in parameters] + ([] if "settings" in parameters else business)
+    if args.store and "output_dir" not in parameters:
+        unused.append("store")
+    if unused:
+        raise ArgumentError(None, f"{args.job} does not take {', '.join(map(_flag, unused))}")
+    if args.warehouse and business:
+        raise ArgumentError(None, "a built warehouse keeps the settings of its last refresh")
+
     if "settings" in parameters:
         options["settings"] = _settings(args, parameters["settings"].default)
-    if "output_dir" in parameters:
+    if args.store:
         options["output_dir"] = args.store
-    result = job(spark, args.source_dir, **options)
+    sources = _sources(spark, args)
+    result = job(spark, Warehouse.at(spark, args.warehouse).as_input(sources) if args.warehouse else sources, **options)
     if not args.save:
         return result
     result.write.parquet(args.save)
@@ -132,25 +188,35 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
     if args.source_dir:
-        return Sources.from_folder(spark, args.source_dir, args.source_prefix)
+        return Sources.from_folder(spark, args.source_dir, args.source_prefix, dict(args.source_table))
     if args.source_database:
-        return Sources.from_database(spark, args.source_database, args.source_prefix)
+        return Sources.from_database(spark, args.source_database, args.source_prefix, dict(args.source_table))
     if not args.warehouse:
-        raise SystemExit("give --source-dir, --source-database or a --warehouse with loaded sources")
+        raise ArgumentError(None, "give --source-dir, --source-database or a --warehouse with loaded sources")
+    if args.source_prefix or args.source_table:
+        raise ArgumentError(None, "table names apply only to --source-dir and --source-database")
     return Sources.from_store(TableStore(spark, args.warehouse))
 
 
+def _denial_codes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return StarSchema(_sources(spark, args), _settings(args)).denial_codes
+
+
 def _settings(args: Namespace, defaults: Settings = DEFAULT_SETTINGS) -> Settings:
     overrides = dict(args.denial_category) or defaults.denial_category_overrides
     thresholds = args.aging or defaults.aging_thresholds
-    return Settings(args.as_of, thresholds, overrides)
+    return Settings(args.as_of or datetime.now(UTC).date(), thresholds, overrides)
 
 
-def _override(text: str) -> tuple[str, str]:
-    code, equals, category = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise ArgumentTypeError(f"expected CODE=CATEGORY, not {text!r}")
-    return code, category
+        raise ArgumentTypeError(f"expected two parts joined by '=', not {text!r}")
+    return name, value
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _hours(text: str) -> timedelta:
@@ -160,14 +226,16 @@ def _hours(text: str) -> timedelta:
 def _parser() -> ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None)
     warehouse, sources, settings, catalog = (ArgumentParser(add_help=False) for _ in range(4))
+    pairs = {"type": _pair, "action": "append", "default": []}
     warehouse.add_argument("--warehouse", required=True, help="root folder of the published tables")
     origin = sources.add_mutually_exclusive_group()
     origin.add_argument("--source-dir", help="folder of <table>.parquet; default: the warehouse's loaded sources")
     origin.add_argument("--source-database", help="catalog database that holds the raw tables")
     sources.add_argument("--source-prefix", default="", help="text before each raw table's name")
-    settings.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="reporting day; default: today")
+    sources.add_argument("--source-table", metavar="TABLE=NAME", help="a raw table's name at this site", **pairs)
+    settings.add_argument("--as-of", type=date.fromisoformat, help="reporting day; default: today")
     settings.add_argument("--aging", type=int, nargs="+", metavar="DAYS", help="upper ends of the aging buckets")
-    settings.add_argument("--denial-category", type=_override, action="append", default=[], metavar="CODE=CATEGORY")
+    settings.add_argument("--denial-category", metavar="CODE=CATEGORY", **pairs)
     catalog.add_argument("--database", default="remitlake", help="models get names in the databases <this>_<layer>")
 
     parser = ArgumentParser(prog="remitlake", description="Revenue-cycle analytics on Spark.")
@@ -178,8 +246,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=handler)
         return added
 
-    for name, handler in (("load-sources", _load_sources), ("load-lookups", _load_lookups)):
-        command(name, handler, warehouse).add_argument("delivery", help="folder of <table>[_<any>].csv files")
+    delivery = ArgumentParser(add_help=False)
+    delivery.add_argument("delivery", help="folder of <table>[_<any>].csv files")
+    load = command("load-sources", _load_sources, delivery, warehouse)
+    load.add_argument("--append", action="store_true", help="keep the stored records and add the new ones")
+    command("load-lookups", _load_lookups, delivery, warehouse)
+    command("backfill", _backfill, delivery, warehouse, settings, catalog)
+    command("restate-codes", _restate_codes, delivery, warehouse, settings, catalog)
+    site = command("onboard", _onboard, warehouse, sources)
+    site.add_argument("--source-column", metavar="[TABLE.]COLUMN=NAME", help="a column's name at this site", **pairs)
 
     watch = command("freshness", _freshness, sources)
     watch.add_argument("--warehouse", help="warehouse whose loaded sources to check")
@@ -189,10 +264,15 @@ def _parser() -> ArgumentParser:
 
     update = command("refresh", _refresh, warehouse, sources, settings, catalog)
     update.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INCREMENTAL)
-    command("build", _build, warehouse, sources, settings, catalog)
+    gated = command("build", _build, warehouse, sources, settings, catalog)
+    gated.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.FULL)
+    gated.add_argument("--allowance-pct", type=Decimal, default=0, help="share of a table's rows that may fail a test")
     command("test", _test, warehouse, sources)
     command("dashboard", _dashboard, warehouse)
-    command("unused", _unused, warehouse)
+    report = command("report", _report, warehouse)
+    for choice in ("--payer-categories", "--specialty-categories"):
+        report.add_argument(choice, nargs="*", default=[], metavar="NAME", help="default: all")
+    command("unused", _unused, warehouse, catalog)
 
     stream = command("stream", _stream, sources, settings)
     stream.add_argument("name", choices=_STREAMS)
@@ -201,9 +281,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--warehouse", help="warehouse whose loaded denial codes the alerts use")
     stream.add_argument("--every", help="polling interval such as '5 minutes'; default: stop once caught up")
 
-    run = command("run", _run, settings)
+    run = command("run", _run, sources, settings)
     run.add_argument("job", choices=sorted(JOBS), metavar="job", help=", ".join(sorted(JOBS)))
-    run.add_argument("--source-dir", required=True, help="folder of <table>.parquet")
+    run.add_argument("--warehouse", help="built warehouse whose tables the job reads instead of computing them")
+    for name, form in _JOB_OPTIONS.items():
+        run.add_argument(_flag(name), **form)
     run.add_argument("--store", help="root folder for the tables that the job publishes; default: scratch space")
     run.add_argument("--save", help="new folder to write the result to as Parquet")
     return parser

@@ -58,12 +58,13 @@ def appeal_overturn_model(
     source_dir: str,
     *,
     output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
     split: date = DEFAULT_SPLIT,
     retrain: bool = True,
 ) -> DataFrame:
     """Estimate for each recent denial the chance of winning an appeal, and what that is worth."""
     outputs = ModelOutputs(TableStore(spark, output_dir), "appeal_overturn")
-    denials = materialize(features.appeal_examples(StarSchema.over(spark, source_dir)))
+    denials = materialize(features.appeal_examples(StarSchema.over(spark, source_dir, settings)))
     denied_on, outcome = F.col("denial_date"), F.col(APPEAL_OVERTURN.label)
     if retrain:
         outputs.save("model", APPEAL_OVERTURN.train(denials.where((denied_on < split) & outcome.isNotNull())))

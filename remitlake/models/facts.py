@@ -115,6 +115,13 @@ def with_denial_reason(denials: DataFrame, denial_codes: DataFrame) -> DataFrame
     return described.fillna({"denial_description": "Unknown", "denial_category": UNCATEGORIZED})
 
 
+def recoded_denials(stored: DataFrame, denial_codes: DataFrame) -> DataFrame:
+    """The denial fact rows to which a lookup gives another description or category, with the new ones."""
+    reason = ("denial_description", "denial_category")
+    recoded = with_denial_reason(stored.withColumn("_stored_reason", F.struct(*reason)).drop(*reason), denial_codes)
+    return recoded.where(F.col("_stored_reason") != F.struct(*reason)).select(*stored.columns)
+
+
 def categorize_by_rules(denials: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
     """Categorise staged denials by the built-in reason rules, for sites that keep no code lookup."""
     code = F.col("denial_reason_code")
@@ -127,10 +134,12 @@ def categorize_by_rules(denials: DataFrame, overrides: Mapping[str, str]) -> Dat
     )
 
 
-def denial_fact(denials: DataFrame, keyed_lines: DataFrame, denial_codes: DataFrame, *, hot_claim: bool) -> DataFrame:
+def denial_fact(
+    denials: DataFrame, keyed_lines: DataFrame, denial_codes: DataFrame, heavy_claims: DataFrame | None
+) -> DataFrame:
     """One row per denial and line of its claim, with reason, appeal timing and impact tier."""
     lines = keyed_lines.select(*LINE_KEY, *DIMENSION_KEYS, *LINE_DATES, "billed_amount")
-    per_line = fan_out(denials, lines, CLAIM_KEY, hot_right=hot_claim)
+    per_line = fan_out(denials, lines, CLAIM_KEY, heavy_claims)
     return with_denial_reason(per_line, denial_codes).select(
         surrogate_key("denial_id").alias("denial_key"),
         "denial_id",
@@ -157,13 +166,15 @@ def denial_fact(denials: DataFrame, keyed_lines: DataFrame, denial_codes: DataFr
     )
 
 
-def payment_fact(payments: DataFrame, keyed_lines: DataFrame, payers: DataFrame, *, hot_claim: bool) -> DataFrame:
+def payment_fact(
+    payments: DataFrame, keyed_lines: DataFrame, payers: DataFrame, heavy_claims: DataFrame | None
+) -> DataFrame:
     """One row per payment and line of its claim, with rates, speed and class.
 
     The payer, and so the contracted rate, is the one who paid, who may be a second insurer.
     """
     lines = keyed_lines.select(*LINE_KEY, "provider_key", *LINE_DATES, "billed_amount")
-    per_line = fan_out(payments, lines, CLAIM_KEY, hot_right=hot_claim)
+    per_line = fan_out(payments, lines, CLAIM_KEY, heavy_claims)
     paid, contracted = F.col("paid_amount"), F.col("contracted_rate_pct")
     variance = F.when(contracted > 0, fraction(paid, "billed_amount") * 100 - contracted)
     in_full, in_part, nothing = PAYMENT_CLASSES

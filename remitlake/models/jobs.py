@@ -76,9 +76,11 @@ def fct_claims(
     return _table(StarSchema.over(spark, source_dir, settings), output_dir, tables.FCT_CLAIMS)
 
 
-def fct_denials(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def fct_denials(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Build the denial fact: reason, appeal timing and impact of each denial."""
-    return _table(StarSchema.over(spark, source_dir), output_dir, tables.FCT_DENIALS)
+    return _table(StarSchema.over(spark, source_dir, settings), output_dir, tables.FCT_DENIALS)
 
 
 def fct_payments(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -93,9 +95,11 @@ def fct_aging(
     return _table(StarSchema.over(spark, source_dir, settings), output_dir, tables.FCT_AGING)
 
 
-def mart_denial_summary(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def mart_denial_summary(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Summarise denials and appeals per payer, category and month."""
-    return _table(StarSchema.over(spark, source_dir), output_dir, tables.MART_DENIAL_SUMMARY)
+    return _table(StarSchema.over(spark, source_dir, settings), output_dir, tables.MART_DENIAL_SUMMARY)
 
 
 def mart_payer_performance(

@@ -11,7 +11,7 @@ from remitlake.models import aging, dimensions, facts, marts, staging
 from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.skew import hot_groups
+from remitlake.operators.skew import heavy_groups, hot_groups
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, PAYMENT_KEY
@@ -57,7 +57,11 @@ class StarSchema:
 
     @classmethod
     def over(cls, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Self:
-        return cls(Sources.from_folder(spark, source_dir), settings)
+        """The schema over a job's input. Models that come with it ready built are read, not computed."""
+        star = cls(Sources.from_folder(spark, source_dir), settings)
+        for name, rows in star.sources.built_models.items():
+            star.use(name, rows)
+        return star
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -114,9 +118,9 @@ class StarSchema:
     def hot_claims(self) -> KeySet | None:
         return hot_groups(self.stg_claims, CLAIM_KEY)
 
-    @property
-    def has_hot_claim(self) -> bool:
-        return self.hot_claims is not None
+    @_once
+    def heavy_claims(self) -> DataFrame | None:
+        return heavy_groups(self.stg_claims, CLAIM_KEY)
 
     @_once
     def lines_with_denials(self) -> DataFrame:
@@ -157,13 +161,13 @@ class StarSchema:
     def claim_rows(self, lines: DataFrame, payments: DataFrame, denials: DataFrame) -> DataFrame:
         return facts.claim_fact(lines, payments, denials, self.members(*MASTERS), self.settings.as_of)
 
-    def denial_rows(self, denials: DataFrame, lines: DataFrame) -> DataFrame:
+    def denial_rows(self, denials: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None) -> DataFrame:
         keyed_lines = facts.with_dimension_keys(lines, self.members(*MASTERS))
-        return facts.denial_fact(denials, keyed_lines, self.denial_codes, hot_claim=self.has_hot_claim)
+        return facts.denial_fact(denials, keyed_lines, self.denial_codes, heavy_claims)
 
-    def payment_rows(self, payments: DataFrame, lines: DataFrame) -> DataFrame:
+    def payment_rows(self, payments: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None) -> DataFrame:
         keyed_lines = facts.with_dimension_keys(lines, self.members("provider_id"))
-        return facts.payment_fact(payments, keyed_lines, self.dim_payers, hot_claim=self.has_hot_claim)
+        return facts.payment_fact(payments, keyed_lines, self.dim_payers, heavy_claims)
 
     @_once
     def fct_claims(self) -> DataFrame:
@@ -172,15 +176,15 @@ class StarSchema:
     @_once
     def fct_denials(self) -> DataFrame:
         if "fct_claims" not in self._stored:
-            return self.denial_rows(self.current_denials, self.lines_with_denials)
+            return self.denial_rows(self.current_denials, self.lines_with_denials, self.heavy_claims)
         keyed_lines = matching(self.fct_claims, self.stg_denials, CLAIM_KEY)
-        return facts.denial_fact(self.current_denials, keyed_lines, self.denial_codes, hot_claim=self.has_hot_claim)
+        return facts.denial_fact(self.current_denials, keyed_lines, self.denial_codes, self.heavy_claims)
 
     @_once
     def fct_payments(self) -> DataFrame:
         if "fct_claims" not in self._stored:
-            return self.payment_rows(self.current_payments, self.current_lines)
-        return facts.payment_fact(self.current_payments, self.fct_claims, self.dim_payers, hot_claim=self.has_hot_claim)
+            return self.payment_rows(self.current_payments, self.current_lines, self.heavy_claims)
+        return facts.payment_fact(self.current_payments, self.fct_claims, self.dim_payers, self.heavy_claims)
 
     @_once
     def fct_aging(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The published models: staging views in the catalog, everything else as tables in a store."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Self
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.dates import moment
 from remitlake.functions.decimals import rounded, total_or_zero
+from remitlake.models.current_rows import REBUILT_AT, CurrentRows
 from remitlake.models.staging import STAGING_LAYER, STAGING_MODELS, StagingModel
 from remitlake.models.star import StarSchema
 from remitlake.models.tables import MODEL_TABLES
 from remitlake.operators.stack import stack
 from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
-from remitlake.sources.reader import Sources
+from remitlake.sources.reader import SOURCE_NAMES_LAYER, Sources
 from remitlake.storage.catalog import Catalog
 from remitlake.storage.store import Table, TableStore, TableVersion
 
@@ -69,24 +71,38 @@ class Warehouse:
 
     def star(self, sources: Sources, settings: Settings = DEFAULT_SETTINGS) -> StarSchema:
         """The star schema over the published tables of one moment, so that nothing is computed again."""
-        star = StarSchema(sources, settings)
-        for table, rows in zip(MODEL_TABLES, self.store.read_together(*MODEL_TABLES), strict=True):
-            star.use(table.name, rows.drop(RUN_NO, BUILT_AT))
-        return star
+        return StarSchema.over(self.spark, self.as_input(sources), settings)
+
+    def as_input(self, sources: Sources) -> Sources:
+        """What to give a job in place of a source folder, so that it reads the published tables."""
+        published = zip(MODEL_TABLES, self.store.read_together(*MODEL_TABLES), strict=True)
+        return replace(sources, built_models={table.name: rows.drop(RUN_NO, BUILT_AT) for table, rows in published})
 
     def publish_views(self, star: StarSchema, models: Iterable[StagingModel] = STAGING_MODELS) -> None:
         run_together(self.spark, (partial(m.publish, star.sources, self.catalog, star.settings.as_of) for m in models))
 
-    def expose_tables(self) -> None:
+    def publish(self, *versions: TableVersion) -> None:
+        """Make versions of some models current in one step, and point their SQL names at them."""
+        self.store.publish(*versions)
+        paths = {version.table for version in versions}
+        self.expose_tables(table for table in MODEL_TABLES if table.path in paths)
+
+    def expose_tables(self, tables: Iterable[Table] = MODEL_TABLES) -> None:
         """Let SQL users query the current version of each built table by name."""
-        built = (table for table in MODEL_TABLES if self.store.current(table))
+        built = (table for table in tables if self.store.current(table))
         run_together(self.spark, (partial(self.catalog.expose, table) for table in built))
 
+    def unused_paths(self) -> list[str]:
+        """What a retention job may remove. Names that a crashed run left behind are moved off it first."""
+        self.expose_tables()
+        in_views = self.catalog.external_paths(SOURCE_NAMES_LAYER)
+        return [path for path in self.store.unused_paths() if path not in in_views]
+
     def control_totals(self) -> DataFrame:
         """Row count and control total of each of the 18 models as published now."""
-        return stack(run_together(self.spark, (partial(self._control_total, name) for name in LAYER_OF)))
+        return stack(run_together(self.spark, (partial(self.control_total, name) for name in LAYER_OF)))
 
-    def _control_total(self, name: str) -> DataFrame:
+    def control_total(self, name: str) -> DataFrame:
         amount = total_or_zero(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else rounded(F.lit(None))
         return self.model(name).select(
             F.lit(name).alias("model_name"),
@@ -99,9 +115,11 @@ class Warehouse:
 class Build:
     """One run that writes models of a star schema to a warehouse, all with the same time stamp."""
 
-    def __init__(self, warehouse: Warehouse, star: StarSchema):
+    def __init__(self, warehouse: Warehouse, star: StarSchema, back_dated: Mapping[str, DataFrame] | None = None):
+        self.warehouse = warehouse
         self.store = warehouse.store
         self.star = star
+        self.current = CurrentRows(self.store, star, back_dated or {})
         self._started = datetime.now(UTC).replace(tzinfo=None)
 
     def run_no(self, table: Table) -> int:
@@ -112,15 +130,21 @@ class Build:
     def stamp(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.withColumns({RUN_NO: F.lit(self.run_no(table)), BUILT_AT: moment(self._started)})
 
+    def has_model_columns(self, table: Table) -> bool:
+        """Whether the stored table has the columns that its model has now. No data is read."""
+        unprobed = StarSchema(self.star.sources, self.star.settings)
+        unprobed.heavy_claims = None
+        return self.store.current(table).schema == TableVersion.schema_of(self.stamp(table, unprobed.model(table.name)))
+
     def write(self, table: Table) -> TableVersion:
         """Compute a model in full and write it, unpublished. Later models of this run read the files."""
         version = self.store.write(table, self.stamp(table, self.star.model(table.name)))
         self.use(table, version)
-        return version.with_progress(run_no=self.run_no(table))
+        return version.with_progress(run_no=self.run_no(table), **{REBUILT_AT: str(self._started)})
 
     def use(self, table: Table, version: TableVersion) -> None:
         self.star.use(table.name, self.store.scan(version).drop(RUN_NO, BUILT_AT))
 
     def replace(self, *tables: Table) -> None:
         """Write models that do not depend on each other side by side, and publish them together."""
-        self.store.publish(*run_together(self.store.spark, (partial(self.write, table) for table in tables)))
+        self.warehouse.publish(*run_together(self.store.spark, (partial(self.write, table) for table in tables)))

@@ -39,13 +39,21 @@ def not_matching(rows: DataFrame, other: DataFrame, key: Sequence[str], *, nulls
     return keyed_join(rows, other.select(*key).distinct(), key, "left_anti", nulls_match=nulls_match)
 
 
-def fan_out(left: DataFrame, right: DataFrame, key: Sequence[str], *, hot_right: bool) -> DataFrame:
-    """Left join to a side that has many rows per key.
+def fan_out(
+    left: DataFrame, right: DataFrame, key: Sequence[str], heavy: DataFrame | None, how: str = "left"
+) -> DataFrame:
+    """Join to a side that has many rows per key.
 
-    Spark can split only the left side of a left join. If the right side has a hot key, the join
-    is done as an inner join, which splits on both sides, plus the unmatched rows.
+    Spark sizes tasks by their input, so it would leave all pairs of a key to one task. The `heavy` keys
+    come with a number of `slices`: their right rows are dealt to so many, each of which meets all their
+    left rows in a task of its own. In a left join, a heavy key must occur on the right.
     """
-    if not hot_right:
-        return keyed_join(left, right, key)
-    unmatched = not_matching(left, right, key)
-    return keyed_join(left, right, key, "inner").unionByName(unmatched, allowMissingColumns=True)
+    if heavy is None:
+        return keyed_join(left, right, key, how)
+    usual = keyed_join(not_matching(left, heavy, key), not_matching(right, heavy, key), key, how)
+    copied = keyed_join(left, heavy, key, "inner").withColumn("_slice", F.expr("explode(sequence(0, slices - 1))"))
+    dealt = keyed_join(right, heavy, key, "inner").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), "slices"))
+    # A stated number of partitions keeps Spark from merging these small inputs again.
+    tasks, place = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*key, "_slice"]
+    pairs = copied.drop("slices").repartition(tasks, *place).join(dealt.repartition(tasks, *place), place)
+    return usual.unionByName(pairs.select(*usual.columns))

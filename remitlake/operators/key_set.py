@@ -1,29 +1,60 @@
 """Narrowing large tables down to a set of keys."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from remitlake.operators.joins import keyed_join
 from remitlake.storage.scratch import materialize
 
+RANGES = 32
+_PREFIX_LENGTHS = range(25)
+
 
 class KeySet:
     """The distinct keys of some rows, computed once.
 
     Spark takes a filtered table to be as large as the whole, and would shuffle whatever is joined
     to it. Stored, the keys have a measured size: a small set is broadcast, a large one shuffled.
+    Rows that are `cached` have a measured size already.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], *, nulls_match: bool = False):
-        keys = materialize(rows.select(*key).distinct())
-        self._join = partial(keyed_join, right=keys, key=key, nulls_match=nulls_match)
+    def __init__(self, rows: DataFrame, key: Sequence[str], *, nulls_match: bool = False, cached: bool = False):
+        keys = rows.select(*key).distinct()
+        self.key = key
+        self._keys = keys if cached else materialize(keys)
+        self._nulls_match = nulls_match
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return self._join(rows, how="left_semi")
+        return keyed_join(rows, self._keys, self.key, "left_semi", nulls_match=self._nulls_match)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        return self._join(rows, how="left_anti")
+        return keyed_join(rows, self._keys, self.key, "left_anti", nulls_match=self._nulls_match)
+
+    @cached_property
+    def ranges(self) -> Column:
+        """About `RANGES` ranges at most that cover the first key column, a text; Parquet skips what lies between them.
+
+        Keys that begin alike form a range, and the common beginning is as long as that number allows.
+        A few keys thus become single values, and many recent ids with some old ones leave out the years between.
+        """
+        column = self.key[0]
+        counts = (f"approx_count_distinct(left({column}, {length}), 0.2)" for length in _PREFIX_LENGTHS)
+        groups = self._keys.selectExpr(*counts).first()
+        length = max(length for length in _PREFIX_LENGTHS if groups[length] <= RANGES)
+        spans = self._keys.groupBy(F.left(column, F.lit(length))).agg(F.min(column), F.max(column)).collect()
+        known = sorted((low, high) for _, low, high in spans if low is not None)
+        return F.expr(_within(column, known)) | F.isnull(column) & F.lit(len(known) < len(spans) and self._nulls_match)
+
+
+def _within(column: str, spans: Sequence[tuple[str, str]]) -> str:
+    """A test for sorted spans, nested like a binary search."""
+    if not spans:
+        return "false"
+    low, high = (f"string(X'{text.encode().hex()}')" for text in (spans[0][0], spans[-1][1]))
+    outer, middle = f"{column} >= {low} AND {column} <= {high}", len(spans) // 2
+    return f"{outer} AND ({_within(column, spans[:middle])} OR {_within(column, spans[middle:])})" if middle else outer

@@ -5,6 +5,8 @@ a batch replaces, and rewriting those files would mean rewriting the table. Inst
 one more folder, whose keys hide their older rows from readers, and folders are compacted now and then.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +30,7 @@ def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
     if stored is None:
         return batch
     if stored.schema == batch.schema:
-        return _compacted(store, table, batch.with_folders(stored.folders + batch.folders))
+        return _compacted(store, table, replace(batch, folders=stored.folders + batch.folders, derived=stored.derived))
     new_rows = store.scan(batch)
     old_rows = _conform(store.scan(stored), new_rows.schema)
     if table.key:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.operators.key_set import KeySet
+from remitlake.storage.scratch import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.remitlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 200_000
+SLICE_ROWS = 1_000
 
 # A group of just the hot size leaves this many rows in the probe: an error of about a tenth.
 _PROBE_ROWS = 100
@@ -20,8 +22,25 @@ def hot_groups(rows: DataFrame, group: Sequence[str]) -> KeySet | None:
     The answer only chooses between two plans with the same result, so it need not be exact.
     Ask it of a plain scan rather than of something that has to be shuffled first.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    share = min(1.0, _PROBE_ROWS / hot_rows)
-    sizes = rows.select(*group).sample(share, seed=0).groupBy(*group).count()
-    hot = sizes.where(F.col("count") > hot_rows * share)
-    return None if hot.isEmpty() else KeySet(hot, group, nulls_match=True)
+    hot = _larger_than(rows, group, _hot_rows(rows))
+    return None if hot is None else KeySet(hot, group, nulls_match=True)
+
+
+def heavy_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The groups that would multiply the rows joined to them too often, with the `slices` to cut each into."""
+    slice_rows = min(SLICE_ROWS, _hot_rows(rows))
+    heavy = _larger_than(rows, group, slice_rows)
+    if heavy is None:
+        return None
+    return materialize(heavy.select(*group, F.ceil(F.col("size") / slice_rows).alias("slices")))
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _larger_than(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame | None:
+    share = min(1.0, _PROBE_ROWS / size)
+    sizes = rows.select(*group).sample(share, seed=0).groupBy(*group).agg((F.count("*") / share).alias("size"))
+    large = sizes.where(F.col("size") > size)
+    return None if large.isEmpty() else large

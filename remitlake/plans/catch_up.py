@@ -7,108 +7,136 @@ together with the fact.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.models.facts import days_until_paid, with_denial_reason
-from remitlake.models.star import MASTERS, StarSchema
+from remitlake.models.current_rows import CURRENT_TABLES
+from remitlake.models.facts import recoded_denials
+from remitlake.models.star import MASTERS
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
-from remitlake.models.warehouse import BUILT_AT, RUN_NO, Build
+from remitlake.models.warehouse import RUN_NO, Build
+from remitlake.operators.joins import not_matching
 from remitlake.operators.key_set import KeySet
+from remitlake.operators.latest import latest_loads
+from remitlake.operators.marks import high_water_mark
 from remitlake.operators.stack import stack
 from remitlake.plans import incremental
 from remitlake.session import run_together
-from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LOADED_AT, PAYMENT_KEY
+from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LOADED_AT
+from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table, TableVersion
 
-_EVENT_KEYS = {"stg_payments": PAYMENT_KEY, "stg_denials": DENIAL_KEY}
+_EVENTS = ("stg_payments", "stg_denials")
 _MASTER_IDS = {master.staged: natural_id for natural_id, master in MASTERS.items()}
+_CODES = "denial_codes"
 
 
 def caught_up_fact(build: Build, fact: Table) -> TableVersion:
     """Write the claim, denial or payment fact's next version, unpublished.
 
-    A table that another kind of refresh wrote last has no marks and may be stale anywhere, so it
-    is rebuilt once. So is one whose columns no longer match the model's.
+    A table that another kind of refresh wrote last has no marks and may be stale anywhere, so it is
+    rebuilt once. So is one whose columns no longer match the model's. Back-dated loads, however, are
+    always merged; without marks, the table counts as complete up to its own newest row.
     """
     inputs, outdated_rows = _FACTS[fact]
-    stored, marks = build.store.current(fact), _source_marks(build.star, inputs)
-    if stored and marks.keys() <= stored.progress.keys():
-        rows = build.store.scan(stored).drop(RUN_NO, BUILT_AT)
-        if rows.dtypes == build.star.model(fact.name).dtypes:
-            batch = outdated_rows(build.star, _News(build.star, stored.progress, marks), rows)
-            return incremental.merge_batch(build, fact, batch).with_progress(**marks)
-    return build.write(fact).with_progress(**marks)
+    stored = build.store.current(fact)
+    marks = _source_marks(build, inputs, stored.progress if stored else {})
+    has_marks = stored and marks.keys() <= stored.progress.keys()
+    if not (stored and (has_marks or build.current.back_dated) and build.has_model_columns(fact)):
+        return build.write(fact).with_progress(**marks)
+    own_mark = high_water_mark(build.store, stored)
+    news = _News(build, stored.progress if has_marks else dict.fromkeys(inputs, own_mark), marks)
+    merged = incremental.merge_batch(build, fact, outdated_rows(build, news), own_mark)
+    if fact == FCT_CLAIMS:
+        merged = _aged(merged, build)
+    return merged.with_progress(**marks) if has_marks else merged
 
 
-def _source_marks(star: StarSchema, models: Sequence[str]) -> dict[str, str]:
-    """The latest load time of each staging model as text, empty if it has no rows."""
-    latest = F.coalesce(F.max(LOADED_AT).cast("string"), F.lit("")).alias("mark")
-    return dict(stack(star.model(name).select(F.lit(name).alias("model"), latest) for name in models).collect())
+def _aged(claims: TableVersion, build: Build) -> TableVersion:
+    """Let readers work out how long unpaid lines have waited, instead of rewriting them all every day."""
+    unpaid = f"first_payment_date IS NULL AND {RUN_NO} <= {claims.progress[RUN_NO]}"
+    waited = f"datediff(DATE '{build.star.settings.as_of}', submission_date)"
+    return replace(claims, derived={"days_to_first_payment": f"if({unpaid}, {waited}, days_to_first_payment)"})
+
+
+def _source_marks(build: Build, models: Sequence[str], processed: Mapping[str, str]) -> dict[str, str]:
+    """The latest load time of each model as text, empty if it has no rows. The code lookup gives a checksum."""
+
+    def mark_of(name: str) -> DataFrame:
+        if name == _CODES:
+            rows, mark = build.star.denial_codes, F.zeroifnull(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))
+        else:
+            known = processed.get(name, "")
+            rows, mark = build.current.new_loads(name, known), F.greatest(F.max(LOADED_AT).cast("string"), F.lit(known))
+        return rows.select(F.lit(name).alias("model"), mark.cast("string").alias("mark"))
+
+    return dict(stack(run_together(build.store.spark, (partial(mark_of, name) for name in models))).collect())
 
 
 class _News:
     """What the staging models have gained between the `processed` marks and the `latest` ones."""
 
-    def __init__(self, star: StarSchema, processed: Mapping[str, str], latest: Mapping[str, str]):
-        self._star = star
-        self._processed = processed
-        self._grown = {model for model, mark in latest.items() if mark != processed[model]}
+    def __init__(self, build: Build, processed: Mapping[str, str], latest: Mapping[str, str]):
+        self._star, self._current, self._processed = build.star, build.current, processed
+        self.changed = {model for model, mark in latest.items() if mark != processed[model]}
+        self.changed.update(build.current.back_dated)
 
     def loads(self, model: str) -> DataFrame:
-        return incremental.loaded_after(self._star.model(model), self._processed[model])
+        return self._current.new_loads(model, self._processed[model])
 
-    def claims(self, *through: str) -> KeySet:
-        """The claims that have new lines, or that the news of the given event and master models bears on."""
-        searches = (partial(self._rows_naming_claims, model) for model in through if model in self._grown)
-        causes = [self.loads("stg_claims"), *run_together(self._star.sources.spark, searches)]
-        return _keys_of(causes, CLAIM_KEY)
+    def earlier_loads(self, master: str) -> DataFrame:
+        return not_matching(self._star.model(master), self.loads(master), [_MASTER_IDS[master], LOADED_AT])
 
-    def _rows_naming_claims(self, model: str) -> DataFrame:
-        staged = self._star.model(model)
-        if model in _EVENT_KEYS:
-            # Every load of a changed event counts, so that a claim it moved away from is refreshed too.
-            return KeySet(self.loads(model), _EVENT_KEYS[model]).keep(staged)
-        # A line takes only a key from a master record, so only its first load matters.
-        natural_id = _MASTER_IDS[model]
-        first_loads = staged.groupBy(natural_id).agg(F.min(LOADED_AT).alias(LOADED_AT))
-        newcomers = incremental.loaded_after(first_loads, self._processed[model])
-        return KeySet(newcomers, [natural_id]).keep(self._star.stg_claims)
+    def claims(self, events: Sequence[str], masters: Sequence[str]) -> KeySet:
+        """The claims that have new lines, or that the news of the given event and master models bears on."""
+        causes = [self.loads("stg_claims"), *(self._moves(model) for model in events if model in self.changed)]
+        if grown := [model for model in masters if model in self.changed]:
+            causes.append(self._lines_of_newcomers(grown))
+        return KeySet(stack(cause.select(*CLAIM_KEY) for cause in causes), CLAIM_KEY)
 
+    def _moves(self, event: str) -> DataFrame:
+        """Every claim that a changed event has named counts, so that one it moved away from is refreshed too."""
+        return self._current.claims_ever_named(event, KeySet(self.loads(event), CURRENT_TABLES[event].key))
 
-def _claim_updates(star: StarSchema, news: _News, stored: DataFrame) -> DataFrame:
-    claims = news.claims(*_EVENT_KEYS, *_MASTER_IDS)
-    days = days_until_paid(star.settings.as_of)
-    aged = stored.where(F.isnull("first_payment_date") & (F.col("days_to_first_payment") != days))
-    only_aged = claims.drop(aged).withColumn("days_to_first_payment", days)
-    return incremental.claim_rows_for(star, claims.keep(star.stg_claims), claims).unionByName(only_aged)
+    def _lines_of_newcomers(self, masters: Sequence[str]) -> DataFrame:
+        """A line takes only a key from a master record, so only its first load matters. One scan serves all masters."""
+        ids, named = [_MASTER_IDS[model] for model in masters], ("master", "member")
+        newcomers = stack(
+            not_matching(self.loads(model), self.earlier_loads(model), [natural_id]).unpivot([], natural_id, *named)
+            for model, natural_id in zip(masters, ids, strict=True)
+        )
+        return KeySet(newcomers, named).keep(self._star.stg_claims.unpivot(list(CLAIM_KEY), ids, *named))
 
 
-def _denial_updates(star: StarSchema, news: _News, stored: DataFrame) -> DataFrame:
-    # The code lookup has no load times, so its changes are found by comparing.
-    reason = F.struct("denial_description", "denial_category")
-    as_stored = stored.select(*DENIAL_KEY, "denial_reason_code", reason.alias("stored_reason"))
-    recoded = with_denial_reason(as_stored, star.denial_codes).where(F.col("stored_reason") != reason)
-    causes = [news.loads("stg_denials"), news.claims(*_MASTER_IDS).keep(star.stg_denials), recoded]
-    return incremental.denial_rows_for(star, _keys_of(causes, DENIAL_KEY).keep(star.stg_denials))
+def _claim_updates(build: Build, news: _News) -> DataFrame:
+    claims = news.claims(_EVENTS, list(_MASTER_IDS))
+    return incremental.claim_rows_of(build, build.current.of_claims("stg_claims", claims), claims)
 
 
-def _payment_updates(star: StarSchema, news: _News, stored: DataFrame) -> DataFrame:
-    # Any new load of a payer may have changed its contracted rate.
-    related = news.claims("stg_providers"), KeySet(news.loads("stg_payers"), ["payer_id"])
-    causes = [news.loads("stg_payments"), *(keys.keep(star.stg_payments) for keys in related)]
-    return incremental.payment_rows_for(star, _keys_of(causes, PAYMENT_KEY).keep(star.stg_payments))
+def _denial_updates(build: Build, news: _News) -> DataFrame:
+    causes = [news.loads("stg_denials"), build.current.of_claims("stg_denials", news.claims([], list(_MASTER_IDS)))]
+    if _CODES in news.changed:
+        recoded = recoded_denials(build.store.read(FCT_DENIALS), build.star.denial_codes)
+        causes.append(KeySet(recoded, DENIAL_KEY).keep(build.current.all("stg_denials")))
+    return incremental.denial_rows_for(build, materialize(stack(causes)))
 
 
-def _keys_of(causes: Sequence[DataFrame], key: Sequence[str]) -> KeySet:
-    return KeySet(stack(cause.select(*key) for cause in causes), key)
+def _payment_updates(build: Build, news: _News) -> DataFrame:
+    causes = [news.loads("stg_payments"), build.current.of_claims("stg_payments", news.claims([], ["stg_providers"]))]
+    if "stg_payers" in news.changed:
+        now = latest_loads(build.star.stg_payers, ["payer_id"])
+        before = latest_loads(news.earlier_loads("stg_payers"), ["payer_id"])
+        repriced = not_matching(now, before, ["payer_id", "contracted_rate_pct"], nulls_match=True)
+        causes.append(KeySet(repriced, ["payer_id"]).keep(build.current.all("stg_payments")))
+    return incremental.payment_rows_for(build, materialize(stack(causes)))
 
 
-# The staging models that each fact is made from, and how to find and recompute its outdated rows.
+# The models that each fact is made from, and how to find and recompute its outdated rows.
 _FACTS = {
-    FCT_CLAIMS: (("stg_claims", *_EVENT_KEYS, *_MASTER_IDS), _claim_updates),
-    FCT_DENIALS: (("stg_claims", "stg_denials", *_MASTER_IDS), _denial_updates),
+    FCT_CLAIMS: (("stg_claims", *_EVENTS, *_MASTER_IDS), _claim_updates),
+    FCT_DENIALS: (("stg_claims", "stg_denials", _CODES, *_MASTER_IDS), _denial_updates),
     FCT_PAYMENTS: (("stg_claims", "stg_payments", "stg_providers", "stg_payers"), _payment_updates),
 }

@@ -1,5 +1,6 @@
 """A build in which a model's failed test holds back everything downstream of it."""
 
+from decimal import Decimal
 from functools import partial
 from graphlib import TopologicalSorter
 from typing import NamedTuple
@@ -8,6 +9,7 @@ from remitlake.models import tables
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Build, Warehouse
 from remitlake.outcome import Outcome
+from remitlake.plans.refresh import Mode, next_version
 from remitlake.quality.declared import MODEL_TESTS
 from remitlake.quality.rules import run_tests
 from remitlake.session import local_frame, run_together
@@ -26,37 +28,61 @@ NEEDS = {
     tables.MART_PAYER_PERFORMANCE: (tables.FCT_CLAIMS, tables.FCT_PAYMENTS),
     tables.MART_REVENUE_KPIS: (tables.FCT_CLAIMS, tables.FCT_AGING),
 }
+_REPORT = """
+    model_name string, status string, row_count bigint, control_total decimal(18,2), failures bigint, blocking_tests int
+"""
 
 
 class _Verdict(NamedTuple):
     model_name: str
     status: str
-    row_count: int | None = None
-    failed_tests: int | None = None
+    row_count: int | None
+    control_total: Decimal | None
+    failures: int | None = None
+    blocking_tests: int | None = None
 
 
-def gated_build(warehouse: Warehouse, sources: Sources, settings: Settings = DEFAULT_SETTINGS) -> Outcome:
-    """Rebuild and test each model whose inputs passed; report it as passed, failed or skipped.
+def gated_build(
+    warehouse: Warehouse,
+    sources: Sources,
+    settings: Settings = DEFAULT_SETTINGS,
+    mode: Mode = Mode.FULL,
+    allowance_pct: Decimal | int = 0,
+) -> Outcome:
+    """Update and test each model whose inputs passed; report it as passed, failed or skipped.
 
-    A failed model stays published, so that its bad rows can be inspected.
+    A test blocks when its failures exceed `allowance_pct` of the table's rows. A failed model keeps
+    its new rows, so that the bad ones can be inspected. A skipped one keeps its old rows and its
+    high-water mark, so its next update takes everything that it missed.
     """
     build = Build(warehouse, StarSchema(sources, settings))
     warehouse.publish_views(build.star)
-    verdicts = {table: _Verdict(table.name, "skipped") for table in NEEDS}
+
+    def update_and_test(table: Table) -> _Verdict:
+        warehouse.publish(next_version(build, table, mode if table in tables.MERGED_FACTS else Mode.FULL))
+        rows, control_total = _stored_totals(warehouse, table)
+        results = run_tests({table.name: MODEL_TESTS[table.name]}, warehouse.model).collect()
+        blocking = sum(100 * result.failures > allowance_pct * rows for result in results)
+        failures = sum(result.failures for result in results)
+        return _Verdict(table.name, "failed" if blocking else "passed", rows, control_total, failures, blocking)
+
+    verdicts: dict[Table, _Verdict] = {}
     order = TopologicalSorter(NEEDS)
     order.prepare()
     while ready := order.get_ready():
-        results = run_together(warehouse.spark, (partial(_build_and_test, build, table) for table in ready))
+        results = run_together(warehouse.spark, (partial(update_and_test, table) for table in ready))
         verdicts.update(zip(ready, results, strict=True))
+        for fact in set(ready).intersection(tables.MERGED_FACTS):
+            build.use(fact, warehouse.store.current(fact))
         order.done(*(table for table in ready if verdicts[table].status == "passed"))
-    schema = "model_name string, status string, row_count bigint, failed_tests int"
-    report = local_frame(warehouse.spark, verdicts.values(), schema)
+    for table in NEEDS.keys() - verdicts.keys():
+        verdicts[table] = _Verdict(table.name, "skipped", *_stored_totals(warehouse, table))
+        warehouse.expose_tables([table])
+    report = local_frame(warehouse.spark, (verdicts[table] for table in NEEDS), _REPORT)
     return Outcome.of("gated build", report, lambda row: row["status"] == "passed")
 
 
-def _build_and_test(build: Build, table: Table) -> _Verdict:
-    build.store.publish(build.write(table))
-    rows = build.store.read(table)
-    results = run_tests({table.name: MODEL_TESTS[table.name]}, lambda _: rows).collect()
-    failed = sum(not result.passed for result in results)
-    return _Verdict(table.name, "failed" if failed else "passed", rows.count(), failed)
+def _stored_totals(warehouse: Warehouse, table: Table) -> tuple[int | None, Decimal | None]:
+    if not warehouse.store.current(table):
+        return None, None
+    return tuple(warehouse.control_total(table.name).select("row_count", "control_total").first())

@@ -1,83 +1,71 @@
 """Merging newly loaded rows into a stored fact.
 
-A fact's high-water mark is the greatest load time among its own stored rows, so the table is the
-only state there is. That takes a load to be complete before a run sees it, and later loads to have
-later times. Rows without a new load of their own are left as they were written, even if related
-records arrived since; `remitlake.plans.catch_up` is the refresh that follows those too.
+A fact's high-water mark is the greatest load time among its own stored rows, and is published with
+them. That takes a load to be complete before a run sees it, and later loads to have later times.
+Rows without a new load of their own are left as they were written, even if related records arrived
+since; `remitlake.plans.catch_up` is the refresh that follows those too.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.functions.dates import moment
 from remitlake.functions.decimals import rounded
-from remitlake.models.star import StarSchema
+from remitlake.models.current_rows import REBUILT_AT
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import RUN_NO, Build
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.merge import merge
+from remitlake.operators.marks import MARK, high_water_mark, loaded_after, merge_and_mark
+from remitlake.operators.skew import heavy_groups
 from remitlake.session import run_together
-from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
+from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, PAYMENT_KEY
+from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table, TableStore, TableVersion
 
 
-def high_water_mark(store: TableStore, table: Table) -> datetime | None:
-    """The greatest stored load time, or None if the table is missing or empty."""
-    stored = store.current(table)
-    return stored and store.all_written(stored).agg(F.max(LOADED_AT)).first()[0]
-
-
-def loaded_after(rows: DataFrame, mark: datetime | str | None) -> DataFrame:
-    """Rows past the mark, or all without one. It is a literal, so it is pushed to the source."""
-    return rows.where(F.col(LOADED_AT) > moment(mark)) if mark else rows
-
-
 def merge_new_loads(store: TableStore, table: Table, staged: DataFrame) -> None:
     """Bring a table of current rows up to date, and to the columns that `staged` now has."""
-    batch = latest_loads(loaded_after(staged, high_water_mark(store, table)), table.key)
-    store.publish(merge(store, table, store.write(table, batch)))
+    mark = high_water_mark(store, store.current(table))
+    store.publish(merge_and_mark(store, table, latest_loads(loaded_after(staged, mark), table.key), mark))
 
 
 def merged_fact(build: Build, fact: Table) -> TableVersion:
     """Write the claim, denial or payment fact's next version, unpublished."""
-    mark = high_water_mark(build.store, fact)
-    if mark is None:
+    stored = build.store.current(fact)
+    if not (mark := high_water_mark(build.store, stored)):
         return build.write(fact)
     staging_model, fact_rows = _FACT_INPUTS[fact]
-    loads = loaded_after(build.star.model(staging_model), mark)
-    if not loads.isEmpty():
-        return merge_batch(build, fact, fact_rows(build.star, loads))
-    no_rows = build.star.model(fact.name).limit(0)
-    if build.stamp(fact, no_rows).dtypes != build.store.read(fact).dtypes:
-        return merge_batch(build, fact, no_rows)
-    return build.store.current(fact).with_progress(run_no=build.run_no(fact))
+    loads = build.current.new_loads(staging_model, mark)
+    if loads.isEmpty() and build.has_model_columns(fact):
+        return stored.with_progress(run_no=build.run_no(fact), **{MARK: mark})
+    return merge_batch(build, fact, fact_rows(build, loads), mark)
+
 
+def merge_batch(build: Build, fact: Table, batch: DataFrame, mark: str) -> TableVersion:
+    rebuilt_at = build.store.current(fact).progress.get(REBUILT_AT, "")
+    merged = merge_and_mark(build.store, fact, build.stamp(fact, batch), mark)
+    return merged.with_progress(run_no=build.run_no(fact), **{REBUILT_AT: rebuilt_at})
 
-def merge_batch(build: Build, fact: Table, batch: DataFrame) -> TableVersion:
-    merged = merge(build.store, fact, build.store.write(fact, build.stamp(fact, batch)))
-    return merged.with_progress(run_no=build.run_no(fact))
 
+def claim_rows_of(build: Build, lines: DataFrame, claims: KeySet) -> DataFrame:
+    """Claim fact rows for some current `lines`, reading only the payments and denials of their `claims`."""
+    searches = (partial(build.current.of_claims, model, claims) for model in ("stg_payments", "stg_denials"))
+    return build.star.claim_rows(lines, *run_together(build.store.spark, searches))
 
-def claim_rows_for(star: StarSchema, loads: DataFrame, claims: KeySet | None = None) -> DataFrame:
-    """Claim fact rows for some staged `loads`, reading only the payments and denials of their `claims`."""
-    claims = claims or KeySet(loads, CLAIM_KEY)
-    events = ((star.stg_payments, PAYMENT_KEY), (star.stg_denials, DENIAL_KEY))
-    payments, denials = run_together(star.sources.spark, (partial(_current_events, *kind, claims) for kind in events))
-    return star.claim_rows(latest_loads(loads, LINE_KEY), payments, denials)
 
+def claim_rows_for(build: Build, loads: DataFrame) -> DataFrame:
+    return claim_rows_of(build, latest_loads(loads, LINE_KEY), KeySet(loads, CLAIM_KEY))
 
-def denial_rows_for(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return star.denial_rows(latest_loads(loads, DENIAL_KEY), _lines_named_by(star, loads))
 
+def denial_rows_for(build: Build, loads: DataFrame) -> DataFrame:
+    return build.star.denial_rows(latest_loads(loads, DENIAL_KEY), *_lines_named_by(build, loads))
 
-def payment_rows_for(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return star.payment_rows(latest_loads(loads, PAYMENT_KEY), _lines_named_by(star, loads))
+
+def payment_rows_for(build: Build, loads: DataFrame) -> DataFrame:
+    return build.star.payment_rows(latest_loads(loads, PAYMENT_KEY), *_lines_named_by(build, loads))
 
 
 def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -100,16 +88,10 @@ def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     ).where(F.col("changed_columns") != "")
 
 
-def _current_events(staged: DataFrame, key: Sequence[str], claims: KeySet) -> DataFrame:
-    """Current rows of the ids that ever named one of the claims.
-
-    All loads of such an id take part, because its latest may have moved it to another claim.
-    """
-    return latest_loads(KeySet(claims.keep(staged), key).keep(staged), key)
-
-
-def _lines_named_by(star: StarSchema, loads: DataFrame) -> DataFrame:
-    return latest_loads(KeySet(loads, CLAIM_KEY).keep(star.stg_claims), LINE_KEY)
+def _lines_named_by(build: Build, loads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The current lines of the claims that some events name, and which of those claims have very many."""
+    lines = materialize(build.current.of_claims("stg_claims", KeySet(loads, CLAIM_KEY)))
+    return lines, heavy_groups(lines, CLAIM_KEY)
 
 
 # The staging model whose new loads each fact follows, and how they become fact rows.

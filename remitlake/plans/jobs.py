@@ -7,20 +7,23 @@ The sources keep every load, so a series of scheduled runs can be replayed: one
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.models.star import StarSchema
-from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
+from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS, MART_DENIAL_SUMMARY, MODEL_TABLES
 from remitlake.models.warehouse import BUILT_AT, RUN_NO, Build, Warehouse
 from remitlake.operators.stack import stack
 from remitlake.plans import history
+from remitlake.plans.deliveries import backfill_delivery, restate_denial_codes
 from remitlake.plans.drill import interrupted_refresh
 from remitlake.plans.gated import gated_build
 from remitlake.plans.incremental import drifted_lines, merge_new_loads
 from remitlake.plans.refresh import Mode, next_version, past_runs, refresh
 from remitlake.settings import DEFAULT_CUTOFFS, DEFAULT_SETTINGS, Settings
+from remitlake.sources.freshness import source_volumes
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import LOADED_AT, PAYMENT_KEY
 from remitlake.storage.store import Table, TableStore
@@ -40,7 +43,6 @@ def warehouse_full_build(
     """Rebuild all 18 models, whatever is stored; return each one's row count and control total."""
     warehouse = Warehouse.at(spark, output_dir, database)
     refresh(warehouse, Sources.from_folder(spark, source_dir, source_prefix), settings, Mode.FULL)
-    warehouse.expose_tables()
     return warehouse.control_totals()
 
 
@@ -87,7 +89,52 @@ def warehouse_gated_build(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Build and test model by model, skipping what lies downstream of a failure; return each status."""
-    return gated_build(Warehouse.at(spark, output_dir), Sources.from_folder(spark, source_dir), settings).report
+    report = gated_build(Warehouse.at(spark, output_dir), Sources.from_folder(spark, source_dir), settings).report
+    built_rows = "if(status = 'skipped', NULL, row_count) AS row_count"
+    return report.selectExpr("model_name", "status", built_rows, "blocking_tests AS failed_tests")
+
+
+def warehouse_gated_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+    allowances_pct: Sequence[Decimal | int] = (10, 0, 3),
+) -> DataFrame:
+    """Replay the scheduled refresh with tests, each run under its own allowance; return each model's status."""
+    warehouse, reports = Warehouse.at(spark, output_dir), []
+    runs = list(zip(past_runs(Sources.from_folder(spark, source_dir), settings, cutoffs), allowances_pct, strict=True))
+    for run_no, (run, allowance) in enumerate(runs, 1):
+        outcome = gated_build(warehouse, *run, Mode.INCREMENTAL, allowance)
+        reports.append(outcome.report.select(F.lit(run_no).alias(RUN_NO), "*"))
+    return stack(reports)
+
+
+def warehouse_delivery_backfill(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Append the delivered CSV lines to a warehouse, which is built first if need be; return all tables' totals."""
+    warehouse, given = Warehouse.at(spark, output_dir), Sources.from_folder(spark, source_dir)
+    if not all(map(warehouse.store.current, MODEL_TABLES)):
+        given.register_in(warehouse.store)
+        refresh(warehouse, Sources.from_store(warehouse.store), settings, Mode.FULL)
+    counts = backfill_delivery(warehouse, given.read("extract_lines"), settings)
+    sizes = source_volumes(Sources.from_store(warehouse.store)).select("source_name", "row_count")
+    sources = sizes.join(counts, "source_name").withColumn("layer", F.lit("sources"))
+    models = warehouse.control_totals().withColumnRenamed("model_name", "table_name")
+    return stack([models, sources.withColumnRenamed("source_name", "table_name")])
+
+
+def denial_code_restatement(
+    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Build the denial fact and mart, roll the delivered edition of the codes through them, and report what moves."""
+    warehouse, star = Warehouse.at(spark, output_dir), StarSchema.over(spark, source_dir, settings)
+    build = Build(warehouse, star)
+    warehouse.publish(build.write(FCT_DENIALS), build.write(MART_DENIAL_SUMMARY))
+    return restate_denial_codes(warehouse, star.sources.read("lookup_lines"), settings)
 
 
 def fct_claims_incremental(
@@ -108,11 +155,12 @@ def fct_denials_incremental(
     source_dir: str,
     *,
     output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
     mode: Mode = Mode.INCREMENTAL,
 ) -> DataFrame:
     """Merge new denials and appeal updates into the denial fact; return it with each row's run."""
-    return _replay_fact(StarSchema.over(spark, source_dir), output_dir, FCT_DENIALS, cutoffs, mode)
+    return _replay_fact(StarSchema.over(spark, source_dir, settings), output_dir, FCT_DENIALS, cutoffs, mode)
 
 
 def fct_payments_incremental(
@@ -216,5 +264,5 @@ def _replay_fact(
 ) -> DataFrame:
     warehouse = Warehouse.at(star.sources.spark, output_dir)
     for run in past_runs(star.sources, star.settings, cutoffs):
-        warehouse.store.publish(next_version(Build(warehouse, StarSchema(*run)), fact, mode))
+        warehouse.publish(next_version(Build(warehouse, StarSchema(*run)), fact, mode))
     return warehouse.store.read(fact).drop(BUILT_AT)

@@ -1,11 +1,13 @@
 """The warehouse refresh: one entry point for first, scheduled, restarted and full runs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from enum import StrEnum
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from remitlake.models import tables
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Build, Warehouse
@@ -33,20 +35,24 @@ class Mode(StrEnum):
 
 
 def refresh(
-    warehouse: Warehouse, sources: Sources, settings: Settings = DEFAULT_SETTINGS, mode: Mode = Mode.INCREMENTAL
+    warehouse: Warehouse,
+    sources: Sources,
+    settings: Settings = DEFAULT_SETTINGS,
+    mode: Mode = Mode.INCREMENTAL,
+    back_dated: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Publish staging, dimensions, facts, aging and marts, in that order.
 
     A run that stops partway has published only whole tables, and each fact carries its own
     high-water mark, so calling this again finishes the work. Aging and the marts are published
-    together, so reports never mix two runs.
+    together, so reports never mix two runs. A catch-up also follows the `back_dated` staged loads.
     """
-    build = Build(warehouse, StarSchema(sources, settings))
+    build = Build(warehouse, StarSchema(sources, settings), back_dated)
     first_steps = partial(warehouse.publish_views, build.star), partial(build.replace, *tables.DIMENSIONS)
     run_together(warehouse.spark, first_steps)
     _refresh_facts(build, mode)
     written = run_together(warehouse.spark, (partial(_write_in_order, build, chain) for chain in _REBUILT_CHAINS))
-    warehouse.store.publish(*(version for chain in written for version in chain))
+    warehouse.publish(*(version for chain in written for version in chain))
 
 
 def next_version(build: Build, fact: Table, mode: Mode) -> TableVersion:
@@ -74,7 +80,7 @@ def _refresh_facts(build: Build, mode: Mode) -> None:
     rebuilds_claims = mode == Mode.FULL or build.store.current(claims) is None
     for facts in ([claims], events) if rebuilds_claims else (tables.MERGED_FACTS,):
         for version in run_together(build.store.spark, (partial(next_version, build, fact, mode) for fact in facts)):
-            build.store.publish(version)
+            build.warehouse.publish(version)
     for fact in tables.MERGED_FACTS:
         build.use(fact, build.store.current(fact))
 

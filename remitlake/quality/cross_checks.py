@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.dates import days_between
 from remitlake.functions.decimals import percent
-from remitlake.operators.joins import keyed_join, not_matching
+from remitlake.operators.joins import fan_out, keyed_join, not_matching
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY
 
 OVERPAYMENT_FACTOR = Decimal("1.05")
@@ -35,9 +35,9 @@ def denied_lines_without_denial(claims: DataFrame, denials: DataFrame) -> DataFr
     return not_matching(denied, denials, CLAIM_KEY)
 
 
-def aging_rows_of_closed_claims(aging: DataFrame, claims: DataFrame) -> DataFrame:
+def aging_rows_of_closed_claims(aging: DataFrame, claims: DataFrame, heavy_claims: DataFrame | None) -> DataFrame:
     """Each aging row once for every paid or denied line of the same claim."""
-    return keyed_join(aging.select("aging_key", *LINE_KEY), _closed_lines(claims), CLAIM_KEY, "inner")
+    return fan_out(aging.select("aging_key", *LINE_KEY), _closed_lines(claims), CLAIM_KEY, heavy_claims, "inner")
 
 
 def closed_lines_per_aging_row(aging: DataFrame, claims: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def denied_without_denial(spark: SparkSession, source_dir: str) -> DataFrame:
 def closed_claims_in_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """List open receivables on claims that also have a paid or denied line."""
     star = StarSchema.over(spark, source_dir)
-    return cross_checks.aging_rows_of_closed_claims(star.fct_aging, star.fct_claims)
+    return cross_checks.aging_rows_of_closed_claims(star.fct_aging, star.fct_claims, star.heavy_claims)
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Delivering the dashboard's data sets from a built warehouse."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from remitlake.models.tables import FCT_AGING, MART_DENIAL_SUMMARY, MART_PAYER_PERFORMANCE, MART_REVENUE_KPIS
+from remitlake.operators.stack import stack
 from remitlake.reports import datasets
 from remitlake.storage.store import Table, TableStore
 
@@ -12,6 +16,25 @@ DENIAL_TREND = Table("reports", "denial_trend_by_category")
 AGING_DISTRIBUTION = Table("reports", "aging_distribution")
 PROVIDER_LEADERBOARD = Table("reports", "provider_leaderboard")
 
+# The columns that each report contributes to the digest of a request.
+_DIGEST = {
+    "payer_quadrants": """payer_name AS label, payer_category AS category, total_billed AS amount,
+        rank_from_worst AS report_rank, performance_score AS score, score_band AS band,
+        median_denial_rate, median_collection_rate""",
+    "provider_leaderboard": """provider_name AS label, specialty_category AS category, gross_charges AS amount,
+        score_rank AS report_rank, health_score AS score, health_band AS band""",
+    "denials_by_category": "denial_category AS label, denied_amount AS amount, amount_rank AS report_rank",
+    "denials_by_month": "month AS label, denied_amount AS amount",
+    "report_filter_options": "option_value AS label, filter_name AS category, sort_order AS report_rank",
+}
+
+
+class Request(NamedTuple):
+    """A user's choice of filters. Choosing nothing keeps everything."""
+
+    payer_categories: Sequence[str] = ()
+    specialty_categories: Sequence[str] = ()
+
 
 def deliver_dashboard(store: TableStore) -> DataFrame:
     """Publish the five data sets in one step, all from the same build; return the headline figures."""
@@ -28,3 +51,23 @@ def deliver_dashboard(store: TableStore) -> DataFrame:
         }
     )
     return datasets.headline_figures(*store.read_together(REVENUE_TREND, AGING_DISTRIBUTION))
+
+
+def answer_request(store: TableStore, request: Request, layer: str = "request") -> dict[str, DataFrame]:
+    """Publish a request's five reports in a layer, all from the latest marts and without any raw row; return them."""
+    revenue, payers, denials = store.read_together(MART_REVENUE_KPIS, MART_PAYER_PERFORMANCE, MART_DENIAL_SUMMARY)
+    reports = {
+        "payer_quadrants": datasets.payer_quadrants(datasets.payer_scorecard(payers), request.payer_categories),
+        "provider_leaderboard": datasets.provider_leaderboard(revenue, request.specialty_categories),
+        "denials_by_category": datasets.denials_by_category(datasets.denial_trend_by_category(denials)),
+        "denials_by_month": datasets.monthly_denials_of_mart(denials),
+        "report_filter_options": datasets.filter_options_of_marts(revenue, payers),
+    }
+    delivered = {Table(layer, name): rows for name, rows in reports.items()}
+    store.replace(delivered)
+    return dict(zip(reports, store.read_together(*delivered), strict=True))
+
+
+def digest(reports: dict[str, DataFrame]) -> DataFrame:
+    """The main columns of a request's reports as one table."""
+    return stack(reports[name].selectExpr(f"'{name}' AS report_name", *own.split(",")) for name, own in _DIGEST.items())

@@ -104,6 +104,14 @@ def denials_by_month(denial_fact: DataFrame) -> DataFrame:
     return monthly.withColumn("month", month_label("month"))
 
 
+def monthly_denials_of_mart(denial_summary: DataFrame) -> DataFrame:
+    """The same figures from the denial mart."""
+    dated = denial_summary.where(F.isnotnull("denial_month"))
+    return dated.groupBy(month_label("denial_month").alias("month")).agg(
+        F.sum("total_denials").alias("total_denials"), total_or_zero("total_denied_amount").alias("denied_amount")
+    )
+
+
 def aging_distribution(aging: DataFrame) -> DataFrame:
     """Open lines and their balance per aging bucket."""
     return aging.groupBy("aging_bucket", "aging_bucket_sort").agg(
@@ -139,10 +147,14 @@ def filter_options(lines: DataFrame, providers: DataFrame, payers: DataFrame) ->
         members.selectExpr(f"'{name}' AS filter_name", f"{member_id} AS member_id", f"{name} AS option_value")
         for name, (members, member_id) in filters.items()
     )
-    options = matching(offered.dropna(), billed, ["filter_name", "member_id"]).drop("member_id").distinct()
-    return options.withColumn(
-        "sort_order", F.row_number().over(Window.partitionBy("filter_name").orderBy("option_value"))
-    )
+    return _sorted_options(matching(offered.dropna(), billed, ["filter_name", "member_id"]).drop("member_id"))
+
+
+def filter_options_of_marts(revenue_kpis: DataFrame, payer_performance: DataFrame) -> DataFrame:
+    """The same options from the marts, in which every claim line is counted."""
+    marts = {"specialty_category": revenue_kpis, "payer_category": payer_performance}
+    options = (mart.unpivot([], name, "filter_name", "option_value") for name, mart in marts.items())
+    return _sorted_options(stack(options).dropna())
 
 
 def headline_figures(trend: DataFrame, distribution: DataFrame) -> DataFrame:
@@ -173,5 +185,10 @@ def _chosen(rows: DataFrame, column: str, choice: Sequence[str]) -> DataFrame:
     return rows.where(F.col(column).isin(*choice)) if choice else rows
 
 
+def _sorted_options(options: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("filter_name").orderBy("option_value")
+    return options.distinct().withColumn("sort_order", F.row_number().over(in_order))
+
+
 def _numbered(rows: DataFrame, *order: Column) -> DataFrame:
     return rows.withColumn("sort_order", F.row_number().over(Window.orderBy(*order)))

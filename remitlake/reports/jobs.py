@@ -1,16 +1,26 @@
 """Reports computed straight from a folder of Parquet sources."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Warehouse
+from remitlake.operators.stack import stack
 from remitlake.plans.refresh import Mode, refresh
-from remitlake.reports import datasets
-from remitlake.reports.dashboard import deliver_dashboard
+from remitlake.reports import datasets, release
+from remitlake.reports.dashboard import Request, answer_request, deliver_dashboard, digest
+from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
+from remitlake.storage.store import TableStore
+
+STANDARD_REQUESTS = (
+    Request(),
+    Request(["government"], ["Primary Care", "Surgical"]),
+    Request(["commercial", "self_pay"], ["Emergency"]),
+)
 
 
 def dashboard_refresh(
@@ -22,6 +32,41 @@ def dashboard_refresh(
     return deliver_dashboard(warehouse.store)
 
 
+def dashboard_filter_requests(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    requests: Sequence[Request] = STANDARD_REQUESTS,
+) -> DataFrame:
+    """Build the warehouse and answer filtered requests from its marts; return a digest of their reports."""
+    warehouse = Warehouse.at(spark, output_dir)
+    refresh(warehouse, Sources.from_folder(spark, source_dir), settings, Mode.FULL)
+
+    def answer(number: int, request: Request) -> DataFrame:
+        reports = answer_request(warehouse.store, request, f"request_{number}")
+        return digest(reports).selectExpr(f"{number} AS request_no", "*")
+
+    return stack(run_together(spark, (partial(answer, *numbered) for numbered in enumerate(requests, 1))))
+
+
+def pseudonymous_claims_release(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    secret: str = "release-1",
+    min_patients: int = 11,
+) -> DataFrame:
+    """Publish claim lines for outside analysts. A real release needs its own `secret`, which guards the tokens."""
+    star, store = StarSchema.over(spark, source_dir, settings), TableStore(spark, output_dir)
+    lines = release.pseudonymous_lines(star.fct_claims, star.dim_patients, secret, min_patients)
+    release.publish_release(store, lines, min_patients)
+    return store.read(release.CLAIMS_RELEASE)
+
+
 def revenue_trend(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Report charges, collections and mean rates for each month."""
     return datasets.revenue_trend(StarSchema.over(spark, source_dir, settings).mart_revenue_kpis)
@@ -43,14 +88,16 @@ def payer_quadrants(
     return datasets.payer_quadrants(payer_scorecard(spark, source_dir, settings=settings), payer_categories)
 
 
-def denial_trend_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def denial_trend_by_category(
+    spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Report denials and appeal results for each category and month."""
-    return datasets.denial_trend_by_category(StarSchema.over(spark, source_dir).mart_denial_summary)
+    return datasets.denial_trend_by_category(StarSchema.over(spark, source_dir, settings).mart_denial_summary)
 
 
-def denials_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def denials_by_category(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Report all-time denials, dollars and mean overturn rate for each category."""
-    return datasets.denials_by_category(denial_trend_by_category(spark, source_dir))
+    return datasets.denials_by_category(denial_trend_by_category(spark, source_dir, settings=settings))
 
 
 def denials_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

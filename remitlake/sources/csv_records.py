@@ -6,7 +6,7 @@ quoting and the one spelling of each column's type. Only lines that match are sp
 only those that do not are searched for their fault.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,42 +32,57 @@ _SPELLINGS = {
 
 
 class CsvLayout:
-    """The typed columns of a file's records, and the most code points that some text columns may have.
-
-    Both methods take a batch or stream with a `line` column, and skip headers and empty lines.
+    """The typed columns of a file's records, the most code points that some text columns may have,
+    and the typed columns that may not be empty. The methods work on a batch or stream with a `line` column.
     """
 
-    def __init__(self, columns: Mapping[str, str], text_limits: Mapping[str, int] | None = None):
+    def __init__(
+        self, columns: Mapping[str, str], text_limits: Mapping[str, int] | None = None, required: Collection[str] = ()
+    ):
         self.columns = columns
-        self._patterns = [_pattern(data_type, (text_limits or {}).get(name)) for name, data_type in columns.items()]
+        self._patterns = [
+            _pattern(data_type, (text_limits or {}).get(name), name in required) for name, data_type in columns.items()
+        ]
 
     def accepted(self, lines: DataFrame) -> DataFrame:
-        """The well-formed lines with their typed fields. Empty ones, quoted or not, are null; none is trimmed."""
-        typed = (
-            f"CAST(nullif(get(_fields, {index}), '') AS {data_type}) AS {name}"
-            for index, (name, data_type) in enumerate(self.columns.items())
-        )
-        well_formed = self._records(lines).where(_matches(",".join(self._patterns)))
-        return well_formed.withColumn("_fields", _fields(F.col("line"))).selectExpr(*lines.columns, *typed)
+        """The well-formed records with their typed fields."""
+        return self.typed(lines.where(self.is_record() & self._is_well_formed()))
 
     def rejected(self, lines: DataFrame) -> DataFrame:
-        """The other lines, with their first fault as `reject_reason`."""
+        """The other records, with their first fault as `reject_reason`."""
+        return lines.where(self.is_record() & ~self._is_well_formed()).withColumn("reject_reason", self.fault())
+
+    def is_record(self) -> Column:
+        """False for headers and empty lines."""
+        return ~F.col("line").isin("", ",".join(self.columns))
+
+    def fault(self) -> Column:
+        """The first fault of a record, or null if it is well formed."""
         loose = [_ANY_FIELD] * len(self.columns)
         checks = {"broken quoting": f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+", "wrong field count": ",".join(loose)}
         for index, (name, pattern) in enumerate(zip(self.columns, self._patterns, strict=True)):
             if pattern != _ANY_FIELD:
                 fault = "overlong" if self.columns[name] == "string" else "malformed"
                 checks[f"{fault} {name}"] = ",".join([*loose[:index], pattern, *loose[index + 1 :]])
-        reason = first_match(((~_matches(pattern), fault) for fault, pattern in checks.items()), F.lit(None))
-        return self._records(lines).where(~_matches(",".join(self._patterns))).withColumn("reject_reason", reason)
+        reason = first_match(((~_matches(pattern), fault) for fault, pattern in checks.items()), "missing line")
+        return F.when(self._is_well_formed(), None).otherwise(reason)
+
+    def typed(self, well_formed: DataFrame) -> DataFrame:
+        """Add the typed fields. Empty ones, quoted or not, are null; none is trimmed."""
+        fields = (
+            f"CAST(nullif(get(_fields, {index}), '') AS {data_type}) AS {name}"
+            for index, (name, data_type) in enumerate(self.columns.items())
+        )
+        return well_formed.withColumn("_fields", _fields(F.col("line"))).selectExpr(*well_formed.columns, *fields)
 
-    def _records(self, lines: DataFrame) -> DataFrame:
-        return lines.where(~F.col("line").isin("", ",".join(self.columns)))
+    def _is_well_formed(self) -> Column:
+        return _matches(",".join(self._patterns))
 
 
-def _pattern(data_type: str, limit: int | None) -> str:
+def _pattern(data_type: str, limit: int | None, required: bool) -> str:
     if data_type != "string":
-        return f'(?:{_SPELLINGS[data_type]}|"(?:{_SPELLINGS[data_type]})?")?'
+        spelling, optional = _SPELLINGS[data_type], "" if required else "?"
+        return f'(?:{spelling}|"(?:{spelling}){optional}"){optional}'
     return _ANY_FIELD if limit is None else f'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
 
 

@@ -1,56 +1,143 @@
 """Loading delivered CSV files into the typed source and lookup tables."""
 
-from collections.abc import Mapping
-from functools import reduce
+import re
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.functions.labels import first_match
+from remitlake.operators.joins import not_matching
+from remitlake.operators.key_set import KeySet
+from remitlake.operators.latest import first_per_key
+from remitlake.operators.merge import merge
 from remitlake.operators.stack import stack
+from remitlake.session import local_frame, run_together
 from remitlake.sources.csv_records import CsvLayout
 from remitlake.sources.reader import LOOKUP_LAYER, RAW_LAYER
-from remitlake.sources.schemas import LOADED_AT, LOOKUP_TEXT_LIMITS, LOOKUPS, SOURCES
-from remitlake.storage.store import Table, TableStore
+from remitlake.sources.schemas import LINE_KEY, LOADED_AT, LOOKUP_TEXT_LIMITS, LOOKUPS, SOURCES, id_column
+from remitlake.storage.scratch import scratch_dir
+from remitlake.storage.store import Table, TableStore, TableVersion
 
 REJECTED_LINES = "rejected_lines"
 
 SOURCE_LAYOUTS = {name: CsvLayout(columns) for name, columns in SOURCES.items()}
 LOOKUP_LAYOUTS = {name: CsvLayout(columns, LOOKUP_TEXT_LIMITS) for name, columns in LOOKUPS.items()}
+# An appended record is recognised by its load time, so it must have one.
+APPEND_LAYOUTS = {name: CsvLayout(columns, required=[LOADED_AT]) for name, columns in SOURCES.items()}
 
+_TABLE_OF_FILE = rf"\A({'|'.join([*SOURCES, *LOOKUPS])})(?:_.*)?\.csv(?:\.\w+)?$"
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder, each of which is named `<table>.csv` or `<table>_<any>.csv`."""
+
+def read_delivery(spark: SparkSession, folder: str, tables: Collection[str]) -> DataFrame:
+    """The lines for some tables from a folder of files named `<table>.csv` or `<table>_<any>.csv`.
+
+    A file with any other name is an error, as loading without it would lose its records.
+    """
+    files = spark.read.text(folder, recursiveFileLookup=True)
+    names = (path.rpartition("/")[2] for path in files.inputFiles())
+    if unknown := sorted(name for name in names if not re.match(_TABLE_OF_FILE, name)):
+        raise ValueError(f"these files of the delivery are named after no table: {', '.join(unknown)}")
     file_name = F.col("_metadata.file_name")
-    table_name = rf"\A({'|'.join([*SOURCES, *LOOKUPS])})[._]"
-    return spark.read.text(folder, pathGlobFilter="*.csv*").select(
+    source_name = F.regexp_extract(file_name, _TABLE_OF_FILE, 1)
+    return files.where(source_name.isin(*tables)).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_extract(file_name, table_name, 1).alias("source_name"),
+        source_name.alias("source_name"),
         file_name.alias("file_name"),
         F.col("value").alias("line"),
     )
 
 
+class SortedLines:
+    """Delivered lines, judged in one pass and set down by verdict, so that each table reads only its own."""
+
+    def __init__(self, lines: DataFrame, layouts: Mapping[str, CsvLayout]):
+        self._layouts = layouts
+        own = [(F.col("source_name") == name, layout) for name, layout in layouts.items()]
+        is_record = first_match(((test, layout.is_record()) for test, layout in own), F.lit(True))
+        fault = first_match(((test, layout.fault()) for test, layout in own), "unknown source")
+        verdict = F.when(F.isnull("reject_reason"), F.col("source_name")).otherwise(REJECTED_LINES)
+        judged = lines.where(is_record).withColumn("reject_reason", fault).withColumn("verdict", verdict)
+        folder = scratch_dir(lines.sparkSession, "lines")
+        judged.write.partitionBy("verdict").parquet(folder)
+        self._judged = lines.sparkSession.read.schema(judged.schema).parquet(folder)
+
+    def accepted(self, table: str) -> DataFrame:
+        """A table's well-formed lines with their typed fields."""
+        own = self._judged.where(F.col("verdict") == table)
+        return self._layouts[table].typed(own.drop("verdict", "reject_reason"))
+
+    def rejected(self) -> DataFrame:
+        """The other lines, those of unknown tables included, with their `reject_reason`."""
+        return self._judged.where(F.col("verdict") == REJECTED_LINES).drop("verdict")
+
+    def as_tables(self, layer: str) -> dict[Table, DataFrame]:
+        typed = {Table(layer, name): self.accepted(name).select(*own.columns) for name, own in self._layouts.items()}
+        return {**typed, Table(layer, REJECTED_LINES): self.rejected()}
+
+
 def load_sources(lines: DataFrame, store: TableStore, layer: str = RAW_LAYER) -> None:
     """Replace the seven sources, and the table of rejected lines beside them, in one step."""
-    _load(lines, SOURCE_LAYOUTS, store, layer)
+    store.replace(SortedLines(lines, SOURCE_LAYOUTS).as_tables(layer))
+
+
+def append_sources(delivery: SortedLines, store: TableStore) -> DataFrame:
+    """Add the records that the seven sources lack, and the new rejected lines, in one step.
+
+    A record is known by its id and its load time, and of two in a delivery the earlier line counts. A
+    repeated delivery therefore adds nothing. Returns each source's appended, duplicate and rejected lines.
+    """
+
+    def append(name: str, rows: DataFrame, identity: list[str]) -> tuple[TableVersion, int]:
+        table = Table(RAW_LAYER, name)
+        if store.current(table):
+            known = KeySet(rows, identity, nulls_match=True).keep(store.read(table))
+            rows = not_matching(rows, known, identity, nulls_match=True)
+        written = store.write(table, rows)
+        return merge(store, table, written), store.scan(written).count()
+
+    def append_records(source: str) -> tuple[TableVersion, int, int]:
+        records = delivery.accepted(source)
+        identity = [*(LINE_KEY if source == "claims" else [id_column(source)]), LOADED_AT]
+        distinct = first_per_key(records, identity, F.asc("line_id")).select(*SOURCES[source])
+        version, appended = append(source, distinct, identity)
+        return version, appended, records.count() - appended
+
+    set_aside = partial(append, REJECTED_LINES, delivery.rejected(), ["source_name", "file_name", "line"])
+    results = run_together(store.spark, [*(partial(append_records, source) for source in SOURCES), set_aside])
+    store.publish(*(version for version, *_ in results))
+    malformed = delivery.rejected().where(F.col("source_name").isin(*SOURCES))
+    rejected = dict(malformed.groupBy("source_name").count().collect())
+    rows = ((name, *counts, rejected.get(name, 0)) for name, (_, *counts) in zip(SOURCES, results, strict=False))
+    schema = "source_name string, appended_rows long, duplicate_rows long, rejected_rows long"
+    return local_frame(store.spark, rows, schema)
 
 
 def load_lookups(lines: DataFrame, store: TableStore) -> DataFrame:
     """Replace the two lookups and their rejected lines in one step; returns the verdict on each line."""
-    _load(lines, LOOKUP_LAYOUTS, store, LOOKUP_LAYER)
-    loaded = [layout.accepted(_lines_of(lines, name)) for name, layout in LOOKUP_LAYOUTS.items()]
+    delivery = SortedLines(lines, LOOKUP_LAYOUTS)
+    store.replace(delivery.as_tables(LOOKUP_LAYER))
     fields = [name for columns in LOOKUPS.values() for name in columns]
-    verdicts = stack([*loaded, store.read(Table(LOOKUP_LAYER, REJECTED_LINES))])
+    verdicts = stack([*map(delivery.accepted, LOOKUPS), delivery.rejected().where(F.col("source_name").isin(*LOOKUPS))])
     return verdicts.select("line_id", "source_name", F.isnull("reject_reason").alias("accepted"), *fields)
 
 
+def denial_code_edition(lines: DataFrame) -> dict[Table, DataFrame]:
+    """The code lookup that some lines give, with the last line of each code, and the rejected lines."""
+    delivery = SortedLines(lines, LOOKUP_LAYOUTS)
+    coded = delivery.accepted("denial_codes").where(F.isnotnull("denial_code"))
+    codes = first_per_key(coded, ["denial_code"], F.desc("line_id")).select(*LOOKUPS["denial_codes"])
+    return {Table(LOOKUP_LAYER, "denial_codes"): codes, Table(LOOKUP_LAYER, REJECTED_LINES): delivery.rejected()}
+
+
 def load_report(store: TableStore, layer: str = RAW_LAYER) -> DataFrame:
     """Control figures per source, counted from what is published, to check against the sender's."""
     loaded = [_control_figures(store.read(Table(layer, name)), name) for name in SOURCES]
     set_aside = store.read(Table(layer, REJECTED_LINES)).select("source_name", F.lit(True).alias("rejected"))
     return (
-        stack([*loaded, set_aside])
+        stack([*loaded, set_aside.where(F.col("source_name").isin(*SOURCES))])
         .groupBy("source_name")
         .agg(
             F.sum("loaded_rows").alias("loaded_rows"),
@@ -62,19 +149,6 @@ def load_report(store: TableStore, layer: str = RAW_LAYER) -> DataFrame:
     )
 
 
-def _lines_of(lines: DataFrame, table: str) -> DataFrame:
-    return lines.where(F.col("source_name") == table)
-
-
-def _load(lines: DataFrame, layouts: Mapping[str, CsvLayout], store: TableStore, layer: str) -> None:
-    tables = {
-        Table(layer, name): layout.accepted(_lines_of(lines, name)).select(*layout.columns)
-        for name, layout in layouts.items()
-    }
-    rejected = stack(layout.rejected(_lines_of(lines, name)) for name, layout in layouts.items())
-    store.replace({**tables, Table(layer, REJECTED_LINES): rejected})
-
-
 def _control_figures(rows: DataFrame, source: str) -> DataFrame:
     columns = SOURCES[source]
     nulls = [F.isnull(name).cast("int") for name in columns]

@@ -1,7 +1,7 @@
 """Finding the raw tables and reading them under their declared schemas."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Self
 
@@ -10,71 +10,105 @@ from pyspark.sql import DataFrame, SparkSession
 from remitlake.session import tune
 from remitlake.sources.schemas import COLUMNS, LOADED_AT, LOOKUPS, SOURCES, schema_of
 from remitlake.storage.catalog import Catalog, quote_name
-from remitlake.storage.files import Folder
-from remitlake.storage.store import Table, TableStore
+from remitlake.storage.files import Folder, as_pattern
+from remitlake.storage.store import Table, TableStore, TableVersion
 
 RAW_LAYER = "raw"
 LOOKUP_LAYER = "lookups"
+SOURCE_NAMES_LAYER = "sources"
 
 
 @dataclass(frozen=True)
 class Sources:
     """Where the raw tables lie, and how much of their history a run may see.
 
+    Every job takes one of these in place of its source folder.
+
     Attributes:
-        locations: a Parquet path for each table, or a table name if `in_catalog`.
+        locations: the Parquet paths of each table, or its name if `in_catalog`.
+        names: what each table is called where it lies.
         cutoff: if set, source rows loaded on or after this day are hidden. Lookups are not cut.
+        built_models: published models that jobs read instead of computing them from the raw tables.
     """
 
     spark: SparkSession
-    locations: Mapping[str, str]
+    locations: Mapping[str, Sequence[str]]
+    names: Mapping[str, str] = field(default_factory=dict)
     in_catalog: bool = False
     cutoff: date | None = None
+    built_models: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         tune(self.spark)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, prefix: str = "") -> Self:
-        """Tables stored as `<folder>/<prefix><table>.parquet`, each a file or a folder of files."""
-        base = Folder(spark, folder)
-        return cls(spark, {name: base.path(f"{prefix}{name}.parquet") for name in COLUMNS})
+    def from_folder(
+        cls, spark: SparkSession, folder: str | Self, prefix: str = "", names: Mapping[str, str] | None = None
+    ) -> Self:
+        """Tables stored as `<folder>/<prefix><name>.parquet`, each a file or a folder of files.
+
+        `names` has the tables that go by another name than their declared one.
+        """
+        if isinstance(folder, cls):
+            return folder
+        base, names = Folder(spark, folder), _site_names(prefix, names)
+        return cls(spark, {table: [base.path(f"{name}.parquet")] for table, name in names.items()}, names)
 
     @classmethod
-    def from_database(cls, spark: SparkSession, database: str, prefix: str = "") -> Self:
-        """Catalog tables or views `<database>.<prefix><table>` of any format, cast to the declared types."""
-        return cls(spark, {name: f"{database}.{quote_name(prefix + name)}" for name in COLUMNS}, in_catalog=True)
+    def from_database(
+        cls, spark: SparkSession, database: str, prefix: str = "", names: Mapping[str, str] | None = None
+    ) -> Self:
+        """Catalog tables or views `<database>.<prefix><name>` of any format, cast to the declared types."""
+        names = _site_names(prefix, names)
+        relations = {table: [f"{database}.{quote_name(name)}"] for table, name in names.items()}
+        return cls(spark, relations, names, in_catalog=True)
 
     @classmethod
     def from_store(cls, store: TableStore, layer: str = RAW_LAYER) -> Self:
-        """The tables that the CSV loads have published."""
-        tables = [Table(layer, name) for name in SOURCES] + [Table(LOOKUP_LAYER, name) for name in LOOKUPS]
-        locations = {}
-        for table in tables:
-            if version := store.current(table):
-                (folder,) = version.folders
-                locations[table.name] = store.root.path(folder)
-        return cls(store.spark, locations)
+        """The tables that loads have published."""
+        published = store.published()
+        versions = {table.name: published[table.path] for table in _stored_tables(layer) if table.path in published}
+        return cls(store.spark, {name: [*map(store.root.path, version.folders)] for name, version in versions.items()})
+
+    def register_in(self, store: TableStore) -> None:
+        """Make these files the store's raw tables where it has none yet. They are neither copied nor changed."""
+        missing = (table for table in _stored_tables(RAW_LAYER) if not store.current(table))
+        store.publish(*(TableVersion(t.path, schema_of(t.name), [], list(self._locations(t.name))) for t in missing))
 
     def loaded_before(self, day: date | None) -> Self:
         """The sources as they stood at the start of a past day."""
         return replace(self, cutoff=day)
 
     def read(self, table: str) -> DataFrame:
-        location = self._location(table)
+        locations = self._locations(table)
         if self.in_catalog:
-            return self.spark.sql(self._select(table, location))
-        rows = self.spark.read.schema(schema_of(table)).parquet(location)
+            return self.spark.sql(self._select(table, *locations))
+        rows = self.spark.read.schema(schema_of(table)).parquet(*locations)
         return rows.where(self._visible(table)) if self.cutoff else rows
 
+    def read_undeclared(self, table: str) -> DataFrame:
+        """A table with whatever columns it has."""
+        locations = self._locations(table)
+        return self.spark.table(*locations) if self.in_catalog else self.spark.read.parquet(*locations)
+
+    def pattern(self, table: str) -> str:
+        """The table's files for a stream to follow."""
+        location, *others = self._locations(table)
+        if others or self.in_catalog:
+            raise ValueError(f"only a single Parquet file or folder can be streamed, and {table} is neither")
+        return as_pattern(location)
+
     def as_sql(self, table: str, catalog: Catalog) -> str:
-        """The query that `read` stands for, for use in a view. Files get a name in `catalog` first."""
-        relation = self._location(table)
+        """The query that `read` stands for, for use in a view. Files get names in `catalog` first."""
+        relations = self._locations(table)
         if not self.in_catalog:
-            relation = catalog.define_external("sources", table, schema_of(table), relation)
-        return self._select(table, relation)
+            relations = [
+                catalog.define_external(SOURCE_NAMES_LAYER, f"{table}_{no}" if no else table, schema_of(table), path)
+                for no, path in enumerate(relations)
+            ]
+        return " UNION ALL ".join(self._select(table, relation) for relation in relations)
 
-    def _location(self, table: str) -> str:
+    def _locations(self, table: str) -> Sequence[str]:
         if table not in self.locations:
             raise LookupError(f"the raw table {table} has not been loaded")
         return self.locations[table]
@@ -85,3 +119,14 @@ class Sources:
 
     def _visible(self, table: str) -> str:
         return f"{LOADED_AT} < TIMESTAMP_NTZ '{self.cutoff}'" if self.cutoff and table in SOURCES else "true"
+
+
+def _site_names(prefix: str, names: Mapping[str, str] | None) -> dict[str, str]:
+    """What each raw table is called at a site."""
+    if unknown := set(names or ()).difference(COLUMNS):
+        raise ValueError(f"there is no raw table called {', '.join(sorted(unknown))}")
+    return {table: prefix + (names or {}).get(table, table) for table in COLUMNS}
+
+
+def _stored_tables(layer: str) -> list[Table]:
+    return [*(Table(layer, name) for name in SOURCES), *(Table(LOOKUP_LAYER, name) for name in LOOKUPS)]

@@ -127,7 +127,7 @@ COLUMNS = {**SOURCES, **LOOKUPS, "extract_lines": LINES, "lookup_lines": LINES}
 
 
 def schema_of(table: str) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items())
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in COLUMNS[table].items())
 
 
 def id_column(table: str) -> str:

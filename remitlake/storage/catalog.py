@@ -2,6 +2,8 @@
 
 import threading
 
+from pyspark.sql.types import StructType
+
 from remitlake.storage.store import Table, TableStore
 
 
@@ -42,17 +44,26 @@ class Catalog:
         self._spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         return table
 
+    def external_paths(self, layer: str) -> set[str]:
+        """The files that the names from `define_external` stand for."""
+        self._create_database(layer)
+        listed = self._spark.sql(f"SHOW TABLE EXTENDED IN {self._database(layer)} LIKE '*'").collect()
+        lines = (line for table in listed for line in table.information.splitlines())
+        return {line.removeprefix("Location: ") for line in lines if line.startswith("Location: ")}
+
     def expose(self, table: Table) -> str:
         """Point the table's name at its current version, with the same rows as `TableStore.read`."""
-        folders = self._store.published()[table.path].folders
-        files = [f"parquet.{quote_name(self._store.root.path(folder))}" for folder in folders]
+        version = self._store.published()[table.path]
+        files = [f"parquet.{quote_name(self._store.root.path(folder))}" for folder in version.folders]
         same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in table.key)
         parts = []
         for no, file in enumerate(files, 1):
             newer_keys = " UNION ".join(f"SELECT {', '.join(table.key)} FROM {newer}" for newer in files[no:])
             unless_replaced = f"ANTI JOIN ({newer_keys}) newer ON {same_key}" if table.key and newer_keys else ""
             parts.append(f"SELECT * FROM {file} older {unless_replaced}")
-        return self.define_view(table.layer, table.name, " UNION ALL ".join(parts))
+        names = StructType.fromDDL(version.schema).names
+        columns = ", ".join(f"{version.derived.get(name, quote_name(name))} AS {quote_name(name)}" for name in names)
+        return self.define_view(table.layer, table.name, f"SELECT {columns} FROM ({' UNION ALL '.join(parts)})")
 
     def _database(self, layer: str) -> str:
         return quote_name(f"{self.prefix}_{layer}")

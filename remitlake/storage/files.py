@@ -6,6 +6,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def as_pattern(location: str) -> str:
+    """A glob for just this location. A file stream refuses the path of a single file, but takes it as a pattern."""
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -17,7 +23,8 @@ class Folder:
         self.location = self._fs.makeQualified(path).toString()
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """The location of a name. One that is a full location already stays as it is."""
+        return name if ":/" in name else f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))

@@ -21,21 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators.joins import keyed_join, matching
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.stack import stack
 from remitlake.session import run_together, tune
 from remitlake.storage.files import Folder
 from remitlake.storage.scratch import scratch_dir
 
 _MANIFESTS = "_published/*.json"
+# A look-up reads at least one page of every column for each of its key ranges.
+_SORTED_FILES = {"parquet.page.row.count.limit": "2000"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place, and the `key` columns that merges match its rows on; null is a key value."""
+    """A table's place, and the `key` columns that merges match its rows on; null is a key value.
+
+    A table in which rows are looked up is written in the order of the text column `sorted_by`.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     @property
     def path(self) -> str:
@@ -49,6 +56,7 @@ class TableVersion:
     Attributes:
         folders: oldest first. The rows of a key are those in the newest folder that has it.
         progress: how far the writing job has come, published together with the rows.
+        derived: SQL for the columns that readers compute in place of the written values.
     """
 
     table: str
@@ -56,6 +64,11 @@ class TableVersion:
     key: list[str]
     folders: list[str]
     progress: Mapping[str, str | int] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    @staticmethod
+    def schema_of(rows: DataFrame) -> str:
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
     def with_folders(self, folders: Sequence[str]) -> Self:
         return replace(self, folders=list(folders))
@@ -71,22 +84,26 @@ class TableStore:
         self.spark = tune(spark)
         self.root = Folder(spark, root or scratch_dir(spark, "tables"))
         self._publishing = threading.Lock()
+        self._last_seen = 0
 
     def write(self, table: Table, rows: DataFrame) -> TableVersion:
         """Write rows to a new folder, which no reader sees until it is published."""
         folder = f"{table.path}/{uuid4().hex[:12]}"
-        rows.write.parquet(self.root.path(folder))
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        return TableVersion(table.path, schema, list(table.key), [folder])
+        writer = rows.write
+        if table.sorted_by:
+            # With the whole key in the order, a hot value is cut into several files.
+            order = dict.fromkeys([table.sorted_by, *table.key])
+            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**_SORTED_FILES)
+        writer.parquet(self.root.path(folder))
+        return TableVersion(table.path, TableVersion.schema_of(rows), list(table.key), [folder])
 
     def publish(self, *versions: TableVersion) -> None:
         """Make all of the versions current in one step."""
         with self._publishing:
-            latest = self.root.last(_MANIFESTS)
+            latest = self._latest_number()
             state = {**self._listed_in(latest), **{version.table: version for version in versions}}
-            number = int(PurePosixPath(latest).stem) + 1 if latest else 1
             manifest = json.dumps([asdict(version) for version in state.values()], indent=1)
-            self.root.create_text(_MANIFESTS.replace("*", f"{number:012d}"), manifest)
+            self.root.create_text(_manifest(latest + 1), manifest)
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write the tables side by side, then publish them together."""
@@ -94,7 +111,7 @@ class TableStore:
 
     def published(self) -> Mapping[str, TableVersion]:
         """The current version of every table, by path."""
-        return self._listed_in(self.root.last(_MANIFESTS))
+        return self._listed_in(self._latest_number())
 
     def current(self, table: Table) -> TableVersion | None:
         return self.published().get(table.path)
@@ -112,13 +129,18 @@ class TableStore:
 
     def scan(self, version: TableVersion) -> DataFrame:
         """The rows of a version, published or not."""
-        return self._without_replaced(self.all_written(version), version)
+        written = self.all_written(version)
+        return _without_replaced(written, written, version)
 
-    def look_up(self, table: Table, wanted: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-        """The rows that agree with some `wanted` row in the columns; None before the table exists."""
+    def look_up(self, table: Table, wanted: KeySet) -> DataFrame | None:
+        """The rows with the `wanted` values, in the table's key or in other columns; None before the table exists."""
         if not (version := self.current(table)):
             return None
-        return self._without_replaced(matching(self.all_written(version), wanted, columns, nulls_match=True), version)
+        written = self.all_written(version)
+        found = wanted.keep(written.where(wanted.ranges) if wanted.key[0] == table.sorted_by else written)
+        # A newer row of the same key has been found too, unless it can differ in the wanted columns.
+        rivals = found if set(wanted.key) <= set(table.key) else matching(written, found, table.key, nulls_match=True)
+        return _without_replaced(found, rivals, version)
 
     def all_written(self, version: TableVersion) -> DataFrame:
         """A plain scan of a version's folders, replaced rows included, with each row's `_folder_no`."""
@@ -137,13 +159,29 @@ class TableStore:
         ]
         return [self.root.path(name) for name in folders + self.root.find(_MANIFESTS)[:-1]]
 
-    def _listed_in(self, manifest: str | None) -> dict[str, TableVersion]:
-        entries = json.loads(self.root.read_text(manifest)) if manifest else []
+    def _latest_number(self) -> int:
+        """Count on from the last manifest seen, so that a long-running job does not list them all again and again."""
+        number = self._last_seen
+        if not self.root.exists(_manifest(number)):
+            listed = self.root.last(_MANIFESTS)
+            number = int(PurePosixPath(listed).stem) if listed else 0
+        while self.root.exists(_manifest(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+    def _listed_in(self, number: int) -> dict[str, TableVersion]:
+        entries = json.loads(self.root.read_text(_manifest(number))) if number else []
         return {entry["table"]: TableVersion(**entry) for entry in entries}
 
-    def _without_replaced(self, rows: DataFrame, version: TableVersion) -> DataFrame:
-        if version.key and len(version.folders) > 1:
-            merged_in = self.all_written(version).where("_folder_no > 0")
-            newest = merged_in.groupBy(*version.key).agg(F.max("_folder_no").alias("_newest"))
-            rows = keyed_join(rows, newest, version.key, nulls_match=True).where("_folder_no = ifnull(_newest, 0)")
-        return rows.drop("_folder_no", "_newest")
+
+def _manifest(number: int) -> str:
+    return _MANIFESTS.replace("*", f"{number:012d}")
+
+
+def _without_replaced(rows: DataFrame, rivals: DataFrame, version: TableVersion) -> DataFrame:
+    """The rows whose key none of the `rivals` has in a newer folder."""
+    if version.key and len(version.folders) > 1:
+        newest = rivals.where("_folder_no > 0").groupBy(*version.key).agg(F.max("_folder_no").alias("_newest"))
+        rows = keyed_join(rows, newest, version.key, nulls_match=True).where("_folder_no = ifnull(_newest, 0)")
+    return rows.drop("_folder_no", "_newest").withColumns({name: F.expr(sql) for name, sql in version.derived.items()})

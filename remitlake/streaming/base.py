@@ -1,21 +1,40 @@
 """What the streaming jobs share: reading their feeds, checkpoints and triggers.
 
 Loads can arrive months late and in any order, so no job uses a watermark. State per claim or
-payment is therefore never dropped, and is kept in stored tables rather than on the executors: a
-batch scans them for its own keys, and writes those keys' rows only.
+payment is therefore never dropped, and is kept in stored tables rather than on the executors. They are
+sorted, so a batch reads the ranges of its own keys, and it writes those keys' rows only.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from typing import ClassVar
+from datetime import date
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from remitlake.sources.schemas import schema_of
+from remitlake.sources.schemas import LOADED_AT, schema_of
 from remitlake.storage.store import Table, TableStore
 
 FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+class Period(NamedTuple):
+    """The loads from the day `start` up to but excluding the day `end`; either may be open."""
+
+    start: date | None = None
+    end: date | None = None
+
+    def restrict(self, loads: DataFrame) -> DataFrame:
+        for comparison, day in zip((">=", "<"), self, strict=True):
+            loads = loads.where(f"{LOADED_AT} {comparison} TIMESTAMP_NTZ '{day}'") if day else loads
+        return loads
+
+    @property
+    def suffix(self) -> str:
+        return "".join(f"_{word}_{day}" for word, day in zip(("from", "before"), self, strict=True) if day)
 
 
 class StreamJob(ABC):
@@ -41,21 +60,31 @@ class StreamJob(ABC):
         """Publish a batch's effect in one step. After a crash the same batch comes again."""
 
     def start(
-        self, folders: Mapping[str, str], *, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+        self,
+        folders: Mapping[str, str],
+        *,
+        every: str | None = None,
+        period: Period = Period(),
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> StreamingQuery:
-        """Resume from the saved progress, and poll at the interval `every` or stop once caught up."""
-        streams = (
-            self.open_feed(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), feed, folders[feed])
-            for feed in self.feeds
-        )
+        """Resume from the period's saved progress, and poll at the interval `every` or stop once caught up."""
+        options = {"maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
+        feeds = (self.open_feed(self.spark.readStream.options(**options), feed, folders[feed]) for feed in self.feeds)
         writer = (
-            self.transform(*streams)
+            self.transform(*map(period.restrict, feeds))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.store.root.path(f"_checkpoints/{self.table.name}"))
-            .foreachBatch(self.absorb)
+            .option("checkpointLocation", self.store.root.path(f"_checkpoints/{self.table.name}{period.suffix}"))
+            .foreachBatch(self._absorb_cached)
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, folders: Mapping[str, str]) -> None:
+    def catch_up(self, folders: Mapping[str, str], period: Period = Period()) -> None:
         """Process every file that has landed so far."""
-        self.start(folders).awaitTermination()
+        self.start(folders, period=period).awaitTermination()
+
+    def _absorb_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch has several readers, but its files are read once."""
+        try:
+            self.absorb(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()

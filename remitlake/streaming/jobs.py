@@ -1,7 +1,8 @@
 """The streaming jobs, run over a folder of stored Parquet sources until they have caught up.
 
-Those with `cutoffs` replay history as one delivery per period between the cut-off days. Each
-returns the table that it maintains under `output_dir`, or in scratch space without one.
+Those with `cutoffs` replay history period by period between the cut-off days. Each returns the
+table that it maintains under `output_dir`, or in scratch space without one. Run again with the same
+`output_dir`, a job continues where it stopped.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.models.star import StarSchema
 from remitlake.settings import DEFAULT_CUTOFFS, DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
 from remitlake.storage.store import TableStore
@@ -22,8 +24,7 @@ from remitlake.streaming.totals import DailyCash, OpenReceivables
 def stream_remittance_ingest(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Type the payment lines of files not seen before, setting malformed lines aside."""
     job = RemittanceIngest(TableStore(spark, output_dir))
-    # As a glob, the name may be a single file as well as a folder of files.
-    job.catch_up({"extract_lines": f"{source_dir}/{{extract_lines.parquet}}"})
+    job.catch_up({"extract_lines": Sources.from_folder(spark, source_dir).pattern("extract_lines")})
     return job.store.read(job.table)
 
 
@@ -42,11 +43,16 @@ def stream_daily_cash(
 
 
 def stream_denial_alerts(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Raise one alert for each costly denial as it arrives."""
-    sources = Sources.from_folder(spark, source_dir)
-    return replay(DenialAlerts(TableStore(spark, output_dir), sources.read("denial_codes")), sources, cutoffs)
+    star = StarSchema.over(spark, source_dir, settings)
+    return replay(DenialAlerts(TableStore(spark, output_dir), star.denial_codes), star.sources, cutoffs)
 
 
 def stream_claim_payment_match(

@@ -14,6 +14,7 @@ from remitlake.functions.denials import IMPACT_TIERS
 from remitlake.functions.labels import first_match
 from remitlake.models.facts import with_denial_reason
 from remitlake.models.staging import STG_CLAIMS, STG_DENIALS, STG_PAYMENTS
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import first_per_key, latest_loads
 from remitlake.operators.merge import merge
 from remitlake.operators.stack import stack
@@ -28,7 +29,7 @@ class _KeyedJob(StreamJob):
         """One row per key of the table."""
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.store.look_up(self.table, batch, self.table.key)
+        stored = self.store.look_up(self.table, KeySet(batch, self.table.key, nulls_match=True, cached=True))
         combined = self.combine(batch if stored is None else stack([stored, batch]))
         self.store.publish(merge(self.store, self.table, self.store.write(self.table, combined)))
 
@@ -37,7 +38,7 @@ class CurrentClaimLines(_KeyedJob):
     """The cleaned, latest load of every claim line."""
 
     feeds = ("claims",)
-    table = Table("live", "claim_lines", LINE_KEY)
+    table = Table("live", "claim_lines", LINE_KEY, sorted_by="claim_id")
 
     def transform(self, claims: DataFrame) -> DataFrame:
         return STG_CLAIMS.clean(claims)
@@ -50,7 +51,7 @@ class DenialAlerts(_KeyedJob):
     """One alert per denial, from its first load that was of high or critical impact."""
 
     feeds = ("denials",)
-    table = Table("live", "denial_alerts", DENIAL_KEY)
+    table = Table("live", "denial_alerts", DENIAL_KEY, sorted_by="denial_id")
 
     def __init__(self, store: TableStore, denial_codes: DataFrame):
         super().__init__(store)
@@ -81,7 +82,7 @@ class ClaimPaymentMatch(_KeyedJob):
     """
 
     feeds = ("claims", "payments")
-    table = Table("live", "claim_payment_match", CLAIM_KEY)
+    table = Table("live", "claim_payment_match", CLAIM_KEY, sorted_by="claim_id")
 
     def transform(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
         sightings = [

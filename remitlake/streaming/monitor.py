@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.functions.dates import days_between
+from remitlake.operators.merge import merge
 from remitlake.operators.stack import stack
 from remitlake.session import overridden
 from remitlake.sources.schemas import LOADED_AT, id_column
@@ -21,12 +22,12 @@ EVENT_DATES = {"claims": "submission_date", "payments": "payment_date", "denials
 class LoadMonitor(StreamJob):
     """Volume, missing ids, undated and late rows per feed and day of loading.
 
-    Spark's own state holds the counts: three small rows per day, so the table is replaced whole.
+    Spark's state holds the counts: three small rows per day, of which a batch replaces those that it changes.
     """
 
     feeds = tuple(EVENT_DATES)
-    table = Table("live", "load_monitor")
-    output_mode = "complete"
+    table = Table("live", "load_monitor", ("source_name", "load_date"))
+    output_mode = "update"
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         arrivals = stack(
@@ -53,4 +54,4 @@ class LoadMonitor(StreamJob):
             return super().start(folders, **options)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.publish(self.store.write(self.table, batch))
+        self.store.publish(merge(self.store, self.table, self.store.write(self.table, batch)))

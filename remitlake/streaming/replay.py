@@ -2,35 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from remitlake.functions.dates import moment
-from remitlake.session import run_together
 from remitlake.sources.reader import Sources
-from remitlake.sources.schemas import LOADED_AT
-from remitlake.streaming.base import StreamJob
+from remitlake.streaming.base import Period, StreamJob
 
 
 def replay(job: StreamJob, sources: Sources, cutoffs: Sequence[date]) -> DataFrame:
-    """Deliver the stored loads to the job's landing folders period by period; return its table.
+    """Stream the sources where they lie, one period of load times after the other; return the job's table.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, as it would on a
-    schedule. Live files can land in the same folders, `landing/<table>/<feed>` in its store, afterwards.
+    Each period has its own checkpoint. After a stop, finished periods therefore find nothing to do, and
+    the interrupted one resumes. Files that the sources have gained since are picked up as well.
     """
-    folders = {feed: job.store.root.path(f"landing/{job.table.name}/{feed}") for feed in job.feeds}
-    if job.store.current(job.table):
-        raise FileExistsError(f"{job.table.path} has been started already; a replay would deliver rows twice")
-
-    def deliver(feed: str, start: date | None, end: date | None) -> None:
-        loads = sources.loaded_before(end).read(feed)
-        period = loads.where(F.col(LOADED_AT) >= moment(start)) if start else loads
-        period.write.mode("append").parquet(folders[feed])
-
+    patterns = {feed: sources.pattern(feed) for feed in job.feeds}
     for start, end in pairwise([None, *sorted(cutoffs), None]):
-        run_together(job.spark, (partial(deliver, feed, start, end) for feed in job.feeds))
-        job.catch_up(folders)
+        job.catch_up(patterns, Period(start, end))
     return job.store.read(job.table)

@@ -6,7 +6,7 @@ the touched rows before and after a batch. Ledger and totals are published toget
 that comes again makes no difference.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from remitlake.functions.dates import days_between
 from remitlake.functions.decimals import or_zero, total, total_or_zero
 from remitlake.models.staging import STG_CLAIMS, STG_PAYMENTS
 from remitlake.operators.joins import keyed_join
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
 from remitlake.operators.merge import merge
 from remitlake.operators.stack import stack
@@ -33,14 +34,14 @@ class DailyCash(StreamJob):
 
     feeds = ("payments",)
     table = Table("live", "daily_cash", ("payer_id", "payment_date"))
-    _ledger = Table("live_state", "cash_payments", PAYMENT_KEY)
+    _ledger = Table("live_state", "cash_payments", PAYMENT_KEY, sorted_by="payment_id")
 
     def transform(self, payments: DataFrame) -> DataFrame:
         cleaned = STG_PAYMENTS.clean(payments)
         return cleaned.select(*PAYMENT_KEY, *self.table.key, "paid_amount", "allowed_amount", LOADED_AT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = _post(self.store, self._ledger, batch, batch, PAYMENT_KEY)
+        ledger = _post(self.store, self._ledger, batch, KeySet(batch, PAYMENT_KEY, cached=True))
         totals = _move_totals(self.store, self.table, self._cash(ledger.after), self._cash(ledger.before))
         self.store.publish(ledger.version, totals)
 
@@ -61,8 +62,9 @@ class OpenReceivables(StreamJob):
 
     feeds = ("claims", "payments")
     table = Table("live", "open_receivables")
-    _lines = Table("live_state", "receivable_lines", LINE_KEY)
-    _payments = Table("live_state", "receivable_payments", PAYMENT_KEY)
+    _lines = Table("live_state", "receivable_lines", LINE_KEY, sorted_by="claim_id")
+    _payments = Table("live_state", "receivable_payments", PAYMENT_KEY, sorted_by="claim_id")
+    _payments_by_id = Table("live_state", "receivable_payments_by_id", PAYMENT_KEY, sorted_by="payment_id")
     _by_day = Table("live_state", "receivables_by_day", ("payer_id", "submission_date"))
     _line_columns = (*LINE_KEY, "payer_id", "submission_date", "billed_amount", "claim_status", LOADED_AT)
     _payment_columns = (*PAYMENT_KEY, *CLAIM_KEY, "paid_amount", LOADED_AT)
@@ -79,17 +81,16 @@ class OpenReceivables(StreamJob):
         new_lines = batch.where(F.isnull("payment_id")).select(*self._line_columns)
         new_payments = batch.where(F.isnotnull("payment_id")).select(*self._payment_columns)
         # A corrected payment also changes the balance of the claim that it named until now.
-        if (corrected := self.store.look_up(self._payments, new_payments, PAYMENT_KEY)) is not None:
-            new_payments = _set_aside(self.store, self._payments, corrected).unionByName(new_payments)
-        claims = stack([new_lines, new_payments]).where(F.isnotnull("claim_id"))
-        postings = {self._lines: new_lines, self._payments: new_payments}
+        by_id = _post(self.store, self._payments_by_id, new_payments, KeySet(new_payments, PAYMENT_KEY, cached=True))
+        claims = KeySet(stack([new_lines, by_id.before, by_id.after]), CLAIM_KEY, cached=True)
+        postings = {self._lines: new_lines, self._payments: by_id.after}
         lines, payments = run_together(
-            self.spark, (partial(_post, self.store, *posting, claims, CLAIM_KEY) for posting in postings.items())
+            self.spark, (partial(_post, self.store, *posting, claims) for posting in postings.items())
         )
         now, then = self._open_by_day(lines.after, payments.after), self._open_by_day(lines.before, payments.before)
         by_day = _move_totals(self.store, self._by_day, now, then)
         bucketed = self.store.write(self.table, self._by_bucket(self.store.scan(by_day)))
-        self.store.publish(lines.version, payments.version, by_day, bucketed)
+        self.store.publish(lines.version, by_id.version, payments.version, by_day, bucketed)
 
     def _open_by_day(self, lines: DataFrame, payments: DataFrame) -> DataFrame:
         paid = payments.groupBy(*CLAIM_KEY).agg(total("paid_amount").alias("paid_amount"))
@@ -114,9 +115,9 @@ class _Posting(NamedTuple):
     after: DataFrame
 
 
-def _post(store: TableStore, ledger: Table, loads: DataFrame, scope: DataFrame, columns: Sequence[str]) -> _Posting:
-    """Merge loads into a ledger; `before` and `after` cover its rows that agree with `scope` in the columns."""
-    stored = store.look_up(ledger, scope, columns)
+def _post(store: TableStore, ledger: Table, loads: DataFrame, scope: KeySet) -> _Posting:
+    """Merge loads into a ledger; `before` and `after` cover its rows within `scope`."""
+    stored = store.look_up(ledger, scope)
     before = loads.where(F.lit(False)) if stored is None else _set_aside(store, ledger, stored)
     written = store.write(ledger, latest_loads(before.unionByName(loads), ledger.key))
     return _Posting(merge(store, ledger, written), before, store.scan(written))
@@ -124,7 +125,7 @@ def _post(store: TableStore, ledger: Table, loads: DataFrame, scope: DataFrame,
 
 def _set_aside(store: TableStore, ledger: Table, rows: DataFrame) -> DataFrame:
     """Keep looked-up rows for several readers. A stream may run for months, so they go where retention finds them."""
-    return store.scan(store.write(ledger, rows))
+    return store.scan(store.write(replace(ledger, sorted_by=None), rows))
 
 
 def _move_totals(store: TableStore, table: Table, added: DataFrame, withdrawn: DataFrame) -> TableVersion:

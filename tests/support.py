@@ -1,6 +1,8 @@
 """Building small source tables, and comparing results with their SQL definitions."""
 
 from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -8,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from remitlake import sql_definitions
-from remitlake.sources.schemas import COLUMNS
+from remitlake.sources.schemas import COLUMNS, LOADED_AT
+
+EARLY, LATE = datetime(2024, 2, 1), datetime(2025, 5, 1)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -21,6 +25,21 @@ ARROW_TYPES = {
 }
 
 
+def line(claim_id, loaded_at=EARLY, **fields) -> dict:
+    usual = {"claim_line_id": "1", "submission_date": date(2024, 1, 1), "billed_amount": Decimal(100)}
+    return {"claim_id": claim_id, LOADED_AT: loaded_at, **usual, **fields}
+
+
+def payment(payment_id, claim_id, loaded_at=EARLY, **fields) -> dict:
+    usual = {"payment_date": date(2024, 1, 20), "paid_amount": Decimal(40), "allowed_amount": Decimal(50)}
+    return {"payment_id": payment_id, "claim_id": claim_id, LOADED_AT: loaded_at, **usual, **fields}
+
+
+def denial(denial_id, claim_id, loaded_at=EARLY, **fields) -> dict:
+    usual = {"denial_date": date(2024, 1, 20), "denial_reason_code": "16", "denied_amount": Decimal(30)}
+    return {"denial_id": denial_id, "claim_id": claim_id, LOADED_AT: loaded_at, **usual, **fields}
+
+
 def write_rows(file: Path, table: str, rows) -> None:
     """Write dicts as a Parquet file of a raw table; the columns that a row omits are null."""
     schema = pa.schema((name, ARROW_TYPES[data_type]) for name, data_type in COLUMNS[table].items())

@@ -1,6 +1,6 @@
 """From delivered CSV files to the dashboard, through the command line."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -8,9 +8,10 @@ import pytest
 from remitlake.cli import main
 from remitlake.reports.dashboard import AGING_DISTRIBUTION
 from remitlake.sources.schemas import COLUMNS, LOADED_AT
+from remitlake.storage.store import Table
 from remitlake.streaming.ingest import RemittanceIngest
 from remitlake.streaming.totals import DailyCash
-from tests.support import tuples, write_rows
+from tests.support import denial, payment, tuples, write_rows, write_tables
 
 # A tiny delivery that passes every data test. People, insurers and numbers are made up.
 DELIVERY = {
@@ -29,13 +30,17 @@ DELIVERY = {
 
 
 def test_a_delivery_becomes_a_tested_warehouse_and_a_dashboard(spark, store, tmp_path):
-    for table, lines in DELIVERY.items():
-        (tmp_path / f"{table}_june.csv").write_text("\r\n".join([",".join(COLUMNS[table]), *lines]))
+    def deliver(name, delivery):
+        (tmp_path / name).mkdir()
+        for table, lines in delivery.items():
+            (tmp_path / name / f"{table}_{name}.csv").write_text("\r\n".join([",".join(COLUMNS[table]), *lines]))
+        return str(tmp_path / name)
 
     def run(*words):
         return main([*words, "--warehouse", store.root.location], spark)
 
-    assert run("load-sources", str(tmp_path)) == run("load-lookups", str(tmp_path)) == 0
+    june = deliver("june", DELIVERY)
+    assert run("load-sources", june) == run("load-lookups", june) == run("load-sources", june, "--append") == 0
     assert run("freshness", "--now", "2025-07-02T08:00") == 0
     assert run("freshness", "--now", "2025-07-02T08:00", "--error-hours", "47.5") == 1
     assert run("build", "--as-of", "2025-07-01", "--database", "cli") == 0
@@ -45,6 +50,16 @@ def test_a_delivery_becomes_a_tested_warehouse_and_a_dashboard(spark, store, tmp
     payers = spark.sql("SELECT payer_name, collection_rate_pct FROM cli_marts.mart_payer_performance")
     assert tuples(payers) == [("Example Mutual", 24)]
 
+    late_payment = "P2,C2,Y1,2025-05-30,30,30,0,0,eft,T2,2025-06-01 08:00:00"
+    late = deliver("late", {"payments": [late_payment], "denial_codes": ["16,Information is missing,Coding"]})
+    options = ["--as-of", "2025-07-01", "--database", "cli"]
+    assert run("backfill", late, *options) == run("restate-codes", late, *options) == 0
+    assert run("report", "--payer-categories", "government") == 0
+    assert store.read(Table("request", "payer_quadrants")).isEmpty()
+    assert store.read(Table("request", "denials_by_category")).first().denial_category == "Coding"
+    assert run("run", "payer_quadrants", "--payer-categories", "commercial", "--save", f"{tmp_path}/saved") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/saved").select("collection_rate")) == [(30,)]
+
 
 def test_a_single_job_takes_settings_and_saves_its_result(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "result")
@@ -54,6 +69,30 @@ def test_a_single_job_takes_settings_and_saves_its_result(spark, awkward_dir, tm
     assert tuples(overridden.distinct()) == [("22", "Ours")]
 
 
+def test_options_and_table_names_reach_the_job(spark, tmp_path):
+    folder = write_tables(tmp_path, payments=[payment("1", "A", payer_id="Y")])
+    write_rows(tmp_path / "refusals.parquet", "denials", [denial("1", "A")])
+
+    def run(job, *options):
+        assert main(["run", job, "--source-dir", folder, "--save", f"{tmp_path}/{job}", *options], spark) == 0
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    renamed = ["--source-table", "denials=refusals"]
+    assert tuples(run("fct_denials", *renamed, "--denial-category", "16=Ours").select("denial_category")) == [("Ours",)]
+    forecast = run("cash_forecast", "--first-week", "2024-02-05", "--weeks", "1")
+    assert tuples(forecast.select("week_start")) == [(date(2024, 2, 5),)]
+    assert run("appeal_overturn_model", *renamed, "--split", "2024-01-01").count() == 1
+    with pytest.raises(LookupError, match="payment_delay_model"):
+        run("payment_delay_model", "--no-retrain")
+
+
+@pytest.mark.parametrize("option", [["--as-of", "2025-07-01"], ["--split", "2025-01-01"], ["--store", "unused"]])
+def test_an_option_that_the_job_would_ignore_is_refused(spark, capsys, option):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "ar_rollforward", "--source-dir", "unused", *option], spark)
+    assert f"does not take {option[0]}" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("option", [["--aging", "60", "30"], ["--denial-category", "45"], ["--as-of", "July"]])
 def test_bad_settings_are_a_usage_error(option):
     with pytest.raises(SystemExit, match="2"):

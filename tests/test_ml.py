@@ -9,10 +9,11 @@ import pytest
 
 from remitlake.ml import jobs
 from remitlake.ml.outputs import ModelOutputs
+from remitlake.ml.scorecard import Scorecard
 from remitlake.ml.segments import FEATURES
 from remitlake.sources.schemas import LOADED_AT
 from tests.awkward import awkward_tables
-from tests.support import defined, tuples, write_tables
+from tests.support import defined, payment, tuples, write_tables
 
 SPLIT, SETTLED, FIRST_WEEK = date(2025, 1, 1), date(2025, 4, 1), date(2025, 4, 7)
 
@@ -157,3 +158,21 @@ def test_later_payments_never_affect_the_forecast(spark, awkward_dir, tmp_path):
     original, altered = (jobs.cash_forecast(spark, folder) for folder in (awkward_dir, altered_dir))
     assert tuples(original.drop("actual_paid")) == tuples(altered.drop("actual_paid").dropna())
     assert tuples(original) != tuples(altered)
+
+
+def test_a_payment_older_than_a_year_moves_the_forecast(spark, tmp_path):
+    def forecast(oldest):
+        amounts = {weeks: oldest if weeks == 60 else 100 + 50 * (weeks % 2) for weeks in range(1, 61)}
+        entries = [
+            payment(str(n), "A", payer_id="Y", payment_date=FIRST_WEEK - timedelta(weeks=n), paid_amount=Decimal(paid))
+            for n, paid in amounts.items()
+        ]
+        return jobs.cash_forecast(spark, write_tables(tmp_path, payments=entries)).first().forecast_paid
+
+    assert forecast(300) > forecast(100)
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark):
+    examples = spark.range(200).selectExpr("id", "string(id % 7) AS code", "id % 7 < id % 5 AS outcome")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        Scorecard(["code"], ["id"], "outcome", "id", diverged_after=1).train(examples)

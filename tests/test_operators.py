@@ -3,12 +3,13 @@ from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitlake.operators.components import label_components
 from remitlake.operators.joins import fan_out, keyed_join, matching, not_matching
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.skew import hot_groups
+from remitlake.operators.skew import heavy_groups, hot_groups
 from remitlake.operators.standings import with_standings
 from remitlake.operators.walk import walk_groups
 from remitlake.session import local_frame, tune
@@ -53,10 +54,12 @@ def test_a_join_to_a_narrowed_table_is_split_at_a_hot_key(tight, capsys):
     assert "skew=true" in final_plan(keyed_join(rows, narrowed, ["key"]), capsys)
 
 
-def test_fan_out_splits_a_hot_right_side_and_keeps_unmatched_rows(tight, capsys):
-    left = local_frame(tight, [("hot",), ("1",), ("absent",), (None,)], "key string")
-    split, plain = (fan_out(left, one_third_hot(tight, 30_000), ["key"], hot_right=hot) for hot in (True, False))
-    assert "skew=true" in final_plan(split, capsys)
+def test_fan_out_spreads_a_heavy_key_by_its_output_and_keeps_unmatched_rows(spark):
+    left = local_frame(spark, [*[("hot",)] * 5, ("1",), ("absent",), (None,)], "key string")
+    right = one_third_hot(spark, 60_000)
+    split, plain = (fan_out(left, right, ["key"], heavy) for heavy in (heavy_groups(right, ["key"]), None))
+    per_task = [row["count"] for row in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
     assert tuples(split) == tuples(plain)
 
 

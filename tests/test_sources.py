@@ -7,12 +7,15 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from remitlake.session import local_frame
 from remitlake.sources import loads
 from remitlake.sources.csv_records import CsvLayout
 from remitlake.sources.freshness import check_freshness
-from remitlake.sources.reader import LOOKUP_LAYER, Sources
+from remitlake.sources.onboarding import onboard
+from remitlake.sources.reader import LOOKUP_LAYER, RAW_LAYER, Sources
 from remitlake.sources.schemas import LOADED_AT, SOURCES
 from remitlake.storage.store import Table
 from tests.support import assert_same_rows, defined, tuples, write_tables
@@ -99,7 +102,8 @@ def test_only_accepted_lookup_lines_reach_the_lookups(spark, store, awkward_dir)
     contracts = Sources.from_store(store).read("payer_contracts")
     expected = verdicts.where("accepted AND source_name = 'payer_contracts'").select(*contracts.columns)
     assert_same_rows(contracts.toArrow(), expected.toArrow())
-    assert store.read(Table(LOOKUP_LAYER, loads.REJECTED_LINES)).count() == verdicts.where("NOT accepted").count() > 0
+    set_aside = store.read(Table(LOOKUP_LAYER, loads.REJECTED_LINES)).toPandas()["reject_reason"]
+    assert (set_aside != "unknown source").sum() == verdicts.where("NOT accepted").count() == len(set_aside) - 1 > 0
     with pytest.raises(LookupError, match="claims"):
         Sources.from_store(store).read("claims")
 
@@ -133,3 +137,57 @@ def test_freshness_compares_the_unrounded_age_across_a_clock_change(spark, tmp_p
         "procedure_codes": (None, "error"),
     }
     assert (outcome.ok, outcome.passed, outcome.failed) == (False, 4, 3)
+
+
+def test_a_file_that_is_named_after_no_table_stops_the_load(spark, tmp_path):
+    for name in ("payers_1.csv", "Payers_2.csv", "payers.txt"):
+        (tmp_path / name).write_text("Y1,,,,,,,2025-06-30 08:00:00")
+    with pytest.raises(ValueError, match="Payers_2.csv, payers.txt"):
+        loads.read_delivery(spark, str(tmp_path), SOURCES)
+
+
+def test_raw_lines_are_scanned_once(spark, store, awkward_dir):
+    lines, seen = Sources.from_folder(spark, awkward_dir).read("extract_lines"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    loads.load_sources(lines.mapInArrow(counted, lines.schema), store)
+    assert seen.value == lines.count()
+
+
+def test_a_second_delivery_is_appended_exactly_once(spark, store):
+    def deliver(*records):
+        rows = ((number, "payers", "payers.csv", record) for number, record in enumerate(records))
+        lines = local_frame(spark, rows, "line_id long, source_name string, file_name string, line string")
+        counts = loads.append_sources(loads.SortedLines(lines, loads.APPEND_LAYOUTS), store)
+        return counts.where("source_name = 'payers'").first()[1:]
+
+    june, july = "2025-06-01 00:00:00", "2025-07-01 00:00:00"
+    assert deliver(f"Y,first,,,,,,{june}") == (1, 0, 0)
+    second = [f"Y,known,,,,,,{june}", f"Y,second,,,,,,{july}", f"Y,repeated,,,,,,{july}", "Y,undated,,,,,,"]
+    assert [deliver(*second), deliver(*second)] == [(1, 2, 1), (0, 3, 1)]
+    assert tuples(Sources.from_store(store).read("payers").select("payer_name")) == [("first",), ("second",)]
+    assert store.read(Table(RAW_LAYER, loads.REJECTED_LINES)).count() == 1
+
+
+def test_a_sites_tables_are_mapped_and_profiled(spark, store, awkward_dir, caplog):
+    given = Sources.from_folder(spark, awkward_dir)
+    site = Sources.from_database(spark, "global_temp", "clinic_", {"payers": "carriers"})
+    for source in SOURCES.keys() - {"payers"}:
+        given.read(source).createOrReplaceGlobalTempView(f"clinic_{source}")
+    with pytest.raises(AnalysisException, match="clinic_carriers"):
+        onboard(site, {}, store)
+    assert not store.published()
+
+    carriers = given.read("payers").selectExpr("1 AS extra", *(f"string({name})" for name in SOURCES["payers"]))
+    carriers.drop("plan_type").withColumnRenamed("payer_id", "no.").createOrReplaceGlobalTempView("clinic_carriers")
+    profile = onboard(site, {"payers.payer_id": "no."}, store).where("source_name = 'payers'")
+    expected = given.read("payers").withColumn("plan_type", F.lit(None).cast("string")).toArrow()
+    assert_same_rows(Sources.from_store(store).read("payers").toArrow(), expected)
+    assert "missing columns ['plan_type'], extra columns ['extra']" in caplog.text
+    ids, figures = expected["payer_id"], {row.column_name: row[2:] for row in profile.collect()}
+    assert figures["payer_id"] == ("clinic_carriers", "no.", len(ids), ids.null_count, len(ids.drop_null().unique()))
+    assert figures["plan_type"] == ("clinic_carriers", None, len(ids), len(ids), 0)

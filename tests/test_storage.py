@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.session import local_frame
 from remitlake.storage.catalog import Catalog
@@ -64,11 +65,22 @@ def test_a_merge_replaces_all_rows_of_a_key_without_rewriting_the_others(store,
 
 
 def test_a_look_up_by_another_column_never_finds_a_replaced_row(store, rows):
-    wanted = rows((None, "y1", None))
-    assert store.look_up(KEYED, wanted, ["tag"]) is None
+    wanted = KeySet(rows((None, "y1", None)), ["tag"])
+    assert store.look_up(KEYED, wanted) is None
     merge_in(store, KEYED, rows(("a", "y1", 1), ("b", "y1", 2), ("c", "y2", 3)))
     merge_in(store, KEYED, rows(("b", "y2", 4), ("c", "y1", 5)))
-    assert tuples(store.look_up(KEYED, wanted, ["tag"])) == [("a", "y1", 1), ("c", "y1", 5)]
+    assert tuples(store.look_up(KEYED, wanted)) == [("a", "y1", 1), ("c", "y1", 5)]
+
+
+@pytest.mark.parametrize("step", [1, 7, 900, 10_000])
+def test_a_look_up_in_a_sorted_table_finds_few_or_many_keys(store, rows, step):
+    table, odd = Table("layer", "sorted", key=("id",), sorted_by="id"), [None, "", "it's \\", "～", "\U0001f600", "x" * 99]
+    ids = [*odd, *(f"claim-{n:05d}" for n in range(3000))]
+    merge_in(store, table, rows(*((name, "old", 0) for name in ids)))
+    merge_in(store, table, rows(*((name, "new", 0) for name in ids[::2])))
+    wanted = KeySet(rows(*((name, None, None) for name in [*odd, *ids[::step], "absent"])), ["id"], nulls_match=True)
+    assert tuples(store.look_up(table, wanted)) == tuples(wanted.keep(store.read(table)))
+    assert store.look_up(table, wanted).count() == len({*odd, *ids[::step]})
 
 
 @pytest.mark.parametrize("table", [KEYED, PLAIN], ids=lambda table: table.name)

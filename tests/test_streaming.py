@@ -1,6 +1,7 @@
 """The streaming tables do not depend on arrival order, batch boundaries or crashes."""
 
 import random
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,7 +70,28 @@ def test_ingesting_again_adds_neither_loaded_nor_rejected_lines(spark, store, aw
     assert store.read(RemittanceIngest.rejects).dropna().count() == expected["rejected_rows"]
 
 
-def test_history_is_not_replayed_into_a_running_table(spark, store, awkward_dir):
-    jobs.stream_load_monitor(spark, awkward_dir, output_dir=store.root.location, cutoffs=())
-    with pytest.raises(FileExistsError):
-        jobs.stream_load_monitor(spark, awkward_dir, output_dir=store.root.location, cutoffs=())
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_remittance_ingest"])
+def test_a_stopped_replay_resumes_and_a_finished_one_changes_nothing(spark, store, awkward_dir, monkeypatch, name):
+    def run(publications=None):
+        """Run the job with a store that goes down after so many publications."""
+        made = count()
+
+        class FailingStore(TableStore):
+            def publish(self, *versions):
+                if next(made) == publications:
+                    raise RuntimeError("power cut")
+                super().publish(*versions)
+
+        def store_at(session, root):
+            return (FailingStore if root == store.root.location else TableStore)(session, root)
+
+        monkeypatch.setattr(jobs, "TableStore", store_at)
+        return getattr(jobs, name)(spark, awkward_dir, output_dir=store.root.location)
+
+    for publications in (0, 1):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run(publications)
+    assert_same_rows(run().toArrow(), defined(name, awkward_dir))
+    finished = store.published()
+    run()
+    assert store.published() == finished

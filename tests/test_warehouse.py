@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -8,29 +8,21 @@ from remitlake.models.staging import STG_CLAIMS
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import BUILT_AT, LAYER_OF, RUN_NO, Build, Warehouse
 from remitlake.plans import jobs
+from remitlake.plans.deliveries import backfill_delivery
 from remitlake.plans.drill import interrupted_refresh
 from remitlake.plans.gated import gated_build
 from remitlake.plans.refresh import Mode, next_version, past_runs, refresh
 from remitlake.settings import DEFAULT_CUTOFFS, DEFAULT_SETTINGS, Settings
-from remitlake.sources.reader import Sources
+from remitlake.sources import loads
+from remitlake.sources.reader import RAW_LAYER, Sources
 from remitlake.sources.schemas import LOADED_AT
-from tests.support import assert_same_rows, defined, tuples, write_rows, write_tables
-
-EARLY, LATE = datetime(2024, 2, 1), datetime(2025, 5, 1)
-
-
-def line(claim_id, loaded_at=EARLY, **fields):
-    usual = {"claim_line_id": "1", "submission_date": date(2024, 1, 1), "billed_amount": Decimal(100)}
-    return {"claim_id": claim_id, LOADED_AT: loaded_at, **usual, **fields}
-
-
-def payment(payment_id, claim_id, loaded_at=EARLY):
-    paid = {"payment_date": date(2024, 1, 20), "paid_amount": Decimal(40), "allowed_amount": Decimal(50)}
-    return {"payment_id": payment_id, "claim_id": claim_id, LOADED_AT: loaded_at, **paid}
+from remitlake.storage.store import Table
+from tests.awkward import awkward_tables
+from tests.support import EARLY, LATE, assert_same_rows, defined, line, payment, tuples, write_rows, write_tables
 
 
 def update(warehouse, run, mode, fact=tables.FCT_CLAIMS):
-    warehouse.store.publish(next_version(Build(warehouse, StarSchema(*run)), fact, mode))
+    warehouse.publish(next_version(Build(warehouse, StarSchema(*run)), fact, mode))
 
 
 def test_a_failed_run_exposes_nothing_and_a_restart_or_full_refresh_completes_it(spark, store, awkward_dir):
@@ -57,7 +49,6 @@ def test_a_failed_run_exposes_nothing_and_a_restart_or_full_refresh_completes_it
     assert [store.current(fact).folders for fact in tables.MERGED_FACTS] == files
 
     refresh(restarted, *last, "full")
-    restarted.expose_tables()
     for name, layer in LAYER_OF.items():
         published = spark.table(f"recovery_{layer}.{name}")
         assert_same_rows(published.drop(RUN_NO, BUILT_AT).toArrow(), defined(name, awkward_dir))
@@ -85,7 +76,7 @@ def test_catching_up_rewrites_just_the_lines_that_something_happened_to(spark, s
         update(Warehouse(store), run, Mode.CATCH_UP)
     fact = store.read(tables.FCT_CLAIMS)
     assert_same_rows(fact.drop(RUN_NO, BUILT_AT).toArrow(), defined("fct_claims", folder))
-    assert tuples(fact.where("run_no = 1").select("claim_id")) == [("settled",)]
+    assert tuples(fact.where("run_no = 1").select("claim_id")) == [("settled",), ("unpaid",)]
 
 
 @pytest.mark.parametrize("fact", [tables.FCT_DENIALS, tables.FCT_PAYMENTS], ids=lambda fact: fact.name)
@@ -142,7 +133,7 @@ def test_a_failed_model_holds_back_only_what_needs_it(spark, store, tmp_path):
     # One payment on two lines repeats its key in the payment fact.
     folder = write_tables(tmp_path, claims=[line("A"), line("A", claim_line_id="2")], payments=[payment("1", "A")])
     outcome = gated_build(Warehouse(store), Sources.from_folder(spark, folder))
-    troubled = outcome.report.where("status <> 'passed'")
+    troubled = outcome.report.where("status <> 'passed'").select("model_name", "status", "row_count", "blocking_tests")
     assert tuples(troubled) == [("fct_payments", "failed", 2, 1), ("mart_payer_performance", "skipped", None, None)]
     assert (outcome.ok, outcome.passed) == (False, 9)
     assert store.read(tables.FCT_PAYMENTS).count() == 2
@@ -155,3 +146,89 @@ def test_a_backfill_replaces_its_month_ends_and_keeps_the_others(spark, store, a
     jobs.aging_month_end_backfill(spark, awkward_dir, settings=Settings(date(2025, 6, 15)), months=23, **options)
     history = jobs.aging_month_end_backfill(spark, awkward_dir, months=months, **options)
     assert_same_rows(history.toArrow(), defined("aging_month_end_backfill", awkward_dir))
+
+
+def assert_names_read_their_tables(warehouse):
+    unused = tuple(f"{path.removeprefix('file:')}/" for path in warehouse.store.unused_paths())
+    for table in filter(warehouse.store.current, tables.MODEL_TABLES):
+        view = warehouse.spark.table(warehouse.catalog.name_of(table.layer, table.name))
+        assert_same_rows(view.toArrow(), warehouse.store.read(table).toArrow())
+        assert not any(file.removeprefix("file://").startswith(unused) for file in view.inputFiles())
+
+
+def test_sql_names_follow_every_kind_of_refresh(spark, store, awkward_dir):
+    warehouse, cutoffs = Warehouse(store), [date(2024, 6, 1), *DEFAULT_CUTOFFS]
+    runs = past_runs(Sources.from_folder(spark, awkward_dir), DEFAULT_SETTINGS, cutoffs)
+    for run, mode in zip(runs, (Mode.CATCH_UP, Mode.CATCH_UP, Mode.INCREMENTAL, Mode.FULL), strict=True):
+        refresh(warehouse, *run, mode)
+        assert_names_read_their_tables(warehouse)
+
+
+def test_a_bad_merged_batch_holds_back_its_marts_until_it_is_allowed(spark, store, tmp_path):
+    served = {"service_date": date(2024, 1, 1)}
+    claims = [*(line(name, **served) for name in "ABC"), line("bad", LATE, billed_amount=Decimal(-1), **served)]
+    warehouse, sources = Warehouse(store), Sources.from_folder(spark, write_tables(tmp_path, claims=claims))
+    assert gated_build(warehouse, sources.loaded_before(date(2025, 1, 1)), mode=Mode.INCREMENTAL).ok
+    mart = store.current(tables.MART_REVENUE_KPIS)
+
+    blocked = gated_build(warehouse, sources, mode=Mode.INCREMENTAL, allowance_pct=Decimal("24.9"))
+    assert tuples(blocked.report.where("status <> 'passed'")) == [
+        ("fct_aging", "skipped", 3, 300, None, None),
+        ("fct_claims", "failed", 4, 0, 1, 1),
+        ("mart_payer_performance", "skipped", 1, 0, None, None),
+        ("mart_revenue_kpis", "skipped", 1, 0, None, None),
+    ]
+    assert not blocked.ok and store.current(tables.MART_REVENUE_KPIS) == mart
+    assert len(store.current(tables.FCT_CLAIMS).folders) == 2
+    assert_names_read_their_tables(warehouse)
+
+    assert gated_build(warehouse, sources, mode=Mode.INCREMENTAL, allowance_pct=25).ok
+    assert warehouse.model("mart_revenue_kpis").first().gross_charges == 299
+
+
+def test_a_gated_refresh_that_allows_everything_equals_the_plain_one(spark, awkward_dir):
+    found = jobs.warehouse_gated_refresh(spark, awkward_dir, allowances_pct=[100] * 3)
+    expected = defined("warehouse_incremental_run", awkward_dir)
+    expected = expected.filter([layer != "staging" for layer in expected["layer"].to_pylist()]).drop("layer")
+    assert_same_rows(found.select(*expected.column_names).toArrow(), expected)
+
+
+def assert_equals_a_rebuild(warehouse, *models):
+    rebuilt = StarSchema(Sources.from_store(warehouse.store))
+    for name in models:
+        assert_same_rows(warehouse.model(name).toArrow(), rebuilt.model(name).toArrow())
+
+
+def test_a_back_dated_delivery_is_appended_once_and_merged_into_the_facts(spark, store, tmp_path):
+    folder = write_tables(tmp_path, **{**awkward_tables(seed=1), "extract_lines": awkward_tables(2)["extract_lines"]})
+    warehouse, given = Warehouse(store), Sources.from_folder(spark, folder)
+    first, again = (
+        jobs.warehouse_delivery_backfill(spark, folder, output_dir=store.root.location).toPandas() for _ in range(2)
+    )
+    assert_equals_a_rebuild(warehouse, *LAYER_OF)
+    assert all(len(store.current(fact).folders) > 1 for fact in tables.MERGED_FACTS)
+
+    first, again = (report.set_index("table_name").sort_index() for report in (first, again))
+    assert first[["row_count", "control_total"]].equals(again[["row_count", "control_total"]])
+    assert len(first) == 25 and again["appended_rows"].sum() == 0 < first["appended_rows"].min()
+    for loaded in defined("source_extract_load", folder).to_pylist():
+        counts = first.loc[loaded["source_name"]]
+        assert counts["row_count"] == given.read(loaded["source_name"]).count() + counts["appended_rows"]
+        assert counts["appended_rows":].sum() == loaded["loaded_rows"] + loaded["rejected_rows"]
+    assert store.read(Table(RAW_LAYER, loads.REJECTED_LINES)).where("reject_reason = 'unknown source'").count() == 1
+
+
+def test_a_backfill_completes_a_delivery_that_stopped_after_its_append(spark, store, sample_dir):
+    warehouse, given = Warehouse(store), Sources.from_folder(spark, sample_dir)
+    given.register_in(store)
+    refresh(warehouse, Sources.from_store(store))
+    loads.append_sources(loads.SortedLines(given.read("extract_lines"), loads.APPEND_LAYOUTS), store)
+    backfill_delivery(warehouse, given.read("extract_lines"))
+    assert_equals_a_rebuild(warehouse, *(fact.name for fact in tables.MERGED_FACTS))
+
+
+def test_a_new_code_edition_restates_the_fact_and_the_mart(spark, store, sample_dir):
+    jobs.denial_code_restatement(spark, sample_dir, output_dir=store.root.location)
+    Sources.from_folder(spark, sample_dir).register_in(store)
+    assert_equals_a_rebuild(Warehouse(store), "fct_denials", "mart_denial_summary")
+    assert tuples(store.read(tables.FCT_DENIALS).select(RUN_NO).distinct()) == [(1,), (2,)]
