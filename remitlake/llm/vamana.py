@@ -94,19 +94,26 @@ def range_search(
     """Blocks of (query, vector) numbers within `radius`. `starts` has a row for each query.
 
     A greedy search finds the query's neighbourhood. From there the range is expanded through every
-    vector that lies inside the radius, so the number of results is not limited by the beam.
+    vector that lies inside the radius, so the number of results is not limited by the beam. This follows
+    edges in both directions: near copies all point to their original, which has no room to point back.
     """
+    tails, slots = np.nonzero(graph >= 0)
+    heads = graph[tails, slots]
+    # Only an edge no longer than the diameter can join two results.
+    short = _distances(vectors, tails, vectors, heads) <= 4 * radius
+    tails, heads = np.concatenate([tails[short], heads[short]]), np.concatenate([heads[short], tails[short]])
+    tails = tails[np.argsort(heads)]
+    targets, first_edges = np.unique(np.sort(heads), return_index=True)
     for first in range(0, len(queries), _BLOCK):
         block = queries[first : first + _BLOCK]
         _, seen = greedy_search(vectors, graph, starts[first : first + _BLOCK], block, beam)
-        query, vector = np.nonzero(seen <= radius)
-        while len(query):
-            reached = np.zeros(seen.shape, bool)
-            for neighbours in graph.T:
-                reached[query, neighbours[vector]] = True
-            query, vector = np.nonzero(reached & (seen == np.inf))
-            seen[query, vector] = distances = _distances(block, query, vectors, vector)
-            query, vector = query[distances <= radius], vector[distances <= radius]
+        frontier = seen <= radius
+        while len(tails) and frontier.any():
+            reached = np.logical_or.reduceat(frontier.take(tails, axis=1), first_edges, axis=1)
+            query, target = np.nonzero(reached & (seen[:, targets] == np.inf))
+            seen[query, targets[target]] = distances = _distances(block, query, vectors, targets[target])
+            frontier[:] = False
+            frontier[query, targets[target]] = distances <= radius
         query, vector = np.nonzero(seen <= radius)
         yield first + query, vector
 
