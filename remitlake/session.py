@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # The JVM never compiles a longer method, and the widest marts would otherwise generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch for a Python worker is held several times over, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
