@@ -20,13 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from remitlake.llm.html_templates import DISORDERED, OUTERMOST, SlotProfile, class_shapes, main_places, slots_of
-from remitlake.llm.html_tokens import TEXT, tokenize
+from remitlake.llm.html_tokens import TEXT, WRAPPER, tokenize
 from remitlake.llm.words import strings
 from remitlake.operators.joins import keyed_join
 from remitlake.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _TOKENS = "roles array<long>, kinds array<byte>, prose array<int>, linked array<int>, texts array<string>"
+_TALLY = "array<struct<role long, is_text boolean, times int, prose_share float>>"
 
 
 @dataclass(frozen=True)
@@ -78,28 +79,30 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
 def equivalence_classes(parsed: DataFrame, evidence: Evidence) -> DataFrame:
     """The large and frequent classes: `host`, `class`, its tokens' `roles` and the number of its `pages`."""
 
-    def tally(roles, kinds) -> list[tuple[int, bool, int]]:
-        counts = Counter(zip(roles, kinds, strict=True))
+    def tally(roles, kinds, prose) -> list[tuple[int, bool, int, float]]:
         # The page itself is a token too, whose vector counts the host's pages.
-        return [(OUTERMOST, False, 1), *((role, kind == TEXT, times) for (role, kind), times in counts.items())]
+        counts, total = Counter([(OUTERMOST, WRAPPER, 0), *zip(roles, kinds, prose, strict=True)]), sum(prose) or 1
+        return [(role, kind == TEXT, times, times * size / total) for (role, kind, size), times in counts.items()]
 
-    tallied = _per_page(tally, "array<struct<role long, is_text boolean, times int>>", "roles", "kinds")
+    tallied = _per_page(tally, _TALLY, "roles", "kinds", "prose")
     occurrences = parsed.select("host", "page", F.inline_outer(tallied))
     vectors = occurrences.groupBy("host", "role", "is_text").agg(
         F.count("*").alias("pages"),
         F.sum(F.shiftright(F.xxhash64("page", "times"), 32)).alias("checksum"),
         (F.min("page") != F.max("page")).alias("varied"),
+        F.avg("prose_share").alias("prose_share"),
     )
     fewest_pages = F.when(F.col("is_text"), evidence.text_pages).otherwise(evidence.pages)
     vectors = materialize(vectors.where(F.col("varied") & (F.col("pages") >= fewest_pages)))
     hosts = vectors.where(F.col("role") == OUTERMOST).select("host", F.col("pages").alias("host_pages"))
     frequent = keyed_join(vectors.where(F.col("role") != OUTERMOST), hosts, ["host"])
     frequent = frequent.where(F.col("pages") >= evidence.page_share * F.col("host_pages"))
+    # Texts that recur without markup of their own, or that fill a minority of the pages, are a copied article.
+    fills_some = (F.sum("prose_share") > 0.5) & (2 * F.col("pages") <= F.max("host_pages"))
     classes = frequent.groupBy("host", "pages", F.xxhash64("pages", "checksum").alias("class")).agg(
-        F.collect_list("role").alias("roles"), F.bool_and("is_text").alias("only_text")
+        F.collect_list("role").alias("roles"), (F.bool_and("is_text") | fills_some).alias("copied")
     )
-    # Texts that recur together without markup of their own are a copied article, not a template.
-    return classes.where((F.size("roles") >= evidence.size) & ~F.col("only_text")).drop("only_text")
+    return classes.where((F.size("roles") >= evidence.size) & ~F.col("copied")).drop("copied")
 
 
 def deduce_templates(parsed: DataFrame, evidence: Evidence) -> DataFrame:

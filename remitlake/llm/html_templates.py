@@ -6,6 +6,7 @@ slot is named by the role of the token before it, and holds data or whole occurr
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from remitlake.llm.html_tokens import ARTICLE, END, FURNITURE, HEADLINE, MAIN, SECTION, TEXT, WRAPPER
@@ -47,7 +48,7 @@ def class_shapes(roles: Sequence[int], class_of: Mapping[int, int], rank: Mappin
         shapes[group] = abs(hash(order))
         for occurrence in occurrences:
             outer = slot_at[occurrence[0]]
-            for start, end in zip(occurrence, occurrence[1:], strict=False):
+            for start, end in pairwise(occurrence):
                 slot_at[start:end] = [start if slot == outer else slot for slot in slot_at[start:end]]
     return shapes
 
@@ -74,23 +75,32 @@ class _Outline:
     """The nesting of a page's elements, each known by the place of its start tag; -1 is the page itself."""
 
     def __init__(self, kinds: Sequence[int]):
-        self.end = {-1: len(kinds)}
-        self.wrapper, self.article, self.main, self.headline, self.furniture = ({-1: -1} for _ in range(5))
-        nearest = {ARTICLE: self.article, MAIN: self.main, HEADLINE: self.headline, FURNITURE: self.furniture}
-        self.parent, current = [], -1
+        self.kinds, self.parent, self.end = kinds, [], {-1: len(kinds)}
+        current = -1
         for place, kind in enumerate(kinds):
             self.parent.append(current)
             if kind == END:
                 self.end[current], current = place, self.parent[current]
             elif kind != TEXT:
-                self.wrapper[place] = place if kind >= WRAPPER else self.wrapper[current]
-                for marked, around in nearest.items():
-                    around[place] = place if kind == marked else around[current]
                 current = place
 
     def holds(self, element: int, place: int) -> bool:
         return element <= place < self.end[element]
 
+    def elements(self, *kinds: int) -> set[int]:
+        return {place for place, kind in enumerate(self.kinds) if kind in kinds}
+
+    def nearest(self, elements: set[int]) -> list[int]:
+        """For every place, the innermost of these elements around it."""
+        around: list[int] = []
+        for parent in self.parent:
+            around.append(parent if parent < 0 or parent in elements else around[parent])
+        return around
+
+    def inside(self, kind: int, places: Sequence[int]) -> list[int]:
+        around = self.nearest(self.elements(kind))
+        return [place for place in places if around[place] >= 0]
+
 
 def main_places(
     kinds: Sequence[int], prose: Sequence[int], slots: Mapping[int, int], profiles: Mapping[int, SlotProfile]
@@ -101,34 +111,51 @@ def main_places(
     Menus, and what the markup itself calls furniture, never count.
     """
     outline = _Outline(kinds)
-    parent = outline.parent
+    texts = _outside_furniture(outline, prose)
     menus = {slot for slot, (text, links) in profiles.items() if links > _MENU_LINK_SHARE * (text + links)}
-    data = [at for at, slot in slots.items() if slot not in menus and outline.furniture[parent[at]] < 0]
-    headline = [at for at in data if outline.headline[parent[at]] >= 0][:1]
-    marked = ([at for at in data if around[parent[at]] >= 0] for around in (outline.article, outline.main))
-    candidates = next(filter(None, marked), data)
-    if not candidates:
+    data = [at for at in texts if at in slots and slots[at] not in menus]
+    candidates = outline.inside(ARTICLE, data)
+    if not candidates and outline.inside(HEADLINE, article := outline.inside(ARTICLE, texts)):
+        # An article that all of a host's pages carry has become part of their template.
+        return article
+    if not (candidates := candidates or outline.inside(MAIN, data) or data):
         return []
 
-    filled, weights = Counter(), Counter()
+    filled = Counter()
     for at in candidates:
         filled[slots[at]] += prose[at]
-    for at in candidates:
-        slot, wrapper = slots[at], outline.wrapper[parent[at]]
-        weight = prose[at] and prose[at] * (profiles[slot].prose / filled[slot] if slot in profiles else 1)
-        weights[wrapper] += weight
-        if wrapper == parent[at] >= 0:
-            # A wrapper with bare text may be a paragraph of the wrapper around it.
-            weights[outline.wrapper[parent[wrapper]]] += weight / 2
-
-    region = max(weights, key=weights.get)
-    while region >= 0 and kinds[region] == SECTION and outline.wrapper[parent[region]] >= 0 and not (
-        headline and outline.holds(region, headline[0])
-    ):
-        region = outline.wrapper[parent[region]]
-    above_headline = outline.wrapper[parent[headline[0]]] if headline else -1
-    if outline.article[region] >= 0:
-        region = outline.article[region]
-    elif above_headline >= 0 and outline.holds(above_headline, region):
-        region = above_headline
+    scale = {slot: profiles[slot].prose / size for slot, size in filled.items() if size and slot in profiles}
+    headline = (outline.inside(HEADLINE, candidates) or outline.inside(HEADLINE, data))[:1]
+    region = _region(outline, {at: prose[at] * scale.get(slots[at], 1) for at in candidates}, headline)
     return [at for at in data if outline.holds(region, at) or at in headline]
+
+
+def _outside_furniture(outline: _Outline, prose: Sequence[int]) -> list[int]:
+    """A page's other texts. An element with a headline and most of the prose is a frame, whatever it is called."""
+    headlines, before = outline.elements(HEADLINE), list(accumulate(prose, initial=0))
+
+    def is_frame(element: int) -> bool:
+        most_prose = 2 * (before[outline.end[element]] - before[element]) > before[-1]
+        return most_prose and any(outline.holds(element, headline) for headline in headlines)
+
+    around = outline.nearest({element for element in outline.elements(FURNITURE) if not is_frame(element)})
+    return [at for at, kind in enumerate(outline.kinds) if kind == TEXT and around[at] < 0]
+
+
+def _region(outline: _Outline, weights: Mapping[int, float], headline: Sequence[int]) -> int:
+    """The wrapper with the heaviest texts, widened to the article of which it is a part."""
+    wrapper, totals = outline.nearest(outline.elements(WRAPPER, SECTION, MAIN, ARTICLE)), Counter()
+    for at, weight in weights.items():
+        totals[wrapper[at]] += weight
+        if wrapper[at] == outline.parent[at] >= 0:
+            # A wrapper with bare text may be a paragraph of the wrapper around it.
+            totals[wrapper[wrapper[at]]] += weight / 2
+    region = max(totals, key=totals.get)
+    if region >= 0 and (article := outline.nearest(outline.elements(ARTICLE))[region]) >= 0:
+        return article
+    for at in headline:
+        if wrapper[at] >= 0 and outline.holds(wrapper[at], region):
+            return wrapper[at]
+    while region >= 0 and outline.kinds[region] == SECTION:
+        region = wrapper[region]
+    return region
