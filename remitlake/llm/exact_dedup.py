@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.llm.frames import broadcast_if_few, fingerprint, text_or_empty
 from remitlake.session import overridden
-from remitlake.storage.files import Folder
+from remitlake.storage.files import Folder, as_pattern
 from remitlake.storage.scratch import materialize, scratch_dir
+from remitlake.streaming.base import ANY_FILE_AGE
 
 _STATE_STORE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -51,16 +52,13 @@ class DedupStream:
         digest: Callable[[Column], Column] = sha256,
         files_per_batch: int | None = None,
     ):
-        self._spark, self._source, self._store, self._digest = spark, source.rstrip("/"), Folder(spark, store), digest
+        self._spark, self._source, self._store, self._digest = spark, source, Folder(spark, store), digest
         self._schema = spark.read.parquet(source).select("doc_id", "text").schema
-        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._options = ANY_FILE_AGE | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="5 minutes"`."""
-        parent, slash, name = self._source.rpartition("/")
-        # A file stream refuses the path of a single file, but takes it as a pattern.
-        pattern = f"{parent}{slash}{{{name}}}"
-        files = self._spark.readStream.schema(self._schema).options(**self._options).parquet(pattern)
+        files = self._spark.readStream.schema(self._schema).options(**self._options).parquet(as_pattern(self._source))
         # Both branches reuse this exchange, so each text is read and hashed once.
         arrivals = self._arrivals(files).repartition("entry")
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
