@@ -7,6 +7,7 @@ The curve also sees how far the text compresses at all: a margin near zero is no
 of prose, but also for a text that only repeats itself and needs no dictionary.
 """
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,15 +106,16 @@ def platt_scaling(measures: np.ndarray, labels: np.ndarray, counts: np.ndarray)
         while loss(curve + step) >= loss(curve) and np.abs(step).max() > 1e-6:
             step /= 2
         curve += step
-    return float(curve[0]), float(curve[1])
+    return curve.tolist()
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, texts, k=256, d=8, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # Too few texts to select from: zstandard then takes plain content as a dictionary.
-        return b"\n".join(texts)[-size:]
+    """The texts' most typical passages. With too little to select from, their plain content serves as a dictionary."""
+    content = b"\n".join(texts)
+    if len(content) > 2 * size:
+        with suppress(zstandard.ZstdError):
+            return zstandard.train_dictionary(size, texts, k=256, d=8, level=_LEVEL).as_bytes()
+    return content[-size:]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
