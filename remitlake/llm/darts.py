@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ELEMENTS_AT_ONCE = 1 << 16
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(darts) for darts in range(16)))
 _POISSON_EDGES = np.array([int(share * 2**64) for share in _POISSON_CDF], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -48,8 +49,10 @@ def signatures(sets: Sequence[WeightedSet], size: int) -> np.ndarray:
     # So many darts fill every coordinate of most sets. The others look twice as far, until they are full.
     darts = size * (math.log(size) + 2)
     while len(owner):
-        for at, coordinate, rank in _hits(element, weight, darts / total[owner], size):
-            np.minimum.at(earliest.reshape(-1), owner[at] * size + coordinate, rank)
+        for first in range(0, len(owner), _ELEMENTS_AT_ONCE):
+            part = slice(first, first + _ELEMENTS_AT_ONCE)
+            for at, coordinate, rank in _hits(element[part], weight[part], darts / total[owner[part]], size):
+                np.minimum.at(earliest.reshape(-1), owner[part][at] * size + coordinate, rank)
         unfilled = np.isinf(earliest).any(axis=1)[owner]
         owner, element, weight, darts = owner[unfilled], element[unfilled], weight[unfilled], 2 * darts
     return earliest

@@ -19,6 +19,7 @@ import pandas as pd
 
 from remitlake.llm.words import word_hashes
 
+_PLACES_AT_ONCE = 8192
 _BATCH_TEXTS = 32
 # A small sample gets more epochs, until they make this many steps or this many words.
 _ENOUGH_STEPS, _ENOUGH_WORDS = 400, 10_000_000
@@ -60,8 +61,13 @@ class TextCnn:
     def predict(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for each text of word buckets."""
         rows, starts = self.lay_out(texts)
-        pooled = np.maximum.reduceat(self.convolve(self.embeddings.take(rows, axis=0)), starts[:-1], axis=1)
-        return sigmoid(self.activate(pooled.T).astype(np.float64) @ self.output + self.output_bias)
+        pooled = np.full((len(texts), len(self.output)), -np.inf)
+        for first in range(0, starts[-1], _PLACES_AT_ONCE):
+            cuts = np.unique(np.clip(starts, first, first + _PLACES_AT_ONCE))
+            responses = self.convolve(self.embeddings.take(rows[first : cuts[-1] + self._reach], axis=0))
+            owners = np.searchsorted(starts, cuts[:-1], "right") - 1
+            pooled[owners] = np.maximum(pooled[owners], np.maximum.reduceat(responses, cuts[:-1] - first, axis=1).T)
+        return sigmoid(self.activate(pooled) @ self.output + self.output_bias)
 
     def lay_out(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of all texts in one line, each between its own padding, and where each text begins."""

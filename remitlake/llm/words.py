@@ -28,8 +28,8 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def strings(texts: pa.Array) -> Iterator[str]:
-    """The texts of a column one by one, a null as the empty text."""
-    return (text.as_py() or "" for text in texts)
+    """The texts of a column one by one, a null as the empty text and bytes that are no UTF-8 as U+FFFD."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
 def in_chunks(texts: Iterable[str], characters: int = 200_000, rows: int = 64) -> Iterator[list[str]]:
