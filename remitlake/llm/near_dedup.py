@@ -151,7 +151,10 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     seekers = prefixes.where("total <= reach").toDF("shingle", "source_class", "source", "own_total", "own_reach")
     offers = prefixes.groupBy("shingle", "class").agg(F.min("total").alias("total"), F.max("reach").alias("reach"))
     fits = "total <= own_reach AND own_total <= reach"
-    met = keyed_join(seekers, offers, ["shingle"], "inner").where(f"class <> source_class AND {fits}")
+    # Where many texts merely share a passage, even the best placed seeker fits none, and none is tried.
+    best = seekers.groupBy("shingle").agg(F.min("own_total").alias("own_total"), F.max("own_reach").alias("own_reach"))
+    offers = keyed_join(offers, best, ["shingle"], "inner").where(fits).select(*offers.columns)
+    met = keyed_join(seekers, materialize(offers), ["shingle"], "inner").where(f"class <> source_class AND {fits}")
     pairs = keyed_join(met.drop("total", "reach"), prefixes, ["shingle", "class"], "inner")
     pairs = pairs.where(f"{fits} AND (own_total < total OR own_total = total AND source < node)")
     return pairs.selectExpr("source", "source_class", "node AS target", "class AS target_class").distinct()
