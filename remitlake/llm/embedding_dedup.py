@@ -26,13 +26,14 @@ from remitlake.storage.scratch import materialize
 
 # The graph works in single precision, so it looks this much further than the threshold's distance.
 _SEARCH_SLACK = 1e-3
+_ATTEMPTS = 4
 
 
 @dataclass(frozen=True)
 class GraphIndex:
     """`audit_queries` is the size of the sample on which `min_recall` must be reached."""
 
-    overlap: int = 2
+    overlap: int = 3
     cluster_rows: int = 500
     shape: vamana.GraphShape = vamana.GraphShape()
     audit_queries: int = 1_000
@@ -58,11 +59,10 @@ def embedding_components(embeddings: DataFrame, threshold: float, index: GraphIn
     distinct = rows.where("vector IS NOT NULL").groupBy("node", "space", "vector")
     points = materialize(distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id")))
     truth = materialize(brute_force_links(points, threshold, index.audit_queries))
-    for _ in range(4):
+    for _ in range(_ATTEMPTS):
         found = materialize(_search(_united_graph(points, threshold, index), threshold, index.shape.beam))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        true, hit = keyed_join(truth, links, ["node"]).agg(F.sum("true_links"), F.sum("links")).first()
-        recall = min(1.0, (hit or 0) / true) if true else 1.0
+        recall = _recall(truth, links)
         if recall >= index.min_recall:
             return _per_row(rows, points, links, found).withColumn("audited_recall", F.lit(recall))
         index = index.widened()
@@ -87,6 +87,14 @@ def brute_force_links(points: DataFrame, threshold: float, queries: int) -> Data
     return counts.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
+def _recall(truth: DataFrame, links: DataFrame) -> float:
+    """The lower of the recall over all links and the mean recall per vector, in which a large family hides nothing."""
+    audited = keyed_join(truth.where("true_links > 0"), links, ["node"])
+    hit = F.least(F.zeroifnull("links"), "true_links")
+    overall, mean = F.try_divide(F.sum(hit), F.sum("true_links")), F.avg(hit / F.col("true_links"))
+    return audited.agg(F.least(overall, mean, F.lit(1.0))).first()[0]
+
+
 def _unit_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id`, `node` (shared by exact copies), `space` (label and length) and `vector`, null if it cannot link."""
     raw = F.col("embedding").cast("array<double>")
@@ -128,8 +136,13 @@ def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
         cluster, searched, asking = (value.as_py() for value in key)
         tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
         indexed = int((tile["part"].to_numpy() == searched).sum())
-        one, other = _verified_pairs(tile, indexed, 0 if asking == searched else indexed, threshold, beam)
+        if not indexed:
+            return pa.table({})
+        one, other = _hits(tile, indexed, 0 if asking == searched else indexed, threshold, beam)
         one, other = _first_met_in(cluster, tile["clusters"].combine_chunks(), one, other)
+        exact = matrix(tile["vector"])
+        verified = vamana.cosines(exact, one, exact, other) >= threshold
+        one, other = one[verified], other[verified]
         copies = tile["copies"].to_numpy()
         links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
         roots = tile["node"].take(lowest_connected(one, other, len(tile)))
@@ -140,26 +153,23 @@ def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
     return tiles.groupBy("cluster", "searched", "asking").applyInArrow(search, "node binary, links long, root binary")
 
 
-def _verified_pairs(tile: pa.Table, indexed: int, first_query: int, threshold: float, beam: int) -> tuple:
+def _hits(tile: pa.Table, indexed: int, first_query: int, threshold: float, beam: int) -> tuple:
     """Search the graph of a tile's first `indexed` rows for its rows from `first_query` on. Each pair comes once."""
-    exact = matrix(tile["vector"])
-    vectors = exact.astype(np.float32)
-    lists = tile["neighbours"].slice(0, indexed).combine_chunks()
+    vectors = matrix(tile["vector"]).astype(np.float32)
+    lists = tile["neighbours"].combine_chunks()
     neighbours = pc.index_in(lists.flatten(), tile["node"].slice(0, indexed)).fill_null(-1).to_numpy()
     owners = pc.list_parent_indices(lists).to_numpy()
-    graph = vamana.padded(owners[neighbours >= 0], neighbours[neighbours >= 0], indexed)
+    graph = vamana.padded(owners[neighbours >= 0], neighbours[neighbours >= 0], len(tile))
 
-    # A query that is itself in the graph starts from its own place as well.
+    # A query also starts from its own neighbours, lest a dense family near a medoid take up its whole beam.
     queries = np.arange(first_query, len(tile))
     medoids = np.tile(vamana.medoids(vectors[:indexed], threshold), (len(queries), 1))
-    starts = np.column_stack([medoids, np.where(queries < indexed, queries, -1)])
+    starts, graph = np.hstack([medoids, graph[queries]]), graph[:indexed]
     radius = 2 - 2 * threshold + _SEARCH_SLACK
     met = np.zeros((len(tile), len(tile)), bool)
     for query, hit in vamana.range_search(vectors[:indexed], graph, starts, vectors[queries], beam, radius):
         met[queries[query], hit] = True
-    one, other = np.nonzero(np.tril(met | met.T, -1))
-    verified = vamana.cosines(exact, one, exact, other) >= threshold
-    return one[verified], other[verified]
+    return np.nonzero(np.tril(met | met.T, -1))
 
 
 def _first_met_in(cluster: int, clusters: pa.ListArray, one: np.ndarray, other: np.ndarray) -> tuple:
