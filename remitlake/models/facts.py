@@ -16,6 +16,7 @@ from remitlake.functions.denials import IMPACT_TIERS, UNCATEGORIZED, reason_cate
 from remitlake.functions.keys import surrogate_key
 from remitlake.functions.labels import first_match, flag
 from remitlake.operators.joins import fan_out, keyed_join
+from remitlake.operators.latest import GROUP_HASH, with_group_hash
 from remitlake.session import local_frame
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT
 
@@ -34,8 +35,8 @@ def with_dimension_keys(lines: DataFrame, members: Mapping[str, DataFrame]) -> D
     return lines
 
 
-def payments_per_claim(payments: DataFrame) -> DataFrame:
-    return payments.groupBy(*CLAIM_KEY).agg(
+def payments_per_claim(payments: DataFrame, *also_by: str) -> DataFrame:
+    return payments.groupBy(*also_by, *CLAIM_KEY).agg(
         *(total(name).alias(name) for name in PAYMENT_AMOUNTS),
         F.count("*").alias("payment_count"),
         F.min("payment_date").alias("first_payment_date"),
@@ -43,8 +44,8 @@ def payments_per_claim(payments: DataFrame) -> DataFrame:
     )
 
 
-def denials_per_claim(denials: DataFrame) -> DataFrame:
-    return denials.groupBy(*CLAIM_KEY).agg(
+def denials_per_claim(denials: DataFrame, *also_by: str) -> DataFrame:
+    return denials.groupBy(*also_by, *CLAIM_KEY).agg(
         total("denied_amount").alias("denied_amount"),
         F.count("*").alias("denial_count"),
         F.min("denial_date").alias("first_denial_date"),
@@ -64,12 +65,16 @@ def claim_fact(
     """One row per claim line, with its claim's payments and denials, balance, rates and timing.
 
     Both are totalled per claim first, so no join multiplies rows. The wide keys are added last,
-    so that they travel through as few shuffles as possible.
+    so that they travel through as few shuffles as possible. Lines from `latest_loads_by_group`
+    meet the totals where they lie; other lines are joined so that a hot claim can be split.
     """
-    with_payments = keyed_join(lines, payments_per_claim(payments), CLAIM_KEY)
-    with_activity = keyed_join(with_payments, denials_per_claim(denials), CLAIM_KEY)
+    for totals, events in ((payments_per_claim, payments), (denials_per_claim, denials)):
+        if GROUP_HASH in lines.columns:
+            lines = lines.join(totals(with_group_hash(events, CLAIM_KEY), GROUP_HASH), [GROUP_HASH, *CLAIM_KEY], "left")
+        else:
+            lines = keyed_join(lines, totals(events), CLAIM_KEY)
     paid = or_zero("paid_amount")
-    return with_dimension_keys(with_activity, members).select(
+    return with_dimension_keys(lines, members).select(
         surrogate_key(*LINE_KEY).alias("claim_key"),
         *LINE_KEY,
         *DIMENSION_KEYS,

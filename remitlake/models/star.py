@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remitlake.models import aging, dimensions, facts, marts, staging
 from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
-from remitlake.operators.latest import latest_loads
+from remitlake.operators.latest import latest_loads, latest_loads_by_group
 from remitlake.operators.skew import heavy_groups, hot_groups
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
@@ -171,7 +171,9 @@ class StarSchema:
 
     @_once
     def fct_claims(self) -> DataFrame:
-        return self.claim_rows(self.current_lines, self.current_payments, self.current_denials)
+        """Unless a claim is hot, one shuffle and sort of the lines serve their latest loads and both joins."""
+        lines = self.current_lines if self.hot_claims else latest_loads_by_group(self.stg_claims, LINE_KEY, CLAIM_KEY)
+        return self.claim_rows(lines, self.current_payments, self.current_denials)
 
     @_once
     def fct_denials(self) -> DataFrame:

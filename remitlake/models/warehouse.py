@@ -133,7 +133,7 @@ class Build:
     def has_model_columns(self, table: Table) -> bool:
         """Whether the stored table has the columns that its model has now. No data is read."""
         unprobed = StarSchema(self.star.sources, self.star.settings)
-        unprobed.heavy_claims = None
+        unprobed.hot_claims = unprobed.heavy_claims = None
         return self.store.current(table).schema == TableVersion.schema_of(self.stamp(table, unprobed.model(table.name)))
 
     def write(self, table: Table) -> TableVersion:

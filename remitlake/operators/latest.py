@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlake.sources.schemas import LOADED_AT
 
+GROUP_HASH = "_group_hash"
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
     """The first row of each key in the given order; null is a key value like any other.
@@ -15,10 +17,26 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFr
     at most one row per key, however many copies it reads. Ids tend to share long prefixes; the
     leading hash lets both sorts decide on their eight-byte prefix alone.
     """
-    per_key = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
-    return rows.withColumn("_place", F.row_number().over(per_key)).where("_place = 1").drop("_place")
+    return _first(rows, Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
 
 
 def latest_loads(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current row of each key. Rows that tie on the load time are copies, so any will do."""
     return first_per_key(rows, key, F.desc(LOADED_AT))
+
+
+def latest_loads_by_group(rows: DataFrame, key: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """The current rows, partitioned and sorted by `GROUP_HASH` and the `group` with which their key begins.
+
+    A join on those columns then needs neither shuffle nor sort. No group may be hot.
+    """
+    placed = with_group_hash(rows, group).repartition(GROUP_HASH, *group)
+    return _first(placed, Window.partitionBy(GROUP_HASH, *key).orderBy(F.desc(LOADED_AT)))
+
+
+def with_group_hash(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.withColumn(GROUP_HASH, F.xxhash64(*group))
+
+
+def _first(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")

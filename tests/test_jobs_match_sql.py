@@ -15,7 +15,9 @@ DEFINED_JOBS = sorted(JOBS.keys() & sql_definitions.names())
 SKEW_AWARE_JOBS = [
     "charge_outliers",
     "claim_status_history",
+    "closed_claims_in_aging",
     "duplicate_claims",
+    "fct_claims",
     "fct_denials",
     "fct_payments",
     "line_payment_allocation",

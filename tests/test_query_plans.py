@@ -37,3 +37,11 @@ def test_unused_joins_and_columns_are_pruned(spark, sample_dir, capsys, job):
 def test_the_high_water_mark_reaches_the_scan(spark, sample_dir, capsys):
     new_loads = loaded_after(StarSchema.over(spark, sample_dir).stg_claims, "2025-04-01 00:00:00")
     assert "GreaterThan(_loaded_at,2025-04-01T00:00)" in plan_of(new_loads, capsys)
+
+
+def test_claim_lines_are_shuffled_once_on_their_way_to_both_totals(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fact = StarSchema.over(session, sample_dir).fct_claims.select("claim_key", "paid_amount", "denied_amount")
+    # Payments and denials are each shuffled by their own id and then by claim.
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(fact, capsys))) == 5
