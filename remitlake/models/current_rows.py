@@ -6,7 +6,8 @@ give them only by a full scan; in these tables the scan skips the files and page
 
 import threading
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from remitlake.models.tables import MERGED_FACTS
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
 from remitlake.operators.marks import MARK, high_water_mark, loaded_after, merge_and_mark
+from remitlake.session import run_together
 from remitlake.sources.file_index import in_files_loaded_after, updated_file_index
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
 from remitlake.storage.store import Table, TableStore, TableVersion
@@ -54,15 +56,22 @@ class CurrentRows:
             recent = recent.where(in_files_loaded_after(self._file_index(model), mark))
         return recent.unionByName(self.back_dated[model]) if model in self.back_dated else recent
 
-    def of_claims(self, model: str, claims: KeySet) -> DataFrame:
-        return self._store.look_up(self._up_to_date(model, CURRENT_TABLES[model], ["*"]), claims)
+    def of_claims(self, find_claims: Callable[[], DataFrame], *models: str) -> list[DataFrame]:
+        """Each model's rows for the claims that some rows name. Those are found while the tables are updated."""
+
+        def key_set() -> KeySet:
+            return KeySet(find_claims(), CLAIM_KEY).with_ranges()
+
+        updates = (partial(self._up_to_date, model, CURRENT_TABLES[model], ["*"]) for model in models)
+        claims, *tables = run_together(self._store.spark, [key_set, *updates])
+        return [self._store.look_up(table, claims) for table in tables]
 
     def all(self, model: str) -> DataFrame:
         return self._store.read(self._up_to_date(model, CURRENT_TABLES[model], ["*"]))
 
     def claims_ever_named(self, model: str, events: KeySet) -> DataFrame:
         table = _CLAIMS_NAMED[model]
-        return self._store.look_up(self._up_to_date(model, table, [*table.key, LOADED_AT]), events)
+        return self._store.look_up(self._up_to_date(model, table, [*table.key, LOADED_AT]), events.with_ranges())
 
     def _file_index(self, model: str) -> DataFrame:
         with self._locks[model]:
@@ -90,5 +99,5 @@ class CurrentRows:
         if stored and stored.progress[REBUILT_AT] == rebuilt_at and stored.schema == schema:
             version = merge_and_mark(self._store, table, loads_after(stored.progress[MARK]), stored.progress[MARK])
         else:
-            version = self._store.write(table, loads_after(""))
+            version = self._store.write(table, loads_after(""), bulk=True)
         return version.with_progress(**{REBUILT_AT: rebuilt_at, MARK: high_water_mark(self._store, version)})

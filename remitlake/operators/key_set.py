@@ -1,9 +1,9 @@
 """Narrowing large tables down to a set of keys."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.operators.joins import keyed_join
@@ -26,18 +26,18 @@ class KeySet:
         self.key = key
         self._keys = keys if cached else materialize(keys)
         self._nulls_match = nulls_match
+        self._ranges = F.lit(True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return keyed_join(rows, self._keys, self.key, "left_semi", nulls_match=self._nulls_match)
+        return keyed_join(rows.where(self._ranges), self._keys, self.key, "left_semi", nulls_match=self._nulls_match)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return keyed_join(rows, self._keys, self.key, "left_anti", nulls_match=self._nulls_match)
 
-    @cached_property
-    def ranges(self) -> Column:
-        """About `RANGES` ranges at most that cover the first key column, a text; Parquet skips what lies between them.
+    def with_ranges(self) -> Self:
+        """Cover the first key column, a text, with about `RANGES` ranges. Sorted files are then read only within them.
 
         Keys that begin alike form a range, and the common beginning is as long as that number allows.
         A few keys thus become single values, and many recent ids with some old ones leave out the years between.
@@ -48,7 +48,9 @@ class KeySet:
         length = max(length for length in _PREFIX_LENGTHS if groups[length] <= RANGES)
         spans = self._keys.groupBy(F.left(column, F.lit(length))).agg(F.min(column), F.max(column)).collect()
         known = sorted((low, high) for _, low, high in spans if low is not None)
-        return F.expr(_within(column, known)) | F.isnull(column) & F.lit(len(known) < len(spans) and self._nulls_match)
+        wants_null = len(known) < len(spans) and self._nulls_match
+        self._ranges = F.expr(_within(column, known)) | F.isnull(column) & F.lit(wants_null)
+        return self
 
 
 def _within(column: str, spans: Sequence[tuple[str, str]]) -> str:

@@ -35,7 +35,7 @@ def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
     old_rows = _conform(store.scan(stored), new_rows.schema)
     if table.key:
         old_rows = not_matching(old_rows, new_rows, table.key, nulls_match=True)
-    return store.write(table, old_rows.unionByName(new_rows))
+    return store.write(table, old_rows.unionByName(new_rows), bulk=True)
 
 
 def _compacted(store: TableStore, table: Table, version: TableVersion) -> TableVersion:
@@ -49,7 +49,7 @@ def _compacted(store: TableStore, table: Table, version: TableVersion) -> TableV
     if len(sizes) <= MAX_FOLDERS and not outgrown:
         return version
     first = next((no for no, size in enumerate(sizes) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
-    rewritten = store.write(table, store.scan(version.with_folders(version.folders[first:])))
+    rewritten = store.write(table, store.scan(version.with_folders(version.folders[first:])), bulk=True)
     return version.with_folders(version.folders[:first] + rewritten.folders)
 
 

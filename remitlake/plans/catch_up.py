@@ -90,12 +90,13 @@ class _News:
     def earlier_loads(self, master: str) -> DataFrame:
         return not_matching(self._star.model(master), self.loads(master), [_MASTER_IDS[master], LOADED_AT])
 
-    def claims(self, events: Sequence[str], masters: Sequence[str]) -> KeySet:
+    def claims(self, events: Sequence[str], masters: Sequence[str]) -> DataFrame:
         """The claims that have new lines, or that the news of the given event and master models bears on."""
-        causes = [self.loads("stg_claims"), *(self._moves(model) for model in events if model in self.changed)]
+        searches = [partial(self._moves, model) for model in events if model in self.changed]
         if grown := [model for model in masters if model in self.changed]:
-            causes.append(self._lines_of_newcomers(grown))
-        return KeySet(stack(cause.select(*CLAIM_KEY) for cause in causes), CLAIM_KEY)
+            searches.append(partial(self._lines_of_newcomers, grown))
+        causes = [self.loads("stg_claims"), *run_together(self._star.sources.spark, searches)]
+        return stack(cause.select(*CLAIM_KEY) for cause in causes)
 
     def _moves(self, event: str) -> DataFrame:
         """Every claim that a changed event has named counts, so that one it moved away from is refreshed too."""
@@ -112,12 +113,13 @@ class _News:
 
 
 def _claim_updates(build: Build, news: _News) -> DataFrame:
-    claims = news.claims(_EVENTS, list(_MASTER_IDS))
-    return incremental.claim_rows_of(build, build.current.of_claims("stg_claims", claims), claims)
+    touched = partial(news.claims, _EVENTS, list(_MASTER_IDS))
+    return build.star.claim_rows(*build.current.of_claims(touched, "stg_claims", *_EVENTS))
 
 
 def _denial_updates(build: Build, news: _News) -> DataFrame:
-    causes = [news.loads("stg_denials"), build.current.of_claims("stg_denials", news.claims([], list(_MASTER_IDS)))]
+    touched = partial(news.claims, [], list(_MASTER_IDS))
+    causes = [news.loads("stg_denials"), *build.current.of_claims(touched, "stg_denials")]
     if _CODES in news.changed:
         recoded = recoded_denials(build.store.read(FCT_DENIALS), build.star.denial_codes)
         causes.append(KeySet(recoded, DENIAL_KEY).keep(build.current.all("stg_denials")))
@@ -125,7 +127,8 @@ def _denial_updates(build: Build, news: _News) -> DataFrame:
 
 
 def _payment_updates(build: Build, news: _News) -> DataFrame:
-    causes = [news.loads("stg_payments"), build.current.of_claims("stg_payments", news.claims([], ["stg_providers"]))]
+    touched = partial(news.claims, [], ["stg_providers"])
+    causes = [news.loads("stg_payments"), *build.current.of_claims(touched, "stg_payments")]
     if "stg_payers" in news.changed:
         now = latest_loads(build.star.stg_payers, ["payer_id"])
         before = latest_loads(news.earlier_loads("stg_payers"), ["payer_id"])

@@ -6,8 +6,6 @@ Rows without a new load of their own are left as they were written, even if rela
 since; `remitlake.plans.catch_up` is the refresh that follows those too.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,9 @@ from remitlake.models.current_rows import REBUILT_AT
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import RUN_NO, Build
 from remitlake.operators.joins import keyed_join
-from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
 from remitlake.operators.marks import MARK, high_water_mark, loaded_after, merge_and_mark
 from remitlake.operators.skew import heavy_groups
-from remitlake.session import run_together
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, PAYMENT_KEY
 from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table, TableStore, TableVersion
@@ -50,14 +46,10 @@ def merge_batch(build: Build, fact: Table, batch: DataFrame, mark: str) -> Table
     return merged.with_progress(run_no=build.run_no(fact), **{REBUILT_AT: rebuilt_at})
 
 
-def claim_rows_of(build: Build, lines: DataFrame, claims: KeySet) -> DataFrame:
-    """Claim fact rows for some current `lines`, reading only the payments and denials of their `claims`."""
-    searches = (partial(build.current.of_claims, model, claims) for model in ("stg_payments", "stg_denials"))
-    return build.star.claim_rows(lines, *run_together(build.store.spark, searches))
-
-
 def claim_rows_for(build: Build, loads: DataFrame) -> DataFrame:
-    return claim_rows_of(build, latest_loads(loads, LINE_KEY), KeySet(loads, CLAIM_KEY))
+    """Claim fact rows for some staged `loads`, reading only the payments and denials of their claims."""
+    events = build.current.of_claims(lambda: loads, "stg_payments", "stg_denials")
+    return build.star.claim_rows(latest_loads(loads, LINE_KEY), *events)
 
 
 def denial_rows_for(build: Build, loads: DataFrame) -> DataFrame:
@@ -90,7 +82,7 @@ def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def _lines_named_by(build: Build, loads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The current lines of the claims that some events name, and which of those claims have very many."""
-    lines = materialize(build.current.of_claims("stg_claims", KeySet(loads, CLAIM_KEY)))
+    lines = materialize(*build.current.of_claims(lambda: loads, "stg_claims"))
     return lines, heavy_groups(lines, CLAIM_KEY)
 
 

@@ -86,14 +86,18 @@ class TableStore:
         self._publishing = threading.Lock()
         self._last_seen = 0
 
-    def write(self, table: Table, rows: DataFrame) -> TableVersion:
-        """Write rows to a new folder, which no reader sees until it is published."""
+    def write(self, table: Table, rows: DataFrame, *, bulk: bool = False) -> TableVersion:
+        """Write rows to a new folder, which no reader sees until it is published.
+
+        The files of a sorted table's first rows, and of a `bulk` rewrite, also cover separate ranges.
+        """
         folder = f"{table.path}/{uuid4().hex[:12]}"
         writer = rows.write
         if table.sorted_by:
             # With the whole key in the order, a hot value is cut into several files.
             order = dict.fromkeys([table.sorted_by, *table.key])
-            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**_SORTED_FILES)
+            placed = rows.repartitionByRange(*order) if bulk or not self.current(table) else rows
+            writer = placed.sortWithinPartitions(*order).write.options(**_SORTED_FILES)
         writer.parquet(self.root.path(folder))
         return TableVersion(table.path, TableVersion.schema_of(rows), list(table.key), [folder])
 
@@ -137,7 +141,7 @@ class TableStore:
         if not (version := self.current(table)):
             return None
         written = self.all_written(version)
-        found = wanted.keep(written.where(wanted.ranges) if wanted.key[0] == table.sorted_by else written)
+        found = wanted.keep(written)
         # A newer row of the same key has been found too, unless it can differ in the wanted columns.
         rivals = found if set(wanted.key) <= set(table.key) else matching(written, found, table.key, nulls_match=True)
         return _without_replaced(found, rivals, version)

@@ -29,7 +29,8 @@ class _KeyedJob(StreamJob):
         """One row per key of the table."""
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.store.look_up(self.table, KeySet(batch, self.table.key, nulls_match=True, cached=True))
+        keys = KeySet(batch, self.table.key, nulls_match=True, cached=True)
+        stored = self.store.look_up(self.table, keys.with_ranges())
         combined = self.combine(batch if stored is None else stack([stored, batch]))
         self.store.publish(merge(self.store, self.table, self.store.write(self.table, combined)))
 

@@ -6,6 +6,7 @@ the touched rows before and after a batch. Ledger and totals are published toget
 that comes again makes no difference.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -41,7 +42,7 @@ class DailyCash(StreamJob):
         return cleaned.select(*PAYMENT_KEY, *self.table.key, "paid_amount", "allowed_amount", LOADED_AT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = _post(self.store, self._ledger, batch, KeySet(batch, PAYMENT_KEY, cached=True))
+        ledger = _post(self.store, self._ledger, batch, _keys(batch, PAYMENT_KEY))
         totals = _move_totals(self.store, self.table, self._cash(ledger.after), self._cash(ledger.before))
         self.store.publish(ledger.version, totals)
 
@@ -81,8 +82,8 @@ class OpenReceivables(StreamJob):
         new_lines = batch.where(F.isnull("payment_id")).select(*self._line_columns)
         new_payments = batch.where(F.isnotnull("payment_id")).select(*self._payment_columns)
         # A corrected payment also changes the balance of the claim that it named until now.
-        by_id = _post(self.store, self._payments_by_id, new_payments, KeySet(new_payments, PAYMENT_KEY, cached=True))
-        claims = KeySet(stack([new_lines, by_id.before, by_id.after]), CLAIM_KEY, cached=True)
+        by_id = _post(self.store, self._payments_by_id, new_payments, _keys(new_payments, PAYMENT_KEY))
+        claims = _keys(stack([new_lines, by_id.before, by_id.after]), CLAIM_KEY)
         postings = {self._lines: new_lines, self._payments: by_id.after}
         lines, payments = run_together(
             self.spark, (partial(_post, self.store, *posting, claims) for posting in postings.items())
@@ -115,6 +116,10 @@ class _Posting(NamedTuple):
     after: DataFrame
 
 
+def _keys(rows: DataFrame, key: Sequence[str]) -> KeySet:
+    return KeySet(rows, key, cached=True).with_ranges()
+
+
 def _post(store: TableStore, ledger: Table, loads: DataFrame, scope: KeySet) -> _Posting:
     """Merge loads into a ledger; `before` and `after` cover its rows within `scope`."""
     stored = store.look_up(ledger, scope)
