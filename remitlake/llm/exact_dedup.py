@@ -127,9 +127,12 @@ class DedupStream:
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose text differs from that of the first document with their digest."""
         texts = self._fetch(hits.select(F.explode(F.array("entry.locator", "first.locator")).alias("locator")))
-        own = hits.join(texts.toDF("own_locator", "variant"), F.col("entry.locator") == F.col("own_locator"))
-        both = own.join(texts.toDF("first_locator", "first_text"), F.col("first.locator") == F.col("first_locator"))
-        return both.where("variant <> first_text").select("entry", "variant")
+        for side in ("entry", "first"):
+            fetched = texts.toDF(f"{side}_at", f"{side}_text")
+            hits = hits.join(fetched, F.col(f"{side}.locator") == F.col(f"{side}_at"), "left")
+        lost = F.raise_error("a file that held a document has been removed or rewritten")
+        differs = F.coalesce(F.col("entry_text") != F.col("first_text"), lost)
+        return hits.where(differs).select("entry", F.col("entry_text").alias("variant"))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The normalised texts at some locators. Files that hold none of them are not opened."""

@@ -9,9 +9,9 @@ from remitlake.session import local_frame
 COLUMNS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own results and intermediate values.
-CLASHING = """_cell _metadata at bucket buckets class copies digest draw entry first group ids kept key label labels length
-    locator margin matches n_words node offset piece rejected row row_key score serial shard size slot start taken
-    target threshold""".split()
+CLASHING = """_cell _metadata at bucket buckets class copies digest draw entry first group ids kept key label labels
+    length locator margin matches n_words node offset piece rejected row row_key score serial shard size slot start
+    taken target threshold""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -1,4 +1,6 @@
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -61,6 +63,19 @@ def test_state_outlives_a_crash_and_colliding_digests_merge_nothing(spark, tmp_p
     assert list(tmp_path.glob("store/state/state/0/*/*.changelog"))
 
 
+def test_a_hit_that_cannot_be_verified_stops_the_stream(spark, tmp_path):
+    source = tmp_path / "daily crawl"
+    source.mkdir()
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "A", "b"]}), source / "first é.parquet")
+    stream = DedupStream(spark, str(source), f"{tmp_path}/store", files_per_batch=1)
+    stream.catch_up()
+    assert groups(stream) == [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
+    pq.write_table(pa.table({"doc_id": [1], "text": ["a"]}), source / "first é.parquet")
+    pq.write_table(pa.table({"doc_id": [4], "text": ["b"]}), source / "second.parquet")
+    with pytest.raises(StreamingQueryException, match="removed or rewritten"):
+        stream.catch_up()
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(odd_documents):
     kept = drop_exact_duplicates(odd_documents)
     assert kept.dtypes == odd_documents.dtypes
