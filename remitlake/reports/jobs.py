@@ -125,4 +125,6 @@ def provider_leaderboard(
 def report_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the specialty and payer categories by which reports can be narrowed."""
     star = StarSchema.over(spark, source_dir)
+    if star.sources.built_models:
+        return datasets.filter_options_of_marts(star.mart_revenue_kpis, star.mart_payer_performance)
     return datasets.filter_options(star.current_lines, star.dim_providers, star.dim_payers)

@@ -19,7 +19,8 @@ class Folder:
         self._jvm = spark._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(location)
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._conf = spark._jsc.hadoopConfiguration()
+        self._fs = path.getFileSystem(self._conf)
         self.location = self._fs.makeQualified(path).toString()
 
     def path(self, name: str) -> str:
@@ -40,7 +41,8 @@ class Folder:
 
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files of a folder."""
-        return self._fs.getContentSummary(self._resolve(name)).getLength()
+        path = self._resolve(name)
+        return path.getFileSystem(self._conf).getContentSummary(path).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

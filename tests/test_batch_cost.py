@@ -62,7 +62,7 @@ def sources(spark, tmp_path):
 
 def deliver_corrections(folder: Path, day: int) -> None:
     ids, loaded_at = ["17", "250000", f"new {day}"], datetime(2025, 1, day)
-    write_rows(folder / f"claims.parquet/{day}.parquet", "claims", [line(n, loaded_at) for n in ids])
+    write_rows(folder / f"claims.parquet/day {day}.parquet", "claims", [line(n, loaded_at) for n in ids])
     write_rows(folder / f"payments.parquet/{day}.parquet", "payments", [payment(n, n, loaded_at) for n in ids])
 
 

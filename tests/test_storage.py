@@ -74,7 +74,8 @@ def test_a_look_up_by_another_column_never_finds_a_replaced_row(store, rows):
 
 @pytest.mark.parametrize("step", [1, 7, 900, 10_000])
 def test_a_look_up_in_a_sorted_table_finds_few_or_many_keys(store, rows, step):
-    table, odd = Table("layer", "sorted", key=("id",), sorted_by="id"), [None, "", "it's \\", "～", "\U0001f600", "x" * 99]
+    table = Table("layer", "sorted", key=("id",), sorted_by="id")
+    odd = [None, "", "it's \\", "～", "\U0001f600", "x" * 99]
     ids = [*odd, *(f"claim-{n:05d}" for n in range(3000))]
     merge_in(store, table, rows(*((name, "old", 0) for name in ids)))
     merge_in(store, table, rows(*((name, "new", 0) for name in ids[::2])))

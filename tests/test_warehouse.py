@@ -207,6 +207,7 @@ def test_a_back_dated_delivery_is_appended_once_and_merged_into_the_facts(spark,
     )
     assert_equals_a_rebuild(warehouse, *LAYER_OF)
     assert all(len(store.current(fact).folders) > 1 for fact in tables.MERGED_FACTS)
+    assert Sources.from_store(store).locations["claims"][0] == given.locations["claims"][0]
 
     first, again = (report.set_index("table_name").sort_index() for report in (first, again))
     assert first[["row_count", "control_total"]].equals(again[["row_count", "control_total"]])
