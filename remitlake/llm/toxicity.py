@@ -8,6 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.functions.labels import flag
 from remitlake.llm.frames import broadcast_model
 from remitlake.llm.labelled import SampleBound, sample, with_labels
 from remitlake.llm.text_cnn import Architecture, TextCnn, train, word_buckets
@@ -48,7 +49,8 @@ class ToxicityFilter:
         scored = documents.select(F.struct("*").alias("row"), _score(self.network).alias("score"))
         judged = scored.join(self.thresholds, F.col("row.lang").eqNullSafe(F.col("lang")), "left")
         threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-        return judged.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
+        # As a flag it is never null, or a filter on it would make Spark score each text again to test for null.
+        return judged.withColumns({"threshold": threshold, "rejected": flag(F.col("score") >= threshold)})
 
 
 def fit_toxicity_filter(
