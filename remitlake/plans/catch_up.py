@@ -43,11 +43,10 @@ def caught_up_fact(build: Build, fact: Table) -> TableVersion:
     """
     inputs, outdated_rows = _FACTS[fact]
     stored = build.store.current(fact)
-    marks = _source_marks(build, inputs, stored.progress if stored else {})
-    has_marks = stored and marks.keys() <= stored.progress.keys()
+    has_marks = stored and stored.progress.keys() >= set(inputs)
     if not (stored and (has_marks or build.current.back_dated) and build.has_model_columns(fact)):
-        return build.write(fact).with_progress(**marks)
-    own_mark = high_water_mark(build.store, stored)
+        return build.write(fact).with_progress(**_source_marks(build, inputs, {}))
+    marks, own_mark = _source_marks(build, inputs, stored.progress), high_water_mark(build.store, stored)
     news = _News(build, stored.progress if has_marks else dict.fromkeys(inputs, own_mark), marks)
     merged = incremental.merge_batch(build, fact, outdated_rows(build, news), own_mark)
     if fact == FCT_CLAIMS:
@@ -130,9 +129,8 @@ def _payment_updates(build: Build, news: _News) -> DataFrame:
     touched = partial(news.claims, [], ["stg_providers"])
     causes = [news.loads("stg_payments"), *build.current.of_claims(touched, "stg_payments")]
     if "stg_payers" in news.changed:
-        now = latest_loads(build.star.stg_payers, ["payer_id"])
         before = latest_loads(news.earlier_loads("stg_payers"), ["payer_id"])
-        repriced = not_matching(now, before, ["payer_id", "contracted_rate_pct"], nulls_match=True)
+        repriced = not_matching(news.loads("stg_payers"), before, ["payer_id", "contracted_rate_pct"], nulls_match=True)
         causes.append(KeySet(repriced, ["payer_id"]).keep(build.current.all("stg_payments")))
     return incremental.payment_rows_for(build, materialize(stack(causes)))
 

@@ -57,7 +57,9 @@ def restate_denial_codes(warehouse: Warehouse, lines: DataFrame, settings: Setti
     codes, rejected = (store.write(*table) for table in loads.denial_code_edition(lines).items())
     recoded = recoded_denials(before, with_local_categories(store.scan(codes), settings.denial_category_overrides))
     build = Build(warehouse, StarSchema(Sources.from_store(store), settings))
-    fact = merge_batch(build, FCT_DENIALS, recoded, high_water_mark(store, store.current(FCT_DENIALS)))
+    stored = store.current(FCT_DENIALS)
+    merged = merge_batch(build, FCT_DENIALS, recoded, high_water_mark(store, stored))
+    fact = merged.with_progress(**{**stored.progress, **merged.progress})
     build.use(FCT_DENIALS, fact)
     warehouse.publish(codes, rejected, fact, build.write(MART_DENIAL_SUMMARY))
     return category_moves(before, warehouse.model(FCT_DENIALS.name))

@@ -228,6 +228,20 @@ def test_a_backfill_completes_a_delivery_that_stopped_after_its_append(spark, st
     assert_equals_a_rebuild(warehouse, *(fact.name for fact in tables.MERGED_FACTS))
 
 
+def test_a_rate_that_a_delivery_repeats_and_then_takes_back_reaches_stored_payments(spark, store, tmp_path):
+    rates = [(EARLY, 50), (LATE, 60), (LATE.replace(month=6), 50)]
+    delivered = (f"Y,,,,,,{rate},{time}" for time, rate in rates[1:])
+    folder = write_tables(
+        tmp_path,
+        claims=[line("A")],
+        payments=[payment("1", "A", LATE, payer_id="Y")],
+        payers=[{"payer_id": "Y", LOADED_AT: time, "contracted_rate_pct": Decimal(rate)} for time, rate in rates[:2]],
+        extract_lines=[{"line_id": no, "source_name": "payers", "line": text} for no, text in enumerate(delivered)],
+    )
+    jobs.warehouse_delivery_backfill(spark, folder, output_dir=store.root.location)
+    assert store.read(tables.FCT_PAYMENTS).first().contract_variance_pct == 40 - 50
+
+
 def test_a_new_code_edition_restates_the_fact_and_the_mart(spark, store, sample_dir):
     jobs.denial_code_restatement(spark, sample_dir, output_dir=store.root.location)
     Sources.from_folder(spark, sample_dir).register_in(store)
