@@ -6,9 +6,9 @@ exact weighted Jaccard similarity reaches the threshold. No bucket is capped or
 1. Identical texts become one node, and nodes that agree in a band of their signatures share a bucket.
 2. Each bucket's members are verified against its most central one. This settles a family of near
    copies of any size with a number of comparisons that is linear in it.
-3. A bucket that still holds several classes may hide more links, or merely a common passage. Its
-   members go through a prefix filter, which pairs only texts of different classes that could reach
-   the threshold, and misses none that does.
+3. A bucket whose other members still fall into several classes may hide more links, or merely a common
+   passage. They go through a prefix filter, which pairs only texts of different classes that could
+   reach the threshold, and misses none that does.
 """
 
 from dataclasses import dataclass
@@ -64,13 +64,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     texts = documents.select("doc_id", fingerprint(text_or_empty()).alias("node"), "text")
     serial = F.monotonically_increasing_id().alias("serial")
     sketches = materialize(texts.select("doc_id", "node", _buckets(similarity).alias("buckets"), serial))
-    members = _shared_buckets(sketches)
+    members = materialize(_with_centres(_shared_buckets(sketches)))
     candidates = broadcast_if_few(materialize(members.select("node").distinct()))
     texts = materialize(texts.join(candidates, "node", "left_semi").select("node", "text").distinct())
 
     classes = members.select("node", F.col("node").alias("class")).distinct()
-    classes = materialize(label_components(classes, "class", _verified(_stars(members), texts, similarity)))
-    unsettled = keyed_join(_in_mixed_buckets(members, classes), texts, ["node"], "inner")
+    outer = members.where("node <> centre")
+    stars = outer.selectExpr("node AS source", "centre AS target").distinct()
+    classes = materialize(label_components(classes, "class", _verified(stars, texts, similarity)))
+    unsettled = texts.join(broadcast_if_few(materialize(_in_mixed_buckets(outer, classes))), "node")
     links = _verified(_prefix_pairs(unsettled, similarity), texts, similarity)
     classes = label_components(classes, "class", links.selectExpr("source_class AS source", "target_class AS target"))
     return _with_keepers(sketches.drop("buckets"), classes)
@@ -114,13 +116,12 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return materialize(entries.join(shared, "bucket").distinct())
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """Each node paired with the centres of its buckets: their members with the most company over all bands."""
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add each bucket's `centre`: its member with the most company over all bands."""
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     ranked = keyed_join(members, company, ["node"])
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("target"))
-    pairs = keyed_join(members, centres, ["bucket"]).select(F.col("node").alias("source"), "target")
-    return pairs.where("source <> target").distinct()
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
+    return keyed_join(members, centres, ["bucket"])
 
 
 def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
