@@ -8,7 +8,9 @@ The state is a streaming aggregate: each task reduces its copies to one row befo
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,7 +109,7 @@ class DedupStream:
         return self._spark.read.schema(self._schema).parquet(self._source)
 
     def _arrivals(self, files: DataFrame) -> DataFrame:
-        entry = F.struct("doc_id", _locator().alias("locator"))
+        entry = F.struct("doc_id", _locator(files).alias("locator"))
         return files.select(self._digest(_normalised()).alias("digest"), entry.alias("entry"))
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
@@ -125,8 +127,18 @@ class DedupStream:
         self._store.create_text(mark, folder)
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
-        """The hits whose text differs from that of the first document with their digest."""
-        texts = self._fetch(hits.select(F.explode(F.array("entry.locator", "first.locator")).alias("locator")))
+        """The hits whose text differs from that of the first document with their digest.
+
+        Texts are first counted by their full bytes, which lets each task reduce its copies to one. Only
+        where a digest has more documents than one text accounts for are they compared one by one.
+        """
+        copies = self._fetch(hits).groupBy("text").count().withColumn("digest", self._digest(F.col("text")))
+        claimed = hits.groupBy("digest").agg((F.count("*") + 1).alias("count"))
+        doubtful = materialize(claimed.join(copies, ["digest", "count"], "left_anti"))
+        if doubtful.isEmpty():
+            return hits.select("entry", F.lit("").alias("variant")).limit(0)
+        hits = hits.join(doubtful, "digest", "left_semi")
+        texts = materialize(self._fetch(hits))
         for side in ("entry", "first"):
             fetched = texts.toDF(f"{side}_at", f"{side}_text")
             hits = hits.join(fetched, F.col(f"{side}.locator") == F.col(f"{side}_at"), "left")
@@ -134,31 +146,48 @@ class DedupStream:
         differs = F.coalesce(F.col("entry_text") != F.col("first_text"), lost)
         return hits.where(differs).select("entry", F.col("entry_text").alias("variant"))
 
-    def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised texts at some locators. Files that hold none of them are not opened."""
+    def _fetch(self, hits: DataFrame) -> DataFrame:
+        """The normalised texts on both sides of some hits, by locator. Files that hold none are not opened."""
+        locators = hits.select(F.explode(F.array("entry.locator", "first.locator")).alias("locator"))
         paths = [row.file for row in locators.select("locator.file").distinct().collect()]
-        rows = self._files().where(F.col("_metadata.file_path").isin(paths)).select(_locator().alias("locator"), "text")
+        files = self._files().where(F.col("_metadata.file_path").isin(paths))
+        rows = files.select(_locator(files).alias("locator"), "text")
         wanted = broadcast_if_few(locators.select(F.xxhash64("locator").alias("wanted")).distinct())
         found = rows.join(wanted, F.xxhash64("locator") == F.col("wanted"), "left_semi")
-        return materialize(found.select("locator", _normalised().alias("text")))
+        return found.select("locator", _normalised().alias("text"))
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows that `DedupStream.groups` keeps, with all their columns. They are landed as files to be streamed."""
-    spark, run = documents.sparkSession, scratch_dir(documents.sparkSession, "exact_dedup")
-    # Neutral names, so that no column can shadow the files' metadata.
-    names = [name if name in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(documents.columns)]
-    documents.toDF(*names).write.parquet(f"{run}/landing", compression="zstd")
-    stream = DedupStream(spark, f"{run}/landing", f"{run}/store")
+    """The rows that `DedupStream.groups` keeps, with all their columns.
+
+    A Parquet table is streamed where it lies. Any other rows are first landed as files.
+    """
+    spark = documents.sparkSession
+    if not (source := _parquet_location(documents)):
+        source = scratch_dir(spark, "landing")
+        documents.write.parquet(source, compression="zstd")
+        documents = spark.read.parquet(source)
+    stream = DedupStream(spark, source, scratch_dir(spark, "exact_dedup"))
     stream.catch_up()
     dropped = materialize(stream.groups().where("NOT kept").select(fingerprint("locator").alias("at")))
-    landed = spark.read.parquet(f"{run}/landing").withColumn("at", fingerprint(_locator()))
-    return landed.join(broadcast_if_few(dropped), "at", "left_anti").select(*names).toDF(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), fingerprint(_locator(documents)).alias("at"))
+    return rows.join(broadcast_if_few(dropped), "at", "left_anti").select("row.*")
+
+
+def _parquet_location(rows: DataFrame) -> str | None:
+    """The Parquet file or folder of which the rows are a plain and whole reading, if there is one."""
+    files, is_scan = rows.inputFiles(), rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    if not (is_scan and files and all(file.endswith(".parquet") for file in files)):
+        return None
+    location = unquote(files[0] if len(files) == 1 else commonprefix(files).rpartition("/")[0])
+    whole = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return location if sorted(whole.inputFiles()) == sorted(files) else None
 
 
 def _normalised() -> Column:
     return F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
 
 
-def _locator() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def _locator(files: DataFrame) -> Column:
+    metadata = files.metadataColumn("_metadata")
+    return F.struct(metadata["file_path"].alias("file"), metadata["row_index"].alias("row"))

@@ -76,7 +76,11 @@ def test_a_hit_that_cannot_be_verified_stops_the_stream(spark, tmp_path):
         stream.catch_up()
 
 
-def test_dropping_keeps_one_whole_row_of_each_text(odd_documents):
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_dropping_keeps_one_whole_row_of_each_text(spark, tmp_path, odd_documents, files):
+    if files:
+        odd_documents.repartition(files).write.parquet(f"{tmp_path}/odd documents")
+        odd_documents = spark.read.parquet(f"{tmp_path}/odd documents")
     kept = drop_exact_duplicates(odd_documents)
     assert kept.dtypes == odd_documents.dtypes
     assert sorted((row.doc_id for row in kept.collect()), key=repr) == [2, 3, 4, 5, 6, 7, 8, None]
