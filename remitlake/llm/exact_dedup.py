@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.llm.frames import broadcast_if_few, fingerprint, text_or_empty
+from remitlake.operators.joins import keyed_join
 from remitlake.session import overridden
 from remitlake.storage.files import Folder, as_pattern
 from remitlake.storage.scratch import materialize, scratch_dir
@@ -134,7 +135,8 @@ class DedupStream:
         """
         copies = self._fetch(hits).groupBy("text").count().withColumn("digest", self._digest(F.col("text")))
         claimed = hits.groupBy("digest").agg((F.count("*") + 1).alias("count"))
-        doubtful = materialize(claimed.join(copies, ["digest", "count"], "left_anti"))
+        # With plain equality, Spark would digest every text of the files again, just to test for null.
+        doubtful = materialize(keyed_join(claimed, copies, ["digest", "count"], "left_anti", nulls_match=True))
         if doubtful.isEmpty():
             return hits.select("entry", F.lit("").alias("variant")).limit(0)
         hits = hits.join(doubtful, "digest", "left_semi")
