@@ -7,7 +7,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from remitlake.storage.scratch import materialize
+
 BROADCAST_ROWS = 500_000
+# Rows that are alike in all that orders them go to one task, unless they are at least this many.
+CROWD_ROWS = 1_000
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -41,6 +45,7 @@ def with_offset(rows: DataFrame, group: str, draw: str, ties: Sequence[str], amo
     `draw` must be a 64-bit hash. Its leading bits cut every group into even ranges that are summed
     apart and then stitched together, so a group of any size is spread over all tasks. A null is a
     group like any other, and the result does not depend on the number of ranges.
+    Equal draws share a range; `Twins` tells repeated rows apart, so that their draws differ.
     """
     bits = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     cell = F.struct(F.col(group).alias("group"), F.shiftright(draw, 64 - bits).alias("range"))
@@ -54,3 +59,24 @@ def with_offset(rows: DataFrame, group: str, draw: str, ties: Sequence[str], amo
     starts = totals.select("_cell", earlier("_cell.group", "_cell.range").alias("_start"))
     offset = F.col("_start") + earlier("_cell", draw, *ties)
     return ranged.join(starts, "_cell").withColumn("offset", offset).drop("_cell", "_amount", "_start")
+
+
+class Twins:
+    """Tells apart the rows that share a never-null `key`, wherever at least `least` of them do.
+
+    Only those rows are shuffled, and the rows of one key are spread over all tasks.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, least: int = 2):
+        shared = materialize(rows.groupBy(key).count().where(F.col("count") >= least).select(key))
+        self._key, self._shared = key, None if shared.isEmpty() else broadcast_if_few(shared)
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add `twin` to rows with the same keys: 0, 1, ... in any order within a shared key, and otherwise 0."""
+        if self._shared is None:
+            return rows.withColumn("twin", F.lit(0).cast("long"))
+        alone, twins = (rows.join(self._shared, self._key, how) for how in ("left_anti", "left_semi"))
+        twins = materialize(twins.withColumn("_serial", F.monotonically_increasing_id()))
+        counted = with_offset(twins.withColumn("_lot", F.xxhash64("_serial")), self._key, "_lot", ["_serial"], F.lit(1))
+        counted = counted.select(*rows.columns, F.col("offset").alias("twin"))
+        return alone.withColumn("twin", F.lit(0).cast("long")).unionByName(counted)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.llm.frames import with_offset
+from remitlake.llm.frames import CROWD_ROWS, Twins, with_offset
 from remitlake.storage.scratch import materialize
 
 PIECES_PER_GROUP = 100_000
@@ -81,7 +81,9 @@ def pack(
         )
     )
     groups = max(1, math.ceil(numbered.count() / group_size))
-    ranked = with_offset(numbered.select("serial", "draw", "row.length"), "length", "draw", ["serial"], F.lit(1))
+    lengths = numbered.select("serial", "row.length", F.xxhash64("draw", "row.length").alias("draw"))
+    drawn = Twins(lengths, "draw", CROWD_ROWS).numbered(lengths).withColumn("draw", F.xxhash64("draw", "twin"))
+    ranked = with_offset(drawn.drop("twin"), "length", "draw", ["serial"], F.lit(1))
     dealt = ranked.withColumn("group", F.pmod(F.col("offset") + F.hash("length"), F.lit(groups)))
 
     def pack_group(table: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.llm.frames import with_offset
+from remitlake.llm.frames import CROWD_ROWS, Twins, with_offset
 
 # The multiplier of the linear congruential generator in the published algorithm.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -46,16 +46,13 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: Seque
     """Add `shard`, and `slot`: the row's place in its shard, gapless from 0, in a fixed pseudo-random order.
 
     Every row is kept. Rows with the same key, nulls and repeated rows included, share a shard and get
-    a slot each; the columns in `ties` fix their order and spread them over tasks. Columns that are
-    already called `shard` or `slot` are replaced, and an empty table stays empty.
+    a slot each; the columns in `ties` fix their order, and any number of them is spread over tasks.
+    Columns that are already called `shard` or `slot` are replaced, and an empty table stays empty.
     """
-    keyed = rows.select(
-        F.struct("*").alias("row"),
-        shard_of(F.col(key), shards).alias("shard"),
-        F.xxhash64(key, *ties).alias("draw"),
-        F.struct(key, *ties).alias("tie"),
-    )
-    placed = with_offset(keyed, "shard", "draw", ["tie"], F.lit(1))
+    keyed = rows.select(F.struct("*").alias("row"), F.struct(key, *ties).alias("tie"))
+    drawn = Twins(keyed, "tie", CROWD_ROWS).numbered(keyed).withColumn("draw", F.xxhash64("tie", "twin"))
+    sharded = drawn.withColumn("shard", shard_of(F.col("tie")[key], shards))
+    placed = with_offset(sharded, "shard", "draw", ["tie"], F.lit(1))
     carried = (F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns)
     return placed.select(*carried, "shard", F.col("offset").alias("slot"))
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from remitlake.llm import jobs
+from remitlake.llm.frames import CROWD_ROWS
 from remitlake.llm.packing import best_fit, pack, sequences
 from remitlake.llm.tokens import Encoder, cut_pieces, default_tokenizer_file
 from remitlake.session import local_frame
@@ -89,6 +90,16 @@ def test_groups_pack_nearly_as_tightly_as_one_pass_under_any_partitioning(spark)
     assert tuples(packed.select(*again.columns)) == tuples(again)
 
 
+def test_every_copy_of_a_piece_that_is_a_third_of_all_is_placed(spark):
+    rows = [*((at, 0, 1 + at % 64) for at in range(2 * CROWD_ROWS)), *[(None, 0, 7)] * CROWD_ROWS]
+    pieces = local_frame(spark, rows, "doc_id long, piece int, length long")
+    packed = pack(pieces, 64, group_size=1000)
+    assert_gapless(packed.toPandas(), 64)
+    found = tuples(packed)
+    assert Counter(row[:3] for row in found) == Counter(rows)
+    assert tuples(pack(pieces.repartition(5), 64, group_size=1000)) == found
+
+
 def test_sequences_decode_to_their_documents(spark, tokenizer):
     texts = {doc_id: prose(doc_id, doc_id) for doc_id in range(30)}
     pieces = cut_pieces(documents(spark, texts.items()), default_tokenizer_file(), 128, end_id=50256)

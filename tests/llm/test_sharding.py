@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from remitlake.llm.__main__ import main
+from remitlake.llm.frames import CROWD_ROWS
 from remitlake.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import tuples
@@ -44,6 +45,16 @@ def test_slots_ignore_partitioning_and_survive_a_round_trip(spark, tmp_path):
     assert tuples(stored) == tuples(assign_shards(rows, 3))
 
 
+def test_a_third_of_the_rows_without_a_key_are_scattered_over_their_shard(spark):
+    rows = spark.range(3 * CROWD_ROWS).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    assigned = assign_shards(rows, 2)
+    assert_gapless(assigned)
+    found = tuples(assigned)
+    shards, slots = zip(*(place for doc_id, *place in found if doc_id is None), strict=True)
+    assert len(set(shards)) == 1 and len(slots) == CROWD_ROWS and max(slots) - min(slots) > 1.5 * CROWD_ROWS
+    assert tuples(assign_shards(rows.repartition(5), 2)) == found
+
+
 def test_odd_rows_keep_their_other_columns(odd_documents, no_documents):
     assigned = assign_shards(odd_documents, 2)
     assert_gapless(assigned)
