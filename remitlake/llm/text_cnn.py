@@ -12,7 +12,7 @@ the log odds of the label among the training texts that hold the word.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -112,7 +112,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture =
 
     # A training text must not find its own label in the fixed channel, so it is left out of the counts.
     share = (counts[1].sum() + 1) / (counts.sum() + 2)
-    left_out = np.stack([_log_odds(np.maximum(counts - own[:, None], 0), share) for own in np.eye(2)])
+    left_out = np.stack([_log_odds(np.maximum(counts - own[:, None], 0), share) for own in np.eye(2, dtype="f4")])
     optimiser = _Adam([*model.filters, model.filter_bias, model.output, model.output_bias])
     batches = _batches(texts, shape.epochs, random)
     for step, batch in enumerate(batches):
@@ -154,10 +154,16 @@ def _batches(texts: Sequence[np.ndarray], epochs: int, random: np.random.Generat
 
 def _document_counts(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets in use, and for each label how many texts hold each embedding row."""
-    distinct = [np.unique(text) for text in texts]
-    rows, buckets = pd.factorize(np.concatenate([np.empty(0, np.uint32), *distinct]))
-    owners = np.repeat(labels.astype(bool), [len(text) for text in distinct])
-    return buckets, np.stack([np.bincount(rows[own] + 1, minlength=len(buckets) + 1) for own in (~owners, owners)])
+
+    def tally(label: int) -> tuple[np.ndarray, np.ndarray]:
+        distinct = map(np.unique, compress(texts, labels == label))
+        return np.unique(np.concatenate([np.empty(0, np.uint32), *distinct]), return_counts=True)
+
+    (clean, in_clean), (marked, in_marked) = tally(0), tally(1)
+    buckets = pd.unique(np.concatenate([clean, marked]))
+    counts, index = np.zeros((2, len(buckets) + 1), np.float32), pd.Index(buckets)
+    counts[0, index.get_indexer(clean) + 1], counts[1, index.get_indexer(marked) + 1] = in_clean, in_marked
+    return buckets, counts
 
 
 def _log_odds(counts: np.ndarray, share: float) -> np.ndarray:

@@ -61,15 +61,7 @@ def fit_toxicity_filter(
     Without any toxic example, every text scores 0.
     """
     labelled = with_labels(documents, labels, "lang")
-
-    @F.arrow_udf("binary")
-    def buckets(texts: pa.Array) -> pa.Array:
-        return pa.array([word_buckets(text).tobytes() for text in strings(texts)], pa.binary())
-
-    examples = sorted(sample(labelled, bound).select("draw", "label", buckets("text").alias("words")).collect())
-    texts = [np.frombuffer(example.words, np.uint32) for example in examples]
-    model = train(texts, np.array([example.label for example in examples], int), shape)
-    network = broadcast_model(documents.sparkSession, model)
+    network = broadcast_model(documents.sparkSession, _trained(sample(labelled, bound), shape))
     scored = labelled.select("lang", "label", _score(network).alias("score"))
     return ToxicityFilter(network, materialize(calibrate_thresholds(scored)))
 
@@ -91,6 +83,16 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     return histograms.select("lang", best["threshold"].alias("threshold"))
 
 
+def _trained(drawn: DataFrame, shape: Architecture) -> TextCnn:
+    @F.arrow_udf("binary")
+    def buckets(texts: pa.Array) -> pa.Array:
+        return pa.array([word_buckets(text).tobytes() for text in strings(texts)], pa.binary())
+
+    examples = sorted(drawn.select("draw", "label", buckets("text").alias("words")).collect())
+    texts = [np.frombuffer(example.words, np.uint32) for example in examples]
+    return train(texts, np.array([example.label for example in examples], int), shape)
+
+
 def _score(network: Broadcast[TextCnn]) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
