@@ -4,7 +4,8 @@ The documents of a source are laid end to end in a seeded order and closed into
 read in blocks. Highest quotients give each source a whole number of blocks in each shard. The seed
 then picks the source's first block, and the shards take their quotas from there on. Taking
 neighbouring blocks of a shuffled ring is a uniform sample that leaves nearly all documents whole,
-and nothing is read twice before everything has been read once.
+and nothing is read twice before everything has been read once. It also lets two places on each ring
+describe the whole selection, so the texts themselves are mixed where they lie.
 """
 
 import math
@@ -13,11 +14,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, cycle, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.llm.apportionment import capped_shares, shard_quotas
-from remitlake.llm.frames import fingerprint, text_or_empty, with_offset
+from remitlake.llm.frames import Twins, broadcast_if_few, fingerprint, text_or_empty, with_offset
 from remitlake.session import local_frame
 from remitlake.storage.scratch import materialize
 
@@ -66,13 +67,9 @@ def select_blocks(documents: DataFrame, mixture: Mixture) -> DataFrame:
     Null ids and repeated rows count like any other rows. Other columns are ignored, and an empty
     table gives no rows. The same rows and seed give the same result under any partitioning.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
-    sized = materialize(documents.select("doc_id", "source", _row_key().alias("row_key"), size.alias("size")))
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "row_key"))
-    ring = with_offset(drawn, "source", "draw", ["row_key"], F.col("size"))
-    quotas = block_quotas(sized, mixture).withColumnRenamed("source", "quota_source")
+    sized = _sized(documents)
     return (
-        ring.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")))
+        _rings(sized, Twins(sized, "row_key"), mixture)
         .select("doc_id", "source", "row_key", "size", "source_size", "target", _spans(mixture).alias("spans"))
         .withColumn("taken", F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.words))
     )
@@ -101,17 +98,48 @@ def block_quotas(sized: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix as whole rows with all their columns, each as often as it is taken.
 
-    The two documents at the ends of a source's selection are rounded to whole copies.
-    Documents without words are never taken.
+    A document is taken whenever `select_blocks` takes its middle word, which rounds the two documents at
+    the ends of a source's selection to whole copies. Documents without words are never taken, and
+    repeated rows are chosen one by one. Only repeated rows are shuffled.
     """
-    copies = F.round(F.sum("taken") / F.max("size")).cast("long")
-    selected = select_blocks(documents, mixture).where("size > 0")
-    counts = selected.groupBy("row_key").agg(copies.alias("copies"), F.count("*").alias("twins")).where("copies > 0")
-    rows = documents.select(F.struct("*").alias("row"), _row_key().alias("row_key")).join(counts, "row_key")
-    # Repeated rows cannot be told apart, so they share their copies evenly.
-    numbered = rows.withColumn("twin", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")) - 1)
-    own_copies = F.expr("(copies + twin) div twins").cast("int")
-    return numbered.select(F.inline(F.array_repeat("row", own_copies)))
+    sized = _sized(documents)
+    twins = Twins(sized, "row_key")
+    rings = _rings(sized, twins, mixture).where("size > 0 AND size(runs) > 0")
+    ends = rings.withColumns({"start": F.array_min("runs.start"), "end": F.array_max("runs.end")})
+
+    def last_before(word: Column) -> Column:
+        return F.max(F.when(F.expr("offset + size div 2") < word, _place(mixture)))
+
+    def up_to(cut: str) -> Column:
+        return F.when(_place(mixture) <= F.col(cut), 1).otherwise(0)
+
+    cuts = ends.groupBy("source").agg(
+        F.max(F.expr("end div source_size")).cast("int").alias("laps"),
+        last_before(F.col("start")).alias("last_skipped"),
+        last_before(F.col("end") % F.col("source_size")).alias("last_taken"),
+    )
+    worded = documents.where(F.col("text").rlike(_WORD))
+    rows = twins.numbered(worded.select(F.struct("*").alias("row"), _row_key().alias("row_key")))
+    placed = rows.join(broadcast_if_few(materialize(cuts)), F.col("row.source").eqNullSafe(F.col("source")))
+    return placed.select(F.inline(F.array_repeat("row", F.col("laps") + up_to("last_taken") - up_to("last_skipped"))))
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    return materialize(documents.select("doc_id", "source", _row_key().alias("row_key"), size.alias("size")))
+
+
+def _rings(sized: DataFrame, twins: Twins, mixture: Mixture) -> DataFrame:
+    """Each document's `offset` on the ring of its source, beside that source's quotas."""
+    drawn = twins.numbered(sized).withColumn("draw", _place(mixture)["draw"])
+    rings = with_offset(drawn, "source", "draw", ["row_key", "twin"], F.col("size"))
+    quotas = block_quotas(sized, mixture).withColumnRenamed("source", "quota_source")
+    return rings.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")))
+
+
+def _place(mixture: Mixture) -> Column:
+    """What orders the documents on a ring."""
+    return F.struct(F.xxhash64(F.lit(mixture.seed), "row_key", "twin").alias("draw"), "row_key", "twin")
 
 
 def _spans(mixture: Mixture) -> Column:

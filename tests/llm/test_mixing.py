@@ -74,3 +74,21 @@ def test_odd_rows_are_sized_and_repeated_whole(odd_documents):
 def test_an_unlisted_source_and_no_rows_give_nothing(odd_documents, no_documents):
     assert {row.source for row in mix_documents(odd_documents, Mixture({"web": 1})).collect()} == {"web"}
     assert mix_documents(no_documents, jobs.standard_mixture(no_documents)).isEmpty()
+
+
+@pytest.mark.parametrize("volume", [0.3, 1.5])
+def test_whole_rows_follow_the_block_selection_even_if_a_third_are_one_row(spark, volume):
+    distinct = [(at, prose(at, 1 + at % 23), "en", ["a", "b", None][at % 3]) for at in range(400)]
+    rows = documents(spark, [*distinct, *[(999, prose(999, 9), "en", "a")] * 200])
+    mixture = Mixture({"a": 2, "b": 5, None: 1}, volume, block_words=4)
+    middles = Counter()
+    for row in select_blocks(rows, mixture).collect():
+        middles[row.doc_id] += sum(first <= row.size // 2 < first + words for _, first, words in row.spans)
+    assert Counter(row.doc_id for row in mix_documents(rows, mixture).collect()) == +middles
+    assert middles[999] % 200
+
+
+def test_distinct_texts_are_mixed_without_a_shuffle(spark, sample_dir):
+    rows = jobs.read_table(spark, sample_dir, "documents")
+    plan = mix_documents(rows, jobs.standard_mixture(rows))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
