@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitlake.operators.joins import not_matching
+from remitlake.operators.sizes import is_small
 from remitlake.storage.store import Table, TableStore, TableVersion
 
 MAX_FOLDERS = 8
@@ -30,7 +31,10 @@ def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
     if stored is None:
         return batch
     if stored.schema == batch.schema:
-        return _compacted(store, table, replace(batch, folders=stored.folders + batch.folders, derived=stored.derived))
+        merged = replace(batch, folders=stored.folders + batch.folders, derived=stored.derived)
+        if stored.key == batch.key:
+            merged = replace(merged, settled=stored.settled, replaced_rows=stored.replaced_rows)
+        return _settled(store, table, _compacted(store, table, merged))
     new_rows = store.scan(batch)
     old_rows = _conform(store.scan(stored), new_rows.schema)
     if table.key:
@@ -53,6 +57,18 @@ def _compacted(store: TableStore, table: Table, version: TableVersion) -> TableV
     return version.with_folders(version.folders[:first] + rewritten.folders)
 
 
+def _settled(store: TableStore, table: Table, version: TableVersion) -> TableVersion:
+    """List the replaced rows once the newer keys are too many for readers to broadcast.
+
+    A sorted table is left alone, as its look-ups narrow it down before they skip anything.
+    """
+    unsettled = version.folders[version.settled :]
+    if table.sorted_by or not (version.key and unsettled):
+        return version
+    newer_keys = store.all_written(version.with_folders(unsettled)).select(*version.key)
+    return version if is_small(newer_keys) else store.settle(table, version)
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     added = {name: F.lit(None) for name in schema.names if name not in rows.columns}
     return rows.withColumns(added).select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.operators.bitmaps import bitmaps, where_bit
 from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.stack import stack
@@ -30,6 +31,9 @@ from remitlake.storage.scratch import scratch_dir
 _MANIFESTS = "_published/*.json"
 # A look-up reads at least one page of every column for each of its key ranges.
 _SORTED_FILES = {"parquet.page.row.count.limit": "2000"}
+_ROW_PLACE = ("_metadata.file_name AS _file", "_metadata.row_index AS _row")
+# Readers broadcast the list of replaced rows. This many bitmaps cover half a billion rows in about 125 MB.
+_MAX_BITMAPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,8 @@ class TableVersion:
         folders: oldest first. The rows of a key are those in the newest folder that has it.
         progress: how far the writing job has come, published together with the rows.
         derived: SQL for the columns that readers compute in place of the written values.
+        settled: how many of the oldest folders `replaced_rows` covers.
+        replaced_rows: a folder that lists, by file and position, the rows that those replace among themselves.
     """
 
     table: str
@@ -65,13 +71,17 @@ class TableVersion:
     folders: list[str]
     progress: Mapping[str, str | int] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
+    settled: int = 1
+    replaced_rows: str | None = None
 
     @staticmethod
     def schema_of(rows: DataFrame) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
     def with_folders(self, folders: Sequence[str]) -> Self:
-        return replace(self, folders=list(folders))
+        if list(folders[: self.settled]) == self.folders[: self.settled]:
+            return replace(self, folders=list(folders))
+        return replace(self, folders=list(folders), settled=1, replaced_rows=None)
 
     def with_progress(self, **progress: str | int) -> Self:
         return replace(self, progress={**self.progress, **progress})
@@ -133,8 +143,21 @@ class TableStore:
 
     def scan(self, version: TableVersion) -> DataFrame:
         """The rows of a version, published or not."""
-        written = self.all_written(version)
-        return _without_replaced(written, written, version)
+        rows = written = self.all_written(version)
+        if version.replaced_rows:
+            placed, listed = self.all_written(version, *_ROW_PLACE), self._bitmaps_in(version.replaced_rows)
+            rows = where_bit(placed, listed, F.col("_row"), "_file", is_set=False).drop("_file", "_row")
+        return _without_replaced(rows, written, version, version.settled)
+
+    def settle(self, table: Table, version: TableVersion) -> TableVersion:
+        """Find a version's replaced rows once, from the keys alone, so that no reader shuffles rows to skip them."""
+        placed = self.all_written(version, *_ROW_PLACE)
+        older = placed.where(F.col("_folder_no") < len(version.folders) - 1)
+        replaced = _with_newest(older, placed, version.key, 1).where("_folder_no < _newest")
+        (folder,) = self.write(replace(table, sorted_by=None), bitmaps(replaced, F.col("_row"), "_file")).folders
+        if self._bitmaps_in(folder).count() > _MAX_BITMAPS:
+            return version
+        return replace(version, settled=len(version.folders), replaced_rows=folder)
 
     def look_up(self, table: Table, wanted: KeySet) -> DataFrame | None:
         """The rows with the `wanted` values, in the table's key or in other columns; None before the table exists."""
@@ -146,12 +169,10 @@ class TableStore:
         rivals = found if set(wanted.key) <= set(table.key) else matching(written, found, table.key, nulls_match=True)
         return _without_replaced(found, rivals, version)
 
-    def all_written(self, version: TableVersion) -> DataFrame:
+    def all_written(self, version: TableVersion, *more_columns: str) -> DataFrame:
         """A plain scan of a version's folders, replaced rows included, with each row's `_folder_no`."""
-        return stack(
-            self.spark.read.schema(version.schema).parquet(self.root.path(folder)).withColumn("_folder_no", F.lit(no))
-            for no, folder in enumerate(version.folders)
-        )
+        scans = (self.spark.read.schema(version.schema).parquet(self.root.path(name)) for name in version.folders)
+        return stack(scan.selectExpr("*", f"{no} AS _folder_no", *more_columns) for no, scan in enumerate(scans))
 
     def unused_paths(self) -> list[str]:
         """The data folders and manifests that no current version needs. Ask while no job is writing."""
@@ -159,10 +180,13 @@ class TableStore:
             folder
             for table, version in self.published().items()
             for folder in self.root.find(f"{table}/*")
-            if folder not in version.folders
+            if folder not in (*version.folders, version.replaced_rows)
         ]
         return [self.root.path(name) for name in folders + self.root.find(_MANIFESTS)[:-1]]
 
+    def _bitmaps_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema("_file string, _block long, _words array<long>").parquet(self.root.path(folder))
+
     def _latest_number(self) -> int:
         """Count on from the last manifest seen, so that a long-running job does not list them all again and again."""
         number = self._last_seen
@@ -183,9 +207,14 @@ def _manifest(number: int) -> str:
     return _MANIFESTS.replace("*", f"{number:012d}")
 
 
-def _without_replaced(rows: DataFrame, rivals: DataFrame, version: TableVersion) -> DataFrame:
-    """The rows whose key none of the `rivals` has in a newer folder."""
-    if version.key and len(version.folders) > 1:
-        newest = rivals.where("_folder_no > 0").groupBy(*version.key).agg(F.max("_folder_no").alias("_newest"))
-        rows = keyed_join(rows, newest, version.key, nulls_match=True).where("_folder_no = ifnull(_newest, 0)")
+def _with_newest(rows: DataFrame, rivals: DataFrame, key: Sequence[str], start: int) -> DataFrame:
+    """Add the `_newest` folder, from number `start` on, in which the `rivals` have each row's key."""
+    newest = rivals.where(F.col("_folder_no") >= start).groupBy(*key).agg(F.max("_folder_no").alias("_newest"))
+    return keyed_join(rows, newest, key, nulls_match=True)
+
+
+def _without_replaced(rows: DataFrame, rivals: DataFrame, version: TableVersion, start: int = 1) -> DataFrame:
+    """The rows whose key none of the `rivals` has in a newer folder, from number `start` on."""
+    if version.key and len(version.folders) > start:
+        rows = _with_newest(rows, rivals, version.key, start).where("_folder_no >= ifnull(_newest, 0)")
     return rows.drop("_folder_no", "_newest").withColumns({name: F.expr(sql) for name, sql in version.derived.items()})
