@@ -1,8 +1,16 @@
 """Sets of non-negative numbers at about a bit each, against which rows are tested without a shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.storage.scratch import materialize
+
+_SIEVE_BITS_PER_KEY = 16
+# About 25 MB when broadcast. With more keys, a sieve lets more strangers through instead of growing.
+_MAX_SIEVE_BITS = 1 << 27
+
 _WORDS = 16
 _BLOCK = f"_number div {64 * _WORDS}"
 _WORD = f"int(_number div 64 % {_WORDS})"
@@ -22,3 +30,22 @@ def where_bit(rows: DataFrame, maps: DataFrame, number: Column, *by: str, is_set
     tested = placed.join(F.broadcast(maps), [*by, "_block"], "left")
     kept = tested.where(f"ifnull(bit_get(_words[{_WORD}], {_BIT}), 0) = {int(is_set)}")
     return kept.drop("_number", "_block", "_words")
+
+
+class Sieve:
+    """Parts rows, where they lie, into those that may have one of some keys and those that surely do not.
+
+    Rows with equal keys fall on the same side, and null is a key value. The `keys` are read twice.
+    """
+
+    def __init__(self, keys: DataFrame, key: Sequence[str]):
+        bits = min(_SIEVE_BITS_PER_KEY * keys.count() + 1, _MAX_SIEVE_BITS)
+        self._number = F.pmod(F.xxhash64(*key), F.lit(bits))
+        self._maps = materialize(bitmaps(keys, self._number))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few that do not."""
+        return where_bit(rows, self._maps, self._number, is_set=True)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return where_bit(rows, self._maps, self._number, is_set=False)

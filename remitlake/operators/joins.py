@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 
 def keyed_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    narrows: bool = False,
 ) -> DataFrame:
     """Join on like-named columns, keeping the left side's copy of them.
 
@@ -20,7 +26,7 @@ def keyed_join(
     twins = {name: f"_right_{name}" for name in key}
     equals = "<=>" if nulls_match else "="
     # For the same reason, a table that was narrowed by a key must not pass for one joined by it.
-    seed = ", 'narrowed'" if how in ("left_semi", "left_anti") else ""
+    seed = ", 'narrowed'" if narrows or how in ("left_semi", "left_anti") else ""
     conditions = [
         f"xxhash64({', '.join(twins)}{seed}) = xxhash64({', '.join(twins.values())}{seed})",
         *(f"{name} {equals} {twin}" for name, twin in twins.items()),

@@ -1,12 +1,15 @@
 """Narrowing large tables down to a set of keys."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.operators.bitmaps import Sieve
 from remitlake.operators.joins import keyed_join
+from remitlake.operators.sizes import is_small
 from remitlake.storage.scratch import materialize
 
 RANGES = 32
@@ -25,12 +28,26 @@ class KeySet:
         keys = rows.select(*key).distinct()
         self.key = key
         self._keys = keys if cached else materialize(keys)
+        self._cached = cached
         self._nulls_match = nulls_match
         self._ranges = F.lit(True)
 
+    @cached_property
+    def is_small(self) -> bool:
+        return is_small(self._keys)
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self._keys, self.key)
+
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set."""
-        return keyed_join(rows.where(self._ranges), self._keys, self.key, "left_semi", nulls_match=self._nulls_match)
+        """The rows whose key is in the set. A large stored set drops most other rows before the shuffle."""
+        rows = rows.where(self._ranges)
+        if self._cached or self.is_small:
+            return keyed_join(rows, self._keys, self.key, "left_semi", nulls_match=self._nulls_match)
+        # The keys are distinct, so this equals a semi join, which Spark would move ahead of the sieve.
+        likely = self._sieve.candidates(rows)
+        return keyed_join(likely, self._keys, self.key, "inner", nulls_match=self._nulls_match, narrows=True)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""

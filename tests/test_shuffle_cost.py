@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from remitlake.models.warehouse import Warehouse
+from remitlake.operators.key_set import KeySet
 from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.plans.refresh import Mode, refresh
 from remitlake.sources.reader import Sources
@@ -104,3 +105,13 @@ def test_a_table_is_read_without_a_shuffle_after_large_merges(session, tmp_path)
         assert no > len(large) or times_shuffled(rows, "batch") == 0
         read = {Path(file).parent.name for file in rows.inputFiles()}
         assert read.isdisjoint(Path(path).name for path in store.unused_paths())
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_large_key_set_drops_other_rows_before_the_shuffle(session, capsys, nulls_match):
+    rows = session.range(40_000).selectExpr("md5(string(nullif(id div 2, 0))) AS key", "id")
+    kept = KeySet(rows.where("id % 20 = 0"), ["key"], nulls_match=nulls_match).keep(rows)
+    kept.explain()
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin.*Range", capsys.readouterr().out, re.DOTALL)
+    assert kept.columns == rows.columns
+    assert sorted(row.id for row in kept.collect()) == [n for n in range(0 if nulls_match else 2, 40_000) if n % 20 < 2]
