@@ -1,6 +1,6 @@
 """Monthly marts over the facts. A null key or month is a group of its own.
 
-Every aggregate here combines on the map side, and distinct counts are shuffled by the counted id,
+The aggregates of a large group combine on the map side, and its distinct counts are shuffled by the counted id,
 so a dominant payer or provider spreads over all tasks. Scores use the rates as rounded.
 """
 
@@ -13,6 +13,7 @@ from remitlake.functions.keys import surrogate_key
 from remitlake.functions.labels import Ceilings
 from remitlake.models.aging import receivables_by_provider
 from remitlake.models.facts import LINE_DATES
+from remitlake.operators.distinct_counts import Aggregation, in_one_pass
 from remitlake.operators.joins import keyed_join
 from remitlake.sources.schemas import LINE_KEY
 
@@ -103,23 +104,20 @@ def denial_summary(denials: DataFrame) -> DataFrame:
     return summary.select(surrogate_key(*grain).alias("denial_summary_key"), "*")
 
 
-def payer_performance(claims: DataFrame, payers: DataFrame) -> DataFrame:
+def payer_performance(claims: DataFrame, payers: DataFrame, aggregate: Aggregation = in_one_pass) -> DataFrame:
     """Each payer's collections, denials and payment speed per service month, and a score of the three."""
     grain = ("payer_key", "service_month")
-    monthly = (
-        claims.withColumn("service_month", month_start("service_date"))
-        .groupBy(*grain)
-        .agg(
-            F.count_distinct("claim_id").alias("total_claims"),
-            F.count_distinct("claim_line_id").alias("total_claim_lines"),
-            *(total(amount).alias(name) for name, amount in _PAYER_TOTALS.items()),
-            F.count_if("is_denied").alias("denied_claims"),
-            F.count_if("has_denial_history").alias("claims_with_denials"),
-            F.count_if("is_paid").alias("paid_claims"),
-            F.count_if("is_pending").alias("pending_claims"),
-            mean("days_to_first_payment").alias("avg_days_to_payment"),
-            mean("days_service_to_submission").alias("avg_days_to_submit"),
-        )
+    monthly = aggregate(
+        claims.withColumn("service_month", month_start("service_date")),
+        grain,
+        {"total_claims": "claim_id", "total_claim_lines": "claim_line_id"},
+        *(total(amount).alias(name) for name, amount in _PAYER_TOTALS.items()),
+        F.count_if("is_denied").alias("denied_claims"),
+        F.count_if("has_denial_history").alias("claims_with_denials"),
+        F.count_if("is_paid").alias("paid_claims"),
+        F.count_if("is_pending").alias("pending_claims"),
+        mean("days_to_first_payment").alias("avg_days_to_payment"),
+        mean("days_service_to_submission").alias("avg_days_to_submit"),
     )
     collection_rate = percent("total_paid", "total_billed")
     denial_rate = percent("denied_claims", "total_claims")
@@ -147,7 +145,9 @@ def payer_performance(claims: DataFrame, payers: DataFrame) -> DataFrame:
     )
 
 
-def revenue_kpis(claims: DataFrame, aging: DataFrame, providers: DataFrame) -> DataFrame:
+def revenue_kpis(
+    claims: DataFrame, aging: DataFrame, providers: DataFrame, aggregate: Aggregation = in_one_pass
+) -> DataFrame:
     """Each provider's revenue indicators and health score per service month.
 
     The receivables columns are today's snapshot and repeat in every month, so they must not be
@@ -155,18 +155,15 @@ def revenue_kpis(claims: DataFrame, aging: DataFrame, providers: DataFrame) -> D
     """
     grain = ("provider_key", "revenue_month")
     first_pass = F.col("is_paid") & (F.col("denial_count") == 0)
-    monthly = (
-        claims.withColumn("revenue_month", month_start("service_date"))
-        .groupBy(*grain)
-        .agg(
-            F.count_distinct("claim_id").alias("claim_volume"),
-            F.count_distinct("claim_line_id").alias("line_item_volume"),
-            *(total(amount).alias(name) for name, amount in _PROVIDER_TOTALS.items()),
-            F.count_if("is_denied").alias("denied_lines"),
-            F.count_if(first_pass).alias("first_pass_lines"),
-            F.count_if(first_pass & (F.col("days_to_first_payment") <= CLEAN_CLAIM_DAYS)).alias("clean_lines"),
-            mean("days_to_first_payment").alias("avg_days_in_ar"),
-        )
+    monthly = aggregate(
+        claims.withColumn("revenue_month", month_start("service_date")),
+        grain,
+        {"claim_volume": "claim_id", "line_item_volume": "claim_line_id"},
+        *(total(amount).alias(name) for name, amount in _PROVIDER_TOTALS.items()),
+        F.count_if("is_denied").alias("denied_lines"),
+        F.count_if(first_pass).alias("first_pass_lines"),
+        F.count_if(first_pass & (F.col("days_to_first_payment") <= CLEAN_CLAIM_DAYS)).alias("clean_lines"),
+        mean("days_to_first_payment").alias("avg_days_in_ar"),
     )
     rates = {
         "gross_collection_rate": percent("net_collections", "gross_charges"),

@@ -8,9 +8,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models import aging, dimensions, facts, marts, staging
+from remitlake.operators.distinct_counts import Aggregation, in_one_pass, of_few_groups, of_many_groups
 from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads, latest_loads_by_group
+from remitlake.operators.sizes import is_small
 from remitlake.operators.skew import heavy_groups, hot_groups
 from remitlake.settings import DEFAULT_SETTINGS, Settings
 from remitlake.sources.reader import Sources
@@ -198,11 +200,16 @@ class StarSchema:
 
     @_once
     def mart_payer_performance(self) -> DataFrame:
-        return marts.payer_performance(self.fct_claims, self.dim_payers)
+        return marts.payer_performance(self.fct_claims, self.dim_payers, self._aggregation(of_few_groups))
 
     @_once
     def mart_revenue_kpis(self) -> DataFrame:
-        return marts.revenue_kpis(self.fct_claims, self.fct_aging, self.dim_providers)
+        aggregate = self._aggregation(of_many_groups)
+        return marts.revenue_kpis(self.fct_claims, self.fct_aging, self.dim_providers, aggregate)
+
+    def _aggregation(self, rereading: Aggregation) -> Aggregation:
+        """A plan that reads the claim fact several times pays only if that is stored and large."""
+        return rereading if "fct_claims" in self._stored and not is_small(self.fct_claims) else in_one_pass
 
     def _stage(self, model: staging.StagingModel) -> DataFrame:
         return model.clean(self.sources.read(model.source), self.settings.as_of)

@@ -7,11 +7,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from remitlake.models.warehouse import Warehouse
+from remitlake.operators import distinct_counts
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.merge import MAX_FOLDERS, merge
+from remitlake.operators.skew import HOT_GROUP_ROWS_SETTING
 from remitlake.plans.refresh import Mode, refresh
+from remitlake.session import overridden
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import LOADED_AT
 from remitlake.storage.store import Table, TableStore
@@ -115,3 +119,20 @@ def test_a_large_key_set_drops_other_rows_before_the_shuffle(session, capsys, nu
     assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin.*Range", capsys.readouterr().out, re.DOTALL)
     assert kept.columns == rows.columns
     assert sorted(row.id for row in kept.collect()) == [n for n in range(0 if nulls_match else 2, 40_000) if n % 20 < 2]
+
+
+def test_marts_do_not_shuffle_their_running_totals_with_every_counted_id(built, written):
+    for mart in ("mart_payer_performance", "mart_revenue_kpis"):
+        (rows,) = written[built / "marts" / mart]
+        assert times_shuffled(rows, "claim_line_id") == 1
+        assert times_shuffled(rows, "claim_line_id", "sum") == 0
+
+
+@pytest.mark.parametrize("plan", [distinct_counts.of_few_groups, distinct_counts.of_many_groups])
+def test_distinct_counts_agree_for_hot_and_null_groups(session, plan):
+    groups = "CASE WHEN id < 500 THEN 0 WHEN id >= 1000 THEN id % 40 END AS grp"
+    ids = "nullif(id % 7, 0) AS a", "if(id % 40 = 3, NULL, id div 3) AS b"
+    rows = session.range(1400).selectExpr(groups, *ids, "id")
+    arguments = rows, ["grp"], {"as": "a", "bs": "b"}, F.sum("id").alias("total")
+    with overridden(session, HOT_GROUP_ROWS_SETTING, "100"):
+        assert_same_rows(plan(*arguments).toArrow(), distinct_counts.in_one_pass(*arguments).toArrow())
