@@ -60,8 +60,9 @@ def gated_build(
 
     def update_and_test(table: Table) -> _Verdict:
         warehouse.publish(next_version(build, table, mode if table in tables.MERGED_FACTS else Mode.FULL))
-        rows, control_total = _stored_totals(warehouse, table)
-        results = run_tests({table.name: MODEL_TESTS[table.name]}, warehouse.model).collect()
+        tests = run_tests({table.name: MODEL_TESTS[table.name]}, warehouse.model)
+        readings = partial(_stored_totals, warehouse, table), tests.collect
+        (rows, control_total), results = run_together(warehouse.spark, readings)
         blocking = sum(100 * result.failures > allowance_pct * rows for result in results)
         failures = sum(result.failures for result in results)
         return _Verdict(table.name, "failed" if blocking else "passed", rows, control_total, failures, blocking)
@@ -70,8 +71,12 @@ def gated_build(
     order = TopologicalSorter(NEEDS)
     order.prepare()
     while ready := order.get_ready():
-        results = run_together(warehouse.spark, (partial(update_and_test, table) for table in ready))
-        verdicts.update(zip(ready, results, strict=True))
+        # A rebuilt claim fact goes first, because the other two facts can then take their lines from it.
+        rebuilds_claims = mode == Mode.FULL or warehouse.store.current(tables.FCT_CLAIMS) is None
+        first = [table for table in ready if rebuilds_claims and table == tables.FCT_CLAIMS]
+        for group in (first, [table for table in ready if table not in first]):
+            results = run_together(warehouse.spark, (partial(update_and_test, table) for table in group))
+            verdicts.update(zip(group, results, strict=True))
         for fact in set(ready).intersection(tables.MERGED_FACTS):
             build.use(fact, warehouse.store.current(fact))
         order.done(*(table for table in ready if verdicts[table].status == "passed"))

@@ -14,6 +14,7 @@ from remitlake.operators import distinct_counts
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.operators.skew import HOT_GROUP_ROWS_SETTING
+from remitlake.plans.gated import gated_build
 from remitlake.plans.refresh import Mode, refresh
 from remitlake.session import overridden
 from remitlake.sources.reader import Sources
@@ -136,3 +137,15 @@ def test_distinct_counts_agree_for_hot_and_null_groups(session, plan):
     arguments = rows, ["grp"], {"as": "a", "bs": "b"}, F.sum("id").alias("total")
     with overridden(session, HOT_GROUP_ROWS_SETTING, "100"):
         assert_same_rows(plan(*arguments).toArrow(), distinct_counts.in_one_pass(*arguments).toArrow())
+
+
+def test_a_gated_build_takes_the_lines_of_payments_and_denials_from_the_claim_fact(session, written, tmp_path):
+    # The negative charge fails the claim fact, so the build ends with the facts.
+    events = {"payments": [payment("1", "A")], "denials": [denial("1", "A")]}
+    folder = write_tables(tmp_path / "sources", claims=[line("A", billed_amount=-1)], **events)
+    warehouse = Warehouse.at(session, str(tmp_path))
+    gated_build(warehouse, Sources.from_folder(session, folder), mode=Mode.INCREMENTAL)
+    for fact in ("fct_payments", "fct_denials"):
+        (rows,) = written[tmp_path / "facts" / fact]
+        assert not any("claims.parquet" in file for file in rows.inputFiles())
+        assert_same_rows(warehouse.model(fact).toArrow(), defined(fact, folder))
