@@ -15,10 +15,14 @@ from remitlake.functions.decimals import fraction, or_zero, percent, rounded, to
 from remitlake.functions.denials import IMPACT_TIERS, UNCATEGORIZED, reason_category
 from remitlake.functions.keys import surrogate_key
 from remitlake.functions.labels import first_match, flag
+from remitlake.models.dimensions import KEY_OF
 from remitlake.operators.joins import fan_out, keyed_join
 from remitlake.operators.latest import GROUP_HASH, with_group_hash
+from remitlake.operators.sizes import is_small
+from remitlake.operators.stack import stack
 from remitlake.session import local_frame
 from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT
+from remitlake.storage.scratch import materialize
 
 DIMENSION_KEYS = ("provider_key", "payer_key", "patient_key", "procedure_key")
 LINE_DATES = ("service_date", "submission_date")
@@ -28,13 +32,30 @@ PAYMENT_CLASSES = ("full_payment", "partial_payment", "zero_payment")
 _STATUS_FLAGS = {"is_denied": "denied", "is_paid": "paid", "is_pending": "submitted"}
 
 
-def with_dimension_keys(lines: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the surrogate key of each natural id in `members`, null where the id is unknown."""
+def with_dimension_keys(
+    lines: DataFrame, members: Mapping[str, DataFrame], loads: DataFrame | None = None
+) -> DataFrame:
+    """Add the surrogate key of each natural id in `members`, null where the id is unknown.
+
+    `loads` are rows that are cheap to read and have all ids of the lines. Given those, the lines meet only
+    the ids that a large dimension lacks, and are not shuffled for it unless these are many too.
+    """
     for natural_id, keys in members.items():
-        lines = keyed_join(lines, keys, [natural_id])
+        if loads is None or is_small(keys):
+            lines = keyed_join(lines, keys, [natural_id])
+        else:
+            marked = keyed_join(lines, _unknown_ids(loads, keys, natural_id), [natural_id])
+            key = F.when(F.isnotnull(natural_id) & F.isnull("_unknown"), surrogate_key(natural_id))
+            lines = marked.withColumn(KEY_OF[natural_id], key).drop("_unknown")
     return lines
 
 
+def _unknown_ids(loads: DataFrame, members: DataFrame, natural_id: str) -> DataFrame:
+    ids = stack([loads.selectExpr(natural_id, "true AS _unknown"), members.selectExpr(natural_id, "false AS _unknown")])
+    unknown = ids.groupBy(natural_id).agg(F.bool_and("_unknown").alias("_unknown")).where("_unknown")
+    return materialize(unknown.hint("rebalance"))
+
+
 def payments_per_claim(payments: DataFrame, *also_by: str) -> DataFrame:
     return payments.groupBy(*also_by, *CLAIM_KEY).agg(
         *(total(name).alias(name) for name in PAYMENT_AMOUNTS),
@@ -60,7 +81,12 @@ def days_until_paid(as_of: date) -> Column:
 
 
 def claim_fact(
-    lines: DataFrame, payments: DataFrame, denials: DataFrame, members: Mapping[str, DataFrame], as_of: date
+    lines: DataFrame,
+    payments: DataFrame,
+    denials: DataFrame,
+    members: Mapping[str, DataFrame],
+    as_of: date,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """One row per claim line, with its claim's payments and denials, balance, rates and timing.
 
@@ -74,7 +100,7 @@ def claim_fact(
         else:
             lines = keyed_join(lines, totals(events), CLAIM_KEY)
     paid = or_zero("paid_amount")
-    return with_dimension_keys(lines, members).select(
+    return with_dimension_keys(lines, members, loads).select(
         surrogate_key(*LINE_KEY).alias("claim_key"),
         *LINE_KEY,
         *DIMENSION_KEYS,

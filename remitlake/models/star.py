@@ -48,12 +48,14 @@ class StarSchema:
 
     Nothing is stored, and Spark prunes the columns and joins that a query does not use, so a
     report straight from the sources pays only for what it reads. A build calls `use` after writing
-    a model, so that later models read the table instead of computing it again.
+    a model, so that later models read the table instead of computing it again. It also sets
+    `whole_rows`: no column will be pruned, so narrow extra passes that spare wide shuffles pay off.
     """
 
     def __init__(self, sources: Sources, settings: Settings = DEFAULT_SETTINGS):
         self.sources = sources
         self.settings = settings
+        self.whole_rows = False
         self._stored: set[str] = set()
         self._locks = defaultdict(threading.Lock)
 
@@ -160,34 +162,44 @@ class StarSchema:
             found[natural_id] = dimensions.member_keys(rows, natural_id)
         return found
 
-    def claim_rows(self, lines: DataFrame, payments: DataFrame, denials: DataFrame) -> DataFrame:
-        return facts.claim_fact(lines, payments, denials, self.members(*MASTERS), self.settings.as_of)
+    def claim_rows(
+        self, lines: DataFrame, payments: DataFrame, denials: DataFrame, loads: DataFrame | None
+    ) -> DataFrame:
+        return facts.claim_fact(lines, payments, denials, self.members(*MASTERS), self.settings.as_of, loads)
 
-    def denial_rows(self, denials: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None) -> DataFrame:
-        keyed_lines = facts.with_dimension_keys(lines, self.members(*MASTERS))
+    def denial_rows(
+        self, denials: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None, loads: DataFrame | None
+    ) -> DataFrame:
+        keyed_lines = facts.with_dimension_keys(lines, self.members(*MASTERS), loads)
         return facts.denial_fact(denials, keyed_lines, self.denial_codes, heavy_claims)
 
-    def payment_rows(self, payments: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None) -> DataFrame:
-        keyed_lines = facts.with_dimension_keys(lines, self.members("provider_id"))
+    def payment_rows(
+        self, payments: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None, loads: DataFrame | None
+    ) -> DataFrame:
+        keyed_lines = facts.with_dimension_keys(lines, self.members("provider_id"), loads)
         return facts.payment_fact(payments, keyed_lines, self.dim_payers, heavy_claims)
 
+    @property
+    def _line_loads(self) -> DataFrame | None:
+        return self.stg_claims if self.whole_rows else None
+
     @_once
     def fct_claims(self) -> DataFrame:
         """Unless a claim is hot, one shuffle and sort of the lines serve their latest loads and both joins."""
         lines = self.current_lines if self.hot_claims else latest_loads_by_group(self.stg_claims, LINE_KEY, CLAIM_KEY)
-        return self.claim_rows(lines, self.current_payments, self.current_denials)
+        return self.claim_rows(lines, self.current_payments, self.current_denials, self._line_loads)
 
     @_once
     def fct_denials(self) -> DataFrame:
         if "fct_claims" not in self._stored:
-            return self.denial_rows(self.current_denials, self.lines_with_denials, self.heavy_claims)
+            return self.denial_rows(self.current_denials, self.lines_with_denials, self.heavy_claims, self._line_loads)
         keyed_lines = matching(self.fct_claims, self.stg_denials, CLAIM_KEY)
         return facts.denial_fact(self.current_denials, keyed_lines, self.denial_codes, self.heavy_claims)
 
     @_once
     def fct_payments(self) -> DataFrame:
         if "fct_claims" not in self._stored:
-            return self.payment_rows(self.current_payments, self.current_lines, self.heavy_claims)
+            return self.payment_rows(self.current_payments, self.current_lines, self.heavy_claims, self._line_loads)
         return facts.payment_fact(self.current_payments, self.fct_claims, self.dim_payers, self.heavy_claims)
 
     @_once

@@ -119,6 +119,7 @@ class Build:
         self.warehouse = warehouse
         self.store = warehouse.store
         self.star = star
+        star.whole_rows = True
         self.current = CurrentRows(self.store, star, back_dated or {})
         self._started = datetime.now(UTC).replace(tzinfo=None)
 

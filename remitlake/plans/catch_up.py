@@ -113,7 +113,9 @@ class _News:
 
 def _claim_updates(build: Build, news: _News) -> DataFrame:
     touched = partial(news.claims, _EVENTS, list(_MASTER_IDS))
-    return build.star.claim_rows(*build.current.of_claims(touched, "stg_claims", *_EVENTS))
+    found, *events = build.current.of_claims(touched, "stg_claims", *_EVENTS)
+    lines = materialize(found)
+    return build.star.claim_rows(lines, *events, loads=lines)
 
 
 def _denial_updates(build: Build, news: _News) -> DataFrame:

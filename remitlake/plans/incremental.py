@@ -49,15 +49,17 @@ def merge_batch(build: Build, fact: Table, batch: DataFrame, mark: str) -> Table
 def claim_rows_for(build: Build, loads: DataFrame) -> DataFrame:
     """Claim fact rows for some staged `loads`, reading only the payments and denials of their claims."""
     events = build.current.of_claims(lambda: loads, "stg_payments", "stg_denials")
-    return build.star.claim_rows(latest_loads(loads, LINE_KEY), *events)
+    return build.star.claim_rows(latest_loads(loads, LINE_KEY), *events, loads)
 
 
 def denial_rows_for(build: Build, loads: DataFrame) -> DataFrame:
-    return build.star.denial_rows(latest_loads(loads, DENIAL_KEY), *_lines_named_by(build, loads))
+    lines, heavy_claims = _lines_named_by(build, loads)
+    return build.star.denial_rows(latest_loads(loads, DENIAL_KEY), lines, heavy_claims, loads=lines)
 
 
 def payment_rows_for(build: Build, loads: DataFrame) -> DataFrame:
-    return build.star.payment_rows(latest_loads(loads, PAYMENT_KEY), *_lines_named_by(build, loads))
+    lines, heavy_claims = _lines_named_by(build, loads)
+    return build.star.payment_rows(latest_loads(loads, PAYMENT_KEY), lines, heavy_claims, loads=lines)
 
 
 def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

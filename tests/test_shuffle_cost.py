@@ -14,6 +14,7 @@ from remitlake.operators import distinct_counts
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.operators.skew import HOT_GROUP_ROWS_SETTING
+from remitlake.plans import jobs
 from remitlake.plans.gated import gated_build
 from remitlake.plans.refresh import Mode, refresh
 from remitlake.session import overridden
@@ -149,3 +150,11 @@ def test_a_gated_build_takes_the_lines_of_payments_and_denials_from_the_claim_fa
         (rows,) = written[tmp_path / "facts" / fact]
         assert not any("claims.parquet" in file for file in rows.inputFiles())
         assert_same_rows(warehouse.model(fact).toArrow(), defined(fact, folder))
+
+
+def test_claim_lines_are_not_shuffled_for_large_dimensions(session, source_dir, written, tmp_path):
+    fact = jobs.fct_claims_catch_up(session, source_dir, output_dir=str(tmp_path))
+    assert_same_rows(fact.toArrow(), defined("fct_claims", source_dir))
+    runs = [rows for rows in written[tmp_path / "facts/fct_claims"] if "claim_key" in rows.columns]
+    assert [times_shuffled(rows, "patient_key") + times_shuffled(rows, "provider_key") for rows in runs] == [0, 0, 0]
+    assert times_shuffled(runs[0], "diagnosis_code_primary") == 1
