@@ -10,3 +10,9 @@ def surrogate_key(*columns: str) -> Column:
     """Hex MD5 of the columns as text, joined by '-'. Never null, and stable across runs."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_TOKEN)) for name in columns]
     return F.md5(F.concat_ws("-", *parts))
+
+
+def packed(text: Column) -> Column:
+    """Bytes that are equal exactly when the texts are, and never empty. A surrogate key shrinks to half."""
+    as_digits, as_text = F.concat(F.lit(b"k"), F.unhex(text)), F.concat(F.lit(b"t"), text.cast("binary"))
+    return F.when((F.octet_length(text) == 32) & text.rlike("^[0-9a-f]{32}"), as_digits).otherwise(as_text)

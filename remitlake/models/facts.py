@@ -17,7 +17,6 @@ from remitlake.functions.keys import surrogate_key
 from remitlake.functions.labels import first_match, flag
 from remitlake.models.dimensions import KEY_OF
 from remitlake.operators.joins import fan_out, keyed_join
-from remitlake.operators.latest import GROUP_HASH, with_group_hash
 from remitlake.operators.sizes import is_small
 from remitlake.operators.stack import stack
 from remitlake.session import local_frame
@@ -56,8 +55,8 @@ def _unknown_ids(loads: DataFrame, members: DataFrame, natural_id: str) -> DataF
     return materialize(unknown.hint("rebalance"))
 
 
-def payments_per_claim(payments: DataFrame, *also_by: str) -> DataFrame:
-    return payments.groupBy(*also_by, *CLAIM_KEY).agg(
+def payments_per_claim(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(*CLAIM_KEY).agg(
         *(total(name).alias(name) for name in PAYMENT_AMOUNTS),
         F.count("*").alias("payment_count"),
         F.min("payment_date").alias("first_payment_date"),
@@ -65,8 +64,8 @@ def payments_per_claim(payments: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def denials_per_claim(denials: DataFrame, *also_by: str) -> DataFrame:
-    return denials.groupBy(*also_by, *CLAIM_KEY).agg(
+def denials_per_claim(denials: DataFrame) -> DataFrame:
+    return denials.groupBy(*CLAIM_KEY).agg(
         total("denied_amount").alias("denied_amount"),
         F.count("*").alias("denial_count"),
         F.min("denial_date").alias("first_denial_date"),
@@ -87,16 +86,17 @@ def claim_fact(
     members: Mapping[str, DataFrame],
     as_of: date,
     loads: DataFrame | None = None,
+    by_claim: bool = False,
 ) -> DataFrame:
     """One row per claim line, with its claim's payments and denials, balance, rates and timing.
 
     Both are totalled per claim first, so no join multiplies rows. The wide keys are added last,
-    so that they travel through as few shuffles as possible. Lines from `latest_loads_by_group`
+    so that they travel through as few shuffles as possible. Lines partitioned `by_claim`
     meet the totals where they lie; other lines are joined so that a hot claim can be split.
     """
     for totals, events in ((payments_per_claim, payments), (denials_per_claim, denials)):
-        if GROUP_HASH in lines.columns:
-            lines = lines.join(totals(with_group_hash(events, CLAIM_KEY), GROUP_HASH), [GROUP_HASH, *CLAIM_KEY], "left")
+        if by_claim:
+            lines = lines.join(totals(events), list(CLAIM_KEY), "left")
         else:
             lines = keyed_join(lines, totals(events), CLAIM_KEY)
     paid = or_zero("paid_amount")

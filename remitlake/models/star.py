@@ -163,9 +163,9 @@ class StarSchema:
         return found
 
     def claim_rows(
-        self, lines: DataFrame, payments: DataFrame, denials: DataFrame, loads: DataFrame | None
+        self, lines: DataFrame, payments: DataFrame, denials: DataFrame, loads: DataFrame | None, by_claim: bool = False
     ) -> DataFrame:
-        return facts.claim_fact(lines, payments, denials, self.members(*MASTERS), self.settings.as_of, loads)
+        return facts.claim_fact(lines, payments, denials, self.members(*MASTERS), self.settings.as_of, loads, by_claim)
 
     def denial_rows(
         self, denials: DataFrame, lines: DataFrame, heavy_claims: DataFrame | None, loads: DataFrame | None
@@ -187,7 +187,8 @@ class StarSchema:
     def fct_claims(self) -> DataFrame:
         """Unless a claim is hot, one shuffle and sort of the lines serve their latest loads and both joins."""
         lines = self.current_lines if self.hot_claims else latest_loads_by_group(self.stg_claims, LINE_KEY, CLAIM_KEY)
-        return self.claim_rows(lines, self.current_payments, self.current_denials, self._line_loads)
+        events = self.current_payments, self.current_denials
+        return self.claim_rows(lines, *events, self._line_loads, by_claim=self.hot_claims is None)
 
     @_once
     def fct_denials(self) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from remitlake.sources.schemas import LOADED_AT
 
-GROUP_HASH = "_group_hash"
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
     """The first row of each key in the given order; null is a key value like any other.
@@ -26,16 +24,13 @@ def latest_loads(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def latest_loads_by_group(rows: DataFrame, key: Sequence[str], group: Sequence[str]) -> DataFrame:
-    """The current rows, partitioned and sorted by `GROUP_HASH` and the `group` with which their key begins.
+    """The current rows, partitioned and sorted by the `group` with which their key begins.
 
     A join on those columns then needs neither shuffle nor sort. No group may be hot.
     """
-    placed = with_group_hash(rows, group).repartition(GROUP_HASH, *group)
-    return _first(placed, Window.partitionBy(GROUP_HASH, *key).orderBy(F.desc(LOADED_AT)))
-
-
-def with_group_hash(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return rows.withColumn(GROUP_HASH, F.xxhash64(*group))
+    # The loads of a key are nearly equal, so next to each other they compress to little more than one.
+    placed = rows.sortWithinPartitions(*key).repartition(*group)
+    return _first(placed, Window.partitionBy(*key).orderBy(F.desc(LOADED_AT)))
 
 
 def _first(rows: DataFrame, window: WindowSpec) -> DataFrame:

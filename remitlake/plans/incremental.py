@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions.decimals import rounded
+from remitlake.functions.keys import packed, surrogate_key
 from remitlake.models.current_rows import REBUILT_AT
+from remitlake.models.facts import DIMENSION_KEYS
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import RUN_NO, Build
 from remitlake.operators.joins import keyed_join
@@ -62,16 +64,26 @@ def payment_rows_for(build: Build, loads: DataFrame) -> DataFrame:
     return build.star.payment_rows(latest_loads(loads, PAYMENT_KEY), lines, heavy_claims, loads=lines)
 
 
-def drifted_lines(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Lines whose stored claim fact row differs from a rebuilt one, and in which columns."""
+def drifted_lines(stored: DataFrame, rebuilt: DataFrame, *, by_claim: bool = False) -> DataFrame:
+    """Lines whose stored claim fact row differs from a rebuilt one, and in which columns.
+
+    Matched `by_claim`, rebuilt lines stay where they were computed. Every line must then have a claim id, and no
+    claim very many lines, as each is tried against all of them.
+    """
     compared = sorted(set(rebuilt.columns).difference(LINE_KEY))
-    pairs = keyed_join(
-        stored.select(*LINE_KEY, RUN_NO, F.struct(*compared).alias("stored")),
-        rebuilt.select(*LINE_KEY, F.struct(*compared).alias("rebuilt")),
-        LINE_KEY,
-        "inner",
-        nulls_match=True,
-    )
+    # The keys are most of a row's bytes, so they travel in shorter forms that differ exactly when they do.
+    key = F.col("claim_key")
+    short = {name: packed(F.col(name)) for name in DIMENSION_KEYS}
+    short["claim_key"] = F.when(key == surrogate_key(*LINE_KEY), F.lit(b"")).otherwise(packed(key))
+    values = F.struct(*(short.get(name, F.col(name)).alias(name) for name in compared))
+    old = stored.select(*LINE_KEY, RUN_NO, values.alias("stored"))
+    new = rebuilt.select(*LINE_KEY, values.alias("rebuilt"))
+    if by_claim:
+        # Written with <=>, the line id would become a join key, and the rebuilt lines would be shuffled by it.
+        same_line = "ifnull(claim_line_id = _line_id, claim_line_id IS NULL AND _line_id IS NULL)"
+        pairs = old.join(new.withColumnRenamed("claim_line_id", "_line_id"), list(CLAIM_KEY)).where(same_line)
+    else:
+        pairs = keyed_join(old, new, LINE_KEY, "inner", nulls_match=True)
     changed = (F.expr(f"if(stored.{name} <=> rebuilt.{name}, NULL, '{name}')") for name in compared)
     return pairs.select(
         *LINE_KEY,

@@ -219,7 +219,9 @@ def stale_claim_audit(
 ) -> DataFrame:
     """List the lines on which the incrementally kept claim fact has drifted from a rebuild."""
     star = StarSchema.over(spark, source_dir, settings)
-    return drifted_lines(_replay_fact(star, output_dir, FCT_CLAIMS, cutoffs, Mode.INCREMENTAL), star.fct_claims)
+    star.whole_rows = True
+    stored = _replay_fact(star, output_dir, FCT_CLAIMS, cutoffs, Mode.INCREMENTAL)
+    return drifted_lines(stored, star.fct_claims, by_claim=star.heavy_claims is None)
 
 
 def fact_schema_sync(

@@ -16,6 +16,7 @@ from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.operators.skew import HOT_GROUP_ROWS_SETTING
 from remitlake.plans import jobs
 from remitlake.plans.gated import gated_build
+from remitlake.plans.incremental import drifted_lines
 from remitlake.plans.refresh import Mode, refresh
 from remitlake.session import overridden
 from remitlake.sources.reader import Sources
@@ -158,3 +159,18 @@ def test_claim_lines_are_not_shuffled_for_large_dimensions(session, source_dir,
     runs = [rows for rows in written[tmp_path / "facts/fct_claims"] if "claim_key" in rows.columns]
     assert [times_shuffled(rows, "patient_key") + times_shuffled(rows, "provider_key") for rows in runs] == [0, 0, 0]
     assert times_shuffled(runs[0], "diagnosis_code_primary") == 1
+
+
+def test_the_audit_compares_rebuilt_lines_where_they_are_computed(session, source_dir):
+    audit = jobs.stale_claim_audit(session, source_dir)
+    assert times_shuffled(audit, "claim_line_id") == 2
+    assert_same_rows(audit.toArrow(), defined("stale_claim_audit", source_dir))
+
+
+@pytest.mark.parametrize("by_claim", [False, True])
+def test_the_audit_sees_any_change_of_a_key(session, built, by_claim):
+    fact = Warehouse.at(session, str(built)).model("fct_claims").where("claim_id = 'C30'")
+    # These keys are deliberately corrupted for the test.
+    damaged = fact.withColumns({"claim_key": F.lit(""), "provider_key": F.upper("provider_key"), "run_no": F.lit(1)})
+    found = drifted_lines(damaged, fact, by_claim=by_claim).select("claim_line_id", "changed_columns")
+    assert tuples(found) == [("1", "claim_key,provider_key"), (None, "claim_key,provider_key")]
