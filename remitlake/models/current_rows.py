@@ -17,6 +17,7 @@ from remitlake.models.tables import MERGED_FACTS
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
 from remitlake.operators.marks import MARK, high_water_mark, loaded_after, merge_and_mark
+from remitlake.operators.merge import write_current
 from remitlake.session import run_together
 from remitlake.sources.file_index import in_files_loaded_after, updated_file_index
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, LOADED_AT, PAYMENT_KEY
@@ -66,8 +67,8 @@ class CurrentRows:
         claims, *tables = run_together(self._store.spark, [key_set, *updates])
         return [self._store.look_up(table, claims) for table in tables]
 
-    def all(self, model: str) -> DataFrame:
-        return self._store.read(self._up_to_date(model, CURRENT_TABLES[model], ["*"]))
+    def look_up(self, model: str, wanted: KeySet) -> DataFrame:
+        return self._store.look_up(self._up_to_date(model, CURRENT_TABLES[model], ["*"]), wanted)
 
     def claims_ever_named(self, model: str, events: KeySet) -> DataFrame:
         table = _CLAIMS_NAMED[model]
@@ -94,10 +95,11 @@ class CurrentRows:
         schema = TableVersion.schema_of(self._star.model(model).select(*columns))
 
         def loads_after(mark: str) -> DataFrame:
-            return latest_loads(self.new_loads(model, mark).select(*columns), table.key)
+            return self.new_loads(model, mark).select(*columns)
 
         if stored and stored.progress[REBUILT_AT] == rebuilt_at and stored.schema == schema:
-            version = merge_and_mark(self._store, table, loads_after(stored.progress[MARK]), stored.progress[MARK])
+            batch = latest_loads(loads_after(stored.progress[MARK]), table.key)
+            version = merge_and_mark(self._store, table, batch, stored.progress[MARK])
         else:
-            version = self._store.write(table, loads_after(""), bulk=True)
+            version = write_current(self._store, table, loads_after(""))
         return version.with_progress(**{REBUILT_AT: rebuilt_at, MARK: high_water_mark(self._store, version)})

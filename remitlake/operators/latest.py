@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from remitlake.operators.bitmaps import Sieve
+from remitlake.operators.sizes import is_small
 from remitlake.sources.schemas import LOADED_AT
+from remitlake.storage.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
@@ -33,5 +36,13 @@ def latest_loads_by_group(rows: DataFrame, key: Sequence[str], group: Sequence[s
     return _first(placed, Window.partitionBy(*key).orderBy(F.desc(LOADED_AT)))
 
 
+def latest_loads_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The current rows of a plain scan. A pass over the keys finds the repeated ones; the others need no shuffle."""
+    if is_small(rows):
+        return latest_loads(rows, key)
+    repeated = Sieve(materialize(rows.groupBy(*key).count().where("count > 1").select(*key)), key)
+    return repeated.others(rows).unionByName(latest_loads(repeated.candidates(rows), key))
+
+
 def _first(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")

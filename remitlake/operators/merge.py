@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitlake.operators.joins import not_matching
+from remitlake.operators.latest import latest_loads, latest_loads_in_place
 from remitlake.operators.sizes import is_small
+from remitlake.operators.skew import hot_groups
 from remitlake.storage.store import Table, TableStore, TableVersion
 
 MAX_FOLDERS = 8
@@ -42,6 +44,16 @@ def merge(store: TableStore, table: Table, batch: TableVersion) -> TableVersion:
     return store.write(table, old_rows.unionByName(new_rows), bulk=True)
 
 
+def write_current(store: TableStore, table: Table, loads: DataFrame) -> TableVersion:
+    """Write a sorted table anew, unpublished, from the latest of some `loads`. Most are shuffled only once."""
+    if table.sorted_by not in table.key:
+        return store.write(table, latest_loads_in_place(loads, table.key), bulk=True)
+    if is_small(loads) or hot_groups(loads, table.key):
+        return store.write(table, latest_loads(loads, table.key), bulk=True)
+    ranges = loads.sortWithinPartitions(*table.order).repartitionByRange(*table.order)
+    return store.write(table, latest_loads(ranges, table.key), ranged=True)
+
+
 def _compacted(store: TableStore, table: Table, version: TableVersion) -> TableVersion:
     """Rewrite the newest folders as one if there are too many, or if half the rows may be replaced ones.
 

@@ -123,7 +123,7 @@ def _denial_updates(build: Build, news: _News) -> DataFrame:
     causes = [news.loads("stg_denials"), *build.current.of_claims(touched, "stg_denials")]
     if _CODES in news.changed:
         recoded = recoded_denials(build.store.read(FCT_DENIALS), build.star.denial_codes)
-        causes.append(KeySet(recoded, DENIAL_KEY).keep(build.current.all("stg_denials")))
+        causes.append(build.current.look_up("stg_denials", KeySet(recoded, DENIAL_KEY)))
     return incremental.denial_rows_for(build, materialize(stack(causes)))
 
 
@@ -133,7 +133,7 @@ def _payment_updates(build: Build, news: _News) -> DataFrame:
     if "stg_payers" in news.changed:
         before = latest_loads(news.earlier_loads("stg_payers"), ["payer_id"])
         repriced = not_matching(news.loads("stg_payers"), before, ["payer_id", "contracted_rate_pct"], nulls_match=True)
-        causes.append(KeySet(repriced, ["payer_id"]).keep(build.current.all("stg_payments")))
+        causes.append(build.current.look_up("stg_payments", KeySet(repriced, ["payer_id"])))
     return incremental.payment_rows_for(build, materialize(stack(causes)))
 
 

@@ -52,6 +52,11 @@ class Table:
     def path(self) -> str:
         return f"{self.layer}/{self.name}"
 
+    @property
+    def order(self) -> list[str]:
+        """A sorted table's order. With the whole key in it, a hot value is cut into several files."""
+        return list(dict.fromkeys([self.sorted_by, *self.key]))
+
 
 @dataclass(frozen=True)
 class TableVersion:
@@ -96,18 +101,18 @@ class TableStore:
         self._publishing = threading.Lock()
         self._last_seen = 0
 
-    def write(self, table: Table, rows: DataFrame, *, bulk: bool = False) -> TableVersion:
+    def write(self, table: Table, rows: DataFrame, *, bulk: bool = False, ranged: bool = False) -> TableVersion:
         """Write rows to a new folder, which no reader sees until it is published.
 
         The files of a sorted table's first rows, and of a `bulk` rewrite, also cover separate ranges.
+        Rows that are `ranged` are partitioned so already.
         """
         folder = f"{table.path}/{uuid4().hex[:12]}"
         writer = rows.write
         if table.sorted_by:
-            # With the whole key in the order, a hot value is cut into several files.
-            order = dict.fromkeys([table.sorted_by, *table.key])
-            placed = rows.repartitionByRange(*order) if bulk or not self.current(table) else rows
-            writer = placed.sortWithinPartitions(*order).write.options(**_SORTED_FILES)
+            needs_ranges = not ranged and (bulk or not self.current(table))
+            placed = rows.repartitionByRange(*table.order) if needs_ranges else rows
+            writer = placed.sortWithinPartitions(*table.order).write.options(**_SORTED_FILES)
         writer.parquet(self.root.path(folder))
         return TableVersion(table.path, TableVersion.schema_of(rows), list(table.key), [folder])
 
@@ -166,7 +171,9 @@ class TableStore:
         written = self.all_written(version)
         found = wanted.keep(written)
         # A newer row of the same key has been found too, unless it can differ in the wanted columns.
-        rivals = found if set(wanted.key) <= set(table.key) else matching(written, found, table.key, nulls_match=True)
+        if set(wanted.key) <= set(table.key):
+            return _without_replaced(found, found, version)
+        rivals = matching(written, found, table.key, nulls_match=True) if wanted.is_small else written
         return _without_replaced(found, rivals, version)
 
     def all_written(self, version: TableVersion, *more_columns: str) -> DataFrame:

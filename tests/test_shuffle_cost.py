@@ -174,3 +174,9 @@ def test_the_audit_sees_any_change_of_a_key(session, built, by_claim):
     damaged = fact.withColumns({"claim_key": F.lit(""), "provider_key": F.upper("provider_key"), "run_no": F.lit(1)})
     found = drifted_lines(damaged, fact, by_claim=by_claim).select("claim_line_id", "changed_columns")
     assert tuples(found) == [("1", "claim_key,provider_key"), (None, "claim_key,provider_key")]
+
+
+def test_current_lines_are_stored_with_one_shuffle(session, source_dir, written, tmp_path):
+    fact = jobs.fct_payments_catch_up(session, source_dir, output_dir=str(tmp_path))
+    assert_same_rows(fact.toArrow(), defined("fct_payments", source_dir))
+    assert len(shuffles(written[tmp_path / "state/current_lines"][0])) == 1
