@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.functions.keys import packed
 from remitlake.operators.stack import stack
 from remitlake.session import local_frame
 
@@ -66,7 +67,8 @@ def run_tests(declared: Mapping[str, Sequence[ColumnTest]], read: Callable[[str]
             if not test.is_broken
         ]
     if values:
-        occurrences = stack(values).where(F.isnotnull("value")).groupBy("test_no", "value").count()
+        present = stack(values).where(F.isnotnull("value"))
+        occurrences = present.groupBy("test_no", packed(F.col("value")).alias("packed_value")).count()
         violations.append(occurrences.where("count > 1").select("test_no"))
 
     counts = stack(violations).groupBy("test_no").agg(F.count("*").alias("failures"))

@@ -18,7 +18,8 @@ from remitlake.plans import jobs
 from remitlake.plans.gated import gated_build
 from remitlake.plans.incremental import drifted_lines
 from remitlake.plans.refresh import Mode, refresh
-from remitlake.session import overridden
+from remitlake.quality.rules import run_tests, unique
+from remitlake.session import local_frame, overridden
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import LOADED_AT
 from remitlake.storage.store import Table, TableStore
@@ -180,3 +181,13 @@ def test_current_lines_are_stored_with_one_shuffle(session, source_dir, written,
     fact = jobs.fct_payments_catch_up(session, source_dir, output_dir=str(tmp_path))
     assert_same_rows(fact.toArrow(), defined("fct_payments", source_dir))
     assert len(shuffles(written[tmp_path / "state/current_lines"][0])) == 1
+
+
+def test_uniqueness_is_tested_on_packed_values_and_stays_exact(session):
+    # Made-up keys, and texts that resemble them or their bytes.
+    key = "6a" * 16
+    values = [key, key, key.upper(), "j" * 16, "k" + "j" * 16, key[:31] + "\n", key + "\n", "", "", None, None]
+    rows = local_frame(session, ([value] for value in values), "id string").repartition(2)
+    report = run_tests({"model": [unique("id")]}, lambda name: rows)
+    assert times_shuffled(report, "test_no", "value") == 0
+    assert report.first().failures == 2
