@@ -8,6 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models import aging, dimensions, facts, marts, staging
+from remitlake.operators.bitmaps import Sieve
 from remitlake.operators.distinct_counts import Aggregation, in_one_pass, of_few_groups, of_many_groups
 from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
@@ -194,7 +195,10 @@ class StarSchema:
     def fct_denials(self) -> DataFrame:
         if "fct_claims" not in self._stored:
             return self.denial_rows(self.current_denials, self.lines_with_denials, self.heavy_claims, self._line_loads)
-        keyed_lines = matching(self.fct_claims, self.stg_denials, CLAIM_KEY)
+        if is_small(self.stg_denials.select(*CLAIM_KEY)):
+            keyed_lines = matching(self.fct_claims, self.stg_denials, CLAIM_KEY)
+        else:
+            keyed_lines = Sieve(self.stg_denials, CLAIM_KEY).candidates(self.fct_claims)
         return facts.denial_fact(self.current_denials, keyed_lines, self.denial_codes, self.heavy_claims)
 
     @_once

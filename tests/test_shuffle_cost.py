@@ -191,3 +191,8 @@ def test_uniqueness_is_tested_on_packed_values_and_stays_exact(session):
     report = run_tests({"model": [unique("id")]}, lambda name: rows)
     assert times_shuffled(report, "test_no", "value") == 0
     assert report.first().failures == 2
+
+
+def test_the_denial_fact_shuffles_only_sieved_lines_and_those_once(built, written):
+    (rows,) = written[built / "facts/fct_denials"]
+    assert times_shuffled(rows, "patient_key") == 1
