@@ -113,7 +113,8 @@ class TableStore:
             needs_ranges = not ranged and (bulk or not self.current(table))
             placed = rows.repartitionByRange(*table.order) if needs_ranges else rows
             writer = placed.sortWithinPartitions(*table.order).write.options(**_SORTED_FILES)
-        writer.parquet(self.root.path(folder))
+        # Snappy, the default, cannot shrink the hexadecimal keys that are much of every fact.
+        writer.parquet(self.root.path(folder), compression="zstd")
         return TableVersion(table.path, TableVersion.schema_of(rows), list(table.key), [folder])
 
     def publish(self, *versions: TableVersion) -> None:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -196,3 +197,9 @@ def test_uniqueness_is_tested_on_packed_values_and_stays_exact(session):
 def test_the_denial_fact_shuffles_only_sieved_lines_and_those_once(built, written):
     (rows,) = written[built / "facts/fct_denials"]
     assert times_shuffled(rows, "patient_key") == 1
+
+
+def test_stored_keys_take_well_under_their_length(built):
+    groups = [pq.read_metadata(file).row_group(0) for file in built.glob("facts/fct_claims/*/*.parquet")]
+    assert {group.column(0).path_in_schema for group in groups} == {"claim_key"}
+    assert sum(group.column(0).total_compressed_size for group in groups) < 24 * CLAIMS
