@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.operators.bitmaps import Sieve
@@ -15,10 +15,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFr
     """The first row of each key in the given order; null is a key value like any other.
 
     Spark plans the filter as a group limit on both sides of the shuffle, so each map task sends
-    at most one row per key, however many copies it reads. Ids tend to share long prefixes; the
-    leading hash lets both sorts decide on their eight-byte prefix alone.
+    at most one row per key, however many copies it reads. It sends them in key order, in
+    which neighbours have much in common and compress well.
     """
-    return _first(rows, Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_loads(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,8 +33,7 @@ def latest_loads_by_group(rows: DataFrame, key: Sequence[str], group: Sequence[s
     A join on those columns then needs neither shuffle nor sort. No group may be hot.
     """
     # The loads of a key are nearly equal, so next to each other they compress to little more than one.
-    placed = rows.sortWithinPartitions(*key).repartition(*group)
-    return _first(placed, Window.partitionBy(*key).orderBy(F.desc(LOADED_AT)))
+    return latest_loads(rows.sortWithinPartitions(*key).repartition(*group), key)
 
 
 def latest_loads_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,7 +42,3 @@ def latest_loads_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return latest_loads(rows, key)
     repeated = Sieve(materialize(rows.groupBy(*key).count().where("count > 1").select(*key)), key)
     return repeated.others(rows).unionByName(latest_loads(repeated.candidates(rows), key))
-
-
-def _first(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")

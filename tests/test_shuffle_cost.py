@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from remitlake.models.warehouse import Warehouse
 from remitlake.operators import distinct_counts
 from remitlake.operators.key_set import KeySet
+from remitlake.operators.latest import latest_loads
 from remitlake.operators.merge import MAX_FOLDERS, merge
 from remitlake.operators.skew import HOT_GROUP_ROWS_SETTING
 from remitlake.plans import jobs
@@ -203,3 +204,8 @@ def test_stored_keys_take_well_under_their_length(built):
     groups = [pq.read_metadata(file).row_group(0) for file in built.glob("facts/fct_claims/*/*.parquet")]
     assert {group.column(0).path_in_schema for group in groups} == {"claim_key"}
     assert sum(group.column(0).total_compressed_size for group in groups) < 24 * CLAIMS
+
+
+def test_choosing_the_latest_loads_shuffles_nothing_but_their_own_columns(session, source_dir):
+    loads = Sources.from_folder(session, source_dir).read("payments")
+    assert shuffles(latest_loads(loads, ["payment_id"])) == [set(loads.columns)]
