@@ -12,7 +12,7 @@ from remitlake.operators.bitmaps import Sieve
 from remitlake.operators.distinct_counts import Aggregation, in_one_pass, of_few_groups, of_many_groups
 from remitlake.operators.joins import keyed_join, matching
 from remitlake.operators.key_set import KeySet
-from remitlake.operators.latest import latest_loads, latest_loads_by_group
+from remitlake.operators.latest import latest_loads, latest_loads_by_group, latest_loads_in_place
 from remitlake.operators.sizes import is_small
 from remitlake.operators.skew import heavy_groups, hot_groups
 from remitlake.settings import DEFAULT_SETTINGS, Settings
@@ -113,7 +113,7 @@ class StarSchema:
 
     @_once
     def current_payments(self) -> DataFrame:
-        return latest_loads(self.stg_payments, PAYMENT_KEY)
+        return (latest_loads_in_place if self.whole_rows else latest_loads)(self.stg_payments, PAYMENT_KEY)
 
     @_once
     def current_denials(self) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from remitlake.models.warehouse import Warehouse
+from remitlake.models.star import StarSchema
+from remitlake.models.warehouse import Build, Warehouse
 from remitlake.operators import distinct_counts
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
@@ -209,3 +210,11 @@ def test_stored_keys_take_well_under_their_length(built):
 def test_choosing_the_latest_loads_shuffles_nothing_but_their_own_columns(session, source_dir):
     loads = Sources.from_folder(session, source_dir).read("payments")
     assert shuffles(latest_loads(loads, ["payment_id"])) == [set(loads.columns)]
+
+
+def test_a_build_leaves_payments_that_were_loaded_once_where_they_lie(session, source_dir, tmp_path):
+    star = Build(Warehouse.at(session, str(tmp_path)), StarSchema.over(session, source_dir)).star
+    assert_same_rows(star.current_payments.toArrow(), latest_loads(star.stg_payments, ["payment_id"]).toArrow())
+    # A shuffled row no longer knows its file.
+    files = [row[0] for row in star.current_payments.select(F.input_file_name()).collect()]
+    assert sum(map(bool, files)) > 0.8 * CLAIMS
