@@ -113,9 +113,8 @@ class _News:
 
 def _claim_updates(build: Build, news: _News) -> DataFrame:
     touched = partial(news.claims, _EVENTS, list(_MASTER_IDS))
-    found, *events = build.current.of_claims(touched, "stg_claims", *_EVENTS)
-    lines = materialize(found)
-    return build.star.claim_rows(lines, *events, loads=lines)
+    lines, *events = build.current.of_claims(touched, "stg_claims", *_EVENTS)
+    return incremental.claim_rows_from(build, materialize(lines), *events)
 
 
 def _denial_updates(build: Build, news: _News) -> DataFrame:

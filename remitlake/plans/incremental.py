@@ -16,9 +16,10 @@ from remitlake.models.facts import DIMENSION_KEYS
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import RUN_NO, Build
 from remitlake.operators.joins import keyed_join
-from remitlake.operators.latest import latest_loads
+from remitlake.operators.latest import latest_loads, latest_loads_by_group
 from remitlake.operators.marks import MARK, high_water_mark, loaded_after, merge_and_mark
-from remitlake.operators.skew import heavy_groups
+from remitlake.operators.sizes import is_small
+from remitlake.operators.skew import heavy_groups, hot_groups
 from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, PAYMENT_KEY
 from remitlake.storage.scratch import materialize
 from remitlake.storage.store import Table, TableStore, TableVersion
@@ -51,7 +52,14 @@ def merge_batch(build: Build, fact: Table, batch: DataFrame, mark: str) -> Table
 def claim_rows_for(build: Build, loads: DataFrame) -> DataFrame:
     """Claim fact rows for some staged `loads`, reading only the payments and denials of their claims."""
     events = build.current.of_claims(lambda: loads, "stg_payments", "stg_denials")
-    return build.star.claim_rows(latest_loads(loads, LINE_KEY), *events, loads)
+    return claim_rows_from(build, loads, *events)
+
+
+def claim_rows_from(build: Build, loads: DataFrame, payments: DataFrame, denials: DataFrame) -> DataFrame:
+    """Unless a claim is hot, one shuffle of a large batch serves its latest loads and both joins."""
+    by_claim = not is_small(loads) and hot_groups(loads, CLAIM_KEY) is None
+    lines = latest_loads_by_group(loads, LINE_KEY, CLAIM_KEY) if by_claim else latest_loads(loads, LINE_KEY)
+    return build.star.claim_rows(lines, payments, denials, loads, by_claim)
 
 
 def denial_rows_for(build: Build, loads: DataFrame) -> DataFrame:

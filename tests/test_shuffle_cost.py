@@ -218,3 +218,10 @@ def test_a_build_leaves_payments_that_were_loaded_once_where_they_lie(session, s
     # A shuffled row no longer knows its file.
     files = [row[0] for row in star.current_payments.select(F.input_file_name()).collect()]
     assert sum(map(bool, files)) > 0.8 * CLAIMS
+
+
+def test_a_large_batch_of_claim_lines_is_shuffled_once(session, source_dir, written, tmp_path):
+    fact = jobs.fct_claims_incremental(session, source_dir, output_dir=str(tmp_path))
+    assert_same_rows(fact.toArrow(), defined("fct_claims_incremental", source_dir))
+    runs = [rows for rows in written[tmp_path / "facts/fct_claims"] if "claim_key" in rows.columns]
+    assert [times_shuffled(rows, "diagnosis_code_primary") for rows in runs] == [1, 1, 1]
