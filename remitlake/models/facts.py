@@ -204,7 +204,8 @@ def payment_fact(
 
     The payer, and so the contracted rate, is the one who paid, who may be a second insurer.
     """
-    lines = keyed_lines.select(*LINE_KEY, "provider_key", *LINE_DATES, "billed_amount")
+    # As text, the key would be half of what is shuffled for a line.
+    lines = keyed_lines.select(*LINE_KEY, F.unhex("provider_key").alias("_provider"), *LINE_DATES, "billed_amount")
     per_line = fan_out(payments, lines, CLAIM_KEY, heavy_claims)
     paid, contracted = F.col("paid_amount"), F.col("contracted_rate_pct")
     variance = F.when(contracted > 0, fraction(paid, "billed_amount") * 100 - contracted)
@@ -215,7 +216,7 @@ def payment_fact(
         "payment_id",
         *LINE_KEY,
         "payer_key",
-        "provider_key",
+        F.lower(F.hex("_provider")).alias("provider_key"),
         *LINE_DATES,
         "payment_date",
         "payment_method",

@@ -225,3 +225,9 @@ def test_a_large_batch_of_claim_lines_is_shuffled_once(session, source_dir, writ
     assert_same_rows(fact.toArrow(), defined("fct_claims_incremental", source_dir))
     runs = [rows for rows in written[tmp_path / "facts/fct_claims"] if "claim_key" in rows.columns]
     assert [times_shuffled(rows, "diagnosis_code_primary") for rows in runs] == [1, 1, 1]
+
+
+def test_the_payment_fact_shuffles_no_key_as_text(session, source_dir, written, tmp_path):
+    fact = jobs.fct_payments_incremental(session, source_dir, output_dir=str(tmp_path))
+    assert not any(times_shuffled(rows, "provider_key") for rows in [fact, *written[tmp_path / "facts/fct_payments"]])
+    assert_same_rows(fact.toArrow(), defined("fct_payments_incremental", source_dir))
