@@ -21,7 +21,7 @@ from remitlake.models.staging import STG_CLAIMS, STG_PAYMENTS
 from remitlake.operators.joins import keyed_join
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
-from remitlake.operators.merge import merge
+from remitlake.operators.merge import merge, write_current
 from remitlake.operators.stack import stack
 from remitlake.session import run_together
 from remitlake.settings import DEFAULT_SETTINGS, Settings
@@ -81,18 +81,33 @@ class OpenReceivables(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         new_lines = batch.where(F.isnull("payment_id")).select(*self._line_columns)
         new_payments = batch.where(F.isnotnull("payment_id")).select(*self._payment_columns)
-        # A corrected payment also changes the balance of the claim that it named until now.
-        by_id = _post(self.store, self._payments_by_id, new_payments, _keys(new_payments, PAYMENT_KEY))
-        claims = _keys(stack([new_lines, by_id.before, by_id.after]), CLAIM_KEY)
-        postings = {self._lines: new_lines, self._payments: by_id.after}
-        lines, payments = run_together(
-            self.spark, (partial(_post, self.store, *posting, claims) for posting in postings.items())
-        )
+        post = self._update_ledgers if self.store.current(self._lines) else self._start_ledgers
+        lines, payments, by_id = post(new_lines, new_payments)
         now, then = self._open_by_day(lines.after, payments.after), self._open_by_day(lines.before, payments.before)
         by_day = _move_totals(self.store, self._by_day, now, then)
         bucketed = self.store.write(self.table, self._by_bucket(self.store.scan(by_day)))
         self.store.publish(lines.version, by_id.version, payments.version, by_day, bucketed)
 
+    def _start_ledgers(self, new_lines: DataFrame, new_payments: DataFrame) -> list["_Posting"]:
+        """The first batch, often the whole history, has nothing to look up, so lines and payments go side by side."""
+
+        def write_payments() -> tuple[TableVersion, TableVersion]:
+            by_id = write_current(self.store, self._payments_by_id, new_payments)
+            return self.store.write(self._payments, self.store.scan(by_id)), by_id
+
+        write_lines = partial(write_current, self.store, self._lines, new_lines)
+        lines, payments = run_together(self.spark, [write_lines, write_payments])
+        ledgers = ((version, self.store.scan(version)) for version in (lines, *payments))
+        return [_Posting(version, rows.where(F.lit(False)), rows) for version, rows in ledgers]
+
+    def _update_ledgers(self, new_lines: DataFrame, new_payments: DataFrame) -> list["_Posting"]:
+        # A corrected payment also changes the balance of the claim that it named until now.
+        by_id = _post(self.store, self._payments_by_id, new_payments, _keys(new_payments, PAYMENT_KEY))
+        claims = _keys(stack([new_lines, by_id.before, by_id.after]), CLAIM_KEY)
+        postings = {self._lines: new_lines, self._payments: by_id.after}
+        steps = (partial(_post, self.store, *posting, claims) for posting in postings.items())
+        return [*run_together(self.spark, steps), by_id]
+
     def _open_by_day(self, lines: DataFrame, payments: DataFrame) -> DataFrame:
         paid = payments.groupBy(*CLAIM_KEY).agg(total("paid_amount").alias("paid_amount"))
         balance = F.col("billed_amount") - or_zero("paid_amount")

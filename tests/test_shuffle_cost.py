@@ -26,6 +26,7 @@ from remitlake.session import local_frame, overridden
 from remitlake.sources.reader import Sources
 from remitlake.sources.schemas import LOADED_AT
 from remitlake.storage.store import Table, TableStore
+from remitlake.streaming.totals import OpenReceivables
 from tests.support import EARLY, LATE, assert_same_rows, defined, denial, line, payment, tuples, write_tables
 
 CLAIMS = 6000
@@ -231,3 +232,12 @@ def test_the_payment_fact_shuffles_no_key_as_text(session, source_dir, written,
     fact = jobs.fct_payments_incremental(session, source_dir, output_dir=str(tmp_path))
     assert not any(times_shuffled(rows, "provider_key") for rows in [fact, *written[tmp_path / "facts/fct_payments"]])
     assert_same_rows(fact.toArrow(), defined("fct_payments_incremental", source_dir))
+
+
+def test_the_first_batch_of_receivables_shuffles_each_ledger_once(session, source_dir, written, tmp_path):
+    job, sources = OpenReceivables(TableStore(session, str(tmp_path))), Sources.from_folder(session, source_dir)
+    job.catch_up({feed: sources.pattern(feed) for feed in job.feeds})
+    assert_same_rows(job.store.read(job.table).toArrow(), defined("stream_open_receivables", source_dir))
+    for ledger in ("receivable_lines", "receivable_payments", "receivable_payments_by_id"):
+        (rows,) = written[tmp_path / "live_state" / ledger]
+        assert len(shuffles(rows)) == 1
