@@ -18,6 +18,7 @@ from remitlake.sources.schemas import CLAIM_KEY, LINE_KEY, LOADED_AT, PAYMENT_KE
 from remitlake.storage.store import Table, TableStore
 
 AGING_HISTORY = Table("facts", "aging_history")
+LOADS_PER_TASK = 250_000
 
 
 def status_periods(staged_claims: DataFrame) -> DataFrame:
@@ -25,8 +26,10 @@ def status_periods(staged_claims: DataFrame) -> DataFrame:
     hot = hot_groups(staged_claims, LINE_KEY)
     loads = staged_claims.select(*LINE_KEY, LOADED_AT, "claim_status", "billed_amount")
     if hot is None:
-        # One shuffle then serves the removal of copies and both walks.
-        loads = loads.repartition(*LINE_KEY)
+        # One shuffle then serves the removal of copies and both walks. A task holds its loads several times
+        # over for these, so tasks are sized by rows rather than by compressed bytes.
+        tasks = max(loads.count() // LOADS_PER_TASK + 1, loads.sparkSession.sparkContext.defaultParallelism)
+        loads = loads.repartition(tasks, *LINE_KEY)
     walked = walk_groups(loads.distinct(), LINE_KEY, [LOADED_AT], hot=hot, show=["claim_status"])
     period_ends = walked.where("following IS NULL OR NOT following.claim_status <=> claim_status").select(
         *loads.columns,

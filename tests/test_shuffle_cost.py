@@ -216,9 +216,11 @@ def test_choosing_the_latest_loads_shuffles_nothing_but_their_own_columns(sessio
 def test_a_build_leaves_payments_that_were_loaded_once_where_they_lie(session, source_dir, tmp_path):
     star = Build(Warehouse.at(session, str(tmp_path)), StarSchema.over(session, source_dir)).star
     assert_same_rows(star.current_payments.toArrow(), latest_loads(star.stg_payments, ["payment_id"]).toArrow())
-    # A shuffled row no longer knows its file.
-    files = [row[0] for row in star.current_payments.select(F.input_file_name()).collect()]
-    assert sum(map(bool, files)) > 0.8 * CLAIMS
+    # Rows that have not been shuffled come first, still in the order of their file.
+    placed = star.current_payments.select("payment_id", F.spark_partition_id()).collect()
+    unmoved = [int(payment_id[1:]) for payment_id, partition in placed if partition == 0]
+    assert unmoved == sorted(unmoved)
+    assert len(unmoved) > 0.8 * CLAIMS
 
 
 def test_a_large_batch_of_claim_lines_is_shuffled_once(session, source_dir, written, tmp_path):
@@ -241,3 +243,10 @@ def test_the_first_batch_of_receivables_shuffles_each_ledger_once(session, sourc
     for ledger in ("receivable_lines", "receivable_payments", "receivable_payments_by_id"):
         (rows,) = written[tmp_path / "live_state" / ledger]
         assert len(shuffles(rows)) == 1
+
+
+def test_status_periods_take_more_tasks_as_the_loads_grow(session, source_dir, monkeypatch):
+    monkeypatch.setattr("remitlake.plans.history.LOADS_PER_TASK", 200)
+    periods = jobs.claim_status_history(session, source_dir)
+    assert max(row["count"] for row in periods.groupBy(F.spark_partition_id()).count().collect()) < 300
+    assert_same_rows(periods.toArrow(), defined("claim_status_history", source_dir))
