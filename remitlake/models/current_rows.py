@@ -24,6 +24,8 @@ from remitlake.sources.schemas import CLAIM_KEY, DENIAL_KEY, LINE_KEY, LOADED_AT
 from remitlake.storage.store import Table, TableStore, TableVersion
 
 REBUILT_AT = "rebuilt_at"
+# Noted while a table's newest folder holds the latest loads past this mark, and nothing else.
+_BATCH_AFTER = "batch_after"
 
 # By the staging model that each one follows.
 CURRENT_TABLES = {
@@ -50,6 +52,10 @@ class CurrentRows:
         self._file_indexes: dict[str, DataFrame] = {}
         self._updated: set[Table] = set()
 
+    def write_anew(self, model: str, rebuilt_at: str) -> DataFrame:
+        """Store and return all current rows of a model, for facts that are about to be built with that stamp."""
+        return self._store.read(self._up_to_date(model, CURRENT_TABLES[model], ["*"], rebuilt_at))
+
     def new_loads(self, model: str, mark: str) -> DataFrame:
         """A staging model's loads past the mark, read from only the files that have any."""
         recent = loaded_after(self._star.model(model), mark)
@@ -57,6 +63,16 @@ class CurrentRows:
             recent = recent.where(in_files_loaded_after(self._file_index(model), mark))
         return recent.unionByName(self.back_dated[model]) if model in self.back_dated else recent
 
+    def stored_batch(self, model: str, mark: str) -> DataFrame | None:
+        """The latest of those loads, or None unless they are just what the model's table has last taken in."""
+        table = CURRENT_TABLES[model]
+        if not self._store.current(table):
+            return None
+        version = self._store.current(self._up_to_date(model, table, ["*"]))
+        if version.progress.get(_BATCH_AFTER) != mark:
+            return None
+        return self._store.scan(version.with_folders(version.folders[-1:]))
+
     def of_claims(self, find_claims: Callable[[], DataFrame], *models: str) -> list[DataFrame]:
         """Each model's rows for the claims that some rows name. Those are found while the tables are updated."""
 
@@ -81,25 +97,31 @@ class CurrentRows:
                 self._file_indexes[model] = updated_file_index(self._store, self._star.sources, source)
         return self._file_indexes[model]
 
-    def _up_to_date(self, model: str, table: Table, columns: Sequence[str]) -> Table:
+    def _up_to_date(self, model: str, table: Table, columns: Sequence[str], rebuilt_at: str = "") -> Table:
         with self._locks[table]:
             if table not in self._updated:
-                self._store.publish(self._next_version(model, table, columns))
+                self._store.publish(self._next_version(model, table, columns, rebuilt_at))
                 self._updated.add(table)
         return table
 
-    def _next_version(self, model: str, table: Table, columns: Sequence[str]) -> TableVersion:
+    def _next_version(self, model: str, table: Table, columns: Sequence[str], rebuilt_at: str) -> TableVersion:
         """A full refresh of a fact means that stored history is not to be trusted, so these tables start anew too."""
         stored, *facts = map(self._store.current, (table, *MERGED_FACTS))
-        rebuilt_at = max((fact.progress.get(REBUILT_AT, "") for fact in facts if fact), default="")
+        first_run = bool(rebuilt_at)
+        rebuilt_at = rebuilt_at or max((fact.progress.get(REBUILT_AT, "") for fact in facts if fact), default="")
         schema = TableVersion.schema_of(self._star.model(model).select(*columns))
 
         def loads_after(mark: str) -> DataFrame:
             return self.new_loads(model, mark).select(*columns)
 
         if stored and stored.progress[REBUILT_AT] == rebuilt_at and stored.schema == schema:
-            batch = latest_loads(loads_after(stored.progress[MARK]), table.key)
-            version = merge_and_mark(self._store, table, batch, stored.progress[MARK])
+            mark = stored.progress[MARK]
+            version = merge_and_mark(self._store, table, latest_loads(loads_after(mark), table.key), mark)
+            only_appended = version.folders[:-1] == stored.folders and model not in self.back_dated
+            if only_appended:
+                # An empty batch is left out, so that a restarted run still finds the one before it.
+                version = version.with_progress(**{_BATCH_AFTER: mark}) if version.progress[MARK] > mark else stored
         else:
-            version = write_current(self._store, table, loads_after(""))
+            # A first run reads every file, and leaves indexing them to the second.
+            version = write_current(self._store, table, self._star.model(model) if first_run else loads_after(""))
         return version.with_progress(**{REBUILT_AT: rebuilt_at, MARK: high_water_mark(self._store, version)})

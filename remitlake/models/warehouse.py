@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.dates import moment
 from remitlake.functions.decimals import rounded, total_or_zero
-from remitlake.models.current_rows import REBUILT_AT, CurrentRows
+from remitlake.models.current_rows import CURRENT_TABLES, REBUILT_AT, CurrentRows
 from remitlake.models.staging import STAGING_LAYER, STAGING_MODELS, StagingModel
 from remitlake.models.star import StarSchema
 from remitlake.models.tables import MODEL_TABLES
@@ -137,6 +137,16 @@ class Build:
         unprobed.hot_claims = unprobed.heavy_claims = None
         return self.store.current(table).schema == TableVersion.schema_of(self.stamp(table, unprobed.model(table.name)))
 
+    def store_current_rows(self) -> None:
+        """Store the current lines, payments and denials, and build this run's facts from them.
+
+        A superseded load plays no part in any fact, so these rows also serve the passes over the staged ones.
+        """
+        writes = (partial(self.current.write_anew, model, str(self._started)) for model in CURRENT_TABLES)
+        for (model, table), rows in zip(CURRENT_TABLES.items(), run_together(self.store.spark, writes), strict=True):
+            self.star.use(table.name, rows)
+            self.star.use(model, rows)
+
     def write(self, table: Table) -> TableVersion:
         """Compute a model in full and write it, unpublished. Later models of this run read the files."""
         version = self.store.write(table, self.stamp(table, self.star.model(table.name)))

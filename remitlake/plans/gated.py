@@ -9,7 +9,7 @@ from remitlake.models import tables
 from remitlake.models.star import StarSchema
 from remitlake.models.warehouse import Build, Warehouse
 from remitlake.outcome import Outcome
-from remitlake.plans.refresh import Mode, next_version
+from remitlake.plans.refresh import Mode, next_version, prepare_facts
 from remitlake.quality.declared import MODEL_TESTS
 from remitlake.quality.rules import run_tests
 from remitlake.session import local_frame, run_together
@@ -71,6 +71,8 @@ def gated_build(
     order = TopologicalSorter(NEEDS)
     order.prepare()
     while ready := order.get_ready():
+        if tables.FCT_CLAIMS in ready:
+            prepare_facts(build, mode)
         # A rebuilt claim fact goes first, because the other two facts can then take their lines from it.
         rebuilds_claims = mode == Mode.FULL or warehouse.store.current(tables.FCT_CLAIMS) is None
         first = [table for table in ready if rebuilds_claims and table == tables.FCT_CLAIMS]

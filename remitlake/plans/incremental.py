@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from remitlake.functions.decimals import rounded
 from remitlake.functions.keys import packed, surrogate_key
 from remitlake.models.current_rows import REBUILT_AT
-from remitlake.models.facts import DIMENSION_KEYS
+from remitlake.models.facts import DIMENSION_KEYS, LINE_DATES
+from remitlake.models.star import MASTERS
 from remitlake.models.tables import FCT_CLAIMS, FCT_DENIALS, FCT_PAYMENTS
 from remitlake.models.warehouse import RUN_NO, Build
 from remitlake.operators.joins import keyed_join
@@ -40,7 +41,9 @@ def merged_fact(build: Build, fact: Table) -> TableVersion:
     loads = build.current.new_loads(staging_model, mark)
     if loads.isEmpty() and build.has_model_columns(fact):
         return stored.with_progress(run_no=build.run_no(fact), **{MARK: mark})
-    return merge_batch(build, fact, fact_rows(build, loads), mark)
+    latest = build.current.stored_batch(staging_model, mark)
+    batch = fact_rows(build, loads) if latest is None else fact_rows(build, latest, are_latest=True)
+    return merge_batch(build, fact, batch, mark)
 
 
 def merge_batch(build: Build, fact: Table, batch: DataFrame, mark: str) -> TableVersion:
@@ -49,27 +52,37 @@ def merge_batch(build: Build, fact: Table, batch: DataFrame, mark: str) -> Table
     return merged.with_progress(run_no=build.run_no(fact), **{REBUILT_AT: rebuilt_at})
 
 
-def claim_rows_for(build: Build, loads: DataFrame) -> DataFrame:
-    """Claim fact rows for some staged `loads`, reading only the payments and denials of their claims."""
+def claim_rows_for(build: Build, loads: DataFrame, *, are_latest: bool = False) -> DataFrame:
+    """Claim fact rows for some staged `loads`, reading only the payments and denials of their claims.
+
+    Loads that `are_latest` have one row per key already.
+    """
     events = build.current.of_claims(lambda: loads, "stg_payments", "stg_denials")
-    return claim_rows_from(build, loads, *events)
+    return claim_rows_from(build, loads, *events, are_latest=are_latest)
 
 
-def claim_rows_from(build: Build, loads: DataFrame, payments: DataFrame, denials: DataFrame) -> DataFrame:
+def claim_rows_from(
+    build: Build, loads: DataFrame, payments: DataFrame, denials: DataFrame, *, are_latest: bool = False
+) -> DataFrame:
     """Unless a claim is hot, one shuffle of a large batch serves its latest loads and both joins."""
     by_claim = not is_small(loads) and hot_groups(loads, CLAIM_KEY) is None
-    lines = latest_loads_by_group(loads, LINE_KEY, CLAIM_KEY) if by_claim else latest_loads(loads, LINE_KEY)
+    if by_claim:
+        lines = latest_loads_by_group(loads, LINE_KEY, CLAIM_KEY)
+    else:
+        lines = loads if are_latest else latest_loads(loads, LINE_KEY)
     return build.star.claim_rows(lines, payments, denials, loads, by_claim)
 
 
-def denial_rows_for(build: Build, loads: DataFrame) -> DataFrame:
-    lines, heavy_claims = _lines_named_by(build, loads)
-    return build.star.denial_rows(latest_loads(loads, DENIAL_KEY), lines, heavy_claims, loads=lines)
+def denial_rows_for(build: Build, loads: DataFrame, *, are_latest: bool = False) -> DataFrame:
+    lines, heavy_claims = _lines_named_by(build, loads, *MASTERS)
+    denials = loads if are_latest else latest_loads(loads, DENIAL_KEY)
+    return build.star.denial_rows(denials, lines, heavy_claims, loads=lines)
 
 
-def payment_rows_for(build: Build, loads: DataFrame) -> DataFrame:
-    lines, heavy_claims = _lines_named_by(build, loads)
-    return build.star.payment_rows(latest_loads(loads, PAYMENT_KEY), lines, heavy_claims, loads=lines)
+def payment_rows_for(build: Build, loads: DataFrame, *, are_latest: bool = False) -> DataFrame:
+    lines, heavy_claims = _lines_named_by(build, loads, "provider_id")
+    payments = loads if are_latest else latest_loads(loads, PAYMENT_KEY)
+    return build.star.payment_rows(payments, lines, heavy_claims, loads=lines)
 
 
 def drifted_lines(stored: DataFrame, rebuilt: DataFrame, *, by_claim: bool = False) -> DataFrame:
@@ -102,9 +115,10 @@ def drifted_lines(stored: DataFrame, rebuilt: DataFrame, *, by_claim: bool = Fal
     ).where(F.col("changed_columns") != "")
 
 
-def _lines_named_by(build: Build, loads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _lines_named_by(build: Build, loads: DataFrame, *natural_ids: str) -> tuple[DataFrame, DataFrame | None]:
     """The current lines of the claims that some events name, and which of those claims have very many."""
-    lines = materialize(*build.current.of_claims(lambda: loads, "stg_claims"))
+    (named,) = build.current.of_claims(lambda: loads, "stg_claims")
+    lines = materialize(named.select(*LINE_KEY, *natural_ids, *LINE_DATES, "billed_amount"))
     return lines, heavy_groups(lines, CLAIM_KEY)
 
 

@@ -55,6 +55,12 @@ def refresh(
     warehouse.publish(*(version for chain in written for version in chain))
 
 
+def prepare_facts(build: Build, mode: Mode) -> None:
+    """Later incremental runs need the current rows stored, so the first one chooses them once for both purposes."""
+    if mode == Mode.INCREMENTAL and not any(map(build.store.current, tables.MERGED_FACTS)):
+        build.store_current_rows()
+
+
 def next_version(build: Build, fact: Table, mode: Mode) -> TableVersion:
     """Write a merged fact's next version in the given mode, unpublished."""
     match Mode(mode):
@@ -74,6 +80,7 @@ def past_runs(sources: Sources, settings: Settings, cutoffs: Sequence[date]) ->
 
 
 def _refresh_facts(build: Build, mode: Mode) -> None:
+    prepare_facts(build, mode)
     claims, *events = tables.MERGED_FACTS
     # A rebuilt claim fact goes first, because the other two can then take their lines from it.
     # A merged one may have stale keys, so they must not.

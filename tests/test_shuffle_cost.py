@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from remitlake.models.current_rows import CURRENT_TABLES
 from remitlake.models.star import StarSchema
-from remitlake.models.warehouse import Build, Warehouse
+from remitlake.models.tables import MERGED_FACTS
+from remitlake.models.warehouse import BUILT_AT, Build, Warehouse
 from remitlake.operators import distinct_counts
 from remitlake.operators.key_set import KeySet
 from remitlake.operators.latest import latest_loads
@@ -250,3 +252,15 @@ def test_status_periods_take_more_tasks_as_the_loads_grow(session, source_dir, m
     periods = jobs.claim_status_history(session, source_dir)
     assert max(row["count"] for row in periods.groupBy(F.spark_partition_id()).count().collect()) < 300
     assert_same_rows(periods.toArrow(), defined("claim_status_history", source_dir))
+
+
+def test_facts_take_the_latest_loads_from_storage_in_first_later_and_restarted_runs(
+    session, source_dir, written, tmp_path
+):
+    totals = jobs.warehouse_restart(session, source_dir, output_dir=str(tmp_path))
+    assert_same_rows(totals.toArrow(), defined("warehouse_restart", source_dir))
+    store, raw = TableStore(session, str(tmp_path)), ("claims.parquet", "payments.parquet", "denials.parquet")
+    for fact in MERGED_FACTS:
+        assert_same_rows(store.read(fact).drop(BUILT_AT).toArrow(), defined(f"{fact.name}_incremental", source_dir))
+        assert not any(file.endswith(raw) for rows in written[tmp_path / fact.path] for file in rows.inputFiles())
+    assert [len(store.current(table).folders) for table in CURRENT_TABLES.values()] == [3, 3, 3]

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -55,6 +55,24 @@ def test_a_failed_run_exposes_nothing_and_a_restart_or_full_refresh_completes_it
     assert len({store.read(table).first()[BUILT_AT] for table in tables.MODEL_TABLES}) == 1
 
 
+@pytest.mark.parametrize("max_folders", [1, 8], ids=["compacted", "appended"])
+def test_a_fact_that_sat_out_a_run_takes_all_it_missed_and_no_more(spark, store, tmp_path, monkeypatch, max_folders):
+    monkeypatch.setattr("remitlake.operators.merge.MAX_FOLDERS", max_folders)
+    missed = datetime(2025, 2, 1)
+    # Every row comes twice, some lack ids, and there are no denials.
+    claims = [line("old"), line(None), line("missed", missed, claim_line_id=None), line("new", LATE)]
+    payments = [payment("1", "old"), payment("2", None, missed), payment("3", "missed", LATE), payment(None, "new")]
+    sources = Sources.from_folder(spark, write_tables(tmp_path, claims=claims * 2, payments=payments * 2))
+    warehouse, (first, second, third) = Warehouse(store), past_runs(sources, DEFAULT_SETTINGS, DEFAULT_CUTOFFS)
+    refresh(warehouse, *first)
+    for run, fact in ((second, tables.FCT_PAYMENTS), (third, tables.FCT_PAYMENTS), (third, tables.FCT_CLAIMS)):
+        update(warehouse, run, Mode.INCREMENTAL, fact)
+    lines = store.read(tables.FCT_CLAIMS).select("claim_id", "paid_amount", RUN_NO)
+    assert tuples(lines) == [("missed", 40, 2), ("new", 0, 2), ("old", 40, 1)]
+    paid = store.read(tables.FCT_PAYMENTS).select("payment_id", "billed_amount", RUN_NO)
+    assert tuples(paid) == [("1", 100, 1), ("2", None, 2), ("3", 100, 3)]
+
+
 def test_catching_up_equals_a_rebuild_after_every_run_wherever_the_cutoffs_lie(spark, store, awkward_dir):
     warehouse = Warehouse(store)
     cutoffs = [date(2020, 1, 1), date(2024, 3, 11), date(2025, 2, 15), date(2025, 2, 15)]
