warehouse_incremental_run: stop rereading around each merge

Symptom: The steps around a merge read the same data again for each question: lines per large dimension, looked-up lines and keys, the file list, and a folder per mention in its view.
Evidence: At 10 x sf0.1, finding unknown ids took 48 stages and 8.9M rows, line look-ups 26 stages and defining views 55, out of 621 stages.
Fix: Read each once: one scan finds the unknown ids of all dimensions, a window drops replaced lines, keys are counted with their ranges, the file list is shared, and a view names each folder once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4465 -> 3600 s, shuffle 13.65 -> 12.50 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 11.02 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 20575 -> 15085 s, shuffle 86.95 -> 79.80 GB, spill 14.39 -> 7.29 GB, read 94.44 -> 79.61 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 5220 -> 4596 s, shuffle 13.46 -> 12.28 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 10.89 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from remitlake.models.staging import STAGING_MODELS
 from remitlake.models.star import StarSchema
@@ -50,6 +50,7 @@ class CurrentRows:
         self._store, self._star, self.back_dated = store, star, back_dated
         self._locks = defaultdict(threading.Lock)
         self._file_indexes: dict[str, DataFrame] = {}
+        self._file_filters: dict[tuple[str, str], Column] = {}
         self._updated: set[Table] = set()
 
     def write_anew(self, model: str, rebuilt_at: str) -> DataFrame:
@@ -60,7 +61,7 @@ class CurrentRows:
         """A staging model's loads past the mark, read from only the files that have any."""
         recent = loaded_after(self._star.model(model), mark)
         if not self._star.sources.in_catalog and len(recent.inputFiles()) > 1:
-            recent = recent.where(in_files_loaded_after(self._file_index(model), mark))
+            recent = recent.where(self._in_new_files(model, mark))
         return recent.unionByName(self.back_dated[model]) if model in self.back_dated else recent
 
     def stored_batch(self, model: str, mark: str) -> DataFrame | None:
@@ -81,7 +82,7 @@ class CurrentRows:
 
         updates = (partial(self._up_to_date, model, CURRENT_TABLES[model], ["*"]) for model in models)
         claims, *tables = run_together(self._store.spark, [key_set, *updates])
-        return [self._store.look_up(table, claims) for table in tables]
+        return [self._store.look_up(table, claims, unique_keys=True) for table in tables]
 
     def look_up(self, model: str, wanted: KeySet) -> DataFrame:
         return self._store.look_up(self._up_to_date(model, CURRENT_TABLES[model], ["*"]), wanted)
@@ -90,6 +91,12 @@ class CurrentRows:
         table = _CLAIMS_NAMED[model]
         return self._store.look_up(self._up_to_date(model, table, [*table.key, LOADED_AT]), events.with_ranges())
 
+    def _in_new_files(self, model: str, mark: str) -> Column:
+        with self._locks[model, mark]:
+            if (model, mark) not in self._file_filters:
+                self._file_filters[model, mark] = in_files_loaded_after(self._file_index(model), mark)
+        return self._file_filters[model, mark]
+
     def _file_index(self, model: str) -> DataFrame:
         with self._locks[model]:
             if model not in self._file_indexes:

@@ -39,20 +39,32 @@ def with_dimension_keys(
     `loads` are rows that are cheap to read and have all ids of the lines. Given those, the lines meet only
     the ids that a large dimension lacks, and are not shuffled for it unless these are many too.
     """
+    large = {natural_id: keys for natural_id, keys in members.items() if loads is not None and not is_small(keys)}
+    unknown = _unknown_ids(loads, large) if large else {}
     for natural_id, keys in members.items():
-        if loads is None or is_small(keys):
+        if natural_id not in large:
             lines = keyed_join(lines, keys, [natural_id])
         else:
-            marked = keyed_join(lines, _unknown_ids(loads, keys, natural_id), [natural_id])
+            marked = keyed_join(lines, unknown[natural_id], [natural_id])
             key = F.when(F.isnotnull(natural_id) & F.isnull("_unknown"), surrogate_key(natural_id))
             lines = marked.withColumn(KEY_OF[natural_id], key).drop("_unknown")
     return lines
 
 
-def _unknown_ids(loads: DataFrame, members: DataFrame, natural_id: str) -> DataFrame:
-    ids = stack([loads.selectExpr(natural_id, "true AS _unknown"), members.selectExpr(natural_id, "false AS _unknown")])
-    unknown = ids.groupBy(natural_id).agg(F.bool_and("_unknown").alias("_unknown")).where("_unknown")
-    return materialize(unknown.hint("rebalance"))
+def _unknown_ids(loads: DataFrame, members: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ids that each dimension lacks. One scan of the loads serves all dimensions."""
+    used = loads.select(F.posexplode(F.array(*members)).alias("dimension", "id"), F.lit(True).alias("_unknown"))
+    known = (
+        keys.selectExpr(f"{no} AS dimension", f"{natural_id} AS id", "false AS _unknown")
+        for no, (natural_id, keys) in enumerate(members.items())
+    )
+    ids = stack([used, *known]).groupBy("dimension", "id").agg(F.bool_and("_unknown").alias("_unknown"))
+    unknown, found = materialize(ids.where("_unknown").hint("rebalance")), {}
+    for no, natural_id in enumerate(members):
+        own = unknown.where(F.col("dimension") == no).select(F.col("id").alias(natural_id), "_unknown")
+        # Stored apart, the few ids that one dimension lacks are still broadcast if another lacks many.
+        found[natural_id] = own if len(members) == 1 or is_small(own) else materialize(own)
+    return found
 
 
 def payments_per_claim(payments: DataFrame) -> DataFrame:

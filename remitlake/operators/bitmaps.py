@@ -35,11 +35,12 @@ def where_bit(rows: DataFrame, maps: DataFrame, number: Column, *by: str, is_set
 class Sieve:
     """Parts rows, where they lie, into those that may have one of some keys and those that surely do not.
 
-    Rows with equal keys fall on the same side, and null is a key value. The `keys` are read twice.
+    Rows with equal keys fall on the same side, and null is a key value. The `keys` are read twice,
+    unless their `count` is given.
     """
 
-    def __init__(self, keys: DataFrame, key: Sequence[str]):
-        bits = min(_SIEVE_BITS_PER_KEY * keys.count() + 1, _MAX_SIEVE_BITS)
+    def __init__(self, keys: DataFrame, key: Sequence[str], count: int | None = None):
+        bits = min(_SIEVE_BITS_PER_KEY * (keys.count() if count is None else count) + 1, _MAX_SIEVE_BITS)
         self._number = F.pmod(F.xxhash64(*key), F.lit(bits))
         self._maps = materialize(bitmaps(keys, self._number))
 

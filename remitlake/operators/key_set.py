@@ -31,6 +31,7 @@ class KeySet:
         self._cached = cached
         self._nulls_match = nulls_match
         self._ranges = F.lit(True)
+        self._count: int | None = None
 
     @cached_property
     def is_small(self) -> bool:
@@ -38,7 +39,7 @@ class KeySet:
 
     @cached_property
     def _sieve(self) -> Sieve:
-        return Sieve(self._keys, self.key)
+        return Sieve(self._keys, self.key, self._count)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. A large stored set drops most other rows before the shuffle."""
@@ -63,8 +64,10 @@ class KeySet:
         counts = (f"approx_count_distinct(left({column}, {length}), 0.2)" for length in _PREFIX_LENGTHS)
         groups = self._keys.selectExpr(*counts).first()
         length = max(length for length in _PREFIX_LENGTHS if groups[length] <= RANGES)
-        spans = self._keys.groupBy(F.left(column, F.lit(length))).agg(F.min(column), F.max(column)).collect()
-        known = sorted((low, high) for _, low, high in spans if low is not None)
+        alike = self._keys.groupBy(F.left(column, F.lit(length)))
+        spans = alike.agg(F.min(column), F.max(column), F.count("*")).collect()
+        self._count = sum(count for *_, count in spans)
+        known = sorted((low, high) for _, low, high, _ in spans if low is not None)
         wants_null = len(known) < len(spans) and self._nulls_match
         self._ranges = F.expr(_within(column, known)) | F.isnull(column) & F.lit(wants_null)
         return self

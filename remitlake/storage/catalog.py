@@ -54,7 +54,10 @@ class Catalog:
     def expose(self, table: Table) -> str:
         """Point the table's name at its current version, with the same rows as `TableStore.read`."""
         version = self._store.published()[table.path]
-        files = [f"parquet.{quote_name(self._store.root.path(folder))}" for folder in version.folders]
+        # Spark runs a job to find the schema wherever a path is mentioned, so each is mentioned once.
+        paths = {f"folder_{no}": quote_name(self._store.root.path(folder)) for no, folder in enumerate(version.folders)}
+        named = ", ".join(f"{name} AS (SELECT * FROM parquet.{path})" for name, path in paths.items())
+        files = list(paths)
         same_key = " AND ".join(f"older.{name} <=> newer.{name}" for name in table.key)
         parts = []
         for no, file in enumerate(files, 1):
@@ -63,7 +66,8 @@ class Catalog:
             parts.append(f"SELECT * FROM {file} older {unless_replaced}")
         names = StructType.fromDDL(version.schema).names
         columns = ", ".join(f"{version.derived.get(name, quote_name(name))} AS {quote_name(name)}" for name in names)
-        return self.define_view(table.layer, table.name, f"SELECT {columns} FROM ({' UNION ALL '.join(parts)})")
+        query = f"WITH {named} SELECT {columns} FROM ({' UNION ALL '.join(parts)})"
+        return self.define_view(table.layer, table.name, query)
 
     def _database(self, layer: str) -> str:
         return quote_name(f"{self.prefix}_{layer}")

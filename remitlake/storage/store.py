@@ -17,7 +17,7 @@ from pathlib import PurePosixPath
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlake.operators.bitmaps import bitmaps, where_bit
@@ -165,15 +165,18 @@ class TableStore:
             return version
         return replace(version, settled=len(version.folders), replaced_rows=folder)
 
-    def look_up(self, table: Table, wanted: KeySet) -> DataFrame | None:
-        """The rows with the `wanted` values, in the table's key or in other columns; None before the table exists."""
+    def look_up(self, table: Table, wanted: KeySet, *, unique_keys: bool = False) -> DataFrame | None:
+        """The rows with the `wanted` values, in the table's key or in other columns; None before the table exists.
+
+        A table with `unique_keys` has no hot one, so a window can drop replaced rows without finding them twice.
+        """
         if not (version := self.current(table)):
             return None
         written = self.all_written(version)
         found = wanted.keep(written)
         # A newer row of the same key has been found too, unless it can differ in the wanted columns.
         if set(wanted.key) <= set(table.key):
-            return _without_replaced(found, found, version)
+            return _without_replaced(found, None if unique_keys else found, version)
         rivals = matching(written, found, table.key, nulls_match=True) if wanted.is_small else written
         return _without_replaced(found, rivals, version)
 
@@ -215,13 +218,16 @@ def _manifest(number: int) -> str:
     return _MANIFESTS.replace("*", f"{number:012d}")
 
 
-def _with_newest(rows: DataFrame, rivals: DataFrame, key: Sequence[str], start: int) -> DataFrame:
-    """Add the `_newest` folder, from number `start` on, in which the `rivals` have each row's key."""
-    newest = rivals.where(F.col("_folder_no") >= start).groupBy(*key).agg(F.max("_folder_no").alias("_newest"))
+def _with_newest(rows: DataFrame, rivals: DataFrame | None, key: Sequence[str], start: int) -> DataFrame:
+    """Add the `_newest` folder, from number `start` on, in which the `rivals` or else the rows have each row's key."""
+    folder = F.col("_folder_no")
+    if rivals is None:
+        return rows.withColumn("_newest", F.max(F.when(folder >= start, folder)).over(Window.partitionBy(*key)))
+    newest = rivals.where(folder >= start).groupBy(*key).agg(F.max(folder).alias("_newest"))
     return keyed_join(rows, newest, key, nulls_match=True)
 
 
-def _without_replaced(rows: DataFrame, rivals: DataFrame, version: TableVersion, start: int = 1) -> DataFrame:
+def _without_replaced(rows: DataFrame, rivals: DataFrame | None, version: TableVersion, start: int = 1) -> DataFrame:
     """The rows whose key none of the `rivals` has in a newer folder, from number `start` on."""
     if version.key and len(version.folders) > start:
         rows = _with_newest(rows, rivals, version.key, start).where("_folder_no >= ifnull(_newest, 0)")
