@@ -10,6 +10,9 @@ from remitlake.functions.keys import packed
 from remitlake.operators.stack import stack
 from remitlake.session import local_frame
 
+# No packed value is empty.
+_BROKEN = b""
+
 
 @dataclass(frozen=True)
 class ColumnTest:
@@ -22,6 +25,12 @@ class ColumnTest:
     def broken_rows(self) -> Column:
         return self.is_broken(F.col(self.column))
 
+    def counted_value(self) -> Column:
+        """What a row adds to the test's counts: its value, a sign that it is broken, or null for nothing."""
+        if self.is_broken:
+            return F.when(self.broken_rows(), F.lit(_BROKEN))
+        return packed(F.col(self.column).cast("string"))
+
 
 def not_null(column: str) -> ColumnTest:
     """Counts the rows where the column is null."""
@@ -50,28 +59,23 @@ def between(column: str, low: int | None = None, high: int | None = None) -> Col
 def run_tests(declared: Mapping[str, Sequence[ColumnTest]], read: Callable[[str], DataFrame]) -> DataFrame:
     """One row per declared test with its `failures` and whether it `passed`.
 
-    A model is scanned once for all its row tests, and once more per unique column. Only failing
-    rows and the values under a uniqueness test are shuffled.
+    One scan of a model serves all its row tests and its first unique column. A further one has its own scan, so
+    that no task holds the values of two. Only those values and the counts of failing rows are shuffled.
     """
     numbered = list(enumerate((model, test) for model, tests in declared.items() for test in tests))
-    violations, values = [], []
+    scans = []
     for model in declared:
         rows = read(model)
         own = [(number, test) for number, (owner, test) in numbered if owner == model]
-        if checks := [F.when(test.broken_rows(), number) for number, test in own if test.is_broken]:
-            failing = rows.where(F.coalesce(*checks).isNotNull())
-            violations.append(failing.select(F.explode(F.array(*checks)).alias("test_no")))
-        values += [
-            rows.select(F.lit(number).alias("test_no"), F.col(test.column).cast("string").alias("value"))
-            for number, test in own
-            if not test.is_broken
-        ]
-    if values:
-        present = stack(values).where(F.isnotnull("value"))
-        occurrences = present.groupBy("test_no", packed(F.col("value")).alias("packed_value")).count()
-        violations.append(occurrences.where("count > 1").select("test_no"))
-
-    counts = stack(violations).groupBy("test_no").agg(F.count("*").alias("failures"))
+        row_tests = [(number, test) for number, test in own if test.is_broken]
+        unique_tests = [(number, test) for number, test in own if not test.is_broken]
+        groups = [row_tests + unique_tests[:1], *([entry] for entry in unique_tests[1:])]
+        scans += [_counted_values(rows, group) for group in groups if group]
+
+    occurrences = stack(scans).groupBy("test_no", "packed_value").count()
+    repeated = (F.col("count") > 1).cast("long")
+    failures = F.when(F.col("packed_value") == F.lit(_BROKEN), F.col("count")).otherwise(repeated)
+    counts = occurrences.groupBy("test_no").agg(F.sum(failures).alias("failures"))
     names = ((number, model, test.name, test.column) for number, (model, test) in numbered)
     schema = "test_no int, model_name string, test_name string, column_name string"
     tests = local_frame(counts.sparkSession, names, schema)
@@ -80,3 +84,10 @@ def run_tests(declared: Mapping[str, Sequence[ColumnTest]], read: Callable[[str]
 
 def with_verdict(results: DataFrame) -> DataFrame:
     return results.withColumn("passed", F.col("failures") == 0)
+
+
+def _counted_values(rows: DataFrame, tests: Sequence[tuple[int, ColumnTest]]) -> DataFrame:
+    """What some numbered tests count, from one scan: a `test_no` and a `packed_value` for each row and test."""
+    per_test = rows.select(*(test.counted_value().alias(str(number)) for number, test in tests))
+    values = per_test.unpivot([], per_test.columns, "test_no", "packed_value").where(F.isnotnull("packed_value"))
+    return values.withColumn("test_no", F.col("test_no").cast("int"))
